@@ -2,7 +2,7 @@
 
 import os.path
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
 
+# How many characters are screened before the keywords are tried at a position.
+_SCREEN_LENGTH = 4
+
 
 def _escape(literal: str) -> str:
     return "".join(char if char.isascii() and char.isalnum() else rf"\x{{{ord(char):x}}}" for char in literal)
@@ -27,9 +30,22 @@ def _longest_of(words: Sequence[str]) -> str:
     return f"{_escape(shared)}(?:{'|'.join(branches)})"
 
 
+def _screen(words: Collection[str]) -> str:
+    """A cheap pattern of character classes that matches wherever one of the words could start."""
+    beginnings = sorted({word[:_SCREEN_LENGTH] for word in words}, key=len, reverse=True)
+    return "|".join(
+        "".join(f"[{_escape(''.join(sorted(set(chars))))}]" for chars in zip(*equally_long))
+        for _, equally_long in groupby(beginnings, key=len)
+    )
+
+
+def _keyword_ahead(keywords: Collection[str]) -> str:
+    return f"(?={_screen(keywords)})(?=({_longest_of(sorted(set(keywords)))}))"
+
+
 def has_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """Whether the text holds any of the keywords as a literal substring."""
-    return text.rlike(_longest_of(sorted(set(keywords)))) if keywords else F.lit(False)
+    return text.rlike(_keyword_ahead(keywords)) if keywords else F.lit(False)
 
 
 def keyword_hits(text: Column, keywords: Sequence[str], first_index: int = 0) -> Column:
@@ -50,6 +66,6 @@ def keyword_hits(text: Column, keywords: Sequence[str], first_index: int = 0) ->
         for keyword in positions
     }
     lookup = constant(with_prefixes, "map<string,array<int>>")
-    longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(positions))}))"), 1)
+    longest = F.regexp_extract_all(text, F.lit(_keyword_ahead(positions)), 1)
     hits = F.flatten(F.transform(longest, lambda keyword: lookup[keyword]))
     return F.coalesce(F.sort_array(F.array_distinct(hits)), nothing)

@@ -1,6 +1,7 @@
-"""Constants that are too large to spell out one ``lit`` at a time."""
+"""Constants that are too large to spell out one ``lit`` at a time, and lookups in them."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +10,13 @@ from pyspark.sql import functions as F
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A list or dict, nested or not, as one expression that Catalyst folds into a single literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def position_in(names: Iterable[str], name: Column) -> Column:
+    """The position, from 0, of a name among ``names``; null if it is not one of them."""
+    return F.try_element_at(constant({key: position for position, key in enumerate(names)}, "map<string,int>"), name)
+
+
+def name_at(names: Iterable[str], position: Column) -> Column:
+    """The name at a position, from 0; null for a null position."""
+    return F.get(constant(list(names), "array<string>"), position)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formsift.functions.literals import constant
+from formsift.functions.literals import position_in
 
 SPACE = r"\p{IsWhite_Space}"
 FALLBACK_TEXT = "fallback_text"
@@ -43,12 +43,11 @@ def contains_any(text: Column, keys: Sequence[str]) -> Column:
 
 def ordinal_level(text: Column, levels: Sequence[str], default: int = 0) -> Column:
     """The position, from 0, of the level that equals the whole text; ``default`` if there is none."""
-    positions = constant({level: position for position, level in enumerate(levels)}, "map<string,int>")
-    return F.coalesce(F.try_element_at(positions, text), F.lit(default))
+    return F.coalesce(position_in(levels, text), F.lit(default))
 
 
 def is_one_of(text: Column, words: Collection[str]) -> Column:
-    """Whether the text equals one of ``words``."""
+    """Whether the text equals one of ``words``, by a hash lookup."""
     return text.isin(sorted(words)) if words else F.lit(False)
 
 

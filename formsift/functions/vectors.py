@@ -5,6 +5,8 @@ An entry that is not listed is 0, and a listed null is a gap. Feature vectors ar
 they are shuffled, stored and sent to Python in this form, and made dense only on the way out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,28 +27,37 @@ def to_sparse(dense: Column) -> Column:
     return sparse_vector(listed, F.filter(dense, lambda value: ~value.eqNullSafe(0.0)))
 
 
-def to_dense(vector: Column, size: int, unlisted: Column | None = None) -> Column:
-    """The array of ``size`` entries for a sparse vector.
+def _scatter(indices: Column, value_at: Callable[[Column], Column], zero: Column, size: int) -> Column:
+    """An array put together from runs of zeros, which is far cheaper than an expression for each entry."""
+
+    def zeros_between(previous: Column, following: Column) -> Column:
+        return F.array_repeat(zero, following - F.coalesce(previous + 1, F.lit(0)))
+
+    def up_to(index: Column, i: Column) -> Column:
+        return F.array(zeros_between(F.get(indices, i - 1), index), F.array(value_at(i)))
 
-    Entries that are not listed are 0, or come from the array ``unlisted``. The array is put together
-    from whole runs, which is far cheaper than evaluating an expression for each entry.
-    """
-    indices, values = vector["indices"], vector["values"]
+    tail = zeros_between(F.array_max(indices), F.lit(size))
+    return F.flatten(F.concat(F.flatten(F.transform(indices, up_to)), F.array(tail)))
 
-    def run_between(previous: Column, following: Column) -> Column:
-        start = F.coalesce(previous + 1, F.lit(0))
-        length = following - start
-        return F.array_repeat(F.lit(0.0), length) if unlisted is None else F.slice(unlisted, start + 1, length)
 
-    pieces = F.transform(indices, lambda index, i: F.array(run_between(F.get(indices, i - 1), index), F.array(values[i])))
-    tail = run_between(F.array_max(indices), F.lit(size))
-    return F.flatten(F.concat(F.flatten(pieces), F.array(tail)))
+def to_dense(vector: Column, size: int) -> Column:
+    """The array of ``size`` doubles for a sparse vector."""
+    return _scatter(vector["indices"], lambda i: vector["values"][i], F.lit(0.0), size)
 
 
 def flags_at(indices: Column, size: int) -> Column:
     """An array of ``size`` integers: 1 at the ascending ``indices`` and 0 elsewhere."""
-    ones = F.array_repeat(F.lit(1.0), F.size(indices))
-    return to_dense(sparse_vector(indices, ones), size).cast("array<int>")
+    return _scatter(indices, lambda _: F.lit(1), F.lit(0), size)
+
+
+def map_values(vector: Column, change: Callable[[Column], Column]) -> Column:
+    """The sparse vector with ``change`` applied to each listed entry."""
+    return sparse_vector(vector["indices"], F.transform(vector["values"], change))
+
+
+def entries(vector: Column) -> Column:
+    """One row for each listed entry of a sparse vector, as ``feature_index`` and ``value``."""
+    return F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("feature_index", "value")
 
 
 def one_hot(index: Column, size: int) -> Column:
@@ -57,18 +68,22 @@ def one_hot(index: Column, size: int) -> Column:
 
 def is_finite_vector(values: Column, size: int) -> Column:
     """Whether the array has exactly ``size`` entries, none of them null, NaN or infinite."""
-    valid = F.array_size(values).eqNullSafe(size)
-    for position in range(size):
-        valid &= finite_or_null(F.get(values, position)).isNotNull()
-    return valid
-
-
-def softmax(logits: Column, size: int) -> Column:
-    """The softmax of ``size`` finite logits. The largest is subtracted first, so nothing overflows."""
-    largest = F.array_max(logits)
-    weights = [F.exp(F.get(logits, position) - largest) for position in range(size)]
-    total = sum(weights[1:], weights[0])
-    return F.array(*[weight / total for weight in weights])
+    return F.array_size(values).eqNullSafe(size) & F.forall(values, lambda value: finite_or_null(value).isNotNull())
+
+
+def softmax(logits: Column) -> Column:
+    """The softmax of finite logits. The largest is subtracted first, so nothing overflows."""
+
+    def given_largest(largest: Column) -> Column:
+        weights = F.transform(logits, lambda logit: F.exp(logit - largest))
+        return F.aggregate(
+            weights,
+            F.lit(0.0),
+            lambda total, weight: total + weight,
+            lambda total: F.transform(weights, lambda weight: weight / total),
+        )
+
+    return F.transform(F.array(F.array_max(logits)), given_largest)[0]
 
 
 def argmax(values: Column, tolerance: float = 0.0) -> Column:

@@ -1,7 +1,6 @@
 """The engineered feature vector: what its positions mean, and how answers fill them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 
 from formsift.functions.keywords import keyword_hits
 from formsift.functions.literals import constant
-from formsift.functions.text import lowercase
-from formsift.functions.vectors import sparse_vector, to_dense, to_sparse
+from formsift.functions.text import contains_flag, lowercase
+from formsift.functions.vectors import map_values, sparse_vector, to_dense, to_sparse
 from formsift.operators.parsing import bound_flags, ordinal_encode, parse_count, parse_price
 from formsift.operators.sizing import collect_at_most
 from formsift.questionnaire import CASELESS_QUESTIONS, DICTIONARY_QUESTIONS, HOT_SAUCE_LEVELS, PEOPLE, SETTINGS
+from formsift.sources.outputs import Version
 from formsift.sources.tables import small_table
 
 # Every keyword widens every feature vector and every model, so the lists cannot grow with the data.
@@ -47,49 +47,46 @@ def comparable_answer(question: str) -> Column:
     return lowercase(F.col(question)) if question in CASELESS_QUESTIONS else F.col(question)
 
 
-def _known_lists(keyword_lists: DataFrame) -> DataFrame:
-    return keyword_lists.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS)).select("dictionary", "pos", "keyword")
-
-
-@dataclass(frozen=True)
 class FeatureSpace:
-    """The keyword lists, which fix the length and the order of the feature vector."""
-
-    keywords: dict[str, Sequence[str]]
-
-    @classmethod
-    def of(cls, keyword_lists: DataFrame) -> "FeatureSpace":
-        """The space of a table of ``dictionary``, ``pos`` and ``keyword``."""
-        entries = sorted(collect_at_most(_known_lists(keyword_lists), MAX_KEYWORDS, "keywords"))
-        return cls({name: [row.keyword for row in entries if row.dictionary == name] for name in DICTIONARY_QUESTIONS})
+    """The length and the order of the feature vector, as a table of ``dictionary``, ``pos`` and ``keyword`` fixes them.
 
-    def _names_in(self, blocks: Sequence[Block]) -> list[str]:
-        return [name for block in blocks for name in block.features or self.keywords[block.name]]
+    Attributes:
+        keywords: The keywords of each dictionary, in order.
+        starts: The index of each block's first feature.
+        size: The number of features.
+    """
 
-    @property
-    def names(self) -> list[str]:
-        return self._names_in(BLOCKS)
+    def __init__(self, keyword_lists: DataFrame):
+        in_use = keyword_lists.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS))
+        self._lists = in_use.select("dictionary", "pos", "keyword")
+        listed = sorted(collect_at_most(self._lists, MAX_KEYWORDS, "keywords"))
+        self.keywords = {name: [row.keyword for row in listed if row.dictionary == name] for name in DICTIONARY_QUESTIONS}
+        self.starts, self.size = {}, 0
+        for block in BLOCKS:
+            self.starts[block.name] = self.size
+            self.size += len(block.features or self.keywords[block.name])
 
-    @property
-    def size(self) -> int:
-        return len(self.names)
+    @classmethod
+    def load(cls, version: Version) -> "FeatureSpace":
+        return cls(version.read("feature_names").select("block", "feature_index", "name").toDF("dictionary", "pos", "keyword"))
 
-    def start(self, block_name: str) -> int:
-        """The index of a block's first feature."""
-        return len(self._names_in(BLOCKS[: [block.name for block in BLOCKS].index(block_name)]))
+    def save(self, version: Version) -> None:
+        """Write the catalog as the table ``feature_names``."""
+        version.write("feature_names", self.catalog().coalesce(1).sortWithinPartitions("feature_index"))
 
+    def catalog(self) -> DataFrame:
+        """One row per position of the vector: ``feature_index``, ``name``, ``question``, ``block`` and ``pos``."""
+        fixed = [(block.name, pos, name) for block in BLOCKS for pos, name in enumerate(block.features)]
+        features = small_table(self._lists.sparkSession, fixed, "block string, pos bigint, name string").union(self._lists)
+        start = constant(self.starts, "map<string,bigint>")[F.col("block")]
+        question = constant({block.name: block.question for block in BLOCKS}, "map<string,string>")[F.col("block")]
+        index = start + F.row_number().over(Window.partitionBy("block").orderBy("pos")) - 1
+        return features.select(index.alias("feature_index"), "name", question.alias("question"), "block", "pos")
 
-def feature_catalog(keyword_lists: DataFrame) -> DataFrame:
-    """One row per position of the vector: ``feature_index``, ``name``, ``question`` and ``block``."""
-    fixed = [(block.name, pos, name) for block in BLOCKS for pos, name in enumerate(block.features)]
-    features = small_table(keyword_lists.sparkSession, fixed, "block string, pos bigint, name string").union(
-        _known_lists(keyword_lists)
-    )
-    block = F.col("block")
-    block_order = F.array_position(constant([block.name for block in BLOCKS], "array<string>"), block)
-    questions = constant({block.name: block.question for block in BLOCKS}, "map<string,string>")
-    index = F.row_number().over(Window.orderBy(block_order, "pos")).cast("bigint") - 1
-    return features.select(index.alias("feature_index"), "name", questions[block].alias("question"), block)
+    def hits(self, dictionary: str) -> Column:
+        """The ascending feature indices of the dictionary's keywords that a form mentions."""
+        answer = comparable_answer(DICTIONARY_QUESTIONS[dictionary])
+        return keyword_hits(answer, self.keywords[dictionary], self.starts[dictionary])
 
 
 def featurize_responses(forms: DataFrame, space: FeatureSpace, keep: Sequence[str], vague: bool = True) -> DataFrame:
@@ -101,39 +98,36 @@ def featurize_responses(forms: DataFrame, space: FeatureSpace, keep: Sequence[st
     parsed = parse_price(parse_count(forms, "q2"), "q4", vague)
     parsed = ordinal_encode(bound_flags(parsed, "q2"), "q8", HOT_SAUCE_LEVELS)
 
-    def hits(block: str, question: str, keywords: Sequence[str]) -> Column:
-        return keyword_hits(comparable_answer(question), keywords, space.start(block))
-
-    flags = F.concat(
-        hits("ingredient", "q2", space.keywords["ingredient"]),
-        F.array_repeat(F.lit(space.start("bound")), F.col("min_ingredient")),
-        F.array_repeat(F.lit(space.start("bound") + 1), F.col("max_ingredient")),
-        hits("setting", "q3", SETTINGS),
-        hits("movie", "q5", space.keywords["movie"]),
-        hits("drink", "q6", space.keywords["drink"]),
-        hits("people", "q7", PEOPLE),
+    def indices_of(block: str, flags: Sequence[Column]) -> list[Column]:
+        return [F.array_repeat(F.lit(index), flag) for index, flag in enumerate(flags, space.starts[block])]
+
+    set_flags = F.concat(
+        space.hits("ingredient"),
+        *indices_of("bound", [F.col("min_ingredient"), F.col("max_ingredient")]),
+        *indices_of("setting", [contains_flag(F.col("q3"), option) for option in SETTINGS]),
+        space.hits("movie"),
+        space.hits("drink"),
+        *indices_of("people", [contains_flag(F.col("q7"), option) for option in PEOPLE]),
     )
-    indices = F.concat(constant([0, 1, 2, 3], "array<int>"), "set_flags", F.array(F.lit(space.start("hot_sauce"))))
+    indices = F.concat(constant([0, 1, 2, 3], "array<int>"), "set_flags", F.array(F.lit(space.starts["hot_sauce"])))
     values = F.concat(
         F.array("q2_avg", "q2_range", "q4_avg", "q4_range"),
         F.array_repeat(F.lit(1.0), F.size("set_flags")),
         F.array(F.col("q8_level").cast("double")),
     )
-    return parsed.withColumn("set_flags", flags).select(*keep, sparse_vector(indices, values).alias("features"))
+    return parsed.withColumn("set_flags", set_flags).select(*keep, sparse_vector(indices, values).alias("features"))
 
 
 def forest_features(forms: DataFrame, space: FeatureSpace, keep: Sequence[str]) -> DataFrame:
     """The vector that forests use: vague words are not prices, and gaps are 0."""
-    vector = F.col("features")
-    filled = F.transform(vector["values"], lambda value: F.coalesce(value, F.lit(0.0)))
-    features = featurize_responses(forms, space, keep, vague=False)
-    return features.withColumn("features", sparse_vector(vector["indices"], filled))
+    filled = map_values(F.col("features"), lambda value: F.coalesce(value, F.lit(0.0)))
+    return featurize_responses(forms, space, keep, vague=False).withColumn("features", filled)
 
 
-def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``features``: any numeric columns, in order, as the sparse vector that the models take."""
-    dense = rows.withColumn("features", F.array(*[F.col(column).cast("double") for column in columns]))
-    return dense.withColumn("features", to_sparse(F.col("features")))
+def assemble_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and all the others, in order, as the sparse ``features`` that the models take."""
+    numbers = F.array(*[rows[position].cast("double") for position, name in enumerate(rows.columns) if name not in keep])
+    return rows.select(*keep, numbers.alias("features")).withColumn("features", to_sparse(F.col("features")))
 
 
 def with_dense_features(rows: DataFrame, size: int) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
@@ -15,8 +16,11 @@ from formsift.sources.outputs import materialize
 # The most that a table may take in memory to be broadcast, or to be handled by a single task.
 SMALL_TABLE_BYTES = 64 << 20
 
-# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
-HOT_KEYS = 10_000
+# A key is common if it holds more than one in this many rows, so there are fewer common keys than this.
+COMMON_KEYS = 100_000
+
+# The number of pieces that the rows of one key are split into for a shuffle join.
+SALTS = 1024
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -27,6 +31,14 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def arrow_at_most(table: DataFrame, limit: int, what: str) -> pa.Table:
+    """``collect_at_most`` in columns, for tables of model parameters."""
+    rows = table.limit(limit + 1).toArrow()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit:,} {what}")
+    return rows
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialised table with its size and any totals that were taken while it was written."""
@@ -40,10 +52,6 @@ class Measured:
     def is_small(self) -> bool:
         return self.n_bytes <= SMALL_TABLE_BYTES
 
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it is small and for a shuffle join if it is not."""
-        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
-
 
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -66,14 +74,18 @@ def measure(table: DataFrame, **totals: Column) -> Measured:
 def lookup(rows: DataFrame, entries: Measured, on: Sequence[str], frequency: str) -> DataFrame:
     """Left-join rows to a table with one entry per key, where any key may hold most of the rows.
 
-    A small table is broadcast whole. Of a large one, only the hot keys are, which its ``frequency``
-    column reveals. Rows with a hot or null key stay where they are, and the rest shuffle evenly.
+    A small table is broadcast whole. Of a large one only the common keys are, which its ``frequency``
+    column reveals, so most rows stay where they are. The rest are salted by their other columns,
+    and each entry is copied to just the salts that ask for it.
     """
     on = list(on)
     if entries.is_small:
-        return rows.join(entries.for_join(), on, "left")
+        return rows.join(F.broadcast(entries.table), on, "left")
     total = entries.table.agg(F.sum(frequency)).first()[0] or 0
-    hot = F.broadcast(entries.table.where(F.col(frequency) > total / HOT_KEYS))
-    tried = rows.join(hot, on, "left")
+    tried = rows.join(F.broadcast(entries.table.where(F.col(frequency) > total / COMMON_KEYS)), on, "left")
     settled = reduce(operator.or_, (F.col(key).isNull() for key in on), F.col(frequency).isNotNull())
-    return tried.where(settled).unionByName(tried.where(~settled).select(rows.columns).join(entries.for_join(), on, "left"))
+
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
+    rest = materialize(tried.where(~settled).select(*rows.columns, salt.alias("_salt")))
+    wanted = rest.select(*on, "_salt").distinct().join(entries.table.hint("merge"), on)
+    return tried.where(settled).unionByName(rest.join(wanted.hint("merge"), [*on, "_salt"], "left").drop("_salt"))

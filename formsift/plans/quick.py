@@ -1,0 +1,53 @@
+"""The long training jobs with a small budget, for a first look at new data.
+
+They read all the data, as the full jobs do, but train for fewer epochs and try fewer settings and runs.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formsift.models.training import Setting
+from formsift.plans import evaluation, forest, network, tuning
+from formsift.sources.tables import Tables
+
+# From about ten thousand responses, validation accuracy has levelled off by then.
+SHORT_TRAINING = Setting(epochs=10)
+
+
+def quick_mlp_train_and_score(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_train_and_score`` with a short training."""
+    return network.mlp_train_and_score(spark, data, output, SHORT_TRAINING)
+
+
+def quick_mlp_training_history(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_training_history`` of a short training."""
+    return network.mlp_training_history(spark, data, output, SHORT_TRAINING)
+
+
+def quick_mlp_resume_training(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_resume_training`` with two epochs on either side of the stop."""
+    return network.mlp_resume_training(spark, data, output, Setting(epochs=4))
+
+
+def quick_mlp_repeated_holdout(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_repeated_holdout`` with three short trainings."""
+    return tuning.mlp_repeated_holdout(spark, data, output, runs=3, setting=SHORT_TRAINING)
+
+
+def quick_mlp_sweep_and_refit(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_sweep_and_refit`` with two runs each of the two higher rates, on the cheapest network of the grid."""
+    return tuning.mlp_sweep_and_refit(spark, data, output, config_ids=(12, 21), runs=2)
+
+
+def quick_mlp_refit_logged_best(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``mlp_refit_logged_best`` within the budget of a short training."""
+    return tuning.mlp_refit_logged_best(spark, data, output, budget=SHORT_TRAINING)
+
+
+def quick_forest_grid_search(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``forest_grid_search`` over the three split minimums, on the smallest forest of the grid."""
+    return forest.forest_grid_search(spark, data, output, config_ids=(2, 4, 6))
+
+
+def quick_model_comparison(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
+    """``model_comparison`` with a short training of the network."""
+    return evaluation.model_comparison(spark, data, output, network=SHORT_TRAINING)

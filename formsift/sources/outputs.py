@@ -7,7 +7,7 @@ A job writes its Parquet tables into a fresh subfolder and then leaves a marker
     <output>/_finished/000002-5f3a9c1e
 
 Readers only look at subfolders that have a marker, so a job can be stopped at any moment and run
-again. Nothing is overwritten or deleted. An output folder takes one writer at a time.
+again. Nothing is overwritten or deleted. An output folder takes one application at a time.
 """
 
 import re
@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formsift.sources.tables import small_table
+
 _MARKERS = "_finished"
 _VERSION_NAME = re.compile(r"([0-9]+)-[0-9a-f]{8}")
 
@@ -104,6 +106,18 @@ class Output:
         file_system, marker = _locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
         file_system.create(marker, False).close()
 
+    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a version that holds one table, and return the table as read back from its files."""
+        with self.new_version() as version:
+            return version.write(name, table, partition_by)
+
+    def start_empty(self, **schemas: str) -> None:
+        """Give a new output a version 0 of empty tables, so that they can be read before anything has arrived."""
+        if not self.versions():
+            with self.new_version(0) as version:
+                for name, schema in schemas.items():
+                    version.write(name, small_table(self.spark, [], schema))
+
     def _finished(self) -> list[Version]:
         versions = self.versions()
         if not versions:
@@ -123,11 +137,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/formsift-{context.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
-def scratch_output(spark: SparkSession, name: str) -> Output:
-    """An output folder for a caller that has no lasting place for it."""
-    return Output(spark, scratch_path(spark, name))
+def output_at(spark: SparkSession, path: str | None) -> Output:
+    """The output folder at ``path``, or a new scratch folder for a caller that has no lasting place for it."""
+    return Output(spark, path.rstrip("/") if path else scratch_path(spark, "output"))
 
 
-def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, in a way that survives the loss of any executor."""
-    return _write(table, scratch_path(table.sparkSession, "table"), partition_by)
+    return _write(table, scratch_path(table.sparkSession, "table"))

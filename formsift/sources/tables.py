@@ -1,6 +1,8 @@
-"""The Parquet tables of a data folder, and their schemas."""
+"""The input tables and their schemas."""
 
 from collections.abc import Iterable, Sequence
+from os import PathLike
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +35,48 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+class TableSource(Protocol):
+    """Anything that gives a table by its name, such as a dict of DataFrames or ``FileInputs``."""
 
+    def __getitem__(self, name: str, /) -> DataFrame: ...
 
-def spread(scan: DataFrame) -> DataFrame:
+
+# What a query reads from: a folder that holds ``<name>.parquet`` for each table, or the tables themselves.
+Tables = str | TableSource
+
+
+def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
+    if isinstance(data, (str, PathLike)):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data}/{name}.parquet")
+    return data[name]
+
+
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 
-    Meant for scans that feed costly per-row work. A large input is returned as it is, without a shuffle.
+    Meant for scans that feed costly work per row. A large input is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def read_responses(spark: SparkSession, data: Tables) -> DataFrame:
+    """The responses, spread over all cores for parsing."""
+    return spread(read_table(spark, data, "responses"), "row_id")
+
+
+def once_each(submissions: DataFrame) -> DataFrame:
+    """A table or stream of submissions without its redeliveries.
+
+    A copy may come any time later, so a stream has no watermark and remembers every id.
+    """
+    return submissions.dropDuplicates(["submission_id"])
+
+
+def read_submissions(spark: SparkSession, data: Tables) -> DataFrame:
+    """The distinct submissions."""
+    return once_each(read_table(spark, data, "submissions"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
