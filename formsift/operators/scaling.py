@@ -23,7 +23,7 @@ def _histogram(rows: DataFrame, n_rows: int) -> Measured:
     values = listed.groupBy("feature_index", finite_or_null(F.col("value")).alias("value"))
     counts = measure(values.agg(F.count("*").alias("n_rows")))
     zeros = counts.table.groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
-    complete = counts.table.union(zeros).where(F.col("value").isNotNull() & (F.col("n_rows") > 0))
+    complete = counts.table.union(zeros).where(F.col("value").isNotNull())
     return Measured(complete, counts.n_rows, counts.n_bytes, {})
 
 
@@ -55,7 +55,7 @@ class Scaler:
             return cls(np.zeros(size, np.int64), *np.zeros((3, size)))
         histogram = _histogram(rows, n_rows)
         ordered = exact_quantiles(histogram, ["feature_index"], [0.0, 0.5, 1.0])
-        ordered = ordered.select("feature_index", "n_values", *[F.col("quantiles")[place] for place in range(3)])
+        ordered = ordered.select("feature_index", "n_values", *[F.zeroifnull(F.get("quantiles", place)) for place in range(3)])
         n_values, smallest, median, largest = _by_feature(ordered, size, n_rows, 0, 0, 0)
 
         # Moments about the median: filled gaps add nothing to them, a constant feature gives exactly 0, and

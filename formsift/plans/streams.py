@@ -78,13 +78,15 @@ def stream_forest_daily_accuracy(
     counts = {"n_forms": F.count("*"), "n_labelled": F.count("label"), "n_correct": F.count_if(F.col("label") == F.col("predicted"))}
     schema = "sent_date date, predicted string, n_forms bigint, n_labelled bigint, n_correct bigint"
 
+    def so_far() -> DataFrame:
+        return folder.read_all("daily", schema, folder.versions()[-1:])
+
     def add(batch: DataFrame, version: Version) -> None:
-        days = folder.read("daily", schema).union(batch.groupBy(day).agg(*counts.values()))
+        days = so_far().union(batch.groupBy(day).agg(*counts.values()))
         version.write("daily", days.groupBy(day).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    folder.start_empty(daily=schema)
     merge_stream(predictions, folder, add, every)
-    return folder.read("daily", schema).withColumn("share_correct", F.try_divide("n_correct", "n_labelled"))
+    return so_far().withColumn("share_correct", F.try_divide("n_correct", "n_labelled"))
 
 
 def stream_bayes_counts(

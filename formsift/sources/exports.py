@@ -5,6 +5,7 @@ breaks, so a file can only be split from its start, and each file is one task's
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from formsift.functions.delimited import csv_fields, csv_records, unquote
 from formsift.functions.text import is_one_of
 from formsift.questionnaire import EXPORT_COLUMNS
 from formsift.sources.outputs import Output
-from formsift.sources.tables import spread
+from formsift.sources.tables import FORM_COLUMNS, spread
 
 # Values by which spreadsheets and statistics tools mark a missing cell.
 MISSING_MARKERS = (
@@ -42,6 +43,8 @@ MISSING_MARKERS = (
 RECORD_KEY = ("file_id", "record_no")
 
 _WIDTH = len(EXPORT_COLUMNS)
+_KINDS = ("header", "response", "quarantine")
+_RECORD = f"file_id bigint, file_name string, record_no bigint, {FORM_COLUMNS}, reason string, text string"
 _FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
 
@@ -150,8 +153,13 @@ class Loaded:
 
 def load_uploads(uploads: DataFrame, output: Output) -> Loaded:
     """Add the uploads that ``output`` has not seen to its table ``records``, and return all that it holds."""
+
+    def stored() -> Loaded:
+        folders = (output.read_all(f"records/kind={kind}", _RECORD).withColumn("kind", F.lit(kind)) for kind in _KINDS)
+        return Loaded(reduce(DataFrame.union, folders))
+
     uploads = spread(uploads, "file_id")
     if output.versions():
-        uploads = uploads.join(Loaded(output.read_all("records")).file_ids, "file_id", "left_anti")
-    added = output.write("records", parse_uploads(uploads), partition_by=["kind"])
-    return Loaded(output.read_all("records", added.schema.toDDL()))
+        uploads = uploads.join(stored().file_ids, "file_id", "left_anti")
+    output.write("records", parse_uploads(uploads), partition_by=["kind"])
+    return stored()

@@ -56,19 +56,14 @@ class Version:
         return _write(table, f"{self.path}/{name}", partition_by)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        return read_versions([self], name, schema)
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         file_system, location = _locate(self.spark, f"{self.path}/{name}")
         return file_system.exists(location)
 
 
-def read_versions(versions: Sequence[Version], name: str, schema: str | None = None) -> DataFrame:
-    """The rows that one or more versions hold for a table, in one scan."""
-    reader = versions[0].spark.read
-    return (reader.schema(schema) if schema else reader).parquet(*[f"{version.path}/{name}" for version in versions])
-
-
 @dataclass(frozen=True)
 class Output:
     """A job's output folder: numbered versions that either replace or add to each other."""
@@ -86,15 +81,20 @@ class Output:
         return sorted(found, key=lambda version: (version.number, version.path))
 
     def latest(self) -> Version:
-        return self._finished()[-1]
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"{self.path} holds no finished output")
+        return versions[-1]
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table that every run replaces."""
+        """A table that every version replaces."""
         return self.latest().read(name, schema)
 
-    def read_all(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table that every run adds to."""
-        return read_versions(self._finished(), name, schema)
+    def read_all(self, name: str, schema: str, versions: Sequence[Version] | None = None) -> DataFrame:
+        """A table that versions add to, from all or some of them, in one scan. It is empty until one has."""
+        versions = self.versions() if versions is None else versions
+        paths = [f"{version.path}/{name}" for version in versions if version.has(name)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -111,19 +111,6 @@ class Output:
         with self.new_version() as version:
             return version.write(name, table, partition_by)
 
-    def start_empty(self, **schemas: str) -> None:
-        """Give a new output a version 0 of empty tables, so that they can be read before anything has arrived."""
-        if not self.versions():
-            with self.new_version(0) as version:
-                for name, schema in schemas.items():
-                    version.write(name, small_table(self.spark, [], schema))
-
-    def _finished(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.path} holds no finished output")
-        return versions
-
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder that the session names in ``spark.checkpoint.dir``."""

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from formsift.questionnaire import QUESTIONS
 
-_FORM = f"id bigint, {', '.join(f'{question} string' for question in QUESTIONS)}, label string"
+FORM_COLUMNS = f"id bigint, {', '.join(f'{question} string' for question in QUESTIONS)}, label string"
 
 SCHEMAS = {
-    "responses": f"row_id bigint, {_FORM}",
+    "responses": f"row_id bigint, {FORM_COLUMNS}",
     "submissions": (
-        f"submission_id bigint, received_at timestamp_ntz, submitted_at timestamp_ntz, row_id bigint, {_FORM}"
+        f"submission_id bigint, received_at timestamp_ntz, submitted_at timestamp_ntz, row_id bigint, {FORM_COLUMNS}"
     ),
     "response_files": "file_id bigint, file_name string, content string",
     "keyword_lists": "dictionary string, pos bigint, keyword string",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formsift.operators.features import FeatureSpace, featurize_responses
 from formsift.operators.statistics import top_per_group
-from formsift.sources.outputs import Output, Version, read_versions
+from formsift.sources.outputs import Output, Version
 
 # After this many merges the table is rewritten in one piece, which keeps reading it cheap.
 MERGES_PER_SNAPSHOT = 20
@@ -54,7 +54,7 @@ class FeatureTable:
         rows = snapshot.read("snapshot")
         if not merges:
             return rows
-        edits = read_versions(merges, "edits", rows.schema.toDDL())
+        edits = self.output.read_all("edits", rows.schema.toDDL(), merges)
         return rows.join(edits, "row_id", "left_anti").unionByName(_latest(edits))
 
     def merge(self, submissions: DataFrame) -> None:

@@ -42,6 +42,5 @@ def release_shared(forms: DataFrame, key: str, answer: str, output: Output, ever
         freed, held = (waiting.where(F.col("shared") == shared).select("held.*") for shared in (True, False))
         version.write("released", batch.join(held, key, "left_anti").unionByName(freed))
 
-    output.start_empty(released=form_schema, answers=answer_schema)
     merge_stream(forms, output, release, every)
     return output.read_all("released", form_schema)
