@@ -26,7 +26,21 @@ from formsift.session import get_session
 from formsift.sources.inputs import FileInputs
 from formsift.sources.outputs import output_at
 
-_MODULES = (ingest, answers, profiles, features, sampling, bayes, forest, network, tuning, evaluation, studies, streams, quick)
+_MODULES = (
+    ingest,
+    answers,
+    profiles,
+    features,
+    sampling,
+    bayes,
+    forest,
+    network,
+    tuning,
+    evaluation,
+    studies,
+    streams,
+    quick,
+)
 
 _LOCATIONS = {
     "data": "folder of Parquet tables",
@@ -39,18 +53,12 @@ _LOCATIONS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plans that turns a session and its data into a DataFrame."""
-
-    def is_job(function: Callable) -> bool:
-        signature = inspect.signature(function)
-        required = {name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty}
-        return signature.return_annotation is DataFrame and required - {"model"} == {"spark", "data"}
-
+    """The queries and jobs by name: every public function of the modules of plans."""
     return {
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_" and is_job(function)
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
@@ -77,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for location, meaning in _LOCATIONS.items():
             command.add_argument(_flag(location), metavar="PATH", help=meaning)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
@@ -96,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output = jobs()[options["job"]], options["output"]
     given = {
-        name: default._make(options[field] for field in default._fields) if hasattr(default, "_asdict") else options[name]
+        name: default._make(map(options.get, default._fields)) if hasattr(default, "_asdict") else options[name]
         for name, default in _parameters(job).items()
     }
     spark = get_session(f"formsift {options['job']}")

@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formsift.functions.literals import constant
+from formsift.functions.literals import look_up
 
 # How many characters are screened before the keywords are tried at a position.
 _SCREEN_LENGTH = 4
@@ -65,7 +65,6 @@ def keyword_hits(text: Column, keywords: Sequence[str], first_index: int = 0) ->
         keyword: [position for end in range(len(keyword) + 1) for position in positions.get(keyword[:end], ())]
         for keyword in positions
     }
-    lookup = constant(with_prefixes, "map<string,array<int>>")
     longest = F.regexp_extract_all(text, F.lit(_keyword_ahead(positions)), 1)
-    hits = F.flatten(F.transform(longest, lambda keyword: lookup[keyword]))
+    hits = F.flatten(F.transform(longest, lambda keyword: look_up(with_prefixes, "array<int>", keyword)))
     return F.coalesce(F.sort_array(F.array_distinct(hits)), nothing)

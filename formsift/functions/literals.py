@@ -1,7 +1,8 @@
 """Constants that are too large to spell out one ``lit`` at a time, and lookups in them."""
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def look_up(values: Mapping[str, object], value_type: str, key: Column) -> Column:
+    """The value for a key, or null. Spark searches a map entry by entry, so this one is split into hash buckets."""
+    buckets = [{} for _ in range(len(values) // 4 + 1)]
+    for name, value in values.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = F.pmod(F.crc32(key), F.lit(len(buckets))).cast("int")
+    return F.try_element_at(F.get(constant(buckets, f"array<map<string,{value_type}>>"), bucket), key)
+
+
 def position_in(names: Iterable[str], name: Column) -> Column:
     """The position, from 0, of a name among ``names``; null if it is not one of them."""
     return F.try_element_at(constant({key: position for position, key in enumerate(names)}, "map<string,int>"), name)

@@ -10,6 +10,7 @@ intermediate result in its own projection, as ``formsift.operators.parsing`` doe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formsift.functions.keywords import has_keyword
 from formsift.functions.literals import constant
 from formsift.functions.text import SPACE
 
@@ -85,7 +86,7 @@ def words_to_digits(text: Column) -> Column:
         return F.when(fires, F.replace(current, rule["word"], rule["digits"])).otherwise(current)
 
     rules = constant(_number_word_rules(), "array<struct<cue:string,word:string,digits:string,longer:string>>")
-    return F.when(text.rlike("|".join(SMALL_NUMBER_WORDS)), F.aggregate(rules, text, rewrite)).otherwise(text)
+    return F.when(has_keyword(text, SMALL_NUMBER_WORDS), F.aggregate(rules, text, rewrite)).otherwise(text)
 
 
 def _has_digits(text: Column) -> Column:

@@ -30,6 +30,16 @@ from formsift.operators.splits import SEED, Seed
 from formsift.sources.outputs import Output, materialize
 from formsift.sources.tables import SCHEMAS
 
+# The settings that the network is tuned over.
+NETWORK_GRID = {
+    "hidden": (50, 100, 200),
+    "rate": (0.0001, 0.001, 0.01),
+    "epochs": (50, 100, 200),
+    "batch_size": (16, 32, 64),
+}
+
+SETTING_COLUMNS = "hidden int, rate double, epochs int, batch_size int"
+
 # About the most rows in a shard, which a task holds in memory in sparse form.
 MAX_SHARD_ROWS = 250_000
 
@@ -37,7 +47,7 @@ MAX_SHARD_ROWS = 250_000
 MIN_SHARD_ROWS = 3_000
 
 # Shards are averaged after every epoch, or after as many short epochs as add up to this many steps.
-STEPS_PER_AVERAGE = 1_000
+STEPS_PER_AVERAGE = 2_500
 
 
 class Setting(NamedTuple):
@@ -95,7 +105,8 @@ def _generator(*seed: Seed) -> np.random.Generator:
 
 
 def _examples(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return rows.select("features", position_in(labels, F.col("label")).alias("target")).where(F.col("target").isNotNull())
+    examples = rows.select("features", position_in(labels, F.col("label")).alias("target"))
+    return examples.where(F.col("target").isNotNull())
 
 
 def _partial(vector: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
@@ -113,6 +124,7 @@ def initial_network(data: TrainingSet, setting: Setting, seed: Seed = SEED) -> N
 def _train_shards(data: TrainingSet, start: Network, setting: Setting, seed: Seed, epochs: range) -> DataFrame:
     """One row per shard: its weights times its number of batches, that number, and its last epoch's ``losses``."""
     scaler, shape, batch_size = data.scaler, start.shape, setting.batch_size
+    chunk_rows = math.ceil(CHUNK_ROWS / batch_size) * batch_size
     weights = data.rows.sparkSession.sparkContext.broadcast(start.weights.astype(np.float32))
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +137,7 @@ def _train_shards(data: TrainingSet, start: Network, setting: Setting, seed: See
         for epoch in epochs:
             order = _generator(seed, epoch, TaskContext.get().partitionId()).permutation(len(shard))
             losses = []
-            for chunk in in_chunks(shard.take(order[: n_batches * batch_size]), -(-CHUNK_ROWS // batch_size) * batch_size):
+            for chunk in in_chunks(shard.take(order[: n_batches * batch_size]), chunk_rows):
                 inputs = scaler.matrix(chunk["features"], np.float32).reshape(-1, batch_size, shape.inputs)
                 for batch, targets in zip(inputs, chunk["target"].to_numpy().reshape(-1, batch_size)):
                     step = network.backpropagate(batch, targets, setting.rate / batch_size)
@@ -154,7 +166,8 @@ def fit_network(data: TrainingSet, setting: Setting = Setting(), seed: Seed = SE
     stride = max(1, STEPS_PER_AVERAGE * setting.batch_size // max(data.shard_rows, 1))
     epochs = range(1, setting.epochs + 1)
     for done in range(0, setting.epochs, stride):
-        network = _average(_train_shards(data, network, setting, seed, epochs[done : done + stride]), data, network.shape)
+        shards = _train_shards(data, network, setting, seed, epochs[done : done + stride])
+        network = _average(shards, data, network.shape)
     return data.model(network)
 
 

@@ -1,6 +1,7 @@
 """The engineered feature vector: what its positions mean, and how answers fill them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,11 +9,20 @@ from pyspark.sql import functions as F
 
 from formsift.functions.keywords import keyword_hits
 from formsift.functions.literals import constant
-from formsift.functions.text import contains_flag, lowercase
+from formsift.functions.numbers import extract_counts, extract_prices
+from formsift.functions.text import contains_any, contains_flag, lowercase, ordinal_level
 from formsift.functions.vectors import map_values, sparse_vector, to_dense, to_sparse
-from formsift.operators.parsing import bound_flags, ordinal_encode, parse_count, parse_price
+from formsift.operators.parsing import parse_quantities
 from formsift.operators.sizing import collect_at_most
-from formsift.questionnaire import CASELESS_QUESTIONS, DICTIONARY_QUESTIONS, HOT_SAUCE_LEVELS, PEOPLE, SETTINGS
+from formsift.questionnaire import (
+    CASELESS_QUESTIONS,
+    DICTIONARY_QUESTIONS,
+    HOT_SAUCE_LEVELS,
+    LOWER_BOUND_PHRASES,
+    PEOPLE,
+    SETTINGS,
+    UPPER_BOUND_PHRASES,
+)
 from formsift.sources.outputs import Version
 from formsift.sources.tables import small_table
 
@@ -60,7 +70,9 @@ class FeatureSpace:
         in_use = keyword_lists.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS))
         self._lists = in_use.select("dictionary", "pos", "keyword")
         listed = sorted(collect_at_most(self._lists, MAX_KEYWORDS, "keywords"))
-        self.keywords = {name: [row.keyword for row in listed if row.dictionary == name] for name in DICTIONARY_QUESTIONS}
+        self.keywords = {name: [] for name in DICTIONARY_QUESTIONS}
+        for dictionary, _, keyword in listed:
+            self.keywords[dictionary].append(keyword)
         self.starts, self.size = {}, 0
         for block in BLOCKS:
             self.starts[block.name] = self.size
@@ -68,7 +80,8 @@ class FeatureSpace:
 
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":
-        return cls(version.read("feature_names").select("block", "feature_index", "name").toDF("dictionary", "pos", "keyword"))
+        """The space that ``save`` wrote."""
+        return cls(version.read("feature_names").withColumnsRenamed({"block": "dictionary", "name": "keyword"}))
 
     def save(self, version: Version) -> None:
         """Write the catalog as the table ``feature_names``."""
@@ -77,7 +90,8 @@ class FeatureSpace:
     def catalog(self) -> DataFrame:
         """One row per position of the vector: ``feature_index``, ``name``, ``question``, ``block`` and ``pos``."""
         fixed = [(block.name, pos, name) for block in BLOCKS for pos, name in enumerate(block.features)]
-        features = small_table(self._lists.sparkSession, fixed, "block string, pos bigint, name string").union(self._lists)
+        spark = self._lists.sparkSession
+        features = small_table(spark, fixed, "block string, pos bigint, name string").union(self._lists)
         start = constant(self.starts, "map<string,bigint>")[F.col("block")]
         question = constant({block.name: block.question for block in BLOCKS}, "map<string,string>")[F.col("block")]
         index = start + F.row_number().over(Window.partitionBy("block").orderBy("pos")) - 1
@@ -95,27 +109,27 @@ def featurize_responses(forms: DataFrame, space: FeatureSpace, keep: Sequence[st
     The two count features are gaps (null) where q2 is missing. ``vague`` lets words such as "few"
     stand for a price. This is a chain of projections, without a shuffle or Python.
     """
-    parsed = parse_price(parse_count(forms, "q2"), "q4", vague)
-    parsed = ordinal_encode(bound_flags(parsed, "q2"), "q8", HOT_SAUCE_LEVELS)
 
-    def indices_of(block: str, flags: Sequence[Column]) -> list[Column]:
+    def indices_of(block: str, flags: Iterable[Column]) -> list[Column]:
         return [F.array_repeat(F.lit(index), flag) for index, flag in enumerate(flags, space.starts[block])]
 
     set_flags = F.concat(
         space.hits("ingredient"),
-        *indices_of("bound", [F.col("min_ingredient"), F.col("max_ingredient")]),
-        *indices_of("setting", [contains_flag(F.col("q3"), option) for option in SETTINGS]),
+        *indices_of("bound", map(partial(contains_any, forms["q2"]), (LOWER_BOUND_PHRASES, UPPER_BOUND_PHRASES))),
+        *indices_of("setting", map(partial(contains_flag, forms["q3"]), SETTINGS)),
         space.hits("movie"),
         space.hits("drink"),
-        *indices_of("people", [contains_flag(F.col("q7"), option) for option in PEOPLE]),
+        *indices_of("people", map(partial(contains_flag, forms["q7"]), PEOPLE)),
     )
+    flagged = forms.withColumns({"set_flags": set_flags, "level": ordinal_level(forms["q8"], HOT_SAUCE_LEVELS)})
+    parsed = parse_quantities(flagged, {"q2": extract_counts, "q4": partial(extract_prices, vague=vague)})
     indices = F.concat(constant([0, 1, 2, 3], "array<int>"), "set_flags", F.array(F.lit(space.starts["hot_sauce"])))
     values = F.concat(
         F.array("q2_avg", "q2_range", "q4_avg", "q4_range"),
         F.array_repeat(F.lit(1.0), F.size("set_flags")),
-        F.array(F.col("q8_level").cast("double")),
+        F.array("level"),
     )
-    return parsed.withColumn("set_flags", set_flags).select(*keep, sparse_vector(indices, values).alias("features"))
+    return parsed.select(*keep, sparse_vector(indices, values).alias("features"))
 
 
 def forest_features(forms: DataFrame, space: FeatureSpace, keep: Sequence[str]) -> DataFrame:
@@ -126,7 +140,7 @@ def forest_features(forms: DataFrame, space: FeatureSpace, keep: Sequence[str])
 
 def assemble_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, and all the others, in order, as the sparse ``features`` that the models take."""
-    numbers = F.array(*[rows[position].cast("double") for position, name in enumerate(rows.columns) if name not in keep])
+    numbers = F.array(*[rows[at].cast("double") for at, name in enumerate(rows.columns) if name not in keep])
     return rows.select(*keep, numbers.alias("features")).withColumn("features", to_sparse(F.col("features")))
 
 

@@ -69,7 +69,8 @@ def classification_report(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per ``subject``: each class, 'accuracy', 'macro avg' and 'weighted avg'."""
     n_rows, support, n_correct = F.col("n_rows"), F.col("support"), F.col("n_correct")
     sides = {"label": F.col("label"), "predicted": F.col("predicted")}
-    cells = stack(_cells(rows, by).withColumn("correct", _is_correct()), sides, "side", "subject", [*by, "correct", "n_rows"])
+    cells = _cells(rows, by).withColumn("correct", _is_correct())
+    cells = stack(cells, sides, "side", "subject", [*by, "correct", "n_rows"])
     as_label = F.col("side") == "label"
     classes = cells.groupBy(*by, "subject").agg(
         F.sum(F.when(as_label, n_rows).otherwise(0)).alias("support"),

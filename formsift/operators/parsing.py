@@ -3,9 +3,10 @@
 None of them shuffles or keeps state, so they work on streams as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions import text
@@ -22,32 +23,36 @@ from formsift.functions.vectors import flags_at
 from formsift.questionnaire import LOWER_BOUND_PHRASES, UPPER_BOUND_PHRASES
 
 
-def spell_in_digits(rows: DataFrame, column: str, output: str) -> DataFrame:
-    """Add ``output``: the column in lower case, with number words rewritten as digits."""
-    return rows.withColumn(output, text.lowercase(F.col(column))).withColumn(output, words_to_digits(F.col(output)))
+def spell_in_digits(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Add each of the texts under its name, in lower case and with number words rewritten as digits."""
+    lowered = rows.withColumns({name: text.lowercase(answer) for name, answer in texts.items()})
+    return lowered.withColumns({name: words_to_digits(F.col(name)) for name in texts})
 
 
-def normalize_quantity(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_text``: the answer with date damage repaired, in lower case and spelled in digits."""
-    output = f"{column}_text"
-    return spell_in_digits(rows.withColumn(output, repair_date_range(F.col(column))), output, output)
+def normalize_quantities(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add ``<column>_text`` for each column: the answer with date damage repaired, and spelled in digits."""
+    return spell_in_digits(rows, {f"{column}_text": repair_date_range(F.col(column)) for column in columns})
 
 
-def _summarize_numbers(rows: DataFrame, column: str) -> DataFrame:
-    numbers = F.col(f"{column}_numbers")
-    return rows.withColumns({f"{column}_avg": top_two_mean(numbers), f"{column}_range": top_two_range(numbers)})
+def parse_quantities(rows: DataFrame, extractors: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Read each column by its extractor of numbers. Adds ``<column>_text``, ``_numbers``, ``_avg`` and ``_range``."""
+    numbers = {f"{column}_numbers": extract(F.col(f"{column}_text")) for column, extract in extractors.items()}
+    summaries = {
+        f"{column}_{name}": summarize(F.col(f"{column}_numbers"))
+        for column in extractors
+        for name, summarize in (("avg", top_two_mean), ("range", top_two_range))
+    }
+    return normalize_quantities(rows, extractors).withColumns(numbers).withColumns(summaries)
 
 
 def parse_count(rows: DataFrame, column: str) -> DataFrame:
-    """Read a count from free text. Adds ``<column>_text``, ``_numbers``, ``_avg`` and ``_range``."""
-    numbers = extract_counts(F.col(f"{column}_text"))
-    return _summarize_numbers(normalize_quantity(rows, column).withColumn(f"{column}_numbers", numbers), column)
+    """``parse_quantities`` for one column of counts."""
+    return parse_quantities(rows, {column: extract_counts})
 
 
 def parse_price(rows: DataFrame, column: str, vague: bool = True) -> DataFrame:
-    """Read a price from free text. Adds ``<column>_text``, ``_numbers``, ``_avg`` and ``_range``."""
-    numbers = extract_prices(F.col(f"{column}_text"), vague)
-    return _summarize_numbers(normalize_quantity(rows, column).withColumn(f"{column}_numbers", numbers), column)
+    """``parse_quantities`` for one column of prices."""
+    return parse_quantities(rows, {column: partial(extract_prices, vague=vague)})
 
 
 def bound_flags(rows: DataFrame, column: str) -> DataFrame:

@@ -55,7 +55,8 @@ class Scaler:
             return cls(np.zeros(size, np.int64), *np.zeros((3, size)))
         histogram = _histogram(rows, n_rows)
         ordered = exact_quantiles(histogram, ["feature_index"], [0.0, 0.5, 1.0])
-        ordered = ordered.select("feature_index", "n_values", *[F.zeroifnull(F.get("quantiles", place)) for place in range(3)])
+        quantiles = [F.zeroifnull(F.get("quantiles", place)) for place in range(3)]
+        ordered = ordered.select("feature_index", "n_values", *quantiles)
         n_values, smallest, median, largest = _by_feature(ordered, size, n_rows, 0, 0, 0)
 
         # Moments about the median: filled gaps add nothing to them, a constant feature gives exactly 0, and

@@ -45,8 +45,8 @@ class _RandomOrder:
         self.sizes = {name: sum(count for _, count in buckets) for name, buckets in self._coarse.items()}
 
     def parts(self, part_sizes: Mapping[str, Sequence[int]]) -> Column:
-        """The part, from 0, that a row falls in when each stratum is cut into parts of the given sizes."""
-        ranks = {name: list(accumulate(sizes[:-1])) for name, sizes in part_sizes.items()}
+        """The part, from 0, that a row falls in when each stratum is cut into parts of these sizes and a rest."""
+        ranks = {name: list(accumulate(sizes)) for name, sizes in part_sizes.items()}
         found = self._draws_at({(name, rank) for name in ranks for rank in ranks[name] if rank < self.sizes[name]})
         cuts = self._by_stratum({name: [found.get((name, rank)) for rank in ranks[name]] for name in ranks})
         n_cuts = max(map(len, ranks.values()), default=0)
@@ -116,7 +116,7 @@ def split_three_way(
     """Add ``split``: floor(N * train) rows to train on, floor(N * validation) to validate on, the rest to test."""
     _check_shares(train, validation)
     order = _RandomOrder(rows, key, seed, F.lit("all"))
-    sizes = {name: (int(n * train), int(n * validation), n - int(n * train) - int(n * validation)) for name, n in order.sizes.items()}
+    sizes = {name: (int(n * train), int(n * validation)) for name, n in order.sizes.items()}
     return rows.withColumn("split", name_at(SPLITS, order.parts(sizes)))
 
 
@@ -124,7 +124,7 @@ def split_holdout(rows: DataFrame, key: str, test: float = 0.2, seed: Seed = SEE
     """Add ``split``: ceil(N * test) rows to test on, and the rest to train on."""
     _check_shares(test)
     order = _RandomOrder(rows, key, seed, F.lit("all"))
-    sizes = {name: (n - math.ceil(n * test), math.ceil(n * test)) for name, n in order.sizes.items()}
+    sizes = {name: [n - math.ceil(n * test)] for name, n in order.sizes.items()}
     return rows.withColumn("split", name_at(("train", "test"), order.parts(sizes)))
 
 
@@ -136,7 +136,7 @@ def split_stratified(rows: DataFrame, key: str, held_out: float = 0.3, seed: See
     n_held = math.ceil(sum(order.sizes.values()) * held_out)
     held = _share_out(n_held, order.sizes)
     test = _share_out(math.ceil(n_held / 2), held) if n_held else held
-    sizes = {label: (n - held[label], held[label] - test[label], test[label]) for label, n in order.sizes.items()}
+    sizes = {label: (n - held[label], held[label] - test[label]) for label, n in order.sizes.items()}
     return rows.withColumn("split", name_at(SPLITS, order.parts(sizes)))
 
 
@@ -149,7 +149,7 @@ def stratified_folds(rows: DataFrame, key: str, folds: int = 5, seed: Seed = SEE
     sizes, dealt = {}, 0
     for label, n in order.sizes.items():
         # Each class hands out its leftover rows from the fold at which the class before it stopped.
-        sizes[label] = [n // folds + ((fold - dealt) % folds < n % folds) for fold in range(folds)]
+        sizes[label] = [n // folds + ((fold - dealt) % folds < n % folds) for fold in range(folds - 1)]
         dealt += n
     return rows.withColumn("fold", order.parts(sizes))
 
@@ -178,4 +178,5 @@ def assign_batches(rows: DataFrame, key: str, batch_size: int = 64, epochs: int
     starts = drawn.groupBy(bucket).count().select(*bucket, earlier.alias("_start"))
     ranked = drawn.withColumn("_place", F.row_number().over(Window.partitionBy(bucket).orderBy("_draw", key)) - 1)
     batch = F.expr(f"(_start + _place) div {batch_size:d}")
-    return ranked.join(starts, bucket).select("epoch", *rows.columns, F.when(batch < n_rows // batch_size, batch).alias("batch"))
+    full_batch = F.when(batch < n_rows // batch_size, batch)
+    return ranked.join(starts, bucket).select("epoch", *rows.columns, full_batch.alias("batch"))

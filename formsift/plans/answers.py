@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from formsift.functions.numbers import NO_NUMBER, price_outcome, repair_date_range
 from formsift.operators import cleaning, parsing
-from formsift.operators.features import FeatureSpace, comparable_answer
+from formsift.operators.features import comparable_answer
 from formsift.operators.statistics import stack
+from formsift.plans.shared import feature_space, without_rare_movies
 from formsift.questionnaire import (
     CASELESS_QUESTIONS,
     DICTIONARY_QUESTIONS,
@@ -27,10 +28,8 @@ def repair_date_ranges(spark: SparkSession, data: Tables) -> DataFrame:
 
 def number_words_to_digits(spark: SparkSession, data: Tables) -> DataFrame:
     """The count and price answers in lower case, with number words rewritten as digits."""
-    rows = read_responses(spark, data)
-    for question in ("q2", "q4"):
-        rows = parsing.spell_in_digits(rows, question, f"{question}_text")
-    return rows.select("row_id", "q2_text", "q4_text")
+    texts = {"q2_text": F.col("q2"), "q4_text": F.col("q4")}
+    return parsing.spell_in_digits(read_responses(spark, data), texts).select("row_id", *texts)
 
 
 def parse_ingredient_counts(spark: SparkSession, data: Tables) -> DataFrame:
@@ -43,7 +42,8 @@ def parse_prices(spark: SparkSession, data: Tables) -> DataFrame:
     """The amounts in each price answer, their typical value and range, and the typical value without vague words."""
     prices = parsing.parse_price(read_responses(spark, data), "q4")
     plain = F.when(price_outcome(F.col("q4_text")) == "vague", NO_NUMBER).otherwise(F.col("q4_avg"))
-    return prices.select("row_id", F.col("q4_numbers").alias("numbers"), "q4_avg", "q4_range", plain.alias("q4_plain_avg"))
+    numbers = F.col("q4_numbers").alias("numbers")
+    return prices.select("row_id", numbers, "q4_avg", "q4_range", plain.alias("q4_plain_avg"))
 
 
 def bound_flags(spark: SparkSession, data: Tables) -> DataFrame:
@@ -60,16 +60,18 @@ def checkbox_flags(spark: SparkSession, data: Tables) -> DataFrame:
 
 def keyword_flags(spark: SparkSession, data: Tables) -> DataFrame:
     """One flag per listed ingredient, movie and drink, set where the response mentions it."""
-    space = FeatureSpace(read_table(spark, data, "keyword_lists"))
+    space = feature_space(spark, data)
     rows = read_responses(spark, data)
     for name, question in DICTIONARY_QUESTIONS.items():
-        rows = parsing.keyword_flags(rows, question, space.keywords[name], question in CASELESS_QUESTIONS, f"{name}_flags")
+        lowercase = question in CASELESS_QUESTIONS
+        rows = parsing.keyword_flags(rows, question, space.keywords[name], lowercase, f"{name}_flags")
     return rows.select("row_id", *[f"{name}_flags" for name in DICTIONARY_QUESTIONS])
 
 
 def hot_sauce_levels(spark: SparkSession, data: Tables) -> DataFrame:
     """The hot-sauce choice as a level from 0 to 4; anything that is not one of the choices is 0."""
-    return parsing.ordinal_encode(read_table(spark, data, "responses"), "q8", HOT_SAUCE_LEVELS).select("row_id", "q8_level")
+    levels = parsing.ordinal_encode(read_table(spark, data, "responses"), "q8", HOT_SAUCE_LEVELS)
+    return levels.select("row_id", "q8_level")
 
 
 def fill_blank_answers(spark: SparkSession, data: Tables) -> DataFrame:
@@ -98,11 +100,6 @@ def impute_mode(spark: SparkSession, data: Tables) -> DataFrame:
     return cleaning.impute_mode(read_table(spark, data, "responses").select("row_id", *QUESTIONS), QUESTIONS)
 
 
-def without_rare_movies(responses: DataFrame) -> DataFrame:
-    """The responses whose movie is missing or was also named by another. A one-off teaches a model nothing."""
-    return cleaning.drop_rare(responses, comparable_answer("q5"), "row_id")
-
-
 def drop_rare_movie_answers(spark: SparkSession, data: Tables) -> DataFrame:
     """The responses that remain once those with a one-off movie answer are removed."""
     kept = without_rare_movies(read_table(spark, data, "responses"))

@@ -1,51 +1,19 @@
 """Feature tables: the engineered vectors, and the forms of them that each model is trained on."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.operators import labels
-from formsift.operators.features import FeatureSpace, featurize_responses, forest_features, with_dense_features
-from formsift.operators.scaling import Scaler, standardize
-from formsift.plans.answers import without_rare_movies
+from formsift.operators.features import FeatureSpace, featurize_responses, with_dense_features
+from formsift.operators.scaling import standardize
+from formsift.plans.shared import feature_space, fit_scaler, forest_inputs, network_inputs
 from formsift.sources.exports import RECORD_KEY, load_uploads
-from formsift.sources.outputs import Output, materialize, output_at
+from formsift.sources.outputs import Output, output_at
 from formsift.sources.tables import Tables, read_responses, read_submissions, read_table
 from formsift.sources.workbooks import load_workbooks, newest_lists
 from formsift.streaming.feature_table import FeatureTable
 
 
-def feature_space(spark: SparkSession, data: Tables) -> FeatureSpace:
-    """The feature space of the keyword lists in use."""
-    return FeatureSpace(read_table(spark, data, "keyword_lists"))
-
-
-def fit_scaler(spark: SparkSession, data: Tables, space: FeatureSpace) -> Scaler:
-    """The scaler of all responses, for a caller that has no other use for their features."""
-    return Scaler.fit(featurize_responses(read_responses(spark, data), space, []), space.size)
-
-
-class NetworkInputs(NamedTuple):
-    """Every response's ``row_id``, ``label`` and sparse ``features``, computed once, and the scaler of them all."""
-
-    rows: DataFrame
-    space: FeatureSpace
-    scaler: Scaler
-
-
-def network_inputs(spark: SparkSession, data: Tables) -> NetworkInputs:
-    space = feature_space(spark, data)
-    rows = materialize(featurize_responses(read_responses(spark, data), space, ["row_id", "label"]))
-    return NetworkInputs(rows, space, Scaler.fit(rows, space.size))
-
-
-def forest_inputs(spark: SparkSession, data: Tables, space: FeatureSpace) -> DataFrame:
-    """The labelled responses without one-off movies, with the sparse ``features`` that forests use."""
-    kept = labels.labelled(without_rare_movies(read_responses(spark, data)))
-    return forest_features(kept, space, ["row_id", "label"])
-
-
 def _store_features(features: DataFrame, space: FeatureSpace, output: Output) -> DataFrame:
     with output.new_version() as version:
         space.save(version)
@@ -67,7 +35,8 @@ def response_features(spark: SparkSession, data: Tables, output: str | None = No
 def files_to_feature_table(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """From raw CSV exports and the newest usable keyword workbook to a stored feature table."""
     folder = output_at(spark, output)
-    space = FeatureSpace(newest_lists(load_workbooks(read_table(spark, data, "keyword_workbooks"), folder / "workbooks")))
+    drafts = load_workbooks(read_table(spark, data, "keyword_workbooks"), folder / "workbooks")
+    space = FeatureSpace(newest_lists(drafts))
     records = load_uploads(read_table(spark, data, "response_files"), folder / "exports").responses
     return _store_features(featurize_responses(records, space, [*RECORD_KEY, "label"]), space, folder)
 
@@ -113,7 +82,9 @@ def class_weights(spark: SparkSession, data: Tables) -> DataFrame:
     return labels.class_weights(read_table(spark, data, "responses"))
 
 
-def upsert_response_features(spark: SparkSession, data: Tables, output: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_response_features(
+    spark: SparkSession, data: Tables, output: str | None = None, batches: int = 2
+) -> DataFrame:
     """Bring the stored feature table up to date with the new and edited forms, in ``batches`` of receipt time.
 
     The first run starts the table from the responses. Running it again, with or without more submissions, is safe.

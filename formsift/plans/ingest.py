@@ -1,10 +1,10 @@
 """Files in and files out: loading CSV exports and keyword workbooks, and storing the responses by food."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from formsift.operators.labels import labelled
 from formsift.questionnaire import QUESTIONS
+from formsift.sources.by_label import write_by_label
 from formsift.sources.exports import audit_uploads, load_uploads
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import Tables, read_table, spread
@@ -34,19 +34,7 @@ def read_keyword_workbooks(spark: SparkSession, data: Tables, output: str | None
     return load_workbooks(read_table(spark, data, "keyword_workbooks"), output_at(spark, output))
 
 
-def _folder_of(label: Column) -> Column:
-    """A plain label names its own folder. Any other, which a file system might alter, goes by its digest."""
-    return F.when(label.rlike(r"\A[A-Z][a-z]{0,40}\z"), label).otherwise(F.concat(F.lit("x"), F.sha2(label, 256)))
-
-
 def export_by_label(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
-    """Store the labelled responses in one folder per food, without shuffling them by label."""
-    columns = ("row_id", "label", *QUESTIONS)
-    rows = labelled(read_table(spark, data, "responses")).select(*columns, _folder_of(F.col("label")).alias("food"))
-    return output_at(spark, output).write("responses", rows, partition_by=["food"]).select(*columns)
-
-
-def read_exported_label(spark: SparkSession, output: str, label: str) -> DataFrame:
-    """The responses of one food from the output of ``export_by_label``. Only that food's folder is scanned."""
-    exported = output_at(spark, output).read("responses")
-    return exported.where(F.col("food") == _folder_of(F.lit(label))).drop("food")
+    """Store the labelled responses in one folder per food, so that ``read_label`` can read one food alone."""
+    rows = labelled(read_table(spark, data, "responses")).select("row_id", "label", *QUESTIONS)
+    return write_by_label(rows, output_at(spark, output))

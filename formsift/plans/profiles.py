@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from formsift.functions.keywords import has_keyword
 from formsift.functions.literals import constant
-from formsift.functions.numbers import count_outcome, price_outcome
+from formsift.functions.numbers import count_outcome, extract_counts, extract_prices, price_outcome
 from formsift.functions.text import fill_blank, is_blank, is_one_of, lowercase, tokenize
 from formsift.functions.vectors import entries
-from formsift.operators.features import FeatureSpace, comparable_answer, featurize_responses
+from formsift.operators.features import comparable_answer, featurize_responses
 from formsift.operators.labels import labelled
-from formsift.operators.parsing import normalize_quantity, parse_count, parse_price
+from formsift.operators.parsing import normalize_quantities, parse_quantities
 from formsift.operators.statistics import QUARTILES, box_stats, stack, top_per_group, value_counts
-from formsift.operators.words import stop_word_set
+from formsift.plans.shared import feature_space, read_stop_words
 from formsift.questionnaire import DICTIONARY_QUESTIONS, QUESTIONS
 from formsift.sources.tables import Tables, read_responses, read_table, small_table
 
@@ -78,7 +78,7 @@ def respondent_id_audit(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data: Tables) -> DataFrame:
-    parsed = parse_price(parse_count(labelled(read_responses(spark, data)), "q2"), "q4")
+    parsed = parse_quantities(labelled(read_responses(spark, data)), {"q2": extract_counts, "q4": extract_prices})
     return stack(parsed, {name: F.col(name) for name in ("q2_avg", "q4_avg")}, "measure", "value", ["label"])
 
 
@@ -100,7 +100,7 @@ def label_quartiles_approx(spark: SparkSession, data: Tables) -> DataFrame:
 
 def distinct_counts_approx(spark: SparkSession, data: Tables) -> DataFrame:
     """Estimates of each question's distinct answers and vocabulary size, to size a text model before building it."""
-    stop_words = stop_word_set(read_table(spark, data, "stop_words"))
+    stop_words = read_stop_words(spark, data)
     tokens = _answers(read_responses(spark, data)).select(
         "*", F.posexplode_outer(tokenize(fill_blank(F.col("answer")))).alias("position", "token")
     )
@@ -133,7 +133,7 @@ def frequent_answers_approx(spark: SparkSession, data: Tables) -> DataFrame:
 
 def parse_outcomes(spark: SparkSession, data: Tables) -> DataFrame:
     """For each food, how often the count and price parsers found digits and how often they had to guess."""
-    texts = normalize_quantity(normalize_quantity(labelled(read_responses(spark, data)), "q2"), "q4")
+    texts = normalize_quantities(labelled(read_responses(spark, data)), ["q2", "q4"])
     outcomes = {"q2": count_outcome(F.col("q2_text")), "q4": price_outcome(F.col("q4_text"))}
     counts = value_counts(stack(texts, outcomes, "question", "outcome", ["label"]), "outcome", ["label", "question"])
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("label", "question")))
@@ -141,18 +141,21 @@ def parse_outcomes(spark: SparkSession, data: Tables) -> DataFrame:
 
 def feature_means_by_label(spark: SparkSession, data: Tables) -> DataFrame:
     """Each feature's mean for one food beside its mean for all others, which points to the telling features."""
-    space = FeatureSpace(read_table(spark, data, "keyword_lists"))
+    space = feature_space(spark, data)
     cell = ["label", "feature_index"]
-    listed = featurize_responses(labelled(read_responses(spark, data)), space, ["label"]).select("label", entries(F.col("features")))
+    features = featurize_responses(labelled(read_responses(spark, data)), space, ["label"])
+    listed = features.select("label", entries(F.col("features")))
     sums = listed.groupBy(cell).agg(F.sum("value").alias("total"), F.count_if(F.col("value").isNull()).alias("n_gaps"))
     sizes = labelled(read_table(spark, data, "responses")).groupBy("label").count()
-    cells = sizes.withColumn("feature_index", F.explode(F.sequence(F.lit(0), F.lit(space.size - 1)))).join(sums, cell, "left")
+    every_feature = F.explode(F.sequence(F.lit(0), F.lit(space.size - 1)))
+    cells = sizes.withColumn("feature_index", every_feature).join(sums, cell, "left")
     cells = cells.withColumns({"n_values": F.col("count") - F.zeroifnull("n_gaps"), "total": F.zeroifnull("total")})
 
     def in_others(column: str) -> Column:
         # Taking a label's own sum off the grand total would let one huge answer swallow the others' digits.
         feature = Window.partitionBy("feature_index").rowsBetween(Window.unboundedPreceding, -1)
-        return sum(F.zeroifnull(F.sum(column).over(feature.orderBy(side))) for side in (F.asc("label"), F.desc("label")))
+        before, after = (F.sum(column).over(feature.orderBy(side)) for side in (F.asc("label"), F.desc("label")))
+        return F.zeroifnull(before) + F.zeroifnull(after)
 
     return cells.select(
         "label",
@@ -165,7 +168,7 @@ def feature_means_by_label(spark: SparkSession, data: Tables) -> DataFrame:
 
 def keyword_coverage(spark: SparkSession, data: Tables) -> DataFrame:
     """How often each keyword fires, and how often alone in its list, to find dead, redundant and repeated entries."""
-    space = FeatureSpace(read_table(spark, data, "keyword_lists"))
+    space = feature_space(spark, data)
     hits = read_responses(spark, data).select(F.explode(F.array(*map(space.hits, DICTIONARY_QUESTIONS))).alias("hits"))
     counts = (
         hits.select(F.explode("hits").alias("feature_index"), F.size("hits").alias("n_found"))
@@ -185,10 +188,11 @@ def keyword_coverage(spark: SparkSession, data: Tables) -> DataFrame:
 
 def top_unmatched_answers(spark: SparkSession, data: Tables, k: int = 50) -> DataFrame:
     """The commonest movie and drink answers that no keyword catches, as candidates for the lists."""
-    space = FeatureSpace(read_table(spark, data, "keyword_lists"))
+    space = feature_space(spark, data)
     names = {name: comparable_answer(DICTIONARY_QUESTIONS[name]) for name in ("movie", "drink")}
     answers = stack(read_responses(spark, data), names, "dictionary", "answer")
-    answer = F.col("answer")
-    caught = F.coalesce(*[F.when(F.col("dictionary") == name, has_keyword(answer, space.keywords[name])) for name in names])
+    dictionary, answer = F.col("dictionary"), F.col("answer")
+    caught = F.coalesce(*[F.when(dictionary == name, has_keyword(answer, space.keywords[name])) for name in names])
     counts = value_counts(answers.where(~is_blank(answer) & ~caught), "answer", ["dictionary"])
-    return top_per_group(counts, ["dictionary"], [F.desc("n_rows"), "answer"], k).select("dictionary", "place", "answer", "n_rows")
+    top = top_per_group(counts, ["dictionary"], [F.desc("n_rows"), "answer"], k)
+    return top.select("dictionary", "place", "answer", "n_rows")

@@ -3,24 +3,35 @@
 They read all the data, as the full jobs do, but train for fewer epochs and try fewer settings and runs.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from formsift.models.training import Setting
+from formsift.models.training import Setting, shard_count
+from formsift.operators.labels import labelled
 from formsift.plans import evaluation, forest, network, tuning
-from formsift.sources.tables import Tables
+from formsift.sources.tables import Tables, read_table
+
+# Validation accuracy has levelled off after about half this many steps, which leaves room for the held-out rows.
+ENOUGH_STEPS = 2_000
+FEWEST_EPOCHS, MOST_EPOCHS = 2, 20
+
 
-# From about ten thousand responses, validation accuracy has levelled off by then.
-SHORT_TRAINING = Setting(epochs=10)
+def _short_training(spark: SparkSession, data: Tables) -> Setting:
+    """The setting in use, with just the epochs in which every shard of the responses takes enough steps."""
+    n_rows = labelled(read_table(spark, data, "responses")).count()
+    steps_per_epoch = max(1, n_rows // shard_count(n_rows) // Setting().batch_size)
+    return Setting(epochs=min(MOST_EPOCHS, max(FEWEST_EPOCHS, math.ceil(ENOUGH_STEPS / steps_per_epoch))))
 
 
 def quick_mlp_train_and_score(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """``mlp_train_and_score`` with a short training."""
-    return network.mlp_train_and_score(spark, data, output, SHORT_TRAINING)
+    return network.mlp_train_and_score(spark, data, output, _short_training(spark, data))
 
 
 def quick_mlp_training_history(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """``mlp_training_history`` of a short training."""
-    return network.mlp_training_history(spark, data, output, SHORT_TRAINING)
+    return network.mlp_training_history(spark, data, output, _short_training(spark, data))
 
 
 def quick_mlp_resume_training(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
@@ -30,7 +41,7 @@ def quick_mlp_resume_training(spark: SparkSession, data: Tables, output: str | N
 
 def quick_mlp_repeated_holdout(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """``mlp_repeated_holdout`` with three short trainings."""
-    return tuning.mlp_repeated_holdout(spark, data, output, runs=3, setting=SHORT_TRAINING)
+    return tuning.mlp_repeated_holdout(spark, data, output, runs=3, setting=_short_training(spark, data))
 
 
 def quick_mlp_sweep_and_refit(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
@@ -40,7 +51,7 @@ def quick_mlp_sweep_and_refit(spark: SparkSession, data: Tables, output: str | N
 
 def quick_mlp_refit_logged_best(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """``mlp_refit_logged_best`` within the budget of a short training."""
-    return tuning.mlp_refit_logged_best(spark, data, output, budget=SHORT_TRAINING)
+    return tuning.mlp_refit_logged_best(spark, data, output, budget=_short_training(spark, data).epochs)
 
 
 def quick_forest_grid_search(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
@@ -50,4 +61,4 @@ def quick_forest_grid_search(spark: SparkSession, data: Tables, output: str | No
 
 def quick_model_comparison(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """``model_comparison`` with a short training of the network."""
-    return evaluation.model_comparison(spark, data, output, network=SHORT_TRAINING)
+    return evaluation.model_comparison(spark, data, output, network=_short_training(spark, data))

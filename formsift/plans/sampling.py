@@ -28,9 +28,13 @@ def split_stratified(spark: SparkSession, data: Tables, held_out: float = 0.3, s
 
 def stratified_folds(spark: SparkSession, data: Tables, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Cross-validation folds of the labelled rows, with every food spread evenly over them."""
-    return splits.stratified_folds(read_table(spark, data, "responses").select("row_id", "label"), "row_id", folds, seed)
+    rows = read_table(spark, data, "responses").select("row_id", "label")
+    return splits.stratified_folds(rows, "row_id", folds, seed)
 
 
-def epoch_batches(spark: SparkSession, data: Tables, epochs: int = 3, batch_size: int = 64, seed: int = SEED) -> DataFrame:
+def epoch_batches(
+    spark: SparkSession, data: Tables, epochs: int = 3, batch_size: int = 64, seed: int = SEED
+) -> DataFrame:
     """A fresh shuffle of all rows for each epoch, cut into full mini-batches."""
-    return splits.assign_batches(read_table(spark, data, "responses").select("row_id"), "row_id", batch_size, epochs, seed)
+    rows = read_table(spark, data, "responses").select("row_id")
+    return splits.assign_batches(rows, "row_id", batch_size, epochs, seed)

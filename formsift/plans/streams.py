@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.models.bayes import Counts
-from formsift.models.network import NetworkModel
 from formsift.operators.features import comparable_answer, featurize_responses, forest_features, with_dense_features
 from formsift.operators.labels import labelled
 from formsift.operators.scaling import Scaler
-from formsift.plans.bayes import read_stop_words
-from formsift.plans.features import feature_space, fit_scaler
-from formsift.plans.forest import stored_forest
-from formsift.questionnaire import FOODS
-from formsift.sources.exports import Loaded, parse_uploads, stream_export_folder
+from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
+from formsift.sources.exports import Loaded, parse_records, split_records, stream_export_folder
 from formsift.sources.outputs import Output, Version, output_at
-from formsift.sources.tables import Tables, once_each, read_responses, read_table
+from formsift.sources.tables import Tables, once_each, read_table
 from formsift.streaming.feeds import replay_submissions, replay_uploads, stream_submission_folder
 from formsift.streaming.rare import release_shared
 from formsift.streaming.runner import append_stream, merge_stream
@@ -40,7 +36,8 @@ def stream_ingest_files(
         uploads = stream_export_folder(spark, feed)
     else:
         uploads = replay_uploads(read_table(spark, data, "response_files"), folder / "replay")
-    return Loaded(append_stream(parse_uploads(uploads), folder, "records", every, partition_by=["kind"])).responses
+    records = parse_records(split_records(uploads))
+    return Loaded(append_stream(records, folder, "records", every, partition_by=["kind"])).responses
 
 
 def stream_features(
@@ -59,7 +56,7 @@ def stream_mlp_scores(
     folder, space = output_at(spark, output), feature_space(spark, data)
     if not folder.versions():
         folder.write("scaler", fit_scaler(spark, data, space).to_table(spark))
-    model = NetworkModel.from_weights(read_table(spark, data, "network_weights"), Scaler.from_table(folder.read("scaler")), FOODS)
+    model = stored_network(spark, data, Scaler.from_table(folder.read("scaler")))
     forms = featurize_responses(_new_forms(spark, data, folder, feed), space, ["submission_id"])
     return append_stream(model.predict(forms), folder, "predictions", every)
 
@@ -72,10 +69,12 @@ def stream_forest_daily_accuracy(
     A form counts toward the day on which it was sent, however late it arrives.
     """
     folder, space = output_at(spark, output), feature_space(spark, data)
-    forms = _new_forms(spark, data, folder, feed).withColumn("sent_date", F.to_date(F.coalesce("submitted_at", "received_at")))
+    sent_date = F.to_date(F.coalesce("submitted_at", "received_at"))
+    forms = _new_forms(spark, data, folder, feed).withColumn("sent_date", sent_date)
     predictions = stored_forest(spark, data, space).predict(forest_features(forms, space, ["sent_date", "label"]))
     day = ["sent_date", "predicted"]
-    counts = {"n_forms": F.count("*"), "n_labelled": F.count("label"), "n_correct": F.count_if(F.col("label") == F.col("predicted"))}
+    correct = F.col("label") == F.col("predicted")
+    counts = {"n_forms": F.count("*"), "n_labelled": F.count("label"), "n_correct": F.count_if(correct)}
     schema = "sent_date date, predicted string, n_forms bigint, n_labelled bigint, n_correct bigint"
 
     def so_far() -> DataFrame:
@@ -99,7 +98,7 @@ def stream_bayes_counts(
     folder, stop_words = output_at(spark, output), read_stop_words(spark, data)
     if not folder.versions():
         with folder.new_version(0) as start:
-            Counts.of(labelled(read_responses(spark, data)), stop_words).save(start)
+            Counts.of(labelled(read_table(spark, data, "responses")), stop_words).save(start)
 
     def add(batch: DataFrame, version: Version) -> None:
         (Counts.load(folder.latest()) + Counts.of(batch, stop_words)).save(version)
@@ -113,5 +112,6 @@ def stream_rare_answer_filter(
 ) -> DataFrame:
     """Pass on incoming forms, holding one with a one-off movie answer until a second form gives the same."""
     folder = output_at(spark, output)
-    forms = _new_forms(spark, data, folder, feed).select("submission_id", comparable_answer("q5").alias("movie"), "label")
+    movie = comparable_answer("q5").alias("movie")
+    forms = _new_forms(spark, data, folder, feed).select("submission_id", movie, "label")
     return release_shared(forms, "submission_id", "movie", folder, every)

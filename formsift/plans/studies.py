@@ -3,36 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.models.training import NETWORK_GRID
 from formsift.operators import trials
 from formsift.operators.splits import SPLITS
 from formsift.operators.statistics import stack
+from formsift.plans.shared import logged_trials
 from formsift.sources.tables import Tables, read_table
 
-# The settings that the network is tuned over.
-NETWORK_GRID = {
-    "hidden": (50, 100, 200),
-    "rate": (0.0001, 0.001, 0.01),
-    "epochs": (50, 100, 200),
-    "batch_size": (16, 32, 64),
-}
-
 _STUDY_SETTING = ("study_id", *NETWORK_GRID)
 
 
-def _distinct_trials(log: DataFrame) -> DataFrame:
-    """A trial can be logged twice. A run that was done again has a new id and counts again."""
-    return log.dropDuplicates(["trial_id"])
-
-
-def logged_sweeps(spark: SparkSession, data: Tables) -> DataFrame:
-    """The distinct trials of all sweeps, with their validation accuracy as ``accuracy``."""
-    sweeps = read_table(spark, data, "trial_log").where(F.col("study_kind") == "sweep")
-    return _distinct_trials(sweeps).withColumnRenamed("validation_accuracy", "accuracy")
-
-
 def summarize_runs(spark: SparkSession, data: Tables) -> DataFrame:
     """The accuracies of each study, setting and split, with their mean and spread."""
-    log = _distinct_trials(read_table(spark, data, "trial_log"))
+    log = logged_trials(spark, data)
     accuracies = {split: F.col(f"{split}_accuracy") for split in SPLITS}
     runs = stack(log, accuracies, "split", "accuracy", [*_STUDY_SETTING, "run", "trial_id"])
     summary = trials.summarize_runs(runs, [*_STUDY_SETTING, "split"], order=["run", "trial_id"])
@@ -47,7 +30,8 @@ def extreme_runs(spark: SparkSession, data: Tables) -> DataFrame:
 
 def rank_settings(spark: SparkSession, data: Tables) -> DataFrame:
     """The settings of each sweep, ranked by mean validation accuracy, with the winner marked."""
-    return trials.rank_settings(logged_sweeps(spark, data), "study_id", list(NETWORK_GRID))
+    sweeps = logged_trials(spark, data, "sweep").withColumnRenamed("validation_accuracy", "accuracy")
+    return trials.rank_settings(sweeps, "study_id", list(NETWORK_GRID))
 
 
 def pending_trials(spark: SparkSession, data: Tables, runs: int = 10) -> DataFrame:

@@ -1,9 +1,11 @@
 """Raw CSV exports: reading them from a folder, checking their shape and loading their records.
 
 An upload is a row of ``file_id``, ``file_name`` and ``content``. A quoted field can hold line
-breaks, so a file can only be split from its start, and each file is one task's work.
+breaks, so a file can only be cut into records from its start, by one task. From there on, each
+record is a row of its own.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -98,22 +100,22 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_uploads(uploads: DataFrame, missing_markers: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
-    """One row per record of a table or stream of uploads, without a shuffle. See ``Loaded`` for the rows.
+def split_records(uploads: DataFrame) -> DataFrame:
+    """One row per record of a table or stream of uploads. Record 0 is the header, and all of an unusable file."""
+    records = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(F.get("records", 0)))
+    numbered = F.posexplode(records).alias("record_no", "text")
+    return _split_files(uploads).select("file_id", "file_name", "status", numbered)
 
-    Fields are named by position, whatever the header says. A short record is padded with nulls.
+
+def parse_records(records: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
+    """Sort records into the kinds of ``Loaded``, and name the fields of responses by their position.
+
+    A short record is padded with nulls. A long one is set aside, as there is no telling which field is extra.
     """
-    usable, number = F.col("status") == "ok", F.col("record_no")
-    records = _split_files(uploads).select(
-        "file_id",
-        "file_name",
-        "status",
-        F.posexplode_outer(F.when(usable, F.col("records")).otherwise(F.slice("records", 1, 1))).alias("record_no", "text"),
-    )
-    reason = F.when(~usable, F.col("status")).when(F.array_size("fields") > _WIDTH, "too_many_fields")
-    kind = F.when(F.col("reason").isNotNull(), "quarantine").when(number == 0, "header").otherwise("response")
-    records = records.withColumn("fields", csv_fields(F.col("text"))).withColumn("reason", reason)
-    records = records.withColumn("kind", kind)
+    status, number = F.col("status"), F.col("record_no")
+    reason = F.when(status != "ok", status).when(F.array_size("fields") > _WIDTH, "too_many_fields")
+    kind = F.when(reason.isNotNull(), "quarantine").when(number == 0, "header").otherwise("response")
+    records = records.withColumn("fields", csv_fields(F.col("text"))).withColumns({"reason": reason, "kind": kind})
 
     is_response = F.col("kind") == "response"
     values = F.transform(F.transform("fields", unquote), lambda text: F.when(~is_one_of(text, missing_markers), text))
@@ -158,8 +160,8 @@ def load_uploads(uploads: DataFrame, output: Output) -> Loaded:
         folders = (output.read_all(f"records/kind={kind}", _RECORD).withColumn("kind", F.lit(kind)) for kind in _KINDS)
         return Loaded(reduce(DataFrame.union, folders))
 
-    uploads = spread(uploads, "file_id")
+    records = spread(split_records(uploads), *RECORD_KEY)
     if output.versions():
-        uploads = uploads.join(stored().file_ids, "file_id", "left_anti")
-    output.write("records", parse_uploads(uploads), partition_by=["kind"])
+        records = records.join(stored().file_ids, "file_id", "left_anti")
+    output.write("records", parse_records(records), partition_by=["kind"])
     return stored()

@@ -76,7 +76,7 @@ def once_each(submissions: DataFrame) -> DataFrame:
 
 def read_submissions(spark: SparkSession, data: Tables) -> DataFrame:
     """The distinct submissions."""
-    return once_each(read_table(spark, data, "submissions"))
+    return once_each(spread(read_table(spark, data, "submissions"), "submission_id"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -29,7 +29,16 @@ _PARSED = pa.schema(
 )
 
 # What the standard library raises for a damaged, encrypted or incomplete archive.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    RuntimeError,
+    ValueError,
+)
 
 
 class _Unusable(Exception):
@@ -100,7 +109,8 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     """One .xlsx file, or all in a folder. ``workbook_id`` counts from 0 by modification time, then by path."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
     ids = number_rows(files.select("modificationTime", "path"), ["modificationTime", "path"], "workbook_id").table
-    return files.join(ids, "path").select("workbook_id", F.substring_index("path", "/", -1).alias("file_name"), "content")
+    file_name = F.substring_index("path", "/", -1)
+    return files.join(ids, "path").select("workbook_id", file_name.alias("file_name"), "content")
 
 
 def parse_workbooks(workbooks: DataFrame, sheets: Mapping[str, tuple[str, str]] = DICTIONARY_SHEETS) -> DataFrame:

@@ -37,7 +37,8 @@ def release_shared(forms: DataFrame, key: str, answer: str, output: Output, ever
     answer_schema = f"{answer} string, held {forms.schema.simpleString()}, shared boolean"
 
     def release(batch: DataFrame, version: Version) -> None:
-        changes = version.write("answers", _changed_answers(batch, output.read_all("answers", answer_schema), key, answer))
+        earlier = output.read_all("answers", answer_schema)
+        changes = version.write("answers", _changed_answers(batch, earlier, key, answer))
         waiting = changes.where(F.col("held").isNotNull())
         freed, held = (waiting.where(F.col("shared") == shared).select("held.*") for shared in (True, False))
         version.write("released", batch.join(held, key, "left_anti").unionByName(freed))

@@ -51,7 +51,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     inexact = (pa.types.is_floating, pa.types.is_list)
-    exact = [field.name for field in actual.schema if field.name == "rate" or not any(is_a(field.type) for is_a in inexact)]
+    exact = [field.name for field in actual.schema if not any(is_a(field.type) for is_a in inexact)]
+    if "rate" in actual.column_names:
+        exact.append("rate")
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_column(name, actual[name].combine_chunks(), expected[name].combine_chunks())

@@ -9,8 +9,10 @@ import pytest
 from formsift.plans import ingest, streams
 from formsift.plans.features import files_to_feature_table, response_features
 from formsift.questionnaire import EXPORT_COLUMNS
+from formsift.sources.by_label import read_label
 from formsift.sources.exports import MISSING_MARKERS, Loaded
 from formsift.sources.inputs import FileInputs
+from formsift.sources.outputs import output_at
 from tests.comparing import plan_of, rows_of, stored_rows
 from tests.samples import keyword_lists, keyword_sheets, table, workbook
 
@@ -54,8 +56,10 @@ def accepted(uploads):
         header, *records = records_of(upload)
         for number, record in enumerate(records, 1):
             if len(header) == 10 and len(record) <= 10:
-                first, *rest = [None if field in MISSING_MARKERS else field for field in record + [""] * (10 - len(record))]
-                rows.append((upload["file_id"], number, int(first) if re.fullmatch("[0-9]{1,18}", first or "") else None, *rest))
+                padded = record + [""] * (10 - len(record))
+                respondent = int(padded[0]) if re.fullmatch("[0-9]{1,18}", padded[0]) else None
+                answers = [None if field in MISSING_MARKERS else field for field in padded[1:]]
+                rows.append((upload["file_id"], number, respondent, *answers))
     return sorted(rows)
 
 
@@ -106,11 +110,13 @@ def test_stream_continues_with_the_files_that_have_landed_since(spark, tmp_path)
 
 
 def test_feature_table_uses_the_newest_usable_workbook(spark, data, uploads, tmp_path):
-    contents = [workbook(keyword_sheets({"ingredient": ["a"], "movie": [], "drink": []})), workbook(keyword_sheets()), b"junk"]
+    older = keyword_sheets({"ingredient": ["a"], "movie": [], "drink": []})
+    contents = [workbook(older), workbook(keyword_sheets()), b"junk"]
     drafts = [{"workbook_id": n, "file_name": "lists.xlsx", "content": content} for n, content in enumerate(contents)]
     data["keyword_workbooks"] = table(spark, "keyword_workbooks", drafts)
     records = accepted(uploads)
-    responses = table(spark, "responses", [{"row_id": n, **dict(zip(EXPORT_COLUMNS, row[2:]))} for n, row in enumerate(records)])
+    forms = [{"row_id": n, **dict(zip(EXPORT_COLUMNS, record[2:]))} for n, record in enumerate(records)]
+    responses = table(spark, "responses", forms)
     vectors = rows_of(response_features(spark, {"responses": responses, "keyword_lists": keyword_lists(spark)}))
     expected = [(*record[:2], *vector[1:]) for record, vector in zip(records, vectors)]
     for _ in range(2):
@@ -126,6 +132,6 @@ def test_export_is_replaced_and_one_label_reads_one_folder(spark, tmp_path):
     for responses in (rows * 2, rows):
         ingest.export_by_label(spark, {"responses": table(spark, "responses", responses)}, str(tmp_path))
     for row in rows[:-1]:
-        one_label = ingest.read_exported_label(spark, str(tmp_path), row["label"])
+        one_label = read_label(output_at(spark, str(tmp_path)), row["label"])
         assert rows_of(one_label.select("row_id", "label")) == [tuple(row.values())]
         assert "PartitionFilters: [isnotnull(food" in plan_of(one_label)

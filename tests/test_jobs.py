@@ -12,7 +12,7 @@ from formsift.operators.features import featurize_responses
 from formsift.plans import answers, quick
 from formsift.plans.bayes import bayes_experiment
 from formsift.plans.evaluation import model_comparison
-from formsift.plans.features import feature_space
+from formsift.plans.shared import feature_space
 from formsift.questionnaire import EXPORT_COLUMNS
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import read_table
@@ -21,7 +21,8 @@ from tests.samples import keyword_sheets, telling_responses, telling_tables, wor
 
 
 def test_features_need_no_shuffle_and_no_python(spark, small_data):
-    plan = plan_of(featurize_responses(read_table(spark, small_data, "responses"), feature_space(spark, small_data), []))
+    responses = read_table(spark, small_data, "responses")
+    plan = plan_of(featurize_responses(responses, feature_space(spark, small_data), []))
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<q2:string,q3:string,q4:string,q5:string,q6:string,q7:string,q8:string>" in plan
 
@@ -38,14 +39,17 @@ def test_comparison_learns_nothing_from_held_out_rows(spark, tmp_path):
     data = telling_tables(spark)
     results, stored = compare(data, tmp_path / "first")
     sizes = {"test": 90, "train": 420, "validation": 90}
-    assert [row[:3] for row in results] == [(model, *size) for model in ("bayes", "forest", "mlp") for size in sizes.items()]
+    models = ("bayes", "forest", "mlp")
+    assert [row[:3] for row in results] == [(model, *size) for model in models for size in sizes.items()]
     assert all(accuracy == n_correct / n_rows > 0.8 for *_, n_rows, n_correct, accuracy in results)
 
     held_out = F.col("row_id").isin([row.row_id for row in stored.read("split").collect() if row.split != "train"])
-    data["responses"] = data["responses"].withColumn("q2", F.when(held_out, "999 unheard things").otherwise(F.col("q2")))
+    spoilt = F.when(held_out, "999 unheard things").otherwise(F.col("q2"))
+    data["responses"] = data["responses"].withColumn("q2", spoilt)
     _, altered = compare(data, tmp_path / "second")
     for model, score in {"bayes": "log_score", "forest": "probabilities[0]", "mlp": "probabilities[0]"}.items():
-        before, after = (dict(run.read(f"{model}_predictions").where(~held_out).selectExpr("row_id", score).collect()) for run in (stored, altered))
+        trained_on = [run.read(f"{model}_predictions").where(~held_out) for run in (stored, altered)]
+        before, after = (dict(rows.selectExpr("row_id", score).collect()) for rows in trained_on)
         assert after == pytest.approx(before)
 
 

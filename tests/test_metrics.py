@@ -1,8 +1,8 @@
 import pytest
 
+from formsift.models.growing import FOREST_GRID
+from formsift.models.training import NETWORK_GRID
 from formsift.operators import metrics, trials
-from formsift.plans.forest import FOREST_GRID
-from formsift.plans.studies import NETWORK_GRID
 from formsift.sources.tables import small_table
 from tests.comparing import rows_of
 

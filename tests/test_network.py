@@ -9,7 +9,7 @@ from formsift.operators.features import assemble_features
 from formsift.operators.metrics import accuracy
 from formsift.operators.scaling import Scaler
 from formsift.plans import network
-from formsift.plans.features import network_inputs
+from formsift.plans.shared import network_inputs
 from formsift.questionnaire import FOODS
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import read_table, small_table
@@ -154,13 +154,15 @@ def test_a_restart_repeats_no_epoch_and_ignores_half_written_state(spark, inputs
 def test_a_stopped_training_ends_where_an_unbroken_one_does(spark):
     weights = network.mlp_resume_training(spark, telling_tables(spark), setting=QUICK._replace(epochs=3)).collect()
     assert all(row.unbroken_weight == row.resumed_weight for row in weights)
-    assert {row.tensor for row in weights if abs(row.start_weight - row.resumed_weight) > 1e-3} == {"w1", "b1", "w2", "b2"}
+    moved = {row.tensor for row in weights if abs(row.start_weight - row.resumed_weight) > 1e-3}
+    assert moved == {"w1", "b1", "w2", "b2"}
 
 
 @pytest.mark.parametrize("shuffle_labels, least, most", [(False, 0.85, 1), (True, 0.15, 0.5)])
 def test_the_saved_model_finds_a_signal_only_where_there_is_one(spark, shuffle_labels, least, most):
     data = telling_tables(spark, shuffle_labels=shuffle_labels)
-    scored = network.mlp_train_and_score(spark, data, setting=QUICK).join(data["submissions"], "submission_id").collect()
+    predictions = network.mlp_train_and_score(spark, data, setting=QUICK)
+    scored = predictions.join(data["submissions"], "submission_id").collect()
     assert least < np.mean([row.predicted == row.label for row in scored]) <= most and len(scored) == 100
     order = list(dict.fromkeys(row.label for row in data["responses"].collect()))
     for row in scored:

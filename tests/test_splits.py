@@ -93,7 +93,13 @@ def test_batches_are_full_and_drawn_afresh_each_epoch(spark):
 
 @pytest.mark.parametrize(
     "assign",
-    [sampling.split_three_way, sampling.split_holdout, sampling.split_stratified, sampling.stratified_folds, sampling.epoch_batches],
+    [
+        sampling.split_three_way,
+        sampling.split_holdout,
+        sampling.split_stratified,
+        sampling.stratified_folds,
+        sampling.epoch_batches,
+    ],
 )
 def test_assignment_is_random_and_depends_on_the_seed_alone(spark, assign):
     data = in_runs(spark, {"Pizza": 1200, "Sushi": 800})

@@ -31,12 +31,18 @@ def nothing_is_small(monkeypatch):
 
 def test_quantiles_are_exact(spark, either_size):
     chance = random.Random(1)
-    groups = {"wide": [chance.gauss(0, 9) for _ in range(600)], "hot": [5.0] * 300 + [*map(float, range(400))], "one": [2.0]}
+    groups = {
+        "wide": [chance.gauss(0, 9) for _ in range(600)],
+        "hot": [5.0] * 300 + [*map(float, range(400))],
+        "one": [2.0],
+    }
     rows = small_table(spark, [(name, value) for name in groups for value in groups[name]], "name string, value double")
     fractions = [0.0, 0.1, 0.5, 0.75, 1.0]
-    found = statistics.exact_quantiles(sizing.measure(statistics.value_counts(rows, "value", ["name"])), ["name"], fractions)
+    histogram = sizing.measure(statistics.value_counts(rows, "value", ["name"]))
+    found = statistics.exact_quantiles(histogram, ["name"], fractions)
     assert rows_of(found) == [
-        (name, len(groups[name]), pytest.approx(np.quantile(groups[name], fractions).tolist())) for name in sorted(groups)
+        (name, len(values), pytest.approx(np.quantile(values, fractions).tolist()))
+        for name, values in sorted(groups.items())
     ]
 
 
@@ -90,7 +96,8 @@ def test_scaler_agrees_with_numpy(spark, either_size):
         "far_from_zero": [1e9, 1e9 + 1, 1e9, 1e9 + 2, 1e9, 1e9],
         "huge": [1e30, 1, 2, 3, 4, 5],
     }
-    wide = small_table(spark, zip(range(6), *columns.values()), ", ".join(["key int", *map("{} double".format, columns)]))
+    schema = ", ".join(["key int", *[f"{name} double" for name in columns]])
+    wide = small_table(spark, zip(range(6), *columns.values()), schema)
     rows = assemble_features(wide, keep=["key"])
     scaler = Scaler.from_table(Scaler.fit(rows, len(columns)).to_table(spark))
     assert scaler.n_null.tolist() == [0, 2, 1, 0, 0, 6, 0, 0]
@@ -106,15 +113,21 @@ def test_scaler_agrees_with_numpy(spark, either_size):
 @pytest.fixture(scope="module")
 def long_tail(spark):
     """60,000 responses. A third share one answer, 1% and 0.4% two more, and the rest are all different."""
-    answer = F.expr("CASE WHEN id % 3 = 0 THEN '7' WHEN id % 300 IN (1, 2, 4) THEN '' WHEN id % 750 IN (5, 8, 11) THEN '9' ELSE string(id + 10) END")
-    rows = spark.range(60_000).withColumns({f"q{n}": answer if n in (2, 4) else F.lit(None).cast("string") for n in range(1, 9)})
+    answer = F.expr(
+        "CASE WHEN id % 3 = 0 THEN '7' WHEN id % 300 IN (1, 2, 4) THEN '' "
+        "WHEN id % 750 IN (5, 8, 11) THEN '9' ELSE string(id + 10) END"
+    )
+    unanswered = spark.range(60_000).withColumns({f"q{n}": F.lit(None).cast("string") for n in range(1, 9)})
+    rows = unanswered.withColumns({"q2": answer, "q4": answer})
     return {"responses": rows.withColumns({"row_id": F.col("id"), "label": F.lit("Pizza")})}
 
 
 def test_frequent_answers_stand_out_from_a_long_tail(spark, long_tail):
     true_counts = {"": 600, "7": 20_000}
     assert rows_of(profiles.frequent_answers_approx(spark, long_tail)) == [
-        (question, answer, 60_000, pytest.approx(count, abs=300)) for question in ("q2", "q4") for answer, count in true_counts.items()
+        (question, answer, 60_000, pytest.approx(count, abs=300))
+        for question in ("q2", "q4")
+        for answer, count in true_counts.items()
     ]
 
 

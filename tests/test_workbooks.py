@@ -38,7 +38,8 @@ def test_unusable_workbooks_are_set_aside(spark, tmp_path):
     no_sheet = workbook({name: rows for name, rows in keyword_sheets().items() if name != "Q5 Movie"})
     renamed = workbook(keyword_sheets() | {"Q6 Drink": [["Drinks"], ["tea"]]})
     heading_too_low = workbook(keyword_sheets() | {"Q6 Drink": [[], ["Drink"], ["tea"]]})
-    keywords = load(spark, [whole, no_sheet, renamed, heading_too_low, whole[: len(whole) // 2], b"", None], str(tmp_path))
+    cut_off = whole[: len(whole) // 2]
+    keywords = load(spark, [whole, no_sheet, renamed, heading_too_low, cut_off, b"", None], str(tmp_path))
     assert rows_of(keywords) == [(0, *row) for row in rows_of(keyword_lists(spark))]
     quarantine = rows_of(output_at(spark, str(tmp_path)).read("quarantine"))
     assert [reason.split(":")[0] for _, _, reason in quarantine] == [
