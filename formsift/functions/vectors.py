@@ -60,6 +60,11 @@ def entries(vector: Column) -> Column:
     return F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("feature_index", "value")
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def one_hot(index: Column, size: int) -> Column:
     """An array of ``size`` doubles: 1 at ``index`` and 0 elsewhere; null for a null index."""
     zero = F.lit(0.0)

@@ -1,5 +1,6 @@
 """Dealing training rows into shards, and adding up what the shards compute."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 
 from formsift.operators.splits import random_draw
 
+# About the most rows in a shard, which a task holds in memory in sparse form.
+MAX_SHARD_ROWS = 250_000
+
+# A smaller shard is not worth a task, and would give a network too few steps in an epoch.
+MIN_SHARD_ROWS = 3_000
+
 # The schema of a table with one vector of doubles from each task.
 PARTIALS = "task int, vector binary"
 
@@ -17,6 +24,12 @@ PARTIALS = "task int, vector binary"
 FAN_IN = 32
 
 
+def shard_count(n_rows: int) -> int:
+    """Twice the shards for four times the rows, until they are full. The cluster has no say, so results repeat."""
+    doublings = (n_rows // MIN_SHARD_ROWS).bit_length() // 2
+    return max(1 << doublings, math.ceil(n_rows / MAX_SHARD_ROWS))
+
+
 @contextmanager
 def sharded(rows: DataFrame, key: str, n_shards: int) -> Iterator[DataFrame]:
     """The rows with one random shard in each partition, cached until the block ends.
@@ -47,5 +60,5 @@ def add_up(partials: DataFrame, n_tasks: int, size: int) -> np.ndarray:
     partials = partials.select("task", "vector")
     while n_tasks > FAN_IN:
         groups = partials.withColumn("group", F.floor(F.col("task") / FAN_IN)).groupBy("group")
-        partials, n_tasks = groups.applyInArrow(add_group, PARTIALS), -(-n_tasks // FAN_IN)
+        partials, n_tasks = groups.applyInArrow(add_group, PARTIALS), math.ceil(n_tasks / FAN_IN)
     return _total(partials.toArrow(), size)

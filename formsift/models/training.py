@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from formsift.functions.literals import position_in
 from formsift.models.network import Network, NetworkModel, Shape
-from formsift.models.shards import PARTIALS, add_up, sharded
+from formsift.models.shards import PARTIALS, add_up, shard_count, sharded
 from formsift.operators.labels import labelled
 from formsift.operators.matrices import CHUNK_ROWS, in_chunks
 from formsift.operators.resuming import fingerprint
@@ -40,12 +40,6 @@ NETWORK_GRID = {
 
 SETTING_COLUMNS = "hidden int, rate double, epochs int, batch_size int"
 
-# About the most rows in a shard, which a task holds in memory in sparse form.
-MAX_SHARD_ROWS = 250_000
-
-# Smaller shards would take too few steps in an epoch to learn from it.
-MIN_SHARD_ROWS = 3_000
-
 # Shards are averaged after every epoch, or after as many short epochs as add up to this many steps.
 STEPS_PER_AVERAGE = 2_500
 
@@ -82,12 +76,6 @@ class TrainingSet:
         return NetworkModel(network, self.scaler, self.labels)
 
 
-def shard_count(n_rows: int) -> int:
-    """Twice the shards for four times the rows, so that more data means both more workers and more steps."""
-    doublings = (n_rows // MIN_SHARD_ROWS).bit_length() // 2
-    return max(1 << doublings, math.ceil(n_rows / MAX_SHARD_ROWS))
-
-
 @contextmanager
 def training_set(
     rows: DataFrame, key: str, scaler: Scaler, labels: Sequence[str], n_shards: int | None = None

@@ -1,6 +1,7 @@
 """The engineered feature vector: what its positions mean, and how answers fill them."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from formsift.functions.keywords import keyword_hits
 from formsift.functions.literals import constant
-from formsift.functions.numbers import extract_counts, extract_prices
+from formsift.functions.numbers import extract_counts, extract_prices, finite_or_null
 from formsift.functions.text import contains_any, contains_flag, lowercase, ordinal_level
-from formsift.functions.vectors import map_values, sparse_vector, to_dense, to_sparse
+from formsift.functions.vectors import entries, map_values, sparse_vector, to_dense, to_sparse
 from formsift.operators.parsing import parse_quantities
-from formsift.operators.sizing import collect_at_most
+from formsift.operators.sizing import Measured, collect_at_most, measure
 from formsift.questionnaire import (
     CASELESS_QUESTIONS,
     DICTIONARY_QUESTIONS,
@@ -144,6 +145,15 @@ def assemble_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.select(*keep, numbers.alias("features")).withColumn("features", to_sparse(F.col("features")))
 
 
+def feature_histogram(rows: DataFrame, n_rows: int) -> Measured:
+    """``n_rows`` by ``feature_index`` and finite ``value``, unlisted zeros included, for each feature ever listed."""
+    listed = rows.select(entries(F.col("features")))
+    values = listed.groupBy("feature_index", finite_or_null(F.col("value")).alias("value"))
+    counts = measure(values.agg(F.count("*").alias("n_rows")))
+    zeros = counts.table.groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
+    return replace(counts, table=counts.table.union(zeros).where(F.col("value").isNotNull()))
+
+
 def with_dense_features(rows: DataFrame, size: int) -> DataFrame:
     """Replace the sparse ``features`` by an array of ``size`` doubles."""
     return rows.withColumn("features", to_dense(F.col("features"), size))

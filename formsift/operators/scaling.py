@@ -8,25 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
-from formsift.functions.numbers import finite_or_null
-from formsift.functions.vectors import entries
+from formsift.operators.features import feature_histogram
 from formsift.operators.matrices import as_arrays, listed_entries
-from formsift.operators.sizing import Measured, arrow_at_most, measure
+from formsift.operators.sizing import arrow_at_most
 from formsift.operators.statistics import exact_quantiles
 
 MAX_FEATURES = 100_000
 
 
-def _histogram(rows: DataFrame, n_rows: int) -> Measured:
-    """How often each feature has each value, counting the zeros that are not listed and leaving out gaps."""
-    listed = rows.select(entries(F.col("features")))
-    values = listed.groupBy("feature_index", finite_or_null(F.col("value")).alias("value"))
-    counts = measure(values.agg(F.count("*").alias("n_rows")))
-    zeros = counts.table.groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
-    complete = counts.table.union(zeros).where(F.col("value").isNotNull())
-    return Measured(complete, counts.n_rows, counts.n_bytes, {})
-
-
 def _by_feature(table: DataFrame, size: int, *defaults: float) -> np.ndarray:
     """The columns that follow ``feature_index``, each as an array over all features."""
     indices, *columns = arrow_at_most(table, size, "features").columns
@@ -53,7 +42,7 @@ class Scaler:
         n_rows = rows.count()
         if n_rows == 0:
             return cls(np.zeros(size, np.int64), *np.zeros((3, size)))
-        histogram = _histogram(rows, n_rows)
+        histogram = feature_histogram(rows, n_rows)
         ordered = exact_quantiles(histogram, ["feature_index"], [0.0, 0.5, 1.0])
         quantiles = [F.zeroifnull(F.get("quantiles", place)) for place in range(3)]
         ordered = ordered.select("feature_index", "n_values", *quantiles)

@@ -7,7 +7,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formsift.models.training import Setting, shard_count
+from formsift.models.shards import shard_count
+from formsift.models.training import Setting
 from formsift.operators.labels import labelled
 from formsift.plans import evaluation, forest, network, tuning
 from formsift.sources.tables import Tables, read_table

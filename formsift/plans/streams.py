@@ -71,7 +71,7 @@ def stream_forest_daily_accuracy(
     folder, space = output_at(spark, output), feature_space(spark, data)
     sent_date = F.to_date(F.coalesce("submitted_at", "received_at"))
     forms = _new_forms(spark, data, folder, feed).withColumn("sent_date", sent_date)
-    predictions = stored_forest(spark, data, space).predict(forest_features(forms, space, ["sent_date", "label"]))
+    forest = stored_forest(spark, data, space)
     day = ["sent_date", "predicted"]
     correct = F.col("label") == F.col("predicted")
     counts = {"n_forms": F.count("*"), "n_labelled": F.count("label"), "n_correct": F.count_if(correct)}
@@ -81,10 +81,10 @@ def stream_forest_daily_accuracy(
         return folder.read_all("daily", schema, folder.versions()[-1:])
 
     def add(batch: DataFrame, version: Version) -> None:
-        days = so_far().union(batch.groupBy(day).agg(*counts.values()))
+        days = so_far().union(forest.predict(batch).groupBy(day).agg(*counts.values()))
         version.write("daily", days.groupBy(day).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    merge_stream(predictions, folder, add, every)
+    merge_stream(forest_features(forms, space, ["submission_id", "sent_date", "label"]), folder, add, every)
     return so_far().withColumn("share_correct", F.try_divide("n_correct", "n_labelled"))
 
 

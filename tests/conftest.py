@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -13,10 +14,11 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("formsift tests", settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = get_session("formsift tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

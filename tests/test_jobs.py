@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formsift import cli
-from formsift.models.growing import ForestSetting
+from formsift.models.forest import ForestSetting
 from formsift.models.training import Setting
 from formsift.operators.features import featurize_responses
 from formsift.plans import answers, quick

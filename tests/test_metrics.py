@@ -1,6 +1,6 @@
 import pytest
 
-from formsift.models.growing import FOREST_GRID
+from formsift.models.forest import FOREST_GRID
 from formsift.models.training import NETWORK_GRID
 from formsift.operators import metrics, trials
 from formsift.sources.tables import small_table

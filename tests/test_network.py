@@ -130,8 +130,8 @@ def test_many_shards_learn_as_well_as_one_however_the_rows_lie(inputs, monkeypat
 
 
 def test_shards_stay_bounded_as_the_rows_grow():
-    assert [training.shard_count(n_rows) for n_rows in (0, 1_644, 12_000, 120_000)] == [1, 1, 2, 8]
-    assert 10**12 / training.shard_count(10**12) <= training.MAX_SHARD_ROWS
+    assert [shards.shard_count(n_rows) for n_rows in (0, 1_644, 12_000, 120_000)] == [1, 1, 2, 8]
+    assert 10**12 / shards.shard_count(10**12) <= shards.MAX_SHARD_ROWS
 
 
 def test_a_restart_repeats_no_epoch_and_ignores_half_written_state(spark, inputs, tmp_path, monkeypatch):
