@@ -101,17 +101,24 @@ def label_quartiles_approx(spark: SparkSession, data: Tables) -> DataFrame:
 def distinct_counts_approx(spark: SparkSession, data: Tables) -> DataFrame:
     """Estimates of each question's distinct answers and vocabulary size, to size a text model before building it."""
     stop_words = read_stop_words(spark, data)
-    tokens = _answers(read_responses(spark, data)).select(
-        "*", F.posexplode_outer(tokenize(fill_blank(F.col("answer")))).alias("position", "token")
+    answer, token = F.col("answer"), F.col("token")
+    # Answers are hashed because the sketch skips empty strings, and so that no token carries its whole answer along.
+    hashed = _answers(read_responses(spark, data)).select(
+        "question",
+        F.when(answer.isNotNull(), F.xxhash64(answer)).alias("hash"),
+        tokenize(fill_blank(answer)).alias("tokens"),
     )
-    answer = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("answer"))
-    token = F.when(~is_one_of(F.col("token"), stop_words), F.col("token"))
+    tokens = hashed.select("question", "hash", F.posexplode_outer("tokens").alias("position", "token"))
+    once_per_answer = F.when(F.zeroifnull("position") == 0, F.col("hash"))
 
-    def distinct(text: Column) -> Column:
-        # The sketch skips empty strings, so it is given hashes.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), DISTINCT_BITS))
+    def distinct(values: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(values, DISTINCT_BITS))
 
-    counts = {"n_answers": F.count(answer), "distinct_answers": distinct(answer), "distinct_tokens": distinct(token)}
+    counts = {
+        "n_answers": F.count(once_per_answer),
+        "distinct_answers": distinct(once_per_answer),
+        "distinct_tokens": distinct(F.when(~is_one_of(token, stop_words), token)),
+    }
     summary = tokens.groupBy("question").agg(*[count.alias(name) for name, count in counts.items()])
     return _for_every_question(summary, *counts)
 

@@ -56,8 +56,8 @@ def quick_mlp_refit_logged_best(spark: SparkSession, data: Tables, output: str |
 
 
 def quick_forest_grid_search(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
-    """``forest_grid_search`` over the three split minimums, on the smallest forest of the grid."""
-    return forest.forest_grid_search(spark, data, output, config_ids=(2, 4, 6))
+    """``forest_grid_search`` of depth 30 against depth 40, on the smallest forest of the grid."""
+    return forest.forest_grid_search(spark, data, output, config_ids=(6, 12))
 
 
 def quick_model_comparison(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:

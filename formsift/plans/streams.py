@@ -13,7 +13,7 @@ from formsift.operators.features import comparable_answer, featurize_responses,
 from formsift.operators.labels import labelled
 from formsift.operators.scaling import Scaler
 from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
-from formsift.sources.exports import Loaded, parse_records, split_records, stream_export_folder
+from formsift.sources.exports import RECORD_KEY, Loaded, parse_records, split_records, stream_export_folder
 from formsift.sources.outputs import Output, Version, output_at
 from formsift.sources.tables import Tables, once_each, read_table
 from formsift.streaming.feeds import replay_submissions, replay_uploads, stream_submission_folder
@@ -36,7 +36,8 @@ def stream_ingest_files(
         uploads = stream_export_folder(spark, feed)
     else:
         uploads = replay_uploads(read_table(spark, data, "response_files"), folder / "replay")
-    records = parse_records(split_records(uploads))
+    # One long file can be most of a batch, so its records are dealt out before they are parsed.
+    records = parse_records(split_records(uploads).repartition(*RECORD_KEY))
     return Loaded(append_stream(records, folder, "records", every, partition_by=["kind"])).responses
 
 

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit this library. Any other session works as well."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +17,30 @@ _SETTINGS = {
 def get_session(name: str = "formsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply settings for the length of a block, wherever the session has none of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Defaults under which a task lists and reads many files, instead of one or a few."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 << 10,
+    }
+    return with_defaults(spark, settings)

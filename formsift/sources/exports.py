@@ -9,12 +9,13 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.delimited import csv_fields, csv_records, unquote
 from formsift.functions.text import is_one_of
 from formsift.questionnaire import EXPORT_COLUMNS
+from formsift.session import many_small_files
 from formsift.sources.outputs import Output
 from formsift.sources.tables import FORM_COLUMNS, spread
 
@@ -66,47 +67,38 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     A file that lies alone in a folder ``file_id=<number>`` has that id; any other is known by the
     hash of its path. Spark does not list files of zero bytes.
     """
-    return _as_uploads(spark.read.text(path, **_FOLDER_OPTIONS))
+    with many_small_files(spark):
+        return _as_uploads(spark.read.text(path, **_FOLDER_OPTIONS))
 
 
 def stream_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """The uploads of ``read_export_folder``, as they land."""
-    return _as_uploads(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, **_FOLDER_OPTIONS))
+    with many_small_files(spark):
+        return _as_uploads(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, **_FOLDER_OPTIONS))
 
 
-def _width(record: Column) -> Column:
-    return F.coalesce(F.array_size(csv_fields(record)), F.lit(0))
-
-
-def _split_files(uploads: DataFrame) -> DataFrame:
-    width = F.col("n_header_fields")
+def split_records(uploads: DataFrame) -> DataFrame:
+    """One row per record of a table or stream of uploads. Record 0 is the header, and all of an unusable file."""
+    header, width = F.get("records", 0), F.col("n_header_fields")
+    status = F.when(width == 0, "empty").when(width == _WIDTH, "ok").otherwise("wrong_width")
+    records = F.posexplode(F.when(width == _WIDTH, F.col("records")).otherwise(F.array(header)))
     return (
         uploads.select("file_id", "file_name", csv_records(F.col("content")).alias("records"))
-        .withColumn("n_header_fields", _width(F.get("records", 0)))
-        .withColumn("status", F.when(width == 0, "empty").when(width == _WIDTH, "ok").otherwise("wrong_width"))
+        .withColumn("n_header_fields", F.zeroifnull(F.array_size(csv_fields(header))))
+        .select("file_id", "file_name", status.alias("status"), width, records.alias("record_no", "text"))
     )
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Each file's ``status`` and header width and, if it is usable, how many records are short or long."""
-    files = _split_files(uploads).withColumn("widths", F.when(F.col("status") == "ok", F.transform("records", _width)))
-    return files.select(
-        "file_id",
-        "status",
-        "n_header_fields",
-        (F.array_size("widths") - 1).cast("bigint").alias("n_records"),
-        F.array_size(F.filter("widths", lambda width: width < _WIDTH)).cast("bigint").alias("n_short"),
-        F.array_size(F.filter("widths", lambda width: width > _WIDTH)).cast("bigint").alias("n_long"),
+    width = F.col("width")
+    records = spread(split_records(uploads), *RECORD_KEY).withColumn("width", F.array_size(csv_fields(F.col("text"))))
+    counted = {"n_records": F.col("record_no") > 0, "n_short": width < _WIDTH, "n_long": width > _WIDTH}
+    return records.groupBy("file_id", "status", "n_header_fields").agg(
+        *[F.when(F.col("status") == "ok", F.count_if(condition)).alias(name) for name, condition in counted.items()]
     )
 
 
-def split_records(uploads: DataFrame) -> DataFrame:
-    """One row per record of a table or stream of uploads. Record 0 is the header, and all of an unusable file."""
-    records = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(F.get("records", 0)))
-    numbered = F.posexplode(records).alias("record_no", "text")
-    return _split_files(uploads).select("file_id", "file_name", "status", numbered)
-
-
 def parse_records(records: DataFrame, missing_markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
     """Sort records into the kinds of ``Loaded``, and name the fields of responses by their position.
 

@@ -4,46 +4,34 @@ The stream's progress is kept in ``<output>/checkpoint``. By default a stream ta
 and returns, which suits a scheduler; ``every``, such as "1 minute", keeps it running instead.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from formsift.session import is_local, many_small_files, with_defaults
 from formsift.sources.outputs import Output, Version
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream that starts in the block, wherever the session has none of its own.
-
-    Deduplication remembers every id, so its state belongs on disk and not in the heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+# Deduplication remembers every id, so its state belongs on disk and not in the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def _run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
+    spark = output.spark
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(output.spark):
+    # A stream cannot merge small partitions as a batch job does, and each one has a state store to open and commit.
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    with with_defaults(spark, _STATE_ON_DISK | one_per_core), many_small_files(spark):
         query = writer.option("checkpointLocation", f"{output.path}/checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_stream(
