@@ -101,6 +101,7 @@ class Network(NamedTuple):
         return cls(shape, rows["weight"].to_numpy())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per weight, in the layout of the table ``network_weights``."""
         return self.shape.to_table(spark, weight=self.weights)
 
     def layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,10 +142,12 @@ class NetworkModel:
 
     @classmethod
     def from_weights(cls, weights: DataFrame, scaler: Scaler, labels: Sequence[str]) -> "NetworkModel":
+        """A model from a table of weights, which must fit the scaler and the labels."""
         return cls(Network.from_table(weights, scaler.size, len(labels)), scaler, labels)
 
     @classmethod
     def load(cls, version: Version) -> "NetworkModel":
+        """The model that ``save`` wrote."""
         weights = version.read("network_weights", SCHEMAS["network_weights"])
         return cls.from_weights(weights, Scaler.from_table(version.read("scaler")), load_labels(version))
 
@@ -161,7 +164,8 @@ class NetworkModel:
         @F.arrow_udf("array<double>")
         def logits(vectors: pa.Array) -> pa.Array:
             matrices = (scaler.matrix(chunk).clip(-_INPUT_BOUND, _INPUT_BOUND) for chunk in in_chunks(vectors))
-            return as_arrays(np.vstack([network.layers(matrix)[1] for matrix in matrices]))
+            # Each row is multiplied as a matrix of its own. Otherwise its last digits would depend on its neighbours.
+            return as_arrays(np.vstack([network.layers(matrix[:, None])[1][:, 0] for matrix in matrices]))
 
         scored = predict_from_logits(rows.withColumn("logits", logits("features")), self.labels)
         return scored.drop("features", "logits", "predicted_index")

@@ -11,6 +11,9 @@ from formsift.functions.literals import constant
 # Means are compared to this many decimals, so that the order of a sum cannot decide a tie.
 TIE_DECIMALS = 9
 
+# Beyond this many decimals a mean shows only the order of its sum, and tied settings would look different.
+_MEAN_DECIMALS = 13
+
 
 def parameter_grid(axes: Mapping[str, Sequence]) -> dict[int, dict]:
     """Every combination of the axes' values by its ``config_id``, which counts from 1 with the last axis fastest."""
@@ -68,7 +71,7 @@ def summarize_runs(runs: DataFrame, by: Sequence[str], order: Sequence[str] = ("
         .agg(
             F.count("*").alias("n_runs"),
             F.sort_array(F.collect_list(F.struct(*order, "accuracy")))["accuracy"].alias("accuracies"),
-            F.avg("accuracy").alias("mean_accuracy"),
+            F.round(F.avg("accuracy"), _MEAN_DECIMALS).alias("mean_accuracy"),
             F.when(all_equal, 0.0).otherwise(F.stddev_pop("accuracy")).alias("std_accuracy"),
             *_extremes(),
         )

@@ -1,5 +1,7 @@
 """Feature tables: the engineered vectors, and the forms of them that each model is trained on."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,17 @@ def class_weights(spark: SparkSession, data: Tables) -> DataFrame:
     return labels.class_weights(read_table(spark, data, "responses"))
 
 
+def _by_receipt_time(submissions: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """The submissions in so many consecutive periods of equal length."""
+    received = F.col("received_at")
+    first, last = submissions.agg(F.min(received), F.max(received)).first()
+    for batch in range(1, batches if first else 0):
+        end = F.lit(str(first + (last - first) * batch / batches)).cast("timestamp_ntz")
+        yield submissions.where(received < end)
+        submissions = submissions.where(received >= end)
+    yield submissions
+
+
 def upsert_response_features(
     spark: SparkSession, data: Tables, output: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -91,11 +104,6 @@ def upsert_response_features(
     """
     table = FeatureTable(output_at(spark, output))
     table.start(read_responses(spark, data), feature_space(spark, data))
-    submissions = read_table(spark, data, "submissions")
-    day = F.unix_date(F.to_date("received_at"))
-    first, last = submissions.agg(F.min(day), F.max(day)).first()
-    if first is not None:
-        days_per_batch = (last - first) // batches + 1
-        for start in range(first, last + 1, days_per_batch):
-            table.merge(submissions.where(day.between(start, start + days_per_batch - 1)))
+    for batch in _by_receipt_time(read_table(spark, data, "submissions"), batches):
+        table.merge(batch)
     return with_dense_features(table.read().select("row_id", "submission_id", "label", "features"), table.space.size)

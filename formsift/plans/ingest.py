@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formsift.operators.labels import labelled
 from formsift.questionnaire import QUESTIONS
 from formsift.sources.by_label import write_by_label
-from formsift.sources.exports import audit_uploads, load_uploads
+from formsift.sources.exports import audit_uploads, load_new_uploads
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import Tables, read_table, spread
 from formsift.sources.workbooks import load_workbooks
@@ -21,12 +21,12 @@ def ingest_response_files(spark: SparkSession, data: Tables, output: str | None
 
     An upload is loaded once, so the job can be run whenever more files have come.
     """
-    return load_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).responses
+    return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).responses
 
 
 def quarantined_records(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Load the CSV exports and list what was set aside, so that the collection sites can send it again."""
-    return load_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).quarantine
+    return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).quarantine
 
 
 def read_keyword_workbooks(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from formsift.functions.delimited import csv_fields, csv_records, unquote
 from formsift.functions.text import is_one_of
 from formsift.questionnaire import EXPORT_COLUMNS
 from formsift.session import many_small_files
-from formsift.sources.outputs import Output
-from formsift.sources.tables import FORM_COLUMNS, spread
+from formsift.sources.outputs import Output, materialize
+from formsift.sources.tables import FORM_COLUMNS, small_table, spread
 
 # Values by which spreadsheets and statistics tools mark a missing cell.
 MISSING_MARKERS = (
@@ -52,11 +52,10 @@ _FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    stated_id = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    stated_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
     return files.select(
-        F.coalesce(stated_id, F.xxhash64(path)).alias("file_id"),
-        F.col("_metadata.file_name"),
+        F.coalesce(stated_id, F.xxhash64("file_path")).alias("file_id"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
         F.col("value").alias("content"),
     )
 
@@ -64,17 +63,22 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The uploads in a file, a pattern such as ``exports/*.csv``, or a folder and its subfolders.
 
-    A file that lies alone in a folder ``file_id=<number>`` has that id; any other is known by the
-    hash of its path. Spark does not list files of zero bytes.
+    A file that lies alone in a folder ``file_id=<number>`` has that id; any other is known by the hash of its path.
     """
     with many_small_files(spark):
-        return _as_uploads(spark.read.text(path, **_FOLDER_OPTIONS))
+        texts = spark.read.text(path, **_FOLDER_OPTIONS)
+        scanned = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    # A scan passes over files of zero bytes, but they too have to be reported.
+    listed = small_table(spark, [[name.replace(":///", ":/")] for name in texts.inputFiles()], "file_path string")
+    empty = listed.join(scanned, "file_path", "left_anti").withColumn("value", F.lit(""))
+    return _as_uploads(texts.select("_metadata.file_path", "value").union(materialize(empty)))
 
 
 def stream_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The uploads of ``read_export_folder``, as they land."""
+    """The uploads of ``read_export_folder`` as they land, other than files of zero bytes."""
     with many_small_files(spark):
-        return _as_uploads(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, **_FOLDER_OPTIONS))
+        texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, **_FOLDER_OPTIONS)
+    return _as_uploads(texts.select("_metadata.file_path", "value"))
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
@@ -145,15 +149,21 @@ class Loaded:
         return self.records.where((F.col("kind") != "response") & (F.col("record_no") == 0)).select("file_id")
 
 
-def load_uploads(uploads: DataFrame, output: Output) -> Loaded:
-    """Add the uploads that ``output`` has not seen to its table ``records``, and return all that it holds."""
+def load_uploads(uploads: DataFrame, output: Output, skip: DataFrame | None = None) -> Loaded:
+    """Write the uploads, less any whose ``file_id`` is in ``skip``, as the table ``records`` of a new version."""
+    records = spread(split_records(uploads), *RECORD_KEY)
+    if skip is not None:
+        records = records.join(skip, "file_id", "left_anti")
+    return Loaded(output.write("records", parse_records(records), partition_by=["kind"]))
 
-    def stored() -> Loaded:
-        folders = (output.read_all(f"records/kind={kind}", _RECORD).withColumn("kind", F.lit(kind)) for kind in _KINDS)
-        return Loaded(reduce(DataFrame.union, folders))
 
-    records = spread(split_records(uploads), *RECORD_KEY)
-    if output.versions():
-        records = records.join(stored().file_ids, "file_id", "left_anti")
-    output.write("records", parse_records(records), partition_by=["kind"])
-    return stored()
+def all_loaded(output: Output) -> Loaded:
+    """The records of all versions of an output that ``load_new_uploads`` adds to."""
+    folders = (output.read_all(f"records/kind={kind}", _RECORD).withColumn("kind", F.lit(kind)) for kind in _KINDS)
+    return Loaded(reduce(DataFrame.union, folders))
+
+
+def load_new_uploads(uploads: DataFrame, output: Output) -> Loaded:
+    """Add the uploads that ``output`` has not seen, and return all that it holds."""
+    load_uploads(uploads, output, all_loaded(output).file_ids if output.versions() else None)
+    return all_loaded(output)

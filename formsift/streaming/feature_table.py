@@ -59,7 +59,7 @@ class FeatureTable:
 
     def merge(self, submissions: DataFrame) -> None:
         """Let the latest submission for each ``row_id`` replace the stored row, unless that is as new already."""
-        stored = self.read().select("row_id", _edit_order().alias("stored"))
+        stored = self.read().where(F.col("submission_id").isNotNull()).select("row_id", _edit_order().alias("stored"))
         candidates = _latest(submissions)
         outdated = stored.join(candidates, "row_id").where(F.col("stored") >= _edit_order()).select("row_id")
         edits = featurize_responses(candidates.join(outdated, "row_id", "left_anti"), self.space, _KEPT)

@@ -73,6 +73,15 @@ def test_audit_agrees_with_the_csv_module(spark, data, uploads):
     assert rows_of(ingest.response_file_audit(spark, data)) == sorted(expected)
 
 
+def test_a_folder_is_audited_like_the_table_of_its_files(spark, data, uploads, tmp_path):
+    for upload in uploads:
+        folder = tmp_path / "site 1" / f"file_id={upload['file_id']}"
+        folder.mkdir(parents=True)
+        (folder / upload["file_name"]).write_bytes((upload["content"] or "").encode())
+    from_folder = ingest.response_file_audit(spark, FileInputs(spark, exports=str(tmp_path)))
+    assert rows_of(from_folder) == rows_of(ingest.response_file_audit(spark, data))
+
+
 def test_each_upload_is_loaded_once(spark, data, uploads, tmp_path):
     early = {"response_files": table(spark, "response_files", uploads[::2])}
     assert rows_of(ingest.ingest_response_files(spark, early, str(tmp_path))) == accepted(uploads[::2])

@@ -74,6 +74,15 @@ def test_the_command_line_stores_the_result_of_a_plain_query(spark, small_data,
     assert rows_of(sizes) == [("test", 600), ("train", 600)]
 
 
+def test_a_rerun_reads_the_files_as_they_are_now(spark, tmp_path):
+    (tmp_path / "stop.txt").write_text("fallback_text\nthe\n")
+    inputs = f"--responses {tmp_path}/all.csv --stop-words {tmp_path}/stop.txt --output {tmp_path}/out"
+    for answer in ("first", "corrected"):
+        (tmp_path / "all.csv").write_text(f"{','.join(EXPORT_COLUMNS)}\n1,the {answer}\n")
+        cli.main(f"question_vocabulary {inputs} --show 0".split())
+        assert rows_of(output_at(spark, f"{tmp_path}/out").read("result")) == [("q1", answer, 0, 1, 1)]
+
+
 def test_every_job_explains_itself(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -75,6 +75,12 @@ def test_probabilities_stay_finite_for_extreme_inputs(spark):
     assert rows_of(found) == [("1", [1, 0], "a"), ("2", [0, 1], "b"), ("3", [0.5, 0.5], "a")]
 
 
+def test_equal_answers_get_exactly_equal_outputs(spark, small_data):
+    data = {name: read_table(spark, small_data, name) for name in ("responses", "keyword_lists", "network_weights")}
+    data["responses"] = data["responses"].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    assert network.mlp_score(spark, data).distinct().count() == len(stored_rows(small_data, "responses"))
+
+
 @pytest.mark.parametrize("damage", ["in_index < 434", "tensor <> 'b2'", "NOT (tensor = 'w2' AND in_index = 7)"])
 def test_a_network_of_the_wrong_shape_is_rejected(spark, small_data, damage):
     with pytest.raises(ValueError, match="does not fit 435 features"):
