@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the start of its result."""
     options = vars(_parser().parse_args(arguments))
     job, output = jobs()[options["job"]], options["output"]
     given = {

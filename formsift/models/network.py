@@ -42,6 +42,7 @@ class Shape(NamedTuple):
 
     @property
     def size(self) -> int:
+        """The number of weights and biases."""
         return sum(rows * columns for rows, columns in self.tensors.values())
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:

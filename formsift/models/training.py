@@ -73,6 +73,7 @@ class TrainingSet:
         return replace(self, rows=rows)
 
     def model(self, network: Network) -> NetworkModel:
+        """A network together with the scaling and the labels that it was trained with."""
         return NetworkModel(network, self.scaler, self.labels)
 
 
@@ -168,6 +169,7 @@ class Epoch(NamedTuple):
 
     @property
     def mean_loss(self) -> float:
+        """The mean of the epoch's batch losses."""
         return self.batch_losses.agg(F.avg("loss")).first()[0]
 
 

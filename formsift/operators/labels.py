@@ -39,6 +39,7 @@ def save_labels(version: Version, labels: Sequence[str]) -> None:
 
 
 def load_labels(version: Version) -> list[str]:
+    """The order that ``save_labels`` wrote."""
     return [row.label for row in sorted(collect_at_most(version.read("labels", _LABEL_ORDER), MAX_CLASSES, "classes"))]
 
 

@@ -13,6 +13,7 @@ CHUNK_ROWS = 512
 
 
 def in_chunks(rows: Rows, size: int = CHUNK_ROWS) -> Iterator[Rows]:
+    """Consecutive slices of ``size`` rows, without copying."""
     return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 

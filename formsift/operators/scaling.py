@@ -60,19 +60,23 @@ class Scaler:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
+        """The scaler that ``to_table`` gave."""
         columns = arrow_at_most(table, MAX_FEATURES, "features").sort_by("feature_index")
         return cls(*(columns[field.name].to_numpy() for field in fields(cls)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``feature_index``, with the fitted values and the ``divisor``."""
         columns = {"feature_index": np.arange(self.size), **vars(self), "divisor": self.divisor}
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
     @property
     def size(self) -> int:
+        """The number of features."""
         return len(self.mean)
 
     @property
     def divisor(self) -> np.ndarray:
+        """The deviation, or 1 for a constant feature."""
         return np.where(self.std > 0, self.std, 1.0)
 
     def matrix(self, vectors: pa.StructArray, dtype: type = np.float64) -> np.ndarray:

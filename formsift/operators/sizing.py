@@ -50,6 +50,7 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table may be broadcast or given to a single task."""
         return self.n_bytes <= SMALL_TABLE_BYTES
 
 

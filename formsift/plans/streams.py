@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.models.bayes import Counts
-from formsift.operators.features import comparable_answer, featurize_responses, forest_features, with_dense_features
+from formsift.operators.features import (
+    FeatureSpace,
+    comparable_answer,
+    featurize_responses,
+    forest_features,
+    with_dense_features,
+)
 from formsift.operators.labels import labelled
 from formsift.operators.scaling import Scaler
 from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
@@ -27,6 +33,17 @@ def _new_forms(spark: SparkSession, data: Tables, output: Output, feed: str | No
     return once_each(replay_submissions(read_table(spark, data, "submissions"), output / "replay"))
 
 
+def _pinned_space(spark: SparkSession, data: Tables, output: Output) -> FeatureSpace:
+    """The feature space of a stream's first run, so that later changes to the lists cannot mix up its vectors."""
+    pinned = output / "space"
+    if pinned.versions():
+        return FeatureSpace.load(pinned.latest())
+    space = feature_space(spark, data)
+    with pinned.new_version() as version:
+        space.save(version)
+    return space
+
+
 def stream_ingest_files(
     spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -45,7 +62,8 @@ def stream_features(
     spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append the feature vector of each incoming form to a table, once."""
-    folder, space = output_at(spark, output), feature_space(spark, data)
+    folder = output_at(spark, output)
+    space = _pinned_space(spark, data, folder)
     features = featurize_responses(_new_forms(spark, data, folder, feed), space, ["submission_id", "row_id", "label"])
     return with_dense_features(append_stream(features, folder, "features", every), space.size)
 
@@ -54,7 +72,8 @@ def stream_mlp_scores(
     spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Classify incoming forms with the stored network. Its scaling is fitted on the responses once and then kept."""
-    folder, space = output_at(spark, output), feature_space(spark, data)
+    folder = output_at(spark, output)
+    space = _pinned_space(spark, data, folder)
     if not folder.versions():
         folder.write("scaler", fit_scaler(spark, data, space).to_table(spark))
     model = stored_network(spark, data, Scaler.from_table(folder.read("scaler")))
@@ -94,12 +113,12 @@ def stream_bayes_counts(
 ) -> DataFrame:
     """Keep a stored Naive Bayes model current by adding each labelled form to its counts.
 
-    The counts start from the labelled responses, and ``bayes_predict`` can use them at any time.
+    The counts start as those of ``bayes_fit``, and ``bayes_predict`` can use them at any time.
     """
     folder, stop_words = output_at(spark, output), read_stop_words(spark, data)
     if not folder.versions():
         with folder.new_version(0) as start:
-            Counts.of(labelled(read_table(spark, data, "responses")), stop_words).save(start)
+            Counts.of(read_table(spark, data, "responses"), stop_words).save(start)
 
     def add(batch: DataFrame, version: Version) -> None:
         (Counts.load(folder.latest()) + Counts.of(batch, stop_words)).save(version)

@@ -23,7 +23,7 @@ from formsift.session import is_local
 from formsift.sources.tables import small_table
 
 _MARKERS = "_finished"
-_VERSION_NAME = re.compile(r"([0-9]+)-[0-9a-f]{8}")
+_MARKER = re.compile(rf"/{_MARKERS}/(([0-9]+)-[0-9a-f]+)")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,11 +32,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _children(spark: SparkSession, folder: str) -> list[str]:
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def _listing(spark: SparkSession, folder: str) -> str:
+    """The paths in a folder as one text, which takes the same few calls into the JVM however many there are."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+        return ""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
 
 
 def _write(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,12 +64,13 @@ class Version:
         return _write(table, f"{self.path}/{name}", partition_by)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """One of the tables. Giving its schema spares Spark a look at the files."""
         reader = self.spark.read
         return (reader.schema(schema) if schema else reader).parquet(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
-        file_system, location = _locate(self.spark, f"{self.path}/{name}")
-        return file_system.exists(location)
+        """Whether this version holds the table."""
+        return _exists(self.spark, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -75,13 +83,23 @@ class Output:
     def __truediv__(self, name: str) -> "Output":
         return Output(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything has been written here, finished or not."""
+        return _exists(self.spark, self.path)
+
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        names = filter(None, map(_VERSION_NAME.fullmatch, _children(self.spark, f"{self.path}/{_MARKERS}")))
-        found = [Version(self.spark, f"{self.path}/{name[0]}", int(name[1])) for name in names]
+        markers = _MARKER.findall(_listing(self.spark, f"{self.path}/{_MARKERS}"))
+        found = [Version(self.spark, f"{self.path}/{name}", int(number)) for name, number in markers]
         return sorted(found, key=lambda version: (version.number, version.path))
 
+    def versions_since(self, name: str) -> list[Version]:
+        """The finished versions from the newest that holds a table; all of them if none does."""
+        versions = self.versions()
+        return versions[next((at for at in reversed(range(len(versions))) if versions[at].has(name)), 0) :]
+
     def latest(self) -> Version:
+        """The newest finished version."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"{self.path} holds no finished output")

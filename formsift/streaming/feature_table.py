@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formsift.operators.features import FeatureSpace, featurize_responses
 from formsift.operators.statistics import top_per_group
-from formsift.sources.outputs import Output, Version
+from formsift.sources.outputs import Output
 
 # After this many merges the table is rewritten in one piece, which keeps reading it cheap.
 MERGES_PER_SNAPSHOT = 20
@@ -46,11 +46,12 @@ class FeatureTable:
 
     @cached_property
     def space(self) -> FeatureSpace:
+        """The feature space that the table was started with."""
         return FeatureSpace.load(self.output.versions()[0])
 
     def read(self) -> DataFrame:
         """The current rows, with sparse ``features``."""
-        snapshot, *merges = self._since_snapshot()
+        snapshot, *merges = self.output.versions_since("snapshot")
         rows = snapshot.read("snapshot")
         if not merges:
             return rows
@@ -64,12 +65,5 @@ class FeatureTable:
         outdated = stored.join(candidates, "row_id").where(F.col("stored") >= _edit_order()).select("row_id")
         edits = featurize_responses(candidates.join(outdated, "row_id", "left_anti"), self.space, _KEPT)
         self.output.write("edits", edits)
-        if len(self._since_snapshot()) > MERGES_PER_SNAPSHOT:
+        if len(self.output.versions_since("snapshot")) > MERGES_PER_SNAPSHOT:
             self.output.write("snapshot", self.read())
-
-    def _since_snapshot(self) -> list[Version]:
-        versions = self.output.versions()
-        newest = next((at for at in reversed(range(len(versions))) if versions[at].has("snapshot")), None)
-        if newest is None:
-            raise FileNotFoundError(f"{self.output.path} holds no feature table")
-        return versions[newest:]

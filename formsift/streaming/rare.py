@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from formsift.sources.outputs import Output, Version
 from formsift.streaming.runner import merge_stream
 
+# After this many batches the answers so far are gathered in one table, which keeps reading them cheap.
+BATCHES_PER_SNAPSHOT = 20
+
 
 def _changed_answers(batch: DataFrame, earlier: DataFrame, key: str, answer: str) -> DataFrame:
     """The batch's new one-offs with the form to hold, and its newly shared answers with any form that was held."""
@@ -37,7 +40,11 @@ def release_shared(forms: DataFrame, key: str, answer: str, output: Output, ever
     answer_schema = f"{answer} string, held {forms.schema.simpleString()}, shared boolean"
 
     def release(batch: DataFrame, version: Version) -> None:
-        earlier = output.read_all("answers", answer_schema)
+        recent = output.versions_since("snapshot")
+        earlier = output.read_all("snapshot", answer_schema, recent[:1])
+        earlier = earlier.union(output.read_all("answers", answer_schema, recent))
+        if len(recent) >= BATCHES_PER_SNAPSHOT:
+            earlier = version.write("snapshot", earlier)
         changes = version.write("answers", _changed_answers(batch, earlier, key, answer))
         waiting = changes.where(F.col("held").isNotNull())
         freed, held = (waiting.where(F.col("shared") == shared).select("held.*") for shared in (True, False))

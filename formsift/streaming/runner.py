@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from formsift.session import is_local, many_small_files, with_defaults
 from formsift.sources.outputs import Output, Version
 
+_CHECKPOINT = "checkpoint"
+
 # Deduplication remembers every id, so its state belongs on disk and not in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,7 +29,7 @@ def _run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
     # A stream cannot merge small partitions as a batch job does, and each one has a state store to open and commit.
     one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
     with with_defaults(spark, _STATE_ON_DISK | one_per_core), many_small_files(spark):
-        query = writer.option("checkpointLocation", f"{output.path}/checkpoint").start()
+        query = writer.option("checkpointLocation", (output / _CHECKPOINT).path).start()
         try:
             query.awaitTermination()
         finally:
@@ -52,6 +54,8 @@ def merge_stream(
     Batch n becomes version n + 1, which leaves 0 for a starting state. A batch that is delivered
     again after a stop finds its version finished and changes nothing.
     """
+    if not (output / _CHECKPOINT).exists() and any(version.number for version in output.versions()):
+        raise ValueError(f"{output.path} holds results but no checkpoint, so new batches would pass for finished ones")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped has to be computed, once, for the stream's state to move on.

@@ -11,7 +11,7 @@ from tests.samples import write_with_odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -14,7 +14,7 @@ def test_a_version_that_was_stopped_half_way_is_never_read(spark, tmp_path):
         raise KeyboardInterrupt
     assert output.read("numbers").count() == 3
     output.write("numbers", spark.range(5))
-    assert (output.read("numbers").count(), output.read_all("numbers").count()) == (5, 8)
+    assert (output.read("numbers").count(), output.read_all("numbers", "id bigint").count()) == (5, 8)
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
