@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formsift.operators.sizing import SMALL_TABLE_BYTES
 from formsift.operators.splits import random_draw
 
 # About the most rows in a shard, which a task holds in memory in sparse form.
@@ -20,7 +21,7 @@ MIN_SHARD_ROWS = 3_000
 # The schema of a table with one vector of doubles from each task.
 PARTIALS = "task int, vector binary"
 
-# The most vectors that are added up in one place.
+# The most vectors that are added up in one place; fewer if they are long.
 FAN_IN = 32
 
 
@@ -58,7 +59,8 @@ def add_up(partials: DataFrame, n_tasks: int, size: int) -> np.ndarray:
         return pa.table({"task": pa.array([group[0].as_py()], pa.int32()), "vector": [_total(vectors, size).tobytes()]})
 
     partials = partials.select("task", "vector")
-    while n_tasks > FAN_IN:
-        groups = partials.withColumn("group", F.floor(F.col("task") / FAN_IN)).groupBy("group")
-        partials, n_tasks = groups.applyInArrow(add_group, PARTIALS), math.ceil(n_tasks / FAN_IN)
+    fan_in = min(FAN_IN, max(2, SMALL_TABLE_BYTES // (8 * size)))
+    while n_tasks > fan_in:
+        groups = partials.withColumn("group", F.floor(F.col("task") / fan_in)).groupBy("group")
+        partials, n_tasks = groups.applyInArrow(add_group, PARTIALS), math.ceil(n_tasks / fan_in)
     return _total(partials.toArrow(), size)

@@ -18,8 +18,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The fences of a box plot lie this many interquartile ranges beyond the quartiles.
 WHISKER_REACH = 1.5
 
-# The number of distinct values in each range of a large histogram.
-RANGE_ROWS = 250_000
+# About how many distinct values of a group are left when a large histogram has been condensed.
+CONDENSED_ROWS = 500_000
 
 
 def stack(rows: DataFrame, values: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 def _condense(histogram: Measured, by: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """A histogram with the same quantiles, in which each range of values that holds none of them is one row."""
-    ranges = histogram.table.repartitionByRange(histogram.n_rows // RANGE_ROWS + 1, *by, "value")
+    ranges = histogram.table.repartitionByRange(histogram.n_rows * len(fractions) // CONDENSED_ROWS + 1, *by, "value")
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     totals = ranges.groupBy(*by, "_range").agg(F.min("value").alias("value"), F.sum("n_rows").alias("n_rows"))
 

@@ -21,16 +21,18 @@ from formsift.operators.scaling import Scaler
 from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
 from formsift.sources.exports import RECORD_KEY, Loaded, parse_records, split_records, stream_export_folder
 from formsift.sources.outputs import Output, Version, output_at
-from formsift.sources.tables import Tables, once_each, read_table
-from formsift.streaming.feeds import replay_submissions, replay_uploads, stream_submission_folder
+from formsift.sources.tables import Tables, read_table
+from formsift.streaming.feeds import once_each, replay_submissions, replay_uploads, stream_submission_folder
 from formsift.streaming.rare import release_shared
 from formsift.streaming.runner import append_stream, merge_stream
 
 
 def _new_forms(spark: SparkSession, data: Tables, output: Output, feed: str | None) -> DataFrame:
     if feed:
-        return once_each(stream_submission_folder(spark, feed))
-    return once_each(replay_submissions(read_table(spark, data, "submissions"), output / "replay"))
+        delivered = stream_submission_folder(spark, feed)
+    else:
+        delivered = replay_submissions(read_table(spark, data, "submissions"), output / "replay")
+    return once_each(delivered, "submission_id")
 
 
 def _pinned_space(spark: SparkSession, data: Tables, output: Output) -> FeatureSpace:

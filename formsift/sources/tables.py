@@ -66,17 +66,9 @@ def read_responses(spark: SparkSession, data: Tables) -> DataFrame:
     return spread(read_table(spark, data, "responses"), "row_id")
 
 
-def once_each(submissions: DataFrame) -> DataFrame:
-    """A table or stream of submissions without its redeliveries.
-
-    A copy may come any time later, so a stream has no watermark and remembers every id.
-    """
-    return submissions.dropDuplicates(["submission_id"])
-
-
 def read_submissions(spark: SparkSession, data: Tables) -> DataFrame:
-    """The distinct submissions."""
-    return once_each(spread(read_table(spark, data, "submissions"), "submission_id"))
+    """The submissions without their redeliveries."""
+    return spread(read_table(spark, data, "submissions"), "submission_id").dropDuplicates(["submission_id"])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

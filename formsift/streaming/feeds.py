@@ -2,7 +2,10 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formsift.sources.exports import stream_export_folder
 from formsift.sources.outputs import Output
@@ -11,6 +14,22 @@ from formsift.sources.tables import SCHEMAS, spread
 REPLAY_BATCHES = 2
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """A stream without its redeliveries. A copy may come any time later, so there is no watermark.
+
+    Spark would send all copies of a row to the task that remembers its key. To keep a flood of
+    them from landing there, copies that arrive close together are dropped before the shuffle.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_nearby(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
+
+
 def stream_submission_folder(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the Parquet files of submissions that land in a folder."""
     return spark.readStream.schema(SCHEMAS["submissions"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

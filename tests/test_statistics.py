@@ -26,7 +26,7 @@ def either_size(request, monkeypatch):
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "COMMON_KEYS", 100)
-    monkeypatch.setattr(statistics, "RANGE_ROWS", 40)
+    monkeypatch.setattr(statistics, "CONDENSED_ROWS", 200)
 
 
 def test_quantiles_are_exact(spark, either_size):
