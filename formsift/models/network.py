@@ -53,15 +53,19 @@ class Shape(NamedTuple):
             start += rows * columns
         return views
 
-    def to_arrow(self, **vectors: np.ndarray) -> pa.Table:
-        """One row per weight, in order of ``WEIGHT_KEY``, with a column for each of the flat vectors."""
+    def weight_keys(self) -> pa.Table:
+        """The ``WEIGHT_KEY`` of each entry of a flat vector. They come out sorted."""
         names = pa.concat_arrays([pa.repeat(name, rows * columns) for name, (rows, columns) in self.tensors.items()])
         places = np.hstack([np.indices(size, np.int64).reshape(2, -1) for size in self.tensors.values()])
-        return pa.table(dict(zip(WEIGHT_KEY, (names, *places))) | vectors)
+        return pa.table(dict(zip(WEIGHT_KEY, (names, *places))))
 
     def to_table(self, spark: SparkSession, **vectors: np.ndarray) -> DataFrame:
-        """``to_arrow`` as a DataFrame."""
-        return spark.createDataFrame(self.to_arrow(**vectors)).coalesce(1)
+        """One row per weight, with its ``WEIGHT_KEY`` and a column for each of the flat vectors."""
+        arrays = {name: [tensor.ravel() for tensor in self.views(flat).values()] for name, flat in vectors.items()}
+        widths = [columns for _, columns in self.tensors.values()]
+        tensors = spark.createDataFrame(pa.table({"tensor": list(self.tensors), "width": widths, **arrays})).coalesce(1)
+        entries = tensors.select("tensor", "width", F.posexplode(F.arrays_zip(*vectors)).alias("at", "entry"))
+        return entries.selectExpr("tensor", "at div width AS out_index", "at % width AS in_index", "entry.*")
 
 
 class Pass(NamedTuple):
@@ -93,7 +97,7 @@ class Network(NamedTuple):
         """Read a table with every weight once. A network for other inputs or outputs is an error."""
         rows = arrow_at_most(table, MAX_WEIGHTS, "weights").sort_by([(column, "ascending") for column in WEIGHT_KEY])
         shape = Shape(inputs, rows["tensor"].to_pylist().count("b1"), outputs)
-        expected = shape.to_arrow()
+        expected = shape.weight_keys()
         if not all(rows[column].equals(expected[column]) for column in WEIGHT_KEY):
             raise ValueError(
                 f"the network does not fit {inputs} features and {outputs} classes: with {shape.hidden} hidden units "

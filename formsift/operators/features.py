@@ -150,7 +150,7 @@ def feature_histogram(rows: DataFrame, n_rows: int) -> Measured:
     listed = rows.select(entries(F.col("features")))
     values = listed.groupBy("feature_index", finite_or_null(F.col("value")).alias("value"))
     counts = measure(values.agg(F.count("*").alias("n_rows")))
-    zeros = counts.table.groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
+    zeros = counts.gathered().groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
     return replace(counts, table=counts.table.union(zeros).where(F.col("value").isNotNull()))
 
 

@@ -53,7 +53,8 @@ class Scaler:
         unit = np.where(largest > smallest, largest - smallest, 1.0)
         centres, units = (constant(array.tolist(), "array<double>")[F.col("feature_index")] for array in (median, unit))
         offset, share = (F.col("value") - centres) / units, F.col("n_rows") / n_rows
-        moments = histogram.table.groupBy("feature_index").agg(F.sum(share * offset), F.sum(share * offset * offset))
+        features = histogram.gathered().groupBy("feature_index")
+        moments = features.agg(F.sum(share * offset), F.sum(share * offset * offset))
         first, second = _by_feature(moments, size, 0, 0)
         std = unit * np.sqrt(np.maximum(second - first**2, 0))
         return cls(n_rows - n_values.astype(np.int64), median, median + unit * first, std)

@@ -53,6 +53,10 @@ class Measured:
         """Whether the table may be broadcast or given to a single task."""
         return self.n_bytes <= SMALL_TABLE_BYTES
 
+    def gathered(self) -> DataFrame:
+        """The table, in one partition if it is small, so that grouping it needs no shuffle."""
+        return self.table.coalesce(1) if self.is_small else self.table
+
 
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):

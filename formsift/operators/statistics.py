@@ -60,7 +60,7 @@ def exact_quantiles(histogram: Measured, by: Sequence[str], fractions: Sequence[
 
     Spark's ``percentile`` holds a group's distinct values in one task, so a large histogram is condensed first.
     """
-    table = histogram.table if histogram.is_small else _condense(histogram, by, fractions)
+    table = histogram.gathered() if histogram.is_small else _condense(histogram, by, fractions)
     return table.groupBy(*by).agg(
         F.sum("n_rows").alias("n_values"),
         F.percentile("value", list(fractions), F.col("n_rows")).alias("quantiles"),
