@@ -13,9 +13,12 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from formsift.sources.outputs import materialize
 
-# The most that a table may take in memory to be broadcast, or to be handled by a single task.
+# The most that a table may take in memory to be broadcast.
 SMALL_TABLE_BYTES = 64 << 20
 
+# Up to this many rows, one task is done with a table sooner than a shuffle would be.
+ONE_TASK_ROWS = 200_000
+
 # A key is common if it holds more than one in this many rows, so there are fewer common keys than this.
 COMMON_KEYS = 100_000
 
@@ -50,12 +53,12 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table may be broadcast or given to a single task."""
+        """Whether the table may be broadcast."""
         return self.n_bytes <= SMALL_TABLE_BYTES
 
     def gathered(self) -> DataFrame:
-        """The table, in one partition if it is small, so that grouping it needs no shuffle."""
-        return self.table.coalesce(1) if self.is_small else self.table
+        """The table, in one partition if it has few rows, so that grouping it needs no shuffle."""
+        return self.table.coalesce(1) if self.n_rows <= ONE_TASK_ROWS else self.table
 
 
 def _bytes_of(field: StructField) -> Column:

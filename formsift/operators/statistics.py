@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
-from formsift.operators.sizing import Measured, measure
+from formsift.operators.sizing import ONE_TASK_ROWS, Measured, measure
 from formsift.sources.outputs import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -18,8 +18,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The fences of a box plot lie this many interquartile ranges beyond the quartiles.
 WHISKER_REACH = 1.5
 
-# About how many distinct values of a group are left when a large histogram has been condensed.
-CONDENSED_ROWS = 500_000
+# A histogram with more rows than this is condensed, to about as many per group.
+CONDENSED_ROWS = ONE_TASK_ROWS
 
 
 def stack(rows: DataFrame, values: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +60,7 @@ def exact_quantiles(histogram: Measured, by: Sequence[str], fractions: Sequence[
 
     Spark's ``percentile`` holds a group's distinct values in one task, so a large histogram is condensed first.
     """
-    table = histogram.gathered() if histogram.is_small else _condense(histogram, by, fractions)
+    table = histogram.gathered() if histogram.n_rows <= CONDENSED_ROWS else _condense(histogram, by, fractions)
     return table.groupBy(*by).agg(
         F.sum("n_rows").alias("n_values"),
         F.percentile("value", list(fractions), F.col("n_rows")).alias("quantiles"),

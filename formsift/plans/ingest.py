@@ -7,13 +7,13 @@ from formsift.questionnaire import QUESTIONS
 from formsift.sources.by_label import write_by_label
 from formsift.sources.exports import audit_uploads, load_new_uploads
 from formsift.sources.outputs import output_at
-from formsift.sources.tables import Tables, read_table, spread
+from formsift.sources.tables import Tables, read_table
 from formsift.sources.workbooks import load_workbooks
 
 
 def response_file_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Check the shape of every CSV export before loading: its header, and its short and over-long records."""
-    return audit_uploads(spread(read_table(spark, data, "response_files"), "file_id"))
+    return audit_uploads(read_table(spark, data, "response_files"))
 
 
 def ingest_response_files(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:

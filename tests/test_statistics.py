@@ -26,6 +26,7 @@ def either_size(request, monkeypatch):
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "COMMON_KEYS", 100)
+    monkeypatch.setattr(sizing, "ONE_TASK_ROWS", 0)
     monkeypatch.setattr(statistics, "CONDENSED_ROWS", 200)
 
 
@@ -85,7 +86,9 @@ def test_rows_are_numbered_across_ranges(spark):
     assert rows_of(numbered) == [(word, number) for number, word in enumerate(sorted(words))]
 
 
-def test_scaler_agrees_with_numpy(spark, either_size):
+@pytest.mark.parametrize("condensed_rows", [10, statistics.CONDENSED_ROWS])
+def test_scaler_agrees_with_numpy(spark, monkeypatch, condensed_rows):
+    monkeypatch.setattr(statistics, "CONDENSED_ROWS", condensed_rows)
     columns = {
         "plain": [1, 3, 1, 3, 0, -8],
         "gaps": [1, 2, 3, 10, None, float("inf")],
