@@ -2,14 +2,14 @@
 
 Spark's CSV source cannot number a file's records or tell a short record from one with empty
 fields, and ``from_csv`` takes one record at a time, so the exports are split with two patterns.
-Both are possessive throughout, which keeps the work linear in the length of the text.
+Their groups are possessive, which keeps the work linear in the length of the text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote is special only at the start of a field, and is doubled inside. Backslashes are ordinary.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINE_OR_RECORD = rf"{_BYTE_ORDER_MARK}(?:[ \t]*+{_LINE_END}|({_FIELD}(?:,{_FIELD})*+){_LINE_END})"

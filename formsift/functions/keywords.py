@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formsift.functions.literals import look_up
 
 # How many characters are screened before the keywords are tried at a position.
-_SCREEN_LENGTH = 4
+_SCREEN_LENGTH = 6
 
 
 def _escape(literal: str) -> str:

@@ -114,9 +114,9 @@ def extract_counts(text: Column) -> Column:
 
     A text that speaks of a ``total`` keeps only its largest count. Null gives null.
     """
-    digits = _numbers(text, "[0-9]++")
+    digits = _numbers(text, "[0-9]+")
     stated = F.when(text.contains("total"), F.array(F.array_max(digits))).otherwise(digits)
-    guessed = F.when(_is_list(text), _list_items(text)).otherwise(F.regexp_count(text, F.lit(f"[^{SPACE}]++")))
+    guessed = F.when(_is_list(text), _list_items(text)).otherwise(F.regexp_count(text, F.lit(f"[^{SPACE}]+")))
     return F.when(_has_digits(text), stated).when(text.isNotNull(), F.array(guessed.cast("double")))
 
 
@@ -136,7 +136,7 @@ def extract_prices(text: Column, vague: bool = True) -> Column:
     if vague:
         amount = _vague_amount(text)
         prices = prices.when(amount.isNotNull() & ~_has_digits(text), F.array(amount))
-    return prices.otherwise(_numbers(text, r"[0-9]++(?:\.[0-9]++)?+"))
+    return prices.otherwise(_numbers(text, r"[0-9]+(?:\.[0-9]+)?"))
 
 
 def price_outcome(text: Column) -> Column:

@@ -12,7 +12,7 @@ from formsift.functions.literals import position_in
 SPACE = r"\p{IsWhite_Space}"
 FALLBACK_TEXT = "fallback_text"
 
-_TOKEN = r"[\p{L}\p{N}_]++"
+_TOKEN = r"[\p{L}\p{N}_]+"
 
 
 def lowercase(text: Column) -> Column:

@@ -45,6 +45,9 @@ MISSING_MARKERS = (
 # The columns that identify a record among all uploads.
 RECORD_KEY = ("file_id", "record_no")
 
+# The largest file that fits a row, 2 GB, is as much as this many splits of a scan.
+_SPLITS_PER_FILE = 16
+
 _WIDTH = len(EXPORT_COLUMNS)
 _KINDS = ("header", "response", "quarantine")
 _RECORD = f"file_id bigint, file_name string, record_no bigint, {FORM_COLUMNS}, reason string, text string"
@@ -93,10 +96,20 @@ def split_records(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _spread_records(uploads: DataFrame) -> DataFrame:
+    """``split_records``, dealt out over all cores in case one file holds most of them.
+
+    That shuffle is left out for an input so large that no file can be more than one core's share.
+    """
+    cores, splits = uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions()
+    records = split_records(spread(uploads, "file_id"))
+    return records if splits >= cores * _SPLITS_PER_FILE else records.repartition(max(cores, splits), *RECORD_KEY)
+
+
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Each file's ``status`` and header width and, if it is usable, how many records are short or long."""
     width = F.col("width")
-    records = spread(split_records(uploads), *RECORD_KEY).withColumn("width", F.array_size(csv_fields(F.col("text"))))
+    records = _spread_records(uploads).withColumn("width", F.array_size(csv_fields(F.col("text"))))
     counted = {"n_records": F.col("record_no") > 0, "n_short": width < _WIDTH, "n_long": width > _WIDTH}
     return records.groupBy("file_id", "status", "n_header_fields").agg(
         *[F.when(F.col("status") == "ok", F.count_if(condition)).alias(name) for name, condition in counted.items()]
@@ -151,7 +164,7 @@ class Loaded:
 
 def load_uploads(uploads: DataFrame, output: Output, skip: DataFrame | None = None) -> Loaded:
     """Write the uploads, less any whose ``file_id`` is in ``skip``, as the table ``records`` of a new version."""
-    records = spread(split_records(uploads), *RECORD_KEY)
+    records = _spread_records(uploads)
     if skip is not None:
         records = records.join(skip, "file_id", "left_anti")
     return Loaded(output.write("records", parse_records(records), partition_by=["kind"]))
