@@ -40,14 +40,12 @@ class FeatureTable:
         if self.output.versions():
             return
         untouched = {"submitted_at": F.lit(None).cast("timestamp_ntz"), "submission_id": F.lit(None).cast("bigint")}
-        with self.output.new_version() as version:
-            version.write("snapshot", featurize_responses(responses.withColumns(untouched), space, _KEPT))
-            space.save(version)
+        self._write_snapshot(featurize_responses(responses.withColumns(untouched), space, _KEPT), space)
 
     @cached_property
     def space(self) -> FeatureSpace:
         """The feature space that the table was started with."""
-        return FeatureSpace.load(self.output.versions()[0])
+        return FeatureSpace.load(self.output.versions_since("snapshot")[0])
 
     def read(self) -> DataFrame:
         """The current rows, with sparse ``features``."""
@@ -66,4 +64,10 @@ class FeatureTable:
         edits = featurize_responses(candidates.join(outdated, "row_id", "left_anti"), self.space, _KEPT)
         self.output.write("edits", edits)
         if len(self.output.versions_since("snapshot")) > MERGES_PER_SNAPSHOT:
-            self.output.write("snapshot", self.read())
+            self._write_snapshot(self.read(), self.space)
+
+    def _write_snapshot(self, rows: DataFrame, space: FeatureSpace) -> None:
+        """A snapshot stands on its own, so the versions before it are never read again."""
+        with self.output.new_version() as version:
+            version.write("snapshot", rows)
+            space.save(version)
