@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,19 @@ def _listing(spark: SparkSession, folder: str) -> str:
     return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a new file on any storage that Spark can reach."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _write(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     table.write.parquet(path, partitionBy=list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
@@ -122,8 +135,7 @@ class Output:
             number = max((version.number for version in self.versions()), default=0) + 1
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         yield Version(self.spark, f"{self.path}/{name}", number)
-        file_system, marker = _locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
-        file_system.create(marker, False).close()
+        write_file(self.spark, f"{self.path}/{_MARKERS}/{name}")
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a version that holds one table, and return the table as read back from its files."""
