@@ -29,7 +29,7 @@ _LANE_TOKENS = 128
 
 
 class Smoothing(NamedTuple):
-    """The prior's strength is ``strength * c(h) ** growth``, as the variety of words grows by a power of their number."""
+    """The prior's strength is ``strength * c(h) ** growth``: the variety of words is a power of their number."""
 
     strength: float = 8.0
     growth: float = 0.75

@@ -64,9 +64,10 @@ class BytePairRules:
     special_ids: dict[bytes, int]
     classes: np.ndarray
 
-    def _special_spans(self, text: str) -> list[tuple[int, int]]:
+    def _special_spans(self, joined: str, offsets: list[int]) -> list[tuple[int, int]]:
         tokens = sorted((token.decode() for token in self.special_ids), key=len, reverse=True)
-        return [match.span() for match in re.finditer("|".join(map(re.escape, tokens)), text)] if tokens else []
+        pattern = re.compile("|".join(map(re.escape, tokens)) or "(?!)")
+        return [match.span() for start, end in pairwise(offsets) for match in pattern.finditer(joined, start, end)]
 
     def cut_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         r"""The words of the texts, and each text's offset among them. Merges never cross the end of a word.
@@ -78,10 +79,10 @@ class BytePairRules:
         text = data.tobytes().decode()
         characters = np.frombuffer((text + "\0\0\0").encode("utf-32-le"), "<u4")
         byte_positions = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        specials = self._special_spans(text)
+        text_offsets = np.searchsorted(byte_positions, offsets).tolist()
+        specials = self._special_spans(text, text_offsets)
         walls = np.zeros(len(characters), bool)
-        walls[np.searchsorted(byte_positions, offsets)] = True
-        walls[[edge for span in specials for edge in span]] = True
+        walls[text_offsets + [edge for span in specials for edge in span]] = True
 
         classes = self.classes.take(characters)
         starts = starts_run(classes) | walls

@@ -117,14 +117,14 @@ def _compare_with_leaders(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 def _copies(documents: KeyedDocuments, chunk_bytes: int, polynomials: Polynomials) -> DataFrame:
     """``key`` of each document that equals an earlier one, and the key of the earliest as its ``leader``."""
     text = normalize_spaces("text")
-    open_rows = store(polynomial_fingerprints(documents.texts().withColumn("text", text), chunk_bytes, polynomials)).table
-    confirmed = []
+    fingerprints = polynomial_fingerprints(documents.texts().withColumn("text", text), chunk_bytes, polynomials)
+    open_rows, confirmed = store(fingerprints).gathered(), []
     while True:
         groups = open_rows.groupBy("fingerprint").agg(F.min("key").alias("leader"), F.count("*").alias("count"))
         members = store(join_skewed(open_rows, store(groups.where("count > 1")), "fingerprint").select("key", "leader"))
         texts = join_unique(documents.texts(), members, "key").withColumn("text", text)
         compared = store(_compare_with_leaders(texts, chunk_bytes), n_unequal=F.count_if(~F.col("equal")))
-        confirmed.append(compared.table.where("equal").select("key", "leader"))
+        confirmed.append(compared.gathered().where("equal").select("key", "leader"))
         if not compared.totals["n_unequal"]:
             return reduce(DataFrame.unionByName, confirmed)
         # Texts that only shared their leader's fingerprint may still equal each other.

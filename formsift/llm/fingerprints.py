@@ -82,9 +82,9 @@ class Fingerprinter:
         def append(word: Column, value: Column) -> Column:
             return F.shiftleft(word, self.bits).bitwiseOR(value.bitwiseAND((1 << self.bits) - 1))
 
-        per_word = 64 // self.bits
+        per_word, zero = 64 // self.bits, F.lit(0).cast("bigint")
         starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_word))
-        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_word), F.lit(0).cast("bigint"), append))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_word), zero, append))
 
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text, as an array of 64-bit words. It depends on nothing but the text's words.

@@ -22,7 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import binary_array, byte_view, offsets_of, pack_counts, run_offsets, small_batches, unpack_counts
+from formsift.llm.arrays import (
+    binary_array,
+    byte_view,
+    offsets_of,
+    pack_counts,
+    run_offsets,
+    small_batches,
+    unpack_counts,
+)
 from formsift.llm.backoff import END, BackoffAutomaton, Smoothing, distinct_ngrams, ngram_hashes
 from formsift.llm.corpus import ids_and_texts
 from formsift.llm.hashing import word_hashes
@@ -31,10 +39,11 @@ from formsift.llm.joins import store
 BLOCK_TOKENS = 400_000
 
 # A block's ``parts`` are the documents, or pieces of long ones, whose tokens it holds.
-_BLOCKS = "block bigint, tokens binary, parts array<struct<row bigint, doc_id bigint, trained boolean, n_tokens bigint>>"
+_PART = "row bigint, doc_id bigint, trained boolean, n_tokens bigint"
+_BLOCKS = f"block bigint, tokens binary, parts array<struct<{_PART}>>"
 _QUESTIONS = "block bigint, length bigint, shard bigint, hashes binary, counts binary"
 _ANSWERS = "block bigint, length bigint, shard bigint, counts binary, train_tokens bigint, train_words bigint"
-_SCORES = "row bigint, doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
+_SCORES = f"{_PART}, n_known bigint, unigram_score double, score double"
 
 
 def _token_streams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -43,7 +52,8 @@ def _token_streams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tup
     for batch in small_batches(batches):
         words, offsets = word_hashes(batch["text"])
         tokens.append(np.insert(words, offsets[1:], END))
-        rows.append(batch.select(["row", "doc_id", "trained"]).append_column("n_tokens", pa.array(np.diff(offsets) + 1)))
+        n_tokens = pa.array(np.diff(offsets) + 1)
+        rows.append(batch.select(["row", "doc_id", "trained"]).append_column("n_tokens", n_tokens))
         if sum(map(len, tokens)) >= size:
             yield np.concatenate(tokens), pa.concat_batches(rows)
             tokens, rows = [], []
@@ -156,7 +166,7 @@ def score_with_ngram_model(
     """
     if min(order, block_tokens, passes) < 1:
         raise ValueError("order, block_tokens and passes must be at least 1")
-    rows = ids_and_texts(docs, F.coalesce(trains, F.lit(False)).alias("trained"), F.monotonically_increasing_id().alias("row"))
+    rows = ids_and_texts(docs, trains.eqNullSafe(True).alias("trained"), F.monotonically_increasing_id().alias("row"))
     n_tokens = F.sum(F.aggregate("parts.n_tokens", F.lit(0).cast("bigint"), lambda total, size: total + size))
     blocks = store(rows.mapInArrow(partial(_blocks, order, block_tokens), _BLOCKS), n_tokens=n_tokens)
 

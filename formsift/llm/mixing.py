@@ -88,7 +88,8 @@ def split_quotas(spark: SparkSession, quotas: Sequence[int], n_shards: int, seed
     draws = F.call_function("div", total * half, width)
     left_counts = multivariate_hypergeometric(counts, total, draws, F.xxhash64(F.lit(seed), shard, width))
     node = "shard bigint, width bigint, starts array<bigint>, counts array<bigint>"
-    right_starts, right_counts = F.zip_with(starts, drawn, lambda a, b: a + b), F.zip_with(counts, drawn, lambda a, b: a - b)
+    right_starts = F.zip_with(starts, drawn, lambda start, count: start + count)
+    right_counts = F.zip_with(counts, drawn, lambda count, gone: count - gone)
     children = F.array(
         F.struct(shard, half, starts, drawn).cast(f"struct<{node}>"),
         F.struct(shard + half, width - half, right_starts, right_counts).cast(f"struct<{node}>"),
@@ -131,8 +132,8 @@ def _with_offsets(sized: DataFrame, n_rows: int, seed: int) -> DataFrame:
     The order is cut into about sqrt(n_rows) ranges. Running totals go over the sums of the ranges and within
     each range, so even the largest source is never in one window.
     """
-    range_bits = n_rows.bit_length() // 2 + 1
-    rows = sized.withColumn("lot", F.xxhash64(F.lit(seed), "key")).withColumn("range", F.shiftright("lot", 64 - range_bits))
+    lot, range_bits = F.xxhash64(F.lit(seed), "key"), n_rows.bit_length() // 2 + 1
+    rows = sized.withColumns({"lot": lot, "range": F.shiftright(lot, 64 - range_bits)})
     ranges = rows.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
     earlier_ranges = F.sum("size").over(Window.partitionBy("source_no").orderBy("range")) - F.col("size")
     ranges = ranges.select("source_no", "range", earlier_ranges.alias("offset"))

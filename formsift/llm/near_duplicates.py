@@ -62,8 +62,9 @@ def _sketches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
     """``bucket``, its smallest key as ``pivot``, and ``key`` and ``weight`` of each member, where there are several."""
-    bands = (f"xxhash64({band}, substring(registers, {2 * width * band + 1}, {2 * width}))" for band in range(BUCKETS // width))
-    members = sketches.select("key", "weight", F.explode(F.expr(f"array({', '.join(bands)})")).alias("bucket"))
+    bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // width - 1))))
+    bucket = F.xxhash64("band", F.substring("registers", 2 * width * F.col("band") + 1, 2 * width))
+    members = bands.select("key", "weight", bucket.alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("count"), F.min("key").alias("pivot"), F.bit_xor(F.xxhash64("key")).alias("roster")
     )
@@ -102,7 +103,7 @@ def _links_in_tile(tile: pa.Table, width: int, threshold: Fraction, floor: float
 def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal the members of each group into tiles, so that every probe meets every other member in one of them.
 
-    Members are hashed into blocks, those of the probes first. A tile is a block of probes and the same or a later block.
+    Members are hashed into blocks, those of the probes first. A tile is a block of probes and the same or a later one.
     """
     probe_weight = F.sum(F.when(F.col("is_probe"), F.col("weight")).otherwise(0))
     groups = members.groupBy("group").agg(
@@ -140,8 +141,8 @@ def _confirmed_links(
     # Most tiles hold two or three documents, so they travel in bundles.
     tiles = store(_tiles(members, tile_bytes), weight=F.sum("weight"))
     bundle = F.pmod("tile", F.lit((tiles.totals["weight"] or 0) * 16 // tile_bytes + 1))
-    filled = salted_join(tiles.table.drop("weight"), candidates, ["key"])
-    return filled.groupBy(bundle.alias("bundle")).applyInArrow(compare, "node bigint, component bigint")
+    filled = salted_join(tiles.gathered().drop("weight"), candidates, ["key"]).withColumn("bundle", bundle)
+    return filled.groupBy("bundle").applyInArrow(compare, "node bigint, component bigint")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -161,12 +162,12 @@ def _with_components(rows: DataFrame, components: Measured, key: str) -> DataFra
 
 def _unsettled(members: DataFrame, components: Measured) -> DataFrame:
     """A group for each bucket that still spans several components. Members outside its largest are the probes."""
-    members = store(_with_components(members.where("key <> pivot").drop("pivot"), components, "key")).table
+    members = store(_with_components(members.where("key <> pivot").drop("pivot"), components, "key")).gathered()
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
         F.sum("size").alias("count"), F.max(F.struct("size", "component")).alias("largest")
     )
-    divided = buckets.where("count > largest.size").select("bucket", "count", F.col("largest.component").alias("largest"))
+    divided = buckets.where("count > largest.size").withColumn("largest", F.col("largest.component"))
     return join_skewed(members, store(divided), "bucket").select(
         F.col("bucket").alias("group"),
         "key",
@@ -180,14 +181,14 @@ def _components(documents: KeyedDocuments, width: int, threshold: float, tile_by
     """``key``, ``n_shingles`` and ``component``, the smallest key that links lead to."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    sketches = store(documents.texts().mapInArrow(partial(_sketches, width), _SKETCHES)).table
-    equal_sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("count"))
-    sketches = join_skewed(sketches, store(equal_sets.where("count > 1")), "digest", "left")
-    sketches = sketches.withColumn("first", F.coalesce("first", "key"))
+    stored = store(documents.texts().mapInArrow(partial(_sketches, width), _SKETCHES))
+    by_set = stored.gathered().where("n_shingles > 0").groupBy("digest")
+    equal_sets = store(by_set.agg(F.min("key").alias("first"), F.count("*").alias("count")).where("count > 1"))
+    sketches = join_skewed(stored.table, equal_sets, "digest", "left").withColumn("first", F.coalesce("first", "key"))
 
-    members = store(_shared_buckets(sketches.where("n_shingles > 0 AND key = first"), band_width(threshold))).table
+    members = store(_shared_buckets(sketches.where("n_shingles > 0 AND key = first"), band_width(threshold))).gathered()
     wanted = store(members.select("key").distinct())
-    profiles = join_unique(sketches.select("key", "n_shingles", "registers"), wanted, "key")
+    profiles = join_unique(stored.table.select("key", "n_shingles", "registers"), wanted, "key")
     candidates = store(join_unique(documents.texts(), wanted, "key").join(profiles.hint("merge"), "key")).table
 
     confirm = partial(_confirmed_links, candidates=candidates, width=width, threshold=threshold, tile_bytes=tile_bytes)

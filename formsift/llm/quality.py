@@ -124,10 +124,11 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     present = known.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
     drawn = present.withColumn("lot", F.xxhash64(F.lit(training.seed), "doc_id", "label"))
     sample = drawn.orderBy("lot").limit(training.max_examples)
-    rows = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").groupBy("lot", "label").agg(F.max("text").alias("text"))
-    rows = rows.withColumns({"shard": F.pmod("lot", F.lit(training.shards)), "size": F.octet_length("text")})
-    bytes_before = F.sum("size").over(Window.partitionBy("shard").orderBy("lot")) - F.col("size")
-    return rows.withColumn("size", bytes_before).where(F.col("size") < training.max_shard_bytes).drop("size")
+    texts = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").groupBy("lot", "label")
+    rows = texts.agg(F.max("text").alias("text")).withColumn("shard", F.pmod("lot", training.shards).cast("int"))
+    size = F.octet_length("text")
+    bytes_before = F.sum(size).over(Window.partitionBy("shard").orderBy("lot")) - size
+    return rows.withColumn("fits", bytes_before < training.max_shard_bytes).where("fits").drop("fits")
 
 
 def _descend(weights: np.ndarray, text: str, label: int, rate: float, bucket_bits: int) -> None:
@@ -159,7 +160,8 @@ def _sweep(examples: DataFrame, weights: np.ndarray, training: Training, sweep:
             _descend(own, texts[row], labels[row], rate, training.bucket_bits)
         return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": [own.tobytes()]})
 
-    shards = sorted(examples.groupBy("shard").applyInArrow(train, "shard bigint, size bigint, weights binary").collect())
+    by_shard = examples.repartitionById(training.shards, "shard").groupBy("shard")
+    shards = sorted(by_shard.applyInArrow(train, "shard int, size bigint, weights binary").collect())
     reached = [np.frombuffer(shard.weights, np.float32) * np.float32(shard.size) for shard in shards]
     return (sum(reached) / np.float32(sum(shard.size for shard in shards))).reshape(weights.shape)
 
@@ -175,10 +177,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
     weights = np.zeros(((1 << training.bucket_bits) + 2, training.dimensions), np.float32)
     weights[-2:] = np.random.default_rng(training.seed).normal(0, training.dimensions**-0.5, weights[-2:].shape)
     examples = store(_examples(docs, labels, training))
-    # Many more partitions than shards make it unlikely that two shards wait for one core.
-    shards = examples.table.repartition(4 * training.shards + 1, "shard")
     for sweep in range(training.sweeps if examples.n_rows else 0):
-        weights = _sweep(shards, weights, training, sweep)
+        weights = _sweep(examples.table, weights, training, sweep)
     return QualityModel(weights)
 
 

@@ -44,15 +44,17 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def standard_tokenizer(docs: DataFrame, tokenizer_dir: str | None = None) -> CorpusTokenizer:
-    """The byte-level tokenizer of 50,257 ids in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``, ready for ``docs``."""
-    return CorpusTokenizer.prepare(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The byte-level tokenizer in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``, with a lexicon of ``docs``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return CorpusTokenizer.prepare(docs, os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def secret_findings(spark: SparkSession, data: str) -> DataFrame:
     """The secrets of each document: counts and a digest of those in plain text, and the spans of all of them."""
 
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(plain, lambda found: found.kind == kind)).cast("bigint")
@@ -133,4 +135,5 @@ def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data: str) -> DataFrame:
     """Each document's fingerprint of 1,024 bits, in hexadecimal digits."""
-    return read_documents(spark, data).select("doc_id", as_hex(Fingerprinter().fingerprint("text")).alias("fingerprint"))
+    fingerprint = as_hex(Fingerprinter().fingerprint("text"))
+    return read_documents(spark, data).select("doc_id", fingerprint.alias("fingerprint"))

@@ -64,7 +64,8 @@ def _pieces(
             pieces = cut_pieces(parts, part_offsets, length, seed_length)
             start = places[some][pieces.owners] + pieces.starts - part_offsets[pieces.owners]
             if with_text:
-                more = {"start": start, "text": binary_array(*_excerpts(parts, pieces.starts, pieces.ends + length - 1))}
+                texts = _excerpts(parts, pieces.starts, pieces.ends + length - 1)
+                more = {"start": start, "text": binary_array(*texts)}
             else:
                 more = {"run": start * _RUN + pieces.ends - pieces.starts, "uses": pieces.recurs + 1}
             yield pa.record_batch({"seed": pieces.seeds, "key": keys[some][pieces.owners], **more})
@@ -78,7 +79,8 @@ def _lone_runs(texts: DataFrame, length: int, seed_length: int) -> DataFrame:
     """``key`` and ``run`` of the pieces whose seed occurs only once in the corpus."""
     schema = "seed bigint, key bigint, run bigint, uses bigint"
     pieces = texts.withColumn("start", F.lit(0)).mapInArrow(partial(_pieces, length, seed_length, False), schema)
-    seeds = pieces.groupBy("seed").agg(F.sum("uses").alias("uses"), F.min("key").alias("key"), F.min("run").alias("run"))
+    place = F.min("key").alias("key"), F.min("run").alias("run")
+    seeds = pieces.groupBy("seed").agg(F.sum("uses").alias("uses"), *place)
     return seeds.where("uses = 1").select("key", "run")
 
 
@@ -172,8 +174,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, shard_bytes: in
     documents = KeyedDocuments.of(docs.select("doc_id", "text"))
     seed_lengths = sorted({max(1, length * percent // 100) for percent in (32, 72, 90, 100)})
     lone = _by_document(_lone_runs(documents.texts(), length, seed_lengths[0]), "lone")
-    passages = join_unique(documents.texts(), lone, "key", "left").mapInArrow(partial(_open_passages, length), _PASSAGES)
-    shared = _by_document(_first_runs(store(passages).table, length, seed_lengths, shard_bytes), "shared")
+    texts = join_unique(documents.texts(), lone, "key", "left")
+    passages = store(texts.mapInArrow(partial(_open_passages, length), _PASSAGES)).table
+    shared = _by_document(_first_runs(passages, length, seed_lengths, shard_bytes), "shared")
 
     rows = join_unique(join_unique(documents.ids(["text"]), lone, "key", "left"), shared, "key", "left")
     firsts = F.concat(F.coalesce("lone", F.array()), F.coalesce("shared", F.array())).alias("firsts")

@@ -86,7 +86,8 @@ def filter_urls(
     linked = components.table.select(F.explode(F.array("node", "component")).alias("node"), "component")
     addresses = linked.unionByName(rows.select("node", "component"))
     blocked = addresses.select("component", _blocking_rule(rules, "node").alias("inherited")).dropna()
-    rows = join_skewed(rows, store(blocked.groupBy("component").agg(F.min("inherited").alias("inherited"))), "component", "left")
+    blocked = store(blocked.groupBy("component").agg(F.min("inherited").alias("inherited")))
+    rows = join_skewed(rows, blocked, "component", "left")
 
     own = F.col("own")
     blocked_by = F.when(own.isNull(), F.col("inherited")).when(~own.allows, own.rule)

@@ -55,11 +55,12 @@ def resolve(address: Column, link: Column) -> Column:
     """The address to which a link on the page at ``address`` leads; null if it leads to no web page."""
     path, query = (F.regexp_extract(link, r"^([^?#]*)([^#]*)", group) for group in (1, 2))
     host, folder, file = (F.regexp_extract(address, r"^([^/]*)([^?]*/)([^?]*)", group) for group in (1, 2, 3))
+    from_root = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
         F.when(link.rlike(r"(?i)^(?:https?:)?//"), address_of(F.regexp_replace(link, "^//", "://")))
         .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | link.startswith("#"), None)
         .when(path == "", F.concat(host, folder, file, query))
-        .otherwise(F.concat(host, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), query))
+        .otherwise(F.concat(host, _without_dots(from_root), query))
     )
 
 
