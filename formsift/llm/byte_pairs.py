@@ -5,7 +5,7 @@ import json
 import re
 import sys
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
