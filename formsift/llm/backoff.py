@@ -18,8 +18,8 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
+from formsift.functions.scrambling import GOLDEN, mix
 from formsift.llm.arrays import offsets_of
-from formsift.llm.hashing import GOLDEN, mix
 
 # The token that ends a document. It is also the history of the next document's first word.
 END = np.uint64(1)

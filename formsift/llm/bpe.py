@@ -55,7 +55,6 @@ class CorpusTokenizer:
         spark, rules = docs.sparkSession, read_rules(tokenizer_file)
         words = _frequent_words(ids_and_texts(docs), rules, lexicon_words)
         entries = dict(zip(words.to_pylist(), map(tuple, rules.merge(words).to_pylist())))
-        entries |= {token: (token_id,) for token, token_id in rules.special_ids.items()}
         path = scratch_path(spark, "lexicon")
         write_file(spark, path, Lexicon.compile(entries).to_bytes())
         spark.sparkContext.addFile(path)

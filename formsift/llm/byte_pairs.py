@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -53,7 +54,7 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class BytePairRules:
     """A tokenizer. ``pairs`` holds left id * 2**32 + right id for each merge by rank, and ``merged`` its result."""
 
@@ -103,11 +104,17 @@ class BytePairRules:
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word: its bytes, with the adjacent pair of the lowest rank merged until none has a rank."""
+        """The ids of each word: its bytes, with the adjacent pair of the lowest rank merged until none has a rank.
+
+        A special token has just its own id.
+        """
         data, offsets = byte_view(words)
-        ids, places = self.byte_ids[data], np.arange(len(data))
-        owners = np.repeat(np.arange(len(words)), np.diff(offsets))
+        special = pc.index_in(words, pa.array(list(self.special_ids), words.type)).fill_null(-1).to_numpy()
         result = np.full(len(data), -1, np.int32)
+        result[offsets[:-1][special >= 0]] = np.array(list(self.special_ids.values()))[special[special >= 0]]
+        owners = np.repeat(np.arange(len(words)), np.diff(offsets))
+        places = np.flatnonzero(special[owners] < 0)
+        ids, owners = self.byte_ids[data[places]], owners[places]
         while len(ids):
             bounds = run_offsets(owners)
             ranks = np.append(self.pairs.get_indexer(ids[:-1] << 32 | ids[1:]), -1)

@@ -3,22 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
+from formsift.functions.scrambling import GOLDEN, mix
 from formsift.llm.arrays import byte_view, offsets_of, portions, split_ranges
 
-# The increment and the multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ values >> 30) * _MULTIPLIERS[0]
-    values = (values ^ values >> 27) * _MULTIPLIERS[1]
-    return values ^ values >> 31
-
-
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number, with zeros beyond the end."""
     return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))

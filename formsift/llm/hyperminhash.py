@@ -10,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from formsift.functions.scrambling import GOLDEN, mix
 from formsift.llm.arrays import enumerate_lists, offsets_of, starts_run
-from formsift.llm.hashing import GOLDEN, mix, word_hashes
+from formsift.llm.hashing import word_hashes
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formsift.functions.scrambling import GOLDEN
 from formsift.llm.arrays import BATCH_BYTES, portions, run_offsets
 from formsift.llm.corpus import ids_and_texts, or_empty
-from formsift.llm.hashing import GOLDEN, is_space, word_hashes
+from formsift.llm.hashing import is_space, word_hashes
 from formsift.llm.joins import store
 from formsift.sources.tables import small_table
 
