@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from formsift.operators.labels import labelled
 from formsift.questionnaire import QUESTIONS
 from formsift.sources.by_label import write_by_label
-from formsift.sources.exports import audit_uploads, load_new_uploads
+from formsift.sources.csv_files import read_chunks
+from formsift.sources.exports import audit_uploads, load_new_uploads, write_records
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import Tables, read_table
 from formsift.sources.workbooks import load_workbooks
@@ -19,11 +20,24 @@ def response_file_audit(spark: SparkSession, data: Tables) -> DataFrame:
 def ingest_response_files(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Load the CSV exports into one response table, and set malformed files and records aside with a reason.
 
-    An upload is loaded once, so the job can be run whenever more files have come.
+    An upload is loaded once, so the job can be run whenever more files have come. A file that is sent again
+    under its old name with other lines is a new upload.
     """
     return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).responses
 
 
+def ingest_large_export(spark: SparkSession, data: Tables, file: str, output: str | None = None) -> DataFrame:
+    """Load one CSV file of any size into a table numbered in file order, and set what is malformed aside.
+
+    Many tasks read the file at once, although its quoted answers may hold line breaks.
+    """
+    with output_at(spark, output).new_version() as version:
+        loaded = write_records(read_chunks(spark, file), version)
+        if loaded.file_ids.count() != 1:
+            raise ValueError(f"{file} is not one file; ingest_response_files loads any number of them")
+    return loaded.responses.drop("file_id")
+
+
 def quarantined_records(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Load the CSV exports and list what was set aside, so that the collection sites can send it again."""
     return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).quarantine

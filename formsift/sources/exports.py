@@ -1,23 +1,24 @@
-"""Raw CSV exports: reading them from a folder, checking their shape and loading their records.
+"""Raw CSV exports: checking their shape and loading their records.
 
-An upload is a row of ``file_id``, ``file_name`` and ``content``. A quoted field can hold line
-breaks, so a file can only be cut into records from its start, by one task. From there on, each
-record is a row of its own.
+An upload is a row of ``file_id``, ``file_name`` and ``content``. One that is read from a file is instead
+several such rows, ordered by a column ``chunk`` (see ``csv_files``), so that it can be of any size.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.delimited import csv_fields, csv_records, unquote
 from formsift.functions.text import is_one_of
+from formsift.operators.ordering import number_rows
+from formsift.operators.sizing import lookup
 from formsift.questionnaire import EXPORT_COLUMNS
-from formsift.session import many_small_files
-from formsift.sources.outputs import Output, materialize
-from formsift.sources.tables import FORM_COLUMNS, small_table, spread
+from formsift.sources import csv_files
+from formsift.sources.outputs import Output, Version
+from formsift.sources.tables import FORM_COLUMNS, spread
 
 # Values by which spreadsheets and statistics tools mark a missing cell.
 MISSING_MARKERS = (
@@ -51,58 +52,42 @@ _SPLITS_PER_FILE = 16
 _WIDTH = len(EXPORT_COLUMNS)
 _KINDS = ("header", "response", "quarantine")
 _RECORD = f"file_id bigint, file_name string, record_no bigint, {FORM_COLUMNS}, reason string, text string"
-_FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True}
 
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    stated_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(stated_id, F.xxhash64("file_path")).alias("file_id"),
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        F.col("value").alias("content"),
-    )
-
-
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The uploads in a file, a pattern such as ``exports/*.csv``, or a folder and its subfolders.
-
-    A file that lies alone in a folder ``file_id=<number>`` has that id; any other is known by the hash of its path.
-    """
-    with many_small_files(spark):
-        texts = spark.read.text(path, **_FOLDER_OPTIONS)
-        scanned = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    # A scan passes over files of zero bytes, but they too have to be reported.
-    listed = small_table(spark, [[name.replace(":///", ":/")] for name in texts.inputFiles()], "file_path string")
-    empty = listed.join(scanned, "file_path", "left_anti").withColumn("value", F.lit(""))
-    return _as_uploads(texts.select("_metadata.file_path", "value").union(materialize(empty)))
+# A ``row_id`` holds the record's number in this many low bits, and the number of its file above them.
+_RECORD_BITS = 36
 
 
-def stream_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The uploads of ``read_export_folder`` as they land, other than files of zero bytes."""
-    with many_small_files(spark):
-        texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, **_FOLDER_OPTIONS)
-    return _as_uploads(texts.select("_metadata.file_path", "value"))
+def _whole_records(uploads: DataFrame) -> DataFrame:
+    """What ``csv_files.whole_records`` gives, for uploads in either form."""
+    if "chunk" in uploads.columns:
+        return csv_files.whole_records(uploads)
+    files = spread(uploads, "file_id").select("file_id", "file_name", csv_records(F.col("content")).alias("records"))
+    return files.withColumns({"header": F.get("records", 0), "n_before": F.lit(0), "is_first": F.lit(True)})
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
-    """One row per record of a table or stream of uploads. Record 0 is the header, and all of an unusable file."""
-    header, width = F.get("records", 0), F.col("n_header_fields")
-    status = F.when(width == 0, "empty").when(width == _WIDTH, "ok").otherwise("wrong_width")
-    records = F.posexplode(F.when(width == _WIDTH, F.col("records")).otherwise(F.array(header)))
+    """One row per record of some uploads. Record 0 is the header, and all of an unusable file."""
+    width, usable = F.col("n_header_fields"), F.col("n_header_fields") == _WIDTH
+    status = F.when(width == 0, "empty").when(usable, "ok").otherwise("wrong_width")
+    records = F.posexplode(F.when(usable, F.col("records")).when(F.col("is_first"), F.array("header")))
     return (
-        uploads.select("file_id", "file_name", csv_records(F.col("content")).alias("records"))
-        .withColumn("n_header_fields", F.zeroifnull(F.array_size(csv_fields(header))))
-        .select("file_id", "file_name", status.alias("status"), width, records.alias("record_no", "text"))
+        _whole_records(uploads)
+        .withColumn("n_header_fields", F.zeroifnull(F.array_size(csv_fields(F.col("header")))))
+        .select("file_id", "file_name", status.alias("status"), width, "n_before", records.alias("record_no", "text"))
+        .withColumn("record_no", F.col("record_no") + F.col("n_before"))
+        .drop("n_before")
     )
 
 
 def _spread_records(uploads: DataFrame) -> DataFrame:
-    """``split_records``, dealt out over all cores in case one file holds most of them.
+    """``split_records``, dealt out over all cores in case one cell holds most of them.
 
-    That shuffle is left out for an input so large that no file can be more than one core's share.
+    That shuffle is left out for chunks, and for an input so large that no cell can be more than one core's share.
     """
+    records = split_records(uploads)
+    if "chunk" in uploads.columns:
+        return records
     cores, splits = uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions()
-    records = split_records(spread(uploads, "file_id"))
     return records if splits >= cores * _SPLITS_PER_FILE else records.repartition(max(cores, splits), *RECORD_KEY)
 
 
@@ -162,12 +147,15 @@ class Loaded:
         return self.records.where((F.col("kind") != "response") & (F.col("record_no") == 0)).select("file_id")
 
 
-def load_uploads(uploads: DataFrame, output: Output, skip: DataFrame | None = None) -> Loaded:
-    """Write the uploads, less any whose ``file_id`` is in ``skip``, as the table ``records`` of a new version."""
-    records = _spread_records(uploads)
-    if skip is not None:
-        records = records.join(skip, "file_id", "left_anti")
-    return Loaded(output.write("records", parse_records(records), partition_by=["kind"]))
+def write_records(uploads: DataFrame, version: Version) -> Loaded:
+    """Parse the uploads into the table ``records`` of a version."""
+    return Loaded(version.write("records", parse_records(_spread_records(uploads)), partition_by=["kind"]))
+
+
+def load_uploads(uploads: DataFrame, output: Output) -> Loaded:
+    """Parse the uploads into a new version of ``output``."""
+    with output.new_version() as version:
+        return write_records(uploads, version)
 
 
 def all_loaded(output: Output) -> Loaded:
@@ -176,7 +164,20 @@ def all_loaded(output: Output) -> Loaded:
     return Loaded(reduce(DataFrame.union, folders))
 
 
+def unseen_uploads(uploads: DataFrame, output: Output) -> DataFrame:
+    """The uploads that no version of ``output`` has dealt with. The others are left out before any parsing."""
+    return uploads.join(all_loaded(output).file_ids, "file_id", "left_anti") if output.versions() else uploads
+
+
 def load_new_uploads(uploads: DataFrame, output: Output) -> Loaded:
     """Add the uploads that ``output`` has not seen, and return all that it holds."""
-    load_uploads(uploads, output, all_loaded(output).file_ids if output.versions() else None)
+    load_uploads(unseen_uploads(uploads, output), output)
     return all_loaded(output)
+
+
+def with_row_ids(records: DataFrame) -> DataFrame:
+    """Accepted records as ``responses``: their key becomes a unique bigint ``row_id`` that rises within each file."""
+    sizes = records.groupBy("file_id").agg(F.count("*").alias("n_records"))
+    numbered = lookup(records, number_rows(sizes, ["file_id"], "file_no"), ["file_id"], "n_records")
+    row_id = F.col("file_no") * (1 << _RECORD_BITS) + F.col("record_no")
+    return numbered.select(row_id.alias("row_id"), *EXPORT_COLUMNS)

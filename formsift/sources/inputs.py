@@ -4,11 +4,10 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formsift.questionnaire import EXPORT_COLUMNS
-from formsift.sources.exports import RECORD_KEY, load_uploads, read_export_folder
-from formsift.sources.outputs import Output, output_at
+from formsift.sources.csv_files import read_chunks
+from formsift.sources.exports import load_uploads, with_row_ids
+from formsift.sources.outputs import Output, materialize, output_at
 from formsift.sources.tables import SCHEMAS, read_table, small_table
 from formsift.sources.workbooks import load_workbooks, newest_lists, read_workbook_folder
 
@@ -19,7 +18,7 @@ class FileInputs:
 
     Attributes:
         data: A folder of Parquet tables, for every table that no other attribute supplies.
-        responses: CSV files to use as ``responses``. A row is then identified by its file and record number.
+        responses: CSV files to use as ``responses``. Their ``row_id`` does not depend on where the folder lies.
         exports: CSV files to use as ``response_files``.
         workbooks: Workbooks to use as ``keyword_workbooks``. The newest usable one gives ``keyword_lists``.
         stop_words: A text file with a word on each line. Without it and ``data``, Spark's English list is used.
@@ -45,10 +44,10 @@ class FileInputs:
 
     def _load(self, name: str) -> DataFrame:
         if name == "responses" and self.responses:
-            records = load_uploads(read_export_folder(self.spark, self.responses), self._kept(name)).responses
-            return records.select(F.struct(*RECORD_KEY).alias("row_id"), *EXPORT_COLUMNS)
+            records = load_uploads(read_chunks(self.spark, self.responses), self._kept(name)).responses
+            return materialize(with_row_ids(records))
         if name == "response_files" and self.exports:
-            return read_export_folder(self.spark, self.exports)
+            return read_chunks(self.spark, self.exports)
         if name == "keyword_workbooks" and self.workbooks:
             return read_workbook_folder(self.spark, self.workbooks)
         if name == "keyword_lists" and self.workbooks:

@@ -24,6 +24,7 @@ from formsift.sources.tables import small_table
 
 _MARKERS = "_finished"
 _MARKER = re.compile(rf"/{_MARKERS}/(([0-9]+)-[0-9a-f]+)")
+_WILDCARD = re.compile(r"[*?\[\]{}]")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,15 +38,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _listing(spark: SparkSession, folder: str) -> str:
-    """The paths in a folder as one text, which takes the same few calls into the JVM however many there are."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return ""
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, for a reader that would take it as a pattern."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str) -> str:
+    """The paths in a folder that match a pattern, as one text, which takes a few calls however many there are."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
     return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the full path of a folder, or of the folder that a file or a pattern starts in."""
+    fixed, *patterned = _WILDCARD.split(path)
+    file_system, location = _locate(spark, fixed + "*" if patterned else path)
+    is_folder = not patterned and file_system.getFileStatus(location).isDirectory()
+    return file_system.makeQualified(location).depth() - (not is_folder)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -59,6 +71,13 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file that ``write_file`` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _write(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     table.write.parquet(path, partitionBy=list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
@@ -102,7 +121,7 @@ class Output:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        markers = _MARKER.findall(_listing(self.spark, f"{self.path}/{_MARKERS}"))
+        markers = _MARKER.findall(_matching(self.spark, self.path, f"{_MARKERS}/*"))
         found = [Version(self.spark, f"{self.path}/{name}", int(number)) for name, number in markers]
         return sorted(found, key=lambda version: (version.number, version.path))
 
@@ -125,7 +144,8 @@ class Output:
     def read_all(self, name: str, schema: str, versions: Sequence[Version] | None = None) -> DataFrame:
         """A table that versions add to, from all or some of them, in one scan. It is empty until one has."""
         versions = self.versions() if versions is None else versions
-        paths = [f"{version.path}/{name}" for version in versions if version.has(name)]
+        holders = set(re.findall(rf"([^/]+)/{re.escape(name)}[,}}]", _matching(self.spark, self.path, f"*/{name}")))
+        paths = [f"{version.path}/{name}" for version in versions if version.path.rpartition("/")[2] in holders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     @contextmanager

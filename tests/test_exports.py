@@ -2,15 +2,18 @@
 
 import csv
 import io
+import random
 import re
 
 import pytest
 
 from formsift.plans import ingest, streams
-from formsift.plans.features import files_to_feature_table, response_features
+from formsift.plans.features import files_to_feature_table, response_features, upsert_response_features
 from formsift.questionnaire import EXPORT_COLUMNS
+from formsift.session import with_defaults
+from formsift.sources import csv_files
 from formsift.sources.by_label import read_label
-from formsift.sources.exports import MISSING_MARKERS, Loaded
+from formsift.sources.exports import MISSING_MARKERS, all_loaded
 from formsift.sources.inputs import FileInputs
 from formsift.sources.outputs import output_at
 from tests.comparing import plan_of, rows_of, stored_rows
@@ -73,13 +76,58 @@ def test_audit_agrees_with_the_csv_module(spark, data, uploads):
     assert rows_of(ingest.response_file_audit(spark, data)) == sorted(expected)
 
 
-def test_a_folder_is_audited_like_the_table_of_its_files(spark, data, uploads, tmp_path):
-    for upload in uploads:
-        folder = tmp_path / "site 1" / f"file_id={upload['file_id']}"
-        folder.mkdir(parents=True)
-        (folder / upload["file_name"]).write_bytes((upload["content"] or "").encode())
+def write_files(folder, contents):
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes((content or "").encode())
+    return str(folder)
+
+
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "CHUNK_BYTES", 150)
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": 50_000, "spark.sql.files.openCostInBytes": 0}):
+        yield
+
+
+def test_a_folder_is_audited_like_the_table_of_its_files(spark, data, uploads, tmp_path, small_splits):
+    write_files(tmp_path / "site 1/file_id=7", {f"{at}.csv": upload["content"] for at, upload in enumerate(uploads)})
     from_folder = ingest.response_file_audit(spark, FileInputs(spark, exports=str(tmp_path)))
-    assert rows_of(from_folder) == rows_of(ingest.response_file_audit(spark, data))
+    assert rows_of(from_folder.drop("file_id")) == rows_of(ingest.response_file_audit(spark, data).drop("file_id"))
+
+
+def test_one_file_is_read_in_many_splits_whatever_its_quotes_hold(spark, tmp_path, small_splits):
+    chance, text = random.Random(0), io.StringIO(newline="")
+    parts = ["a", "é", ",", '"', "\n", "\r\n", "\r", " ", "\N{BYTE ORDER MARK}", f"\n{RECORD}\n"]
+    records = [["".join(chance.choices(parts, k=chance.randrange(4))) for _ in range(10)] for _ in range(600)]
+    records[300][4], records[400][4] = f"{RECORD}\n" * 1_000, "1,looks,like,records\n" * 3_000
+    csv.writer(text).writerows([HEADER.split(","), *records, ["long"] * 11, ["7", "last"]])
+    content = "\n" * 400 + text.getvalue() + ODD_FILES[2].removeprefix(f"\n\n{HEADER}")
+    file = write_files(tmp_path / "in", {"all.csv": content}) + "/all.csv"
+    assert spark.read.text(file).rdd.getNumPartitions() > 4
+    loaded = ingest.ingest_large_export(spark, {}, file, str(tmp_path / "out"))
+    assert rows_of(loaded) == [row[1:] for row in accepted([{"file_id": 0, "content": content}])]
+    quarantine = all_loaded(output_at(spark, str(tmp_path / "out"))).quarantine
+    assert rows_of(quarantine.select("record_no", "reason")) == [(601, "too_many_fields")]
+
+
+def test_a_file_is_loaded_again_only_if_it_has_changed(spark, tmp_path):
+    def keys_after(folder, content):
+        inputs = FileInputs(spark, exports=write_files(tmp_path / folder, {"site.csv": content}) + "/*.csv")
+        return [row[:2] for row in rows_of(ingest.ingest_response_files(spark, inputs, str(tmp_path / "out")))]
+
+    first = keys_after("here", ODD_FILES[0])
+    assert len(first) == 2 and keys_after("moved/else where", ODD_FILES[0]) == first
+    assert len(set(keys_after("here", f"{ODD_FILES[0]}\n{RECORD}\n{RECORD}"))) == 2 + 4
+
+
+def test_responses_from_files_are_the_same_anywhere_and_take_edits(spark, small_data, tmp_path):
+    files = {"north.csv": ODD_FILES[0], "south.csv": ODD_FILES[0], "west.csv": ODD_FILES[1]}
+    here, there = (FileInputs(spark, small_data, write_files(tmp_path / folder, files)) for folder in ("a", "b/c"))
+    rows = rows_of(here["responses"])
+    assert rows == rows_of(there["responses"]) and len({row[0] for row in rows}) == 5
+    row_ids = {row[0] for row in rows} | {row["row_id"] for row in stored_rows(small_data, "submissions")}
+    assert rows_of(upsert_response_features(spark, here, batches=1).select("row_id")) == sorted(zip(row_ids))
 
 
 def test_each_upload_is_loaded_once(spark, data, uploads, tmp_path):
@@ -109,13 +157,15 @@ def test_stream_continues_with_the_files_that_have_landed_since(spark, tmp_path)
     feed.mkdir()
     (feed / "first.csv").write_text(ODD_FILES[0])
     assert streams.stream_ingest_files(spark, {}, output, str(feed)).count() == 2
-    (feed / "sent again.csv").write_text(ODD_FILES[0])
+    (feed / "sent again [2].csv").write_text(ODD_FILES[0])
     (feed / "narrow.csv").write_text("a,b\n")
     loaded = streams.stream_ingest_files(spark, {}, output, str(feed))
     assert loaded.count() == 4
     assert rows_of(loaded) == rows_of(ingest.ingest_response_files(spark, FileInputs(spark, exports=str(feed))))
-    quarantine = Loaded(spark.read.parquet(f"{output}/records")).quarantine
-    assert rows_of(quarantine.select("file_name", "reason")) == [("narrow.csv", "wrong_width")]
+    (feed / "nothing.csv").touch()
+    assert streams.stream_ingest_files(spark, {}, output, str(feed)).count() == 4
+    quarantine = all_loaded(output_at(spark, output)).quarantine.select("file_name", "reason")
+    assert rows_of(quarantine) == [("narrow.csv", "wrong_width"), ("nothing.csv", "empty")]
 
 
 def test_feature_table_uses_the_newest_usable_workbook(spark, data, uploads, tmp_path):
