@@ -18,23 +18,35 @@ from formsift.operators.features import (
 )
 from formsift.operators.labels import labelled
 from formsift.operators.scaling import Scaler
+from formsift.operators.sizing import collect_at_most
 from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
-from formsift.sources.exports import RECORD_KEY, Loaded, parse_records, split_records, stream_export_folder
-from formsift.sources.outputs import Output, Version, output_at
+from formsift.sources.csv_files import empty_files, read_chunks
+from formsift.sources.exports import all_loaded, unseen_uploads, write_records
+from formsift.sources.outputs import Output, Version, literal_path, output_at
 from formsift.sources.tables import Tables, read_table
-from formsift.streaming.feeds import once_each, replay_submissions, replay_uploads, stream_submission_folder
+from formsift.streaming.feeds import FILES_PER_BATCH, once_each, replay, stream_file_paths, stream_table_folder
 from formsift.streaming.rare import release_shared
 from formsift.streaming.runner import append_stream, merge_stream
 
+# After this many batches the Bayes counts are rewritten in one piece, which keeps reading them cheap.
+BATCHES_PER_SNAPSHOT = 20
+
 
 def _new_forms(spark: SparkSession, data: Tables, output: Output, feed: str | None) -> DataFrame:
     if feed:
-        delivered = stream_submission_folder(spark, feed)
+        delivered = stream_table_folder(spark, "submissions", feed)
     else:
-        delivered = replay_submissions(read_table(spark, data, "submissions"), output / "replay")
+        delivered = replay(read_table(spark, data, "submissions"), "submissions", output / "replay")
     return once_each(delivered, "submission_id")
 
 
+def _landed_files(batch: DataFrame, feed: str) -> DataFrame:
+    """The uploads that a batch of paths names, and the folder's files of zero bytes, which no batch does."""
+    paths = [literal_path(row.path) for row in collect_at_most(batch, FILES_PER_BATCH, "files in a batch")]
+    empty = empty_files(batch.sparkSession, feed)
+    return read_chunks(batch.sparkSession, feed, paths).unionByName(empty) if paths else empty
+
+
 def _pinned_space(spark: SparkSession, data: Tables, output: Output) -> FeatureSpace:
     """The feature space of a stream's first run, so that later changes to the lists cannot mix up its vectors."""
     pinned = output / "space"
@@ -49,15 +61,23 @@ def _pinned_space(spark: SparkSession, data: Tables, output: Output) -> FeatureS
 def stream_ingest_files(
     spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load CSV exports as they land, each once, and set malformed files and records aside with a reason."""
+    """Load CSV exports as they land, each once, and set malformed files and records aside with a reason.
+
+    A stream looks at each path once, so files must land whole, and one that is sent again needs a new name.
+    """
     folder = output_at(spark, output)
     if feed:
-        uploads = stream_export_folder(spark, feed)
+        stream = stream_file_paths(spark, feed)
+    elif "chunk" in (stored := read_table(spark, data, "response_files")).columns:
+        raise ValueError("give a folder of CSV files to this job as its feed")
     else:
-        uploads = replay_uploads(read_table(spark, data, "response_files"), folder / "replay")
-    # One long file can be most of a batch, so its records are dealt out before they are parsed.
-    records = parse_records(split_records(uploads).repartition(*RECORD_KEY))
-    return Loaded(append_stream(records, folder, "records", every, partition_by=["kind"])).responses
+        stream = replay(stored, "response_files", folder / "replay")
+
+    def load(batch: DataFrame, version: Version) -> None:
+        write_records(unseen_uploads(_landed_files(batch, feed) if feed else batch, folder), version)
+
+    merge_stream(stream, folder, load, every)
+    return all_loaded(folder).responses
 
 
 def stream_features(
@@ -90,7 +110,8 @@ def stream_forest_daily_accuracy(
 
     A form counts toward the day on which it was sent, however late it arrives.
     """
-    folder, space = output_at(spark, output), feature_space(spark, data)
+    folder = output_at(spark, output)
+    space = _pinned_space(spark, data, folder)
     sent_date = F.to_date(F.coalesce("submitted_at", "received_at"))
     forms = _new_forms(spark, data, folder, feed).withColumn("sent_date", sent_date)
     forest = stored_forest(spark, data, space)
@@ -116,6 +137,7 @@ def stream_bayes_counts(
     """Keep a stored Naive Bayes model current by adding each labelled form to its counts.
 
     The counts start as those of ``bayes_fit``, and ``bayes_predict`` can use them at any time.
+    A batch writes only its own counts.
     """
     folder, stop_words = output_at(spark, output), read_stop_words(spark, data)
     if not folder.versions():
@@ -123,10 +145,13 @@ def stream_bayes_counts(
             Counts.of(read_table(spark, data, "responses"), stop_words).save(start)
 
     def add(batch: DataFrame, version: Version) -> None:
-        (Counts.load(folder.latest()) + Counts.of(batch, stop_words)).save(version)
+        if version.number % BATCHES_PER_SNAPSHOT:
+            Counts.of(batch, stop_words).save(version, added=True)
+        else:
+            (Counts.load(folder) + Counts.of(batch, stop_words)).save(version)
 
     merge_stream(labelled(_new_forms(spark, data, folder, feed)), folder, add, every)
-    return Counts.load(folder.latest()).with_label_totals()
+    return Counts.load(folder).with_label_totals()
 
 
 def stream_rare_answer_filter(

@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.sources.exports import stream_export_folder
+from formsift.session import many_small_files
 from formsift.sources.outputs import Output
-from formsift.sources.tables import SCHEMAS, spread
+from formsift.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 2
+FILES_PER_BATCH = 10_000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
@@ -30,27 +33,24 @@ def once_each(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def stream_submission_folder(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the Parquet files of submissions that land in a folder."""
-    return spark.readStream.schema(SCHEMAS["submissions"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def stream_table_folder(spark: SparkSession, name: str, path: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The rows of the Parquet files of one of the input tables that land in a folder."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay_submissions(submissions: DataFrame, staging: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored submissions as a stream of about so many batches. A restart finds the same files in ``staging``."""
-    if not staging.versions():
-        rows_per_file = max(1, math.ceil(submissions.count() / batches))
-        with staging.new_version() as version:
-            submissions.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{version.path}/feed")
-    version = staging.latest()
-    n_files = len(version.read("feed", SCHEMAS["submissions"]).inputFiles())
-    return stream_submission_folder(staging.spark, f"{version.path}/feed", max(1, math.ceil(n_files / batches)))
+def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that lands in a folder. One of zero bytes starts a batch too, but has no row in it."""
+    with many_small_files(spark):
+        files = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+        return files.load(folder, "binaryFile", _BINARY_FILE).select("path")
 
 
-def replay_uploads(uploads: DataFrame, staging: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored uploads as a stream of CSV files, each in the folder of its ``file_id``."""
+def replay(table: DataFrame, name: str, staging: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored input table as a stream of about so many batches. A restart finds the same files in ``staging``."""
     if not staging.versions():
+        rows_per_file = max(1, math.ceil(table.count() / batches))
         with staging.new_version() as version:
-            files = spread(uploads.select("file_id", "content"), "file_id")
-            files.write.partitionBy("file_id").text(f"{version.path}/feed")
-    files_per_batch = max(1, math.ceil(uploads.count() / batches))
-    return stream_export_folder(staging.spark, f"{staging.latest().path}/feed", files_per_batch)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{version.path}/feed")
+    version = staging.latest()
+    n_files = len(version.read("feed", SCHEMAS[name])._jdf.inputFiles())
+    return stream_table_folder(staging.spark, name, f"{version.path}/feed", max(1, math.ceil(n_files / batches)))
