@@ -6,6 +6,7 @@ the cell values that it needs from the XML inside. Formulas, styles and dates ar
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
@@ -45,9 +46,15 @@ class _Unusable(Exception):
     """The workbook does not hold the lists."""
 
 
+def _unescaped(text: str) -> str:
+    """Workbooks write what XML cannot hold as UTF-16 code units, such as ``_x000D_`` for a carriage return."""
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _plain_text(string: ElementTree.Element) -> str:
     """The text of a string with or without formatted runs, leaving out phonetic guides."""
-    return "".join(part.text or "" for part in (*string.iterfind("{*}t"), *string.iterfind("{*}r/{*}t")))
+    return "".join(_unescaped(part.text or "") for part in (*string.iterfind("{*}t"), *string.iterfind("{*}r/{*}t")))
 
 
 def _column_number(address: str) -> int:
@@ -78,11 +85,13 @@ class _Workbook:
         """The non-empty cells below the leftmost such heading, top down."""
         if sheet not in self._sheets:
             raise _Unusable(f"no sheet '{sheet}'")
-        rows = map(self._cells, self._part(self._sheets[sheet]).iterfind("{*}sheetData/{*}row"))
-        headed = [number for number, text in next(rows, {}).items() if text == heading]
+        rows = self._part(self._sheets[sheet]).findall("{*}sheetData/{*}row")
+        # Empty rows are not stored, so the first stored row need not be row 1.
+        headings = self._cells(rows[0]) if rows and rows[0].get("r", "1") == "1" else {}
+        headed = [number for number, text in headings.items() if text == heading]
         if not headed:
             raise _Unusable(f"no column '{heading}' on sheet '{sheet}'")
-        return [text for row in rows if (text := row.get(min(headed)))]
+        return [text for row in rows[1:] if (text := self._cells(row).get(min(headed)))]
 
     def _part(self, target: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
@@ -102,7 +111,7 @@ class _Workbook:
             return self._strings[int(value)]
         if value and kind == "n" and not value.isdigit():
             return str(int(float(value)) if float(value).is_integer() else float(value))
-        return value
+        return _unescaped(value)
 
 
 def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -33,6 +33,12 @@ def test_cells_of_every_kind(spark):
     ]
 
 
+def test_escaped_characters_are_decoded(spark):
+    escaped = {"ingredient": ["two_x000D_\nlines", "_x005F_x000D_", "_xD83C__xDF55_"], "movie": [], "drink": []}
+    keywords = rows_of(load(spark, [workbook(keyword_sheets(escaped))]))
+    assert [row[-1] for row in keywords] == ["two\r\nlines", "_x000D_", "🍕"]
+
+
 def test_unusable_workbooks_are_set_aside(spark, tmp_path):
     whole = workbook(keyword_sheets())
     no_sheet = workbook({name: rows for name, rows in keyword_sheets().items() if name != "Q5 Movie"})
