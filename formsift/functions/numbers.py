@@ -9,6 +9,7 @@ intermediate result in its own projection, as ``formsift.operators.parsing`` doe
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from formsift.functions.keywords import has_keyword
 from formsift.functions.literals import constant
@@ -45,6 +46,21 @@ def plain_number(text: Column) -> Column:
     return finite_or_null(F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("double"))
 
 
+def is_numeric(field: StructField) -> bool:
+    """Whether a column holds numbers or truth values. Any other type is treated as text."""
+    return isinstance(field.dataType, (NumericType, BooleanType))
+
+
+def column_of(field: StructField) -> Column:
+    """The column of a field, whatever characters its name has."""
+    return F.col("`" + field.name.replace("`", "``") + "`")
+
+
+def number_in(field: StructField) -> Column:
+    """A column of any type as a double; text by the rule of ``plain_number``."""
+    return column_of(field).cast("double") if is_numeric(field) else plain_number(column_of(field).cast("string"))
+
+
 def repair_date_range(text: Column) -> Column:
     """Turn a day and month back into the range that was typed: ``5-Mar`` becomes ``3-5``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formsift.functions.keywords import keyword_hits
 from formsift.functions.literals import constant
-from formsift.functions.numbers import extract_counts, extract_prices, finite_or_null
+from formsift.functions.numbers import extract_counts, extract_prices, finite_or_null, number_in
 from formsift.functions.text import contains_any, contains_flag, lowercase, ordinal_level
 from formsift.functions.vectors import entries, map_values, sparse_vector, to_dense, to_sparse
 from formsift.operators.parsing import parse_quantities
@@ -77,7 +77,12 @@ class FeatureSpace:
         self.starts, self.size = {}, 0
         for block in BLOCKS:
             self.starts[block.name] = self.size
-            self.size += len(block.features or self.keywords[block.name])
+            self.size = self.indices(block).stop
+
+    def indices(self, block: Block) -> range:
+        """The positions of a block's features."""
+        start = self.starts[block.name]
+        return range(start, start + len(block.features or self.keywords[block.name]))
 
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":
@@ -140,18 +145,25 @@ def forest_features(forms: DataFrame, space: FeatureSpace, keep: Sequence[str])
 
 
 def assemble_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, and all the others, in order, as the sparse ``features`` that the models take."""
-    numbers = F.array(*[rows[at].cast("double") for at, name in enumerate(rows.columns) if name not in keep])
+    """The ``keep`` columns, and all the others, in order, as the sparse ``features`` that the models take.
+
+    A text that is not a plain number leaves a gap.
+    """
+    numbers = F.array(*[number_in(field) for field in rows.schema if field.name not in keep])
     return rows.select(*keep, numbers.alias("features")).withColumn("features", to_sparse(F.col("features")))
 
 
 def feature_histogram(rows: DataFrame, n_rows: int) -> Measured:
-    """``n_rows`` by ``feature_index`` and finite ``value``, unlisted zeros included, for each feature ever listed."""
-    listed = rows.select(entries(F.col("features")))
-    values = listed.groupBy("feature_index", finite_or_null(F.col("value")).alias("value"))
+    """``n_rows`` by ``feature_index`` and ``value``, gaps and unlisted zeros included, for each feature ever listed."""
+    values = rows.select(entries(F.col("features"))).groupBy("feature_index", "value")
     counts = measure(values.agg(F.count("*").alias("n_rows")))
     zeros = counts.gathered().groupBy("feature_index").agg(F.lit(0.0), n_rows - F.sum("n_rows"))
-    return replace(counts, table=counts.table.union(zeros).where(F.col("value").isNotNull()))
+    return replace(counts, table=counts.table.union(zeros).where(F.col("n_rows") > 0))
+
+
+def finite_part(histogram: Measured) -> Measured:
+    """A histogram without gaps, infinities and NaN."""
+    return replace(histogram, table=histogram.table.where(finite_or_null(F.col("value")).isNotNull()))
 
 
 def with_dense_features(rows: DataFrame, size: int) -> DataFrame:

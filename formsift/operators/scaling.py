@@ -1,6 +1,7 @@
 """Filling the gaps of feature vectors with medians, and scaling them to mean 0 and deviation 1."""
 
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
-from formsift.operators.features import feature_histogram
-from formsift.operators.matrices import as_arrays, listed_entries
+from formsift.functions.numbers import finite_or_null
+from formsift.operators.features import feature_histogram, finite_part
+from formsift.operators.matrices import as_arrays, in_chunks, listed_entries
 from formsift.operators.sizing import arrow_at_most
 from formsift.operators.statistics import exact_quantiles
 
 MAX_FEATURES = 100_000
 
+# A task that sums the products of all pairs of features holds a square matrix of them.
+MAX_CORRELATED_FEATURES = 5_000
+
 
 def _by_feature(table: DataFrame, size: int, *defaults: float) -> np.ndarray:
     """The columns that follow ``feature_index``, each as an array over all features."""
@@ -28,7 +33,8 @@ def _by_feature(table: DataFrame, size: int, *defaults: float) -> np.ndarray:
 class Scaler:
     """Each feature's number of gaps, its median, and its mean and population deviation once the gaps are filled.
 
-    A number too large for a double counts as a gap, so that one absurd answer cannot spoil every row.
+    A number too large for a double is no gap, and has its say in the median. But the moments and the scaled vectors
+    take the median in its place, so that one absurd answer cannot spoil every row.
     """
 
     n_null: np.ndarray
@@ -42,22 +48,24 @@ class Scaler:
         n_rows = rows.count()
         if n_rows == 0:
             return cls(np.zeros(size, np.int64), *np.zeros((3, size)))
-        histogram = feature_histogram(rows, n_rows)
-        ordered = exact_quantiles(histogram, ["feature_index"], [0.0, 0.5, 1.0])
-        quantiles = [F.zeroifnull(F.get("quantiles", place)) for place in range(3)]
-        ordered = ordered.select("feature_index", "n_values", *quantiles)
-        n_values, smallest, median, largest = _by_feature(ordered, size, n_rows, 0, 0, 0)
+        histogram, value = feature_histogram(rows, n_rows), F.col("value")
+        gaps, finite = F.sum(F.when(value.isNull(), F.col("n_rows"))), finite_or_null(value)
+        extents = histogram.gathered().groupBy("feature_index").agg(gaps, F.min(finite), F.max(finite))
+        n_null, smallest, largest = np.nan_to_num(_by_feature(extents, size, 0, 0, 0))
+        medians = exact_quantiles(replace(histogram, table=histogram.table.dropna()), ["feature_index"], [0.5])
+        (median,) = _by_feature(medians.select("feature_index", F.get("quantiles", 0)), size, 0)
+        median = np.nan_to_num(median).clip(smallest, largest)
 
         # Moments about the median: filled gaps add nothing to them, a constant feature gives exactly 0, and
         # as a mean lies within one deviation of the median, the subtraction below loses no precision.
         unit = np.where(largest > smallest, largest - smallest, 1.0)
         centres, units = (constant(array.tolist(), "array<double>")[F.col("feature_index")] for array in (median, unit))
-        offset, share = (F.col("value") - centres) / units, F.col("n_rows") / n_rows
-        features = histogram.gathered().groupBy("feature_index")
+        offset, share = (value - centres) / units, F.col("n_rows") / n_rows
+        features = finite_part(histogram).gathered().groupBy("feature_index")
         moments = features.agg(F.sum(share * offset), F.sum(share * offset * offset))
         first, second = _by_feature(moments, size, 0, 0)
         std = unit * np.sqrt(np.maximum(second - first**2, 0))
-        return cls(n_rows - n_values.astype(np.int64), median, median + unit * first, std)
+        return cls(n_null.astype(np.int64), median, median + unit * first, std)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -99,3 +107,30 @@ def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
         return as_arrays(scaler.matrix(vectors))
 
     return rows.withColumn("features", scaled("features"))
+
+
+def correlations(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """The Pearson ``correlation`` of every two features, ``index_a`` below ``index_b``; null if either is constant.
+
+    ``scaler`` must be that of the same rows. Each task sums the products of its own scaled vectors, so only
+    one number per pair and task is shuffled.
+    """
+    if scaler.size > MAX_CORRELATED_FEATURES:
+        raise ValueError(f"more than {MAX_CORRELATED_FEATURES:,} features to correlate")
+
+    def multiply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((scaler.size, scaler.size))
+        for chunk in (chunk for part in parts for chunk in in_chunks(part["features"])):
+            scaled = scaler.matrix(chunk)
+            sums += scaled.T @ scaled
+        first, second = np.triu_indices(scaler.size, 1)
+        yield pa.record_batch({"index_a": first, "index_b": second, "product": sums[first, second]})
+
+    first, second = F.col("index_a"), F.col("index_b")
+    later = F.explode(F.sequence(first + 1, F.lit(scaler.size - 1))).alias("index_b")
+    pairs = rows.sparkSession.range(scaler.size - 1).toDF("index_a").select(first, later, F.lit(0.0).alias("product"))
+    products = pairs.union(rows.select("features").mapInArrow(multiply, "index_a long, index_b long, product double"))
+    varies = constant((scaler.std > 0).tolist(), "array<boolean>")
+    mean = F.greatest(F.least(F.sum("product") / max(rows.count(), 1), F.lit(1.0)), F.lit(-1.0))
+    correlation = F.when(varies[first.cast("int")] & varies[second.cast("int")], mean)
+    return products.groupBy(first, second).agg(correlation.alias("correlation"))

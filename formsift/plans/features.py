@@ -1,16 +1,19 @@
 """Feature tables: the engineered vectors, and the forms of them that each model is trained on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.functions.numbers import extract_counts, extract_prices
 from formsift.operators import labels
+from formsift.operators.cleaning import prepare_columns
 from formsift.operators.features import FeatureSpace, featurize_responses, with_dense_features
-from formsift.operators.scaling import standardize
+from formsift.operators.parsing import parse_quantities
+from formsift.operators.scaling import correlations, standardize
 from formsift.plans.shared import feature_space, fit_scaler, forest_inputs, network_inputs
 from formsift.sources.exports import RECORD_KEY, load_uploads
-from formsift.sources.outputs import Output, output_at
+from formsift.sources.outputs import Output, materialize, output_at
 from formsift.sources.tables import Tables, read_responses, read_submissions, read_table
 from formsift.sources.workbooks import load_workbooks, newest_lists
 from formsift.streaming.feature_table import FeatureTable
@@ -73,6 +76,36 @@ def forest_matrix(spark: SparkSession, data: Tables) -> DataFrame:
     return with_dense_features(forest_inputs(spark, data, space), space.size)
 
 
+def prepare_by_column_type(
+    spark: SparkSession,
+    data: Tables,
+    output: str | None = None,
+    table: DataFrame | str | None = None,
+    leave_out: Sequence[str] = ("row_id", "label"),
+) -> DataFrame:
+    """Store a table of mixed columns as numeric vectors without gaps, with its feature names and fill values.
+
+    ``table`` is any DataFrame or Parquet path. By default it is the answers with their parsed counts and prices.
+    """
+    if table is None:
+        responses = read_responses(spark, data).drop("id")
+        parsed = parse_quantities(responses, {"q2": extract_counts, "q4": extract_prices})
+        table = materialize(parsed.select(*responses.columns, "q2_avg", "q2_range", "q4_avg", "q4_range"))
+    prepared, names = prepare_columns(spark.read.parquet(table) if isinstance(table, str) else table, leave_out)
+    with output_at(spark, output).new_version() as version:
+        version.write("feature_names", names)
+        return version.write("prepared", prepared)
+
+
+def feature_correlations(spark: SparkSession, data: Tables) -> DataFrame:
+    """The correlation of every two features over all responses, gaps filled, to find those that say the same."""
+    rows, space, scaler = network_inputs(spark, data)
+    pairs, names = correlations(rows, scaler), space.catalog().select("feature_index", "name")
+    for side in "ab":
+        pairs = pairs.join(F.broadcast(names.toDF(f"index_{side}", f"name_{side}")), f"index_{side}")
+    return pairs.select("index_a", "index_b", "name_a", "name_b", "correlation")
+
+
 def index_labels(spark: SparkSession, data: Tables) -> DataFrame:
     """Each response's label as a number, in order of first appearance, and as a one-hot target."""
     rows = read_table(spark, data, "responses").select("row_id", "label")

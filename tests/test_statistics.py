@@ -103,8 +103,8 @@ def test_scaler_agrees_with_numpy(spark, monkeypatch, condensed_rows):
     wide = small_table(spark, zip(range(6), *columns.values()), schema)
     rows = assemble_features(wide, keep=["key"])
     scaler = Scaler.from_table(Scaler.fit(rows, len(columns)).to_table(spark))
-    assert scaler.n_null.tolist() == [0, 2, 1, 0, 0, 6, 0, 0]
-    assert scaler.fill_value.tolist() == [1, 2.5, 0, 0.1, 0, 0, 1e9, 3.5]
+    assert scaler.n_null.tolist() == [0, 1, 1, 0, 0, 6, 0, 0]
+    assert scaler.fill_value.tolist() == [1, 3, 0, 0.1, 0, 0, 1e9, 3.5]
     assert scaler.std[3:6].tolist() == [0, 0, 0]
 
     matrix = np.array(list(columns.values()), float).T
