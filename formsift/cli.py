@@ -16,7 +16,6 @@ from formsift.plans import (
     ingest,
     network,
     profiles,
-    quick,
     sampling,
     streams,
     studies,
@@ -39,7 +38,6 @@ _MODULES = (
     evaluation,
     studies,
     streams,
-    quick,
 )
 
 _LOCATIONS = {

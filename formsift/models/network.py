@@ -27,6 +27,18 @@ MAX_WEIGHTS = 8_000_000
 _INPUT_BOUND = 1e200
 
 
+def input_matrix(scaler: Scaler, vectors: pa.StructArray) -> np.ndarray:
+    """What a network gets to see of some sparse vectors."""
+    return scaler.matrix(vectors).clip(-_INPUT_BOUND, _INPUT_BOUND)
+
+
+def softmax_losses(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class probabilities of each row, and its cross-entropy."""
+    chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    return chances, -np.log(np.maximum(chances[np.arange(len(targets)), targets], PROBABILITY_FLOOR))
+
+
 class Shape(NamedTuple):
     """The number of units in each layer."""
 
@@ -120,11 +132,8 @@ class Network(NamedTuple):
     def backpropagate(self, inputs: np.ndarray, targets: np.ndarray, scale: float = 1.0) -> Pass:
         """A pass whose gradient is that of the rows' summed cross-entropy, times ``scale``."""
         hidden, logits = self.layers(inputs)
-        own_class = np.arange(len(targets)), targets
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        losses = -np.log(np.maximum(error[own_class], PROBABILITY_FLOOR))
-        error[own_class] -= 1
+        error, losses = softmax_losses(logits, targets)
+        error[np.arange(len(targets)), targets] -= 1
         error *= scale
         hidden_error = error @ self.shape.views(self.weights)["w2"]
         hidden_error *= hidden > 0
@@ -168,7 +177,7 @@ class NetworkModel:
 
         @F.arrow_udf("array<double>")
         def logits(vectors: pa.Array) -> pa.Array:
-            matrices = (scaler.matrix(chunk).clip(-_INPUT_BOUND, _INPUT_BOUND) for chunk in in_chunks(vectors))
+            matrices = (input_matrix(scaler, chunk) for chunk in in_chunks(vectors))
             # Each row is multiplied as a matrix of its own. Otherwise its last digits would depend on its neighbours.
             return as_arrays(np.vstack([network.layers(matrix[:, None])[1][:, 0] for matrix in matrices]))
 

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.operators.sizing import SMALL_TABLE_BYTES
@@ -31,6 +32,16 @@ def shard_count(n_rows: int) -> int:
     return max(1 << doublings, math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
+def _shard_of(key: str, n_shards: int) -> Column:
+    return F.pmod(random_draw("shards", key), F.lit(n_shards)).cast("int")
+
+
+def smallest_shard(rows: DataFrame, key: str, n_shards: int) -> int:
+    """The number of rows in the smallest of so many shards."""
+    n_filled, smallest = rows.groupBy(_shard_of(key, n_shards)).count().agg(F.count("*"), F.min("count")).first()
+    return smallest if n_filled == n_shards else 0
+
+
 @contextmanager
 def sharded(rows: DataFrame, key: str, n_shards: int) -> Iterator[DataFrame]:
     """The rows with one random shard in each partition, cached until the block ends.
@@ -38,8 +49,7 @@ def sharded(rows: DataFrame, key: str, n_shards: int) -> Iterator[DataFrame]:
     A shard's rows and their order follow from the unique key alone. Training is therefore repeatable,
     and a shard that is lost with its executor is rebuilt exactly.
     """
-    shard = F.pmod(random_draw("shards", key), F.lit(n_shards)).cast("int")
-    shards = rows.repartitionById(n_shards, shard).sortWithinPartitions(key).persist()
+    shards = rows.repartitionById(n_shards, _shard_of(key, n_shards)).sortWithinPartitions(key).persist()
     try:
         shards.count()
         yield shards
@@ -47,6 +57,22 @@ def sharded(rows: DataFrame, key: str, n_shards: int) -> Iterator[DataFrame]:
         shards.unpersist()
 
 
+@contextmanager
+def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast of a value of bounded size, which is released when the block ends."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
+def partial_row(vector: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
+    """The running task's row of ``PARTIALS``."""
+    task = pa.array([TaskContext.get().partitionId()], pa.int32())
+    return pa.record_batch({"task": task, "vector": [vector.tobytes()], **more})
+
+
 def _total(partials: pa.Table, size: int) -> np.ndarray:
     vectors = partials.sort_by("task")["vector"]
     return sum((np.frombuffer(vector.as_buffer()) for vector in vectors), np.zeros(size))

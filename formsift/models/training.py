@@ -2,33 +2,33 @@
 
 Mini-batch descent takes a step every few dozen rows, far too often for a Spark job per step. The
 rows are dealt into random shards instead. Every shard runs mini-batch descent from the same weights,
-and the results are averaged and sent out again (iterative parameter mixing: McDonald, Hall and Mann,
-"Distributed Training Strategies for the Structured Perceptron", 2010). Only weights ever move.
+and after every epoch the results are averaged and sent out again (iterative parameter mixing: McDonald,
+Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Only weights ever move.
 """
 
 import hashlib
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.literals import position_in
 from formsift.models.network import Network, NetworkModel, Shape
-from formsift.models.shards import PARTIALS, add_up, shard_count, sharded
+from formsift.models.passes import examples
+from formsift.models.shards import PARTIALS, add_up, partial_row, shard_count, sharded, shared, smallest_shard
 from formsift.operators.labels import labelled
 from formsift.operators.matrices import CHUNK_ROWS, in_chunks
 from formsift.operators.resuming import fingerprint
 from formsift.operators.scaling import Scaler
 from formsift.operators.splits import SEED, Seed
-from formsift.sources.outputs import Output, materialize
-from formsift.sources.tables import SCHEMAS
+from formsift.sources.outputs import Output, read_file, write_file
 
 # The settings that the network is tuned over.
 NETWORK_GRID = {
@@ -40,8 +40,7 @@ NETWORK_GRID = {
 
 SETTING_COLUMNS = "hidden int, rate double, epochs int, batch_size int"
 
-# Shards are averaged after every epoch, or after as many short epochs as add up to this many steps.
-STEPS_PER_AVERAGE = 2_500
+_SHARD_RESULTS = f"{PARTIALS}, epoch int, losses array<double>"
 
 
 class Setting(NamedTuple):
@@ -52,19 +51,14 @@ class Setting(NamedTuple):
     epochs: int = 200
     batch_size: int = 64
 
-    def within(self, budget: "Setting") -> "Setting":
-        """This setting with no more epochs than give each row the total step length that it has in ``budget``."""
-        epochs = budget.epochs * (budget.rate / self.rate) * (self.batch_size / budget.batch_size)
-        return self._replace(epochs=min(self.epochs, math.ceil(epochs)))
-
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Sharded rows with a ``label`` and sparse ``features``, and how they become inputs and targets."""
 
     rows: DataFrame
+    key: str
     n_shards: int
-    shard_rows: int
     scaler: Scaler
     labels: Sequence[str]
 
@@ -83,26 +77,15 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """The labelled rows, shuffled into shards once for any number of trainings."""
     rows = labelled(rows)
-    n_rows = rows.count()
-    n_shards = n_shards or shard_count(n_rows)
+    n_shards = n_shards or shard_count(rows.count())
     with sharded(rows, key, n_shards) as shards:
-        yield TrainingSet(shards, n_shards, n_rows // n_shards, scaler, labels)
+        yield TrainingSet(shards, key, n_shards, scaler, labels)
 
 
 def _generator(*seed: Seed) -> np.random.Generator:
     return np.random.default_rng(list(hashlib.sha256(repr(seed).encode()).digest()))
 
 
-def _examples(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    examples = rows.select("features", position_in(labels, F.col("label")).alias("target"))
-    return examples.where(F.col("target").isNotNull())
-
-
-def _partial(vector: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
-    task = pa.array([TaskContext.get().partitionId()], pa.int32())
-    return pa.record_batch({"task": task, "vector": [vector.tobytes()], **more})
-
-
 def initial_network(data: TrainingSet, setting: Setting, seed: Seed = SEED) -> Network:
     """The random network that a training with this seed starts from."""
     if min(setting) <= 0:
@@ -110,77 +93,88 @@ def initial_network(data: TrainingSet, setting: Setting, seed: Seed = SEED) -> N
     return Network.random(Shape(data.scaler.size, setting.hidden, len(data.labels)), _generator(seed, "start"))
 
 
-def _train_shards(data: TrainingSet, start: Network, setting: Setting, seed: Seed, epochs: range) -> DataFrame:
-    """One row per shard: its weights times its number of batches, that number, and its last epoch's ``losses``."""
-    scaler, shape, batch_size = data.scaler, start.shape, setting.batch_size
+def _train_shards(
+    shards: DataFrame, scaler: Scaler, shape: Shape, weights: Broadcast, setting: Setting, seed: Seed, epoch: int
+) -> DataFrame:
+    """One epoch on each shard. Its vector has its weights, its mean loss and a 1, all times its number of batches."""
+    batch_size = setting.batch_size
     chunk_rows = math.ceil(CHUNK_ROWS / batch_size) * batch_size
-    weights = data.rows.sparkSession.sparkContext.broadcast(start.weights.astype(np.float32))
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(parts)
-        n_batches = sum(map(len, parts)) // batch_size
-        if n_batches == 0:
-            return
-        shard, own = pa.concat_batches(parts), weights.value.copy()
-        network = Network(shape, own)
-        for epoch in epochs:
-            order = _generator(seed, epoch, TaskContext.get().partitionId()).permutation(len(shard))
-            losses = []
-            for chunk in in_chunks(shard.take(order[: n_batches * batch_size]), chunk_rows):
-                inputs = scaler.matrix(chunk["features"], np.float32).reshape(-1, batch_size, shape.inputs)
-                for batch, targets in zip(inputs, chunk["target"].to_numpy().reshape(-1, batch_size)):
-                    step = network.backpropagate(batch, targets, setting.rate / batch_size)
-                    own -= step.gradient
-                    losses.append(float(step.losses.mean()))
-        yield _partial(np.append(own.astype(np.float64), 1) * n_batches, losses=pa.array([losses]))
-
-    return _examples(data.rows, data.labels).mapInArrow(train, f"{PARTIALS}, losses array<double>")
-
-
-def _average(shards: DataFrame, data: TrainingSet, shape: Shape) -> Network:
-    total = add_up(shards, data.n_shards, shape.size + 1)
-    if total[-1] == 0:
-        raise ValueError("no batch is full: there are too few training rows for this batch size")
-    if not np.isfinite(total).all():
-        raise ArithmeticError("the training diverged; try a lower rate")
-    return Network(shape, total[:-1] / total[-1])
+        shard, own, losses = pa.concat_batches(list(parts)), weights.value.copy(), []
+        network, n_batches = Network(shape, own), len(shard) // batch_size
+        order = _generator(seed, epoch, TaskContext.get().partitionId()).permutation(len(shard))
+        for chunk in in_chunks(shard.take(order[: n_batches * batch_size]), chunk_rows):
+            inputs = scaler.matrix(chunk["features"], np.float32).reshape(-1, batch_size, shape.inputs)
+            for batch, targets in zip(inputs, chunk["target"].to_numpy().reshape(-1, batch_size)):
+                step = network.backpropagate(batch, targets, setting.rate / batch_size)
+                own -= step.gradient
+                losses.append(float(step.losses.mean()))
+        vector = np.append(own.astype(np.float64), [np.mean(losses), 1]) * n_batches
+        yield partial_row(vector, epoch=pa.array([epoch], pa.int32()), losses=pa.array([losses]))
 
+    return shards.mapInArrow(train, _SHARD_RESULTS)
 
-def fit_network(data: TrainingSet, setting: Setting = Setting(), seed: Seed = SEED) -> NetworkModel:
-    """Train a fresh network by plain mini-batch descent on the mean cross-entropy.
 
-    Every epoch reshuffles each shard and uses all its rows but a short last batch.
-    """
-    network = initial_network(data, setting, seed)
-    stride = max(1, STEPS_PER_AVERAGE * setting.batch_size // max(data.shard_rows, 1))
-    epochs = range(1, setting.epochs + 1)
-    for done in range(0, setting.epochs, stride):
-        shards = _train_shards(data, network, setting, seed, epochs[done : done + stride])
-        network = _average(shards, data, network.shape)
-    return data.model(network)
+@contextmanager
+def _shards_with_full_batches(data: TrainingSet, batch_size: int) -> Iterator[tuple[DataFrame, int]]:
+    """The examples and their number of shards, which is lowered if some shard would not fill a batch."""
+    n_shards = data.n_shards
+    while smallest_shard(data.rows, data.key, n_shards) < batch_size:
+        n_shards //= 2
+        if not n_shards:
+            raise ValueError("no batch is full: there are too few training rows for this batch size")
+    with nullcontext(data.rows) if n_shards == data.n_shards else sharded(data.rows, data.key, n_shards) as rows:
+        yield examples(rows, data.labels), n_shards
 
 
 class Epoch(NamedTuple):
-    """The model after an epoch, and the ``loss`` of each of the epoch's batches by ``shard`` and ``batch``."""
+    """The model after an epoch, and the mean loss of the epoch's batches."""
 
     number: int
     model: NetworkModel
-    batch_losses: DataFrame
+    mean_loss: float
+
+
+def _epochs(
+    data: TrainingSet, network: Network, done: int, setting: Setting, seed: Seed, log: Output | None = None
+) -> Iterator[Epoch]:
+    """The one loop of all trainings: it takes a network on from ``done`` epochs, with one average for each."""
+    spark, shape = data.rows.sparkSession, network.shape
+    with _shards_with_full_batches(data, setting.batch_size) as (shards, n_shards):
+        for number in range(done + 1, setting.epochs + 1):
+            with shared(spark, network.weights.astype(np.float32)) as weights:
+                results = _train_shards(shards, data.scaler, shape, weights, setting, seed, number)
+                if log:
+                    with log.new_version(number) as version:
+                        results = version.write("shards", results)
+                total = add_up(results, n_shards, shape.size + 2)
+            if not np.isfinite(total).all():
+                raise ArithmeticError("the training diverged; try a lower rate")
+            network = Network(shape, total[:-2] / total[-1])
+            yield Epoch(number, data.model(network), float(total[-2] / total[-1]))
+
+
+def fit_epoch_by_epoch(
+    data: TrainingSet, setting: Setting = Setting(), seed: Seed = SEED, log: Output | None = None
+) -> Iterator[Epoch]:
+    """Train a fresh network by plain mini-batch descent on the mean cross-entropy, and report after every epoch.
+
+    Every epoch reshuffles each shard and uses all its rows but a short last batch.
+    With a new folder as ``log``, ``batch_losses`` can tell the loss of every batch afterwards.
+    """
+    return _epochs(data, initial_network(data, setting, seed), 0, setting, seed, log)
+
 
-    @property
-    def mean_loss(self) -> float:
-        """The mean of the epoch's batch losses."""
-        return self.batch_losses.agg(F.avg("loss")).first()[0]
+def batch_losses(log: Output) -> DataFrame:
+    """The ``loss`` by ``epoch``, ``shard`` and ``batch`` of the training that wrote to ``log``."""
+    losses = log.read_all("shards", _SHARD_RESULTS).select("epoch", "task", F.posexplode("losses"))
+    return losses.toDF("epoch", "shard", "batch", "loss")
 
 
-def fit_epoch_by_epoch(data: TrainingSet, setting: Setting = Setting(), seed: Seed = SEED) -> Iterator[Epoch]:
-    """``fit_network`` with an average and a report after every epoch."""
-    network = initial_network(data, setting, seed)
-    for epoch in range(1, setting.epochs + 1):
-        shards = materialize(_train_shards(data, network, setting, seed, range(epoch, epoch + 1)))
-        network = _average(shards, data, network.shape)
-        losses = shards.select(F.lit(epoch), "task", F.posexplode("losses")).toDF("epoch", "shard", "batch", "loss")
-        yield Epoch(epoch, data.model(network), losses)
+def fit_network(data: TrainingSet, setting: Setting = Setting(), seed: Seed = SEED) -> NetworkModel:
+    """The model after the last epoch of ``fit_epoch_by_epoch``."""
+    return deque(fit_epoch_by_epoch(data, setting, seed), maxlen=1).pop().model
 
 
 def fit_resumably(data: TrainingSet, output: Output, setting: Setting = Setting(), seed: Seed = SEED) -> NetworkModel:
@@ -188,52 +182,14 @@ def fit_resumably(data: TrainingSet, output: Output, setting: Setting = Setting(
 
     An epoch's shuffles follow from the seed and the epoch's number, so the weights are all the state there is.
     """
-    spark, network = output.spark, initial_network(data, setting, seed)
+    spark, network, done = output.spark, initial_network(data, setting, seed), 0
     preparation = data.n_shards, list(data.labels), data.scaler.mean.astype(np.float32).tolist()
     states = output / fingerprint(data.rows, setting._replace(epochs=0), seed, *preparation)
-    saved = [version for version in states.versions() if version.number <= setting.epochs]
-    if saved:
-        weights = saved[-1].read("network_weights", SCHEMAS["network_weights"])
-        network = Network.from_table(weights, network.shape.inputs, network.shape.outputs)
-    for epoch in range(saved[-1].number + 1 if saved else 1, setting.epochs + 1):
-        network = _average(_train_shards(data, network, setting, seed, range(epoch, epoch + 1)), data, network.shape)
-        with states.new_version(epoch) as version:
-            version.write("network_weights", network.to_table(spark))
+    if saved := [version for version in states.versions() if version.number <= setting.epochs]:
+        weights = np.frombuffer(read_file(spark, f"{saved[-1].path}/weights"), "<f8")
+        network, done = network._replace(weights=weights), saved[-1].number
+    for epoch in _epochs(data, network, done, setting, seed):
+        network = epoch.model.network
+        with states.new_version(epoch.number) as version:
+            write_file(spark, f"{version.path}/weights", network.weights.astype("<f8").tobytes())
     return data.model(network)
-
-
-class FullPass(NamedTuple):
-    """A model's results on a whole table. ``loss`` and ``gradient`` are means; without rows, None and zeros."""
-
-    n_rows: int
-    loss: float | None
-    n_correct: int
-    gradient: np.ndarray
-
-
-def full_pass(rows: DataFrame, model: NetworkModel) -> FullPass:
-    """The exact gradient over all rows that have one of the model's labels, without a shuffle of the rows."""
-    examples = _examples(rows, model.labels)
-    scaler, shape = model.scaler, model.network.shape
-    weights = rows.sparkSession.sparkContext.broadcast(model.network.weights)
-
-    def add_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, sums = Network(shape, weights.value), np.zeros(3 + shape.size)
-        for chunk in (chunk for part in parts for chunk in in_chunks(part)):
-            found = network.backpropagate(scaler.matrix(chunk["features"]), chunk["target"].to_numpy())
-            sums[:3] += len(chunk), found.losses.sum(), found.correct.sum()
-            sums[3:] += found.gradient
-        yield _partial(sums)
-
-    sums = add_up(examples.mapInArrow(add_rows, PARTIALS), examples.rdd.getNumPartitions(), 3 + shape.size)
-    n_rows, loss, n_correct = sums[:3].tolist()
-    return FullPass(int(n_rows), loss / n_rows if n_rows else None, int(n_correct), sums[3:] / max(n_rows, 1))
-
-
-def descend(rows: DataFrame, model: NetworkModel, steps: int, rate: float) -> Iterator[tuple[NetworkModel, FullPass]]:
-    """Full-batch gradient descent: the model and its results after 0, 1, ... ``steps`` steps."""
-    for _ in range(steps + 1):
-        results = full_pass(rows, model)
-        yield model, results
-        network = model.network
-        model = replace(model, network=network._replace(weights=network.weights - rate * results.gradient))

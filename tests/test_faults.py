@@ -51,8 +51,6 @@ def test_retried_tasks_change_no_result(spark, small_data, query):
 
 
 def test_a_network_survives_the_loss_of_its_shards(spark, inputs, monkeypatch):
-    monkeypatch.setattr(training, "STEPS_PER_AVERAGE", 1)
-
     def weights():
         with training.training_set(inputs.rows, "row_id", inputs.scaler, FOODS, n_shards=3) as data:
             return training.fit_network(data, training.Setting(hidden=8, epochs=3)).network.weights

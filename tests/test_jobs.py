@@ -9,7 +9,7 @@ from formsift import cli
 from formsift.models.forest import ForestSetting
 from formsift.models.training import Setting
 from formsift.operators.features import featurize_responses
-from formsift.plans import answers, quick
+from formsift.plans import answers, tuning
 from formsift.plans.bayes import bayes_experiment
 from formsift.plans.evaluation import model_comparison
 from formsift.plans.shared import feature_space
@@ -92,4 +92,5 @@ def test_every_job_explains_itself(capsys):
 
 def test_held_out_accuracy_on_the_stored_responses(spark, medium_data):
     assert bayes_experiment(spark, medium_data).first().accuracy > 0.75
-    assert all(row.mean_accuracy > 0.75 for row in quick.quick_mlp_repeated_holdout(spark, medium_data).collect())
+    holdout = tuning.mlp_repeated_holdout(spark, medium_data, runs=2, setting=Setting(epochs=20))
+    assert all(row.mean_accuracy > 0.75 for row in holdout.collect())

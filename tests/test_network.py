@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from formsift.models import shards, training
 from formsift.models.network import Network, NetworkModel, Shape
-from formsift.models.training import Setting, fit_network, fit_resumably, full_pass, initial_network, training_set
+from formsift.models.passes import full_pass
+from formsift.models.training import Setting, fit_network, fit_resumably, initial_network, training_set
 from formsift.operators.features import assemble_features
 from formsift.operators.metrics import accuracy
 from formsift.operators.scaling import Scaler
@@ -105,9 +106,9 @@ def test_descent_reports_the_weights_that_it_stores(spark, odd_data, mean_loss,
     assert [row[0] for row in sorted(history, key=lambda row: -row[2])] == [0, 1, 2, 3]
 
 
-def test_one_full_batch_is_one_step_down_the_gradient(inputs):
+def test_one_batch_of_all_shards_is_one_step_down_the_gradient(inputs):
     setting = Setting(hidden=8, rate=0.5, epochs=1, batch_size=1200)
-    with training_set(inputs.rows, "row_id", inputs.scaler, FOODS, n_shards=1) as data:
+    with training_set(inputs.rows, "row_id", inputs.scaler, FOODS, n_shards=4) as data:
         start = initial_network(data, setting)
         expected = start.weights - 0.5 * full_pass(inputs.rows, data.model(start)).gradient
         np.testing.assert_allclose(fit_network(data, setting).network.weights, expected, atol=1e-6)
@@ -143,20 +144,58 @@ def test_shards_stay_bounded_as_the_rows_grow():
 def test_a_restart_repeats_no_epoch_and_ignores_half_written_state(spark, inputs, tmp_path, monkeypatch):
     trained = []
     train_shards = training._train_shards
-    monkeypatch.setattr(training, "_train_shards", lambda *given: trained.extend(given[-1]) or train_shards(*given))
+    monkeypatch.setattr(training, "_train_shards", lambda *given: trained.append(given[-1]) or train_shards(*given))
     output = output_at(spark, str(tmp_path))
     with training_set(inputs.rows, "row_id", inputs.scaler, FOODS, n_shards=2) as data:
         unbroken = fit_resumably(data, output, QUICK)
         # As after a stop while epoch 3 was being saved.
         for marker in [*tmp_path.glob("*/_finished/000003-*"), *tmp_path.glob("*/_finished/000004-*")]:
             marker.unlink()
-        next(tmp_path.glob("*/000003-*/network_weights/*.parquet")).write_bytes(b"cut off")
+        next(tmp_path.glob("*/000003-*/weights")).write_bytes(b"cut off")
         resumed = fit_resumably(data, output, QUICK)
         fit_resumably(data, output, QUICK._replace(epochs=1), seed=1)
     assert trained == [1, 2, 3, 4, 3, 4, 1]
     assert np.array_equal(unbroken.network.weights, resumed.network.weights)
 
 
+def test_plain_logged_and_resumable_trainings_are_one(spark, inputs):
+    with training_set(inputs.rows, "row_id", inputs.scaler, FOODS, n_shards=3) as data:
+        *_, logged = training.fit_epoch_by_epoch(data, QUICK, log=output_at(spark, None))
+        others = fit_network(data, QUICK), fit_resumably(data, output_at(spark, None), QUICK)
+    assert all(np.array_equal(other.network.weights, logged.model.network.weights) for other in others)
+
+
+@pytest.mark.parametrize("n_rows", [100, 6_500])
+def test_training_has_all_its_epochs_at_any_size_and_resumes_after_a_stop(spark, tmp_path, monkeypatch, n_rows):
+    trained, train_shards = [], training._train_shards
+
+    def stopping_once(*given):
+        trained.append(given[-1])
+        if trained == [1, 2, 3]:
+            raise InterruptedError
+        return train_shards(*given)
+
+    monkeypatch.setattr(training, "_train_shards", stopping_once)
+    with pytest.raises(InterruptedError):
+        network.mlp_train_and_score(spark, telling_tables(spark, n_rows), str(tmp_path), QUICK)
+    network.mlp_train_and_score(spark, telling_tables(spark, n_rows), str(tmp_path), QUICK)
+    assert trained == [1, 2, 3, 3, 4]
+    assert rows_of(output_at(spark, str(tmp_path / "model")).read("setting")) == [QUICK]
+
+
+def test_hiding_a_question_equals_cutting_its_weights(spark, odd_data, mean_loss, stored_weights):
+    catalog = by_plain_sql(odd_data, "feature_catalog").sort_by("feature_index")
+    questions = np.array(catalog["question"].to_pylist())
+    rows = network.mlp_question_importance(spark, odd_data).collect()
+    assert sorted(row.question for row in rows) == ["none", *sorted(set(questions))]
+    for row in rows:
+        loss, n_correct = mean_loss(stored_weights | {"w1": stored_weights["w1"] * (questions != row.question)})
+        lost = mean_loss(stored_weights)[1] - n_correct
+        assert (row.n_features, row.n_correct) == (np.sum(questions == row.question), n_correct)
+        assert (row.mean_loss, row.accuracy_drop) == pytest.approx((loss, lost / row.n_rows))
+        assert abs(lost) <= row.n_changed <= row.n_rows * (row.question != "none")
+
+
 def test_a_stopped_training_ends_where_an_unbroken_one_does(spark):
     weights = network.mlp_resume_training(spark, telling_tables(spark), setting=QUICK._replace(epochs=3)).collect()
     assert all(row.unbroken_weight == row.resumed_weight for row in weights)
