@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import small_batches
+from formsift.llm.arrays import portions, small_batches
 from formsift.llm.byte_pairs import BytePairRules, read_rules
 from formsift.llm.corpus import ids_and_texts
 from formsift.llm.lexicon import Lexicon
@@ -42,6 +42,32 @@ def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> pa.Arr
     return commonest.toArrow()["word"].combine_chunks()
 
 
+def _token_ids(rules: BytePairRules, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
+    words, word_offsets = rules.cut_words(texts)
+    words = words.dictionary_encode()
+    found = lexicon.look_up(words.dictionary)
+    unseen = np.flatnonzero(found.is_null())
+    rows = np.arange(len(found))
+    rows[unseen] = len(found) + np.arange(len(unseen))
+    ids = pa.concat_arrays([found, rules.merge(words.dictionary.take(unseen))]).take(rows[words.indices.to_numpy()])
+    return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)
+
+
+def _encode(
+    rules: BytePairRules, lexicon_file: str, with_decoded: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    lexicon = Lexicon.memory_map(SparkFiles.get(lexicon_file))
+    for batch in small_batches(batches, _BATCH_BYTES):
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": _token_ids(rules, lexicon, batch["text"])})
+        yield rows.append_column("decoded", rules.decode(rows["ids"])) if with_decoded else rows
+
+
+def _decode(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(batch["ids"].value_lengths().fill_null(0).to_numpy()):
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": rules.decode(batch["ids"][rows])})
+
+
 @dataclass(frozen=True)
 class CorpusTokenizer:
     """A tokenizer's rules, and the name of the lexicon file that the executors were given."""
@@ -60,16 +86,6 @@ class CorpusTokenizer:
         spark.sparkContext.addFile(path)
         return cls(rules, path.rpartition("/")[2])
 
-    def _ids(self, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
-        words, word_offsets = self.rules.cut_words(texts)
-        words = words.dictionary_encode()
-        found = lexicon.look_up(words.dictionary)
-        unseen = np.flatnonzero(found.is_null())
-        rows = np.arange(len(found))
-        rows[unseen] = len(found) + np.arange(len(unseen))
-        ids = pa.concat_arrays([found, self.rules.merge(words.dictionary.take(unseen))]).take(rows[words.indices])
-        return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)
-
     def encode(self, docs: DataFrame, with_decoded: bool = False) -> DataFrame:
         """``doc_id`` and the token ``ids`` of the whole text for every row, without a shuffle.
 
@@ -77,21 +93,10 @@ class CorpusTokenizer:
         that the ids give back as ``decoded``. Null and empty texts have no tokens. Ids of documents are passed on
         as they are, null and repeated ones too.
         """
-
-        def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon = Lexicon.memory_map(SparkFiles.get(self.lexicon_file))
-            for batch in small_batches(batches, _BATCH_BYTES):
-                rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": self._ids(lexicon, batch["text"])})
-                yield rows.append_column("decoded", self.rules.decode(rows["ids"])) if with_decoded else rows
-
         schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-        return ids_and_texts(docs).mapInArrow(encoded, schema)
+        return ids_and_texts(docs).mapInArrow(partial(_encode, self.rules, self.lexicon_file, with_decoded), schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and ``text`` for every row of ``doc_id`` and ``ids``. A null list gives an empty text."""
-
-        def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"doc_id": batch["doc_id"], "text": self.rules.decode(batch["ids"])})
-
-        return encoded.select(F.col("doc_id").cast("bigint"), "ids").mapInArrow(decoded, "doc_id bigint, text string")
+        lists = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+        return lists.mapInArrow(partial(_decode, self.rules), "doc_id bigint, text string")
