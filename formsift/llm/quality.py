@@ -23,6 +23,12 @@ from formsift.sources.tables import small_table
 
 NGRAM_SIZES = (3, 4, 5)
 
+# A word has about a dozen character n-grams. A pair of words counts this many times, or they would drown it.
+PAIR_WEIGHT = 6
+
+# The output layer takes part in every step, so its steps are this much shorter than those of the embeddings.
+_OUTPUT_PACE = 0.05
+
 
 class Training(NamedTuple):
     """How a classifier is trained. Every shard takes ``steps`` steps per sweep, however many examples it has.
@@ -38,7 +44,7 @@ class Training(NamedTuple):
     shards: int = 4
     sweeps: int = 3
     steps: int = 2_000
-    rate: float = 0.2
+    rate: float = 0.6
     seed: int = 0
 
 
@@ -60,9 +66,9 @@ def _word_ngrams(parts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Owners and hashes of words and pairs. A pair is the difference of its words, so all stutters are one feature."""
     words, offsets = word_hashes(pa.array(parts), lower=False)
     owners = np.repeat(np.arange(len(parts)), np.diff(offsets))
-    together = owners[1:] == owners[:-1]
+    pairs = np.flatnonzero(owners[1:] == owners[:-1]).repeat(PAIR_WEIGHT)
     yield owners, words
-    yield owners[1:][together], np.diff(words)[together]
+    yield owners[pairs], np.diff(words)[pairs]
 
 
 def _features(texts: list[str], bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,7 +152,7 @@ def _descend(weights: np.ndarray, text: str, label: int, rate: float, bucket_bit
     error[label] -= 1
     # The step is scaled so that a document's mean moves equally far, whether it has ten features or a million.
     weights[buckets] = rows - np.outer(shares * (rate / (shares @ shares)), error @ output)
-    output -= rate / 10 * np.outer(error, mean)
+    output -= rate * _OUTPUT_PACE * np.outer(error, mean)
 
 
 def _sweep(examples: DataFrame, weights: np.ndarray, training: Training, sweep: int) -> np.ndarray:
