@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ LEXICON_WORD_BYTES = 48
 _BATCH_BYTES = 2 << 20
 
 
+def _in_portions(parts: pa.Array) -> Iterator[pa.Array]:
+    return (parts[some] for some in portions(pc.binary_length(parts).to_numpy(), _BATCH_BYTES))
+
+
 def _count_words(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
-        words, _ = rules.cut_words(batch["text"])
-        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+        for parts in _in_portions(rules.cut_parts(batch["text"], _BATCH_BYTES)[0]):
+            yield pa.record_batch(rules.cut_words(parts)[0].value_counts().flatten(), ["word", "count"])
 
 
 def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> pa.Array:
@@ -58,7 +63,11 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     lexicon = Lexicon.memory_map(SparkFiles.get(lexicon_file))
     for batch in small_batches(batches, _BATCH_BYTES):
-        rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": _token_ids(rules, lexicon, batch["text"])})
+        parts, part_offsets = rules.cut_parts(batch["text"], _BATCH_BYTES)
+        by_part = [_token_ids(rules, lexicon, some) for some in _in_portions(parts)]
+        by_part = pa.chunked_array(by_part, pa.list_(pa.int32())).combine_chunks()
+        ids = pa.ListArray.from_arrays(by_part.offsets.take(part_offsets), by_part.values)
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
         yield rows.append_column("decoded", rules.decode(rows["ids"])) if with_decoded else rows
 
 

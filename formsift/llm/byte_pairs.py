@@ -22,6 +22,9 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
+# A word ends between these two bytes, whatever comes before and after them.
+_WORD_END = re.compile(rb"[!-~][ \n]")
+
 
 @functools.cache
 def _character_classes() -> np.ndarray:
@@ -70,6 +73,16 @@ class BytePairRules:
         pattern = re.compile("|".join(map(re.escape, tokens)) or "(?!)")
         return [match.span() for start, end in pairwise(offsets) for match in pattern.finditer(joined, start, end)]
 
+    def cut_parts(self, texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+        """The texts in parts of about ``size`` bytes that can be encoded apart, and each text's offset among them."""
+        data, offsets = byte_view(texts)
+        cuts = offsets.tolist()
+        if not any(map(_WORD_END.search, self.special_ids)):
+            found = (_WORD_END.search(data, start, start + size) for start in range(size, len(data), size))
+            cuts += [end.start() + 1 for end in found if end]
+        cuts = np.unique(cuts)
+        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
     def cut_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         r"""The words of the texts, and each text's offset among them. Merges never cross the end of a word.
 

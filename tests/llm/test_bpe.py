@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from formsift.llm import bpe
 from formsift.llm.bpe import CorpusTokenizer
 from formsift.llm.byte_pairs import read_rules
 from formsift.llm.lexicon import Lexicon
@@ -38,9 +39,10 @@ def ids_of(library, text):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=1, max_size=4))
 def test_words_and_merges_equal_the_library(library, rules, texts):
-    words, offsets = rules.cut_words(pa.array(texts))
+    parts, part_offsets = rules.cut_parts(pa.array(texts), 5)
+    words, offsets = rules.cut_words(parts)
     ids = rules.merge(words)
-    found = [ids[start:end].flatten().to_pylist() for start, end in pairwise(offsets.tolist())]
+    found = [ids[start:end].flatten().to_pylist() for start, end in pairwise(offsets[part_offsets].tolist())]
     assert found == [ids_of(library, text) for text in texts]
 
 
@@ -71,13 +73,15 @@ def test_other_kinds_of_tokenizer_are_refused():
         read_rules(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_documents_make_the_round_trip(spark, library):
-    texts = [*AWKWARD_TEXTS, "it's<|endoftext|> we'll  go \n", "a" * 100_001, prose(1, 150_000)]
+def test_documents_make_the_round_trip(spark, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_BATCH_BYTES", 20_000)
+    texts = [*AWKWARD_TEXTS, "it's<|endoftext|> we'll  go \n", "a" * 100_001, prose(1, 30_000)]
     rows = [*enumerate(texts), (None, "no id"), (0, "twice"), (0, "twice")]
     tokenizer = CorpusTokenizer.prepare(documents(spark, rows), TOKENIZER_FILE, lexicon_words=500)
     encoded = tokenizer.encode(documents(spark, rows))
     assert rows_of(encoded) == in_order((doc_id, ids_of(library, text)) for doc_id, text in rows)
     assert rows_of(tokenizer.decode(encoded)) == in_order((doc_id, text or "") for doc_id, text in rows)
+    assert rows_of(tokenizer.encode(documents(spark, [(1, None)]), with_decoded=True)) == [(1, [], "")]
 
     broken = ids_of(library, "漢😀")[:-1] + [99_999, 50_256]
     table = small_table(spark, [(1, broken), (2, None), (3, [None, -1, 64])], "doc_id bigint, ids array<int>")
