@@ -25,7 +25,7 @@ _UNICODE = re.compile(
     rb"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
     rb"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon);"
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
-    rb"|\x00|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
+    rb"|\x00\x00*|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
 

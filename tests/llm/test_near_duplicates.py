@@ -56,7 +56,7 @@ def test_components_equal_brute_force(spark, as_on_a_large_corpus):
     for step in range(6):
         chain.append(edited(chain[-1], 3, step))
     # Each member is about as far from the others as the threshold allows, so many are linked to few or none.
-    family = [edited(prose(3, 100), 1 if seed % 4 == 0 else 2, seed) for seed in range(110)]
+    family = [edited(prose(3, 100), 1 if seed % 20 == 0 else 2, seed) for seed in range(110)]
     unique = [f"w{number}" for number in range(22)]
     at_the_threshold = [" ".join(unique), " ".join(unique[:19]), " ".join(unique[4:])]
     texts = [*AWKWARD_TEXTS, long, edited(long, 900, 0), *chain, *family, *at_the_threshold, *[prose(4, 40)] * 60]
