@@ -1,8 +1,7 @@
 """Scoring documents with an n-gram model of a whole corpus, which is never pruned and never in one place.
 
 1. The corpus is cut into blocks of tokens where it is read. A token is the 64-bit hash of a word.
-2. Each block sends its distinct n-grams and their training counts to shards by hash. A shard adds them up and
-   answers every block with the totals, in the order asked. However common an n-gram is, a block sends it once.
+2. Each block counts its n-grams, and is told their totals in the whole corpus (see ``count_exchange``).
 3. Each block builds from those totals the states and arcs of the model that its tokens can reach (see ``backoff``),
    and walks through them.
 
@@ -14,7 +13,6 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,17 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import (
-    binary_array,
-    byte_view,
-    offsets_of,
-    pack_counts,
-    run_offsets,
-    small_batches,
-    unpack_counts,
-)
+from formsift.llm.arrays import offsets_of, small_batches
 from formsift.llm.backoff import END, BackoffAutomaton, Smoothing, distinct_ngrams, ngram_hashes
 from formsift.llm.corpus import ids_and_texts
+from formsift.llm.count_exchange import FAN_IN, QUESTIONS, Sharding, answer
 from formsift.llm.hashing import word_hashes
 from formsift.llm.joins import store
 
@@ -41,8 +32,6 @@ BLOCK_TOKENS = 400_000
 # A block's ``parts`` are the documents, or pieces of long ones, whose tokens it holds.
 _PART = "row bigint, doc_id bigint, trained boolean, n_tokens bigint"
 _BLOCKS = f"block bigint, tokens binary, parts array<struct<{_PART}>>"
-_QUESTIONS = "block bigint, length bigint, shard bigint, hashes binary, counts binary"
-_ANSWERS = "block bigint, length bigint, shard bigint, counts binary, train_tokens bigint, train_words bigint"
 _SCORES = f"{_PART}, n_known bigint, unigram_score double, score double"
 
 
@@ -83,55 +72,27 @@ def _open(blocks: pa.RecordBatch | pa.Table, at: int) -> tuple[np.ndarray, pa.Re
     return tokens, pa.RecordBatch.from_struct_array(blocks["parts"][at].values)
 
 
-def _shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
-
-
-def _ask(order: int, n_shards: int, asked: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block, length of n-gram and shard among those ``asked``."""
+def _ask(order: int, sharding: Sharding, asked: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's questions about its n-grams in the shards ``asked``. The topic is the length of the n-grams."""
     for blocks in batches:
         for at, block in enumerate(blocks["block"].to_pylist()):
             tokens, parts = _open(blocks, at)
             trained = np.pad(np.repeat(parts["trained"].to_numpy(False), parts["n_tokens"]), (order - 1, 0))
             for length, (hashes, exists) in enumerate(ngram_hashes(tokens, order), 1):
-                shards = _shards_of(hashes, n_shards)
+                shards = sharding.shards(hashes)
                 ngrams = distinct_ngrams(hashes, exists & (shards >= asked.start) & (shards < asked.stop))
                 counts = np.bincount(ngrams.numbers[trained[ngrams.places]], minlength=len(ngrams.hashes))
-                shards = _shards_of(ngrams.hashes, n_shards)
-                by_shard = np.argsort(shards, kind="stable")
-                offsets = run_offsets(shards[by_shard])
-                columns = {
-                    "block": np.full(len(offsets) - 1, block),
-                    "length": np.full(len(offsets) - 1, length),
-                    "shard": shards[by_shard[offsets[:-1]]].astype(np.int64),
-                    "hashes": binary_array(ngrams.hashes[by_shard], offsets),
-                    "counts": pack_counts(counts[by_shard], offsets),
-                }
-                yield pa.record_batch(columns)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The totals of one shard's n-grams of one length. The first row of a shard of words also has its size."""
-    data, offsets = byte_view(questions["hashes"])
-    numbers, _ = pd.factorize(data.view(np.uint64))
-    totals = np.bincount(numbers, unpack_counts(questions["counts"])).astype(np.int64)
-    sizes = np.zeros((2, len(questions)), np.int64)
-    if questions["length"][0].as_py() == 1:
-        sizes[:, 0] = totals.sum(), np.count_nonzero(totals)
-    columns = {"counts": pack_counts(totals[numbers], offsets // 8), "train_tokens": sizes[0], "train_words": sizes[1]}
-    return pa.table({name: questions[name] for name in ("block", "length", "shard")} | columns)
+                yield from sharding.questions(block, length, ngrams.hashes, counts).to_batches()
 
 
 def _score_blocks(
-    blocks: DataFrame, answers: DataFrame, order: int, n_shards: int, unigram_mass: int, smoothing: Smoothing
+    blocks: DataFrame, answers: DataFrame, order: int, sharding: Sharding, unigram_mass: int, smoothing: Smoothing
 ) -> DataFrame:
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
         tokens, parts = _open(block, 0)
         ngrams = [distinct_ngrams(hashes, exists) for hashes, exists in ngram_hashes(tokens, order)]
-        counts = [np.empty(len(level.hashes), np.int64) for level in ngrams]
-        for length, (level, count) in enumerate(zip(ngrams, counts), 1):
-            totals = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"]
-            count[np.argsort(_shards_of(level.hashes, n_shards), kind="stable")] = unpack_counts(totals)
+        by_length = (told.filter(pc.equal(told["topic"], length)) for length in range(1, order + 1))
+        counts = [sharding.totals(level.hashes, totals) for level, totals in zip(ngrams, by_length)]
 
         words = ngrams[0].numbers
         per_token = {
@@ -143,7 +104,7 @@ def _score_blocks(
         sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
         return pa.table(dict(zip(parts.column_names, parts.columns)) | sums)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
 
 
 def score_with_ngram_model(
@@ -170,16 +131,16 @@ def score_with_ngram_model(
     n_tokens = F.sum(F.aggregate("parts.n_tokens", F.lit(0).cast("bigint"), lambda total, size: total + size))
     blocks = store(rows.mapInArrow(partial(_blocks, order, block_tokens), _BLOCKS), n_tokens=n_tokens)
 
-    per_pass = (blocks.totals["n_tokens"] or 0) // (block_tokens * passes) + 1
-    n_shards, answers = per_pass * passes, []
-    for first in range(0, n_shards, per_pass):
-        questions = blocks.table.mapInArrow(partial(_ask, order, n_shards, range(first, first + per_pass)), _QUESTIONS)
-        answered = questions.groupBy("length", "shard").applyInArrow(_answer, _ANSWERS)
-        answers.append(store(answered, tokens=F.sum("train_tokens"), words=F.sum("train_words")))
-    train_tokens, train_words = (sum(part.totals[name] or 0 for part in answers) for name in ("tokens", "words"))
+    per_pass = min((blocks.totals["n_tokens"] or 0) // block_tokens, FAN_IN) // passes + 1
+    sharding, answers = Sharding(per_pass * passes), []
+    of_words = {name: F.sum(F.when(F.col("topic") == 1, F.col(name))) for name in ("total", "n_counted")}
+    for first in range(0, sharding.n_shards, per_pass):
+        questions = blocks.table.mapInArrow(partial(_ask, order, sharding, range(first, first + per_pass)), QUESTIONS)
+        answers.append(store(answer(questions, blocks.n_rows), **of_words))
+    train_tokens, train_words = (sum(part.totals[name] or 0 for part in answers) for name in of_words)
 
-    totals = reduce(DataFrame.unionByName, (part.table for part in answers)).drop("train_tokens", "train_words")
-    parts = _score_blocks(blocks.table, totals, order, n_shards, train_tokens + train_words + 1, smoothing)
+    totals = reduce(DataFrame.unionByName, (part.table for part in answers)).drop(*of_words)
+    parts = _score_blocks(blocks.table, totals, order, sharding, train_tokens + train_words + 1, smoothing)
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "unigram_score", "score")]
     scores = parts.groupBy("row", "doc_id", "trained").agg(*sums).drop("row")
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))

@@ -22,7 +22,7 @@ AWKWARD_TEXTS = (
     "two words",
     " two  words\n",
     "Éa éa ÉA straße İ",
-    "no break space\x1c\x85",
+    "no\u00a0break\u2003space\x1c\x85",
     "zero\0byte 😀 漢字",
 )
 

@@ -19,7 +19,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, in_order, prose
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-TRICKY = [*" \n\t'stredvlmS1½.!é\0\x1c\x85 　́\U000323b0\U00010d50😀", "aaa", "'re", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t'stredvlmS1½.!é\0\x1c\x85\u00a0\u3000\u0301\U000323b0\U00010d50😀"]
+TRICKY += ["aaa", "'re", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,7 @@ def test_plain_secrets_have_spans_in_code_points(spark):
         *AWKWARD_TEXTS,
         f'😀é Token = "{HEX}" and API_KEY:{KEY}',
         f"password=short secret='sixsix' {KEY[:-1]} {HEX[:23]} {HEX.upper()}",
-        "token=token=abc ſecret=abcdef toKen=abcdef",
+        "token=token=abc ſecret=abcdef to\u212aen=abcdef",
         f"{prose(1, 300_000)} passwd: at.the.end",
     ]
     found = [[secret[:3] for secret in secrets] for secrets in scanned(spark, texts)]
@@ -79,7 +79,7 @@ def test_a_span_is_just_the_encoded_secret(spark):
         ("password%3D", "ab%63def", " x"),
         ("password%253D", "%2561bcdef", "%20x"),
         ("ｔｏｋｅｎ＝", "ａｂｃｄｅｆ", " x"),
-        ("to​ken&#61;", "abc​de&#x66;", "​ x"),
+        ("to\u200bken&#61;", "abc\u200bde&#x66;", "\u200b x"),
         (r"{\"secret\": \"", r"\x61bcde\u{66}", r"\"}"),
         ("https://host.test/path/ICAg", in_base64, "ICAg"),
         ("ICAg" * 15, f"{in_base64[:16]}\r\n{in_base64[16:]}", "ICAg"),
