@@ -40,11 +40,17 @@ def _count_words(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Ite
             yield pa.record_batch(rules.cut_words(parts)[0].value_counts().flatten(), ["word", "count"])
 
 
-def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> pa.Array:
+def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> DataFrame:
     counts = docs.select("text").mapInArrow(partial(_count_words, rules), "word binary, count bigint")
     totals = counts.where(F.length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    commonest = totals.where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-    return commonest.toArrow()["word"].combine_chunks()
+    return totals.where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
+
+
+def _compile(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = {}
+    for words in (batch["word"] for batch in batches):
+        entries.update(zip(words.to_pylist(), map(tuple, rules.merge(words).to_pylist())))
+    yield pa.record_batch({"lexicon": [Lexicon.compile(entries).to_bytes()]})
 
 
 def _token_ids(rules: BytePairRules, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
@@ -88,10 +94,10 @@ class CorpusTokenizer:
     def prepare(cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> "CorpusTokenizer":
         """Read a JSON file of the tokenizers library, and compile a lexicon of the commonest words of ``docs``."""
         spark, rules = docs.sparkSession, read_rules(tokenizer_file)
-        words = _frequent_words(ids_and_texts(docs), rules, lexicon_words)
-        entries = dict(zip(words.to_pylist(), map(tuple, rules.merge(words).to_pylist())))
+        words = _frequent_words(ids_and_texts(docs), rules, lexicon_words).coalesce(1)
+        compiled = words.mapInArrow(partial(_compile, rules), "lexicon binary").toArrow()["lexicon"]
         path = scratch_path(spark, "lexicon")
-        write_file(spark, path, Lexicon.compile(entries).to_bytes())
+        write_file(spark, path, compiled[0].as_py() if len(compiled) else Lexicon.compile({}).to_bytes())
         spark.sparkContext.addFile(path)
         return cls(rules, path.rpartition("/")[2])
 

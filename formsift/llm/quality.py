@@ -133,7 +133,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     sample = drawn.orderBy("lot").limit(training.max_examples)
     texts = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").groupBy("lot", "label")
     rows = texts.agg(F.max("text").alias("text")).withColumn("shard", F.pmod("lot", training.shards).cast("int"))
-    size = F.octet_length("text")
+    rows, size = rows.repartitionById(training.shards, "shard"), F.octet_length("text")
     bytes_before = F.sum(size).over(Window.partitionBy("shard").orderBy("lot")) - size
     return rows.withColumn("fits", bytes_before < training.max_shard_bytes).where("fits").drop("fits")
 
@@ -155,6 +155,14 @@ def _descend(weights: np.ndarray, text: str, label: int, rate: float, bucket_bit
     output -= rate * _OUTPUT_PACE * np.outer(error, mean)
 
 
+def _average(shards: pa.Table) -> pa.Table:
+    """The mean of the shards' weights by their numbers of examples, added up in a fixed order."""
+    shards = shards.sort_by("shard")
+    sizes = shards["size"].to_pylist()
+    reached = (np.frombuffer(own.as_buffer(), np.float32) for own in shards["weights"])
+    return pa.table({"weights": [sum(own * (size / sum(sizes)) for own, size in zip(reached, sizes)).tobytes()]})
+
+
 def _sweep(examples: DataFrame, weights: np.ndarray, training: Training, sweep: int) -> np.ndarray:
     """The mean of the weights that the shards reach. The rate falls evenly to 0 over all sweeps."""
 
@@ -168,9 +176,9 @@ def _sweep(examples: DataFrame, weights: np.ndarray, training: Training, sweep:
         return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": [own.tobytes()]})
 
     by_shard = examples.repartitionById(training.shards, "shard").groupBy("shard")
-    shards = sorted(by_shard.applyInArrow(train, "shard int, size bigint, weights binary").collect())
-    reached = [np.frombuffer(shard.weights, np.float32) * np.float32(shard.size) for shard in shards]
-    return (sum(reached) / np.float32(sum(shard.size for shard in shards))).reshape(weights.shape)
+    reached = by_shard.applyInArrow(train, "shard int, size bigint, weights binary")
+    mean = reached.groupBy().applyInArrow(_average, "weights binary").toArrow()["weights"][0]
+    return np.frombuffer(mean.as_buffer(), np.float32).reshape(weights.shape)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
