@@ -11,7 +11,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ POLYNOMIALS = ((1_103_515_245, 2_147_483_647), (742_938_285, 2_147_483_629), (1_
 
 Polynomials = Sequence[tuple[int, int]]
 
-_TERMS = "key bigint, start bigint, n_bytes bigint, terms array<bigint>, chunk binary"
+_TERMS = "key bigint, start bigint, n_bytes bigint, chunk binary, terms array<bigint>"
 
 
 def normalize_spaces(text: Column | str) -> Column:
@@ -56,11 +55,12 @@ def _powers(polynomials: Polynomials, count: int) -> np.ndarray:
     return powers
 
 
-def _terms(polynomials: Polynomials, powers: np.ndarray, chunks: pa.Array, starts: np.ndarray) -> pa.Array:
+def _terms(polynomials: Polynomials, powers: np.ndarray, chunks: pa.RecordBatch) -> pa.Array:
     """What each chunk adds to the fingerprint of its text."""
-    data, offsets = byte_view(chunks)
-    primes = np.array(polynomials)[:, 1]
-    terms = np.array([powers[:, : end - start] @ data[start:end] for start, end in pairwise(offsets.tolist())]) % primes
+    data, offsets = byte_view(chunks["chunk"])
+    starts, primes = chunks["start"].to_numpy(), np.array(polynomials)[:, 1]
+    sums = [powers[:, : end - start] @ data[start:end] for start, end in pairwise(offsets.tolist())]
+    terms = np.array(sums, np.int64).reshape(-1, len(primes)) % primes
     for row in np.flatnonzero(starts):
         terms[row] = terms[row] * [pow(base, int(starts[row]), prime) for base, prime in polynomials] % primes
     return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * len(primes), terms.ravel())
@@ -72,10 +72,11 @@ def _hash_short_texts(
     """Hash the texts of one chunk where they are read, and pass the chunks of longer ones on."""
     powers = _powers(polynomials, chunk_bytes)
     for rows in _chunks(chunk_bytes, batches):
-        is_short = pc.less_equal(rows["n_bytes"], chunk_bytes)
-        terms = _terms(polynomials, powers, pc.if_else(is_short, rows["chunk"], None), np.zeros(len(rows)))
-        left = pc.if_else(is_short, None, rows["chunk"])
-        yield rows.drop_columns("chunk").append_column("terms", terms).append_column("chunk", left)
+        is_short = rows["n_bytes"].to_numpy() <= chunk_bytes
+        short, long = rows.filter(is_short), rows.filter(~is_short)
+        hashed = short.drop_columns("chunk").append_column("chunk", pa.nulls(len(short), pa.binary()))
+        yield hashed.append_column("terms", _terms(polynomials, powers, short))
+        yield long.append_column("terms", pa.nulls(len(long), pa.list_(pa.int64())))
 
 
 def _hash_chunks(
@@ -83,10 +84,9 @@ def _hash_chunks(
 ) -> Iterator[pa.RecordBatch]:
     powers = _powers(polynomials, chunk_bytes)
     for rows in batches:
-        yield rows.filter(rows["chunk"].is_null()).select(["key", "n_bytes", "terms"])
-        if len(left := rows.filter(rows["chunk"].is_valid())):
-            terms = _terms(polynomials, powers, left["chunk"], left["start"].to_numpy())
-            yield left.select(["key", "n_bytes"]).append_column("terms", terms)
+        hashed, left = rows.filter(rows["chunk"].is_null()), rows.filter(rows["chunk"].is_valid())
+        yield hashed.select(["key", "n_bytes", "terms"])
+        yield left.select(["key", "n_bytes"]).append_column("terms", _terms(polynomials, powers, left))
 
 
 def polynomial_fingerprints(

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import offsets_of, pack_counts, unpack_counts
+from formsift.llm.arrays import byte_view, offsets_of, pack_counts, unpack_counts
 from formsift.llm.components import connected_components
 from formsift.llm.hashing import word_hashes
 from formsift.llm.joins import salted_join
@@ -24,6 +25,14 @@ def smallest_reachable(nodes, edges):
     return labels
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text(max_size=5), max_size=30), st.integers(0, 20), st.integers(0, 20))
+def test_any_slice_of_a_column_shows_its_own_bytes(texts, start, size):
+    data, offsets = byte_view(pa.array(texts, pa.string())[start : start + size])
+    found = [bytes(data[first:end]).decode() for first, end in pairwise(offsets)]
+    assert found == [text or "" for text in texts[start : start + size]]
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAbé\0 \t\n\x1c", max_size=30), max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
