@@ -40,8 +40,6 @@ NETWORK_GRID = {
 
 SETTING_COLUMNS = "hidden int, rate double, epochs int, batch_size int"
 
-_SHARD_RESULTS = f"{PARTIALS}, epoch int, losses array<double>"
-
 
 class Setting(NamedTuple):
     """The tunable parameters of a training. The defaults are the setting in use."""
@@ -111,9 +109,9 @@ def _train_shards(
                 own -= step.gradient
                 losses.append(float(step.losses.mean()))
         vector = np.append(own.astype(np.float64), [np.mean(losses), 1]) * n_batches
-        yield partial_row(vector, epoch=pa.array([epoch], pa.int32()), losses=pa.array([losses]))
+        yield partial_row(vector, losses=pa.array([losses]))
 
-    return shards.mapInArrow(train, _SHARD_RESULTS)
+    return shards.mapInArrow(train, f"{PARTIALS}, losses array<double>")
 
 
 @contextmanager
@@ -128,6 +126,17 @@ def _shards_with_full_batches(data: TrainingSet, batch_size: int) -> Iterator[tu
         yield examples(rows, data.labels), n_shards
 
 
+@contextmanager
+def _losses_written(results: DataFrame, log: Output, epoch: int) -> Iterator[None]:
+    """Write the shards' losses, and keep their weights cached until the block ends, so that they train only once."""
+    try:
+        with log.new_version(epoch) as version:
+            version.write("losses", results.persist().select(F.lit(epoch).alias("epoch"), "task", "losses"))
+        yield
+    finally:
+        results.unpersist()
+
+
 class Epoch(NamedTuple):
     """The model after an epoch, and the mean loss of the epoch's batches."""
 
@@ -145,10 +154,8 @@ def _epochs(
         for number in range(done + 1, setting.epochs + 1):
             with shared(spark, network.weights.astype(np.float32)) as weights:
                 results = _train_shards(shards, data.scaler, shape, weights, setting, seed, number)
-                if log:
-                    with log.new_version(number) as version:
-                        results = version.write("shards", results)
-                total = add_up(results, n_shards, shape.size + 2)
+                with _losses_written(results, log, number) if log else nullcontext():
+                    total = add_up(results, n_shards, shape.size + 2)
             if not np.isfinite(total).all():
                 raise ArithmeticError("the training diverged; try a lower rate")
             network = Network(shape, total[:-2] / total[-1])
@@ -168,8 +175,8 @@ def fit_epoch_by_epoch(
 
 def batch_losses(log: Output) -> DataFrame:
     """The ``loss`` by ``epoch``, ``shard`` and ``batch`` of the training that wrote to ``log``."""
-    losses = log.read_all("shards", _SHARD_RESULTS).select("epoch", "task", F.posexplode("losses"))
-    return losses.toDF("epoch", "shard", "batch", "loss")
+    by_shard = log.read_all("losses", "epoch int, task int, losses array<double>")
+    return by_shard.select("epoch", "task", F.posexplode("losses")).toDF("epoch", "shard", "batch", "loss")
 
 
 def fit_network(data: TrainingSet, setting: Setting = Setting(), seed: Seed = SEED) -> NetworkModel:
