@@ -73,6 +73,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
     for batch in batches:
         for rows in portions(np.diff(byte_view(batch["text"])[1]), limit):
             yield batch[rows]
+        # A worker serves many tasks, and Arrow would hold on to the most that any of them has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.llm.arrays import portions, small_batches
+from formsift.llm.arrays import BATCH_BYTES, portions, small_batches
 from formsift.llm.byte_pairs import BytePairRules, read_rules
 from formsift.llm.corpus import ids_and_texts
 from formsift.llm.lexicon import Lexicon
@@ -26,18 +26,19 @@ from formsift.sources.outputs import scratch_path, write_file
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 48
 
-# A word is looked up once per batch, so larger batches than usual pay.
-_BATCH_BYTES = 2 << 20
+# Words are counted over this much text before the shuffle.
+_COUNTED_BYTES = 2 << 20
 
 
 def _in_portions(parts: pa.Array) -> Iterator[pa.Array]:
-    return (parts[some] for some in portions(pc.binary_length(parts).to_numpy(), _BATCH_BYTES))
+    return (parts[some] for some in portions(pc.binary_length(parts).to_numpy(), BATCH_BYTES))
 
 
 def _count_words(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BATCH_BYTES):
-        for parts in _in_portions(rules.cut_parts(batch["text"], _BATCH_BYTES)[0]):
-            yield pa.record_batch(rules.cut_words(parts)[0].value_counts().flatten(), ["word", "count"])
+    for batch in small_batches(batches, _COUNTED_BYTES):
+        parts, _ = rules.cut_parts(batch["text"], BATCH_BYTES)
+        words = pa.chunked_array([rules.cut_words(some)[0] for some in _in_portions(parts)], pa.binary())
+        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
 def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> DataFrame:
@@ -68,8 +69,8 @@ def _encode(
     rules: BytePairRules, lexicon_file: str, with_decoded: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     lexicon = Lexicon.memory_map(SparkFiles.get(lexicon_file))
-    for batch in small_batches(batches, _BATCH_BYTES):
-        parts, part_offsets = rules.cut_parts(batch["text"], _BATCH_BYTES)
+    for batch in small_batches(batches):
+        parts, part_offsets = rules.cut_parts(batch["text"], BATCH_BYTES)
         by_part = [_token_ids(rules, lexicon, some) for some in _in_portions(parts)]
         by_part = pa.chunked_array(by_part, pa.list_(pa.int32())).combine_chunks()
         ids = pa.ListArray.from_arrays(by_part.offsets.take(part_offsets), by_part.values)

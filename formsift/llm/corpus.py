@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Spark cuts files into splits of no less than this.
 _SMALLEST_SPLIT = 4 << 20
 
+# Spark's batches of 64 MB make executors and their Python workers hold far more text at once than they work on.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def _read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
     """A Parquet table, dealt out to all cores if it is too small to give each of them a split."""
@@ -23,7 +26,12 @@ def _read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
-    """The documents of a corpus folder: ``doc_id``, ``text``, ``source`` and any other columns."""
+    """The documents of a corpus folder: ``doc_id``, ``text``, ``source`` and any other columns.
+
+    From here on the session sends rows to Python in small batches, unless it has chosen their size itself.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return _read_spread(spark, f"{data}/documents.parquet", "doc_id")
 
 

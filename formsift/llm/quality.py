@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.scrambling import GOLDEN
-from formsift.llm.arrays import BATCH_BYTES, portions, run_offsets
+from formsift.llm.arrays import BATCH_BYTES, binary_array, portions, run_offsets, small_batches
 from formsift.llm.corpus import ids_and_texts, or_empty
 from formsift.llm.hashing import is_space, word_hashes
 from formsift.llm.joins import store
@@ -85,6 +85,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def _scores(texts: pa.Array, margins: np.ndarray, bucket_bits: int) -> list[float]:
+    """The chances of high quality, from each bucket's margin of the second logit over the first."""
+    totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
+    for rows, buckets in _features(texts.to_pylist(), bucket_bits):
+        runs = run_offsets(rows)
+        np.add.at(totals, rows[runs[:-1]], np.add.reduceat(margins[buckets], runs[:-1], dtype=np.float64))
+        np.add.at(counts, rows[runs[:-1]], np.diff(runs))
+    chances = _softmax(np.column_stack([np.zeros(len(texts)), totals / np.maximum(counts, 1)]))
+    return (chances[:, 1] * (counts > 0)).tolist()
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``weights`` has a row for each hash bucket, and then the output rows of the two classes."""
@@ -104,13 +115,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
-            for rows, buckets in _features(texts.to_pylist(), bucket_bits):
-                runs = run_offsets(rows)
-                np.add.at(totals, rows[runs[:-1]], np.add.reduceat(margins[buckets], runs[:-1], dtype=np.float64))
-                np.add.at(counts, rows[runs[:-1]], np.diff(runs))
-            chances = _softmax(np.column_stack([np.zeros(len(texts)), totals / np.maximum(counts, 1)]))
-            return pa.array(chances[:, 1] * (counts > 0))
+            batches = small_batches([pa.record_batch({"text": texts})])
+            return pa.array([score for some in batches for score in _scores(some["text"], margins, bucket_bits)], "f8")
 
         return quality(or_empty(text))
 
@@ -155,25 +161,29 @@ def _descend(weights: np.ndarray, text: str, label: int, rate: float, bucket_bit
     output -= rate * _OUTPUT_PACE * np.outer(error, mean)
 
 
+def _as_cell(weights: np.ndarray) -> pa.Array:
+    """A column with the weights as its one value, without a copy."""
+    return binary_array(weights, np.array([0, weights.size]))
+
+
 def _average(shards: pa.Table) -> pa.Table:
     """The mean of the shards' weights by their numbers of examples, added up in a fixed order."""
     shards = shards.sort_by("shard")
     sizes = shards["size"].to_pylist()
     reached = (np.frombuffer(own.as_buffer(), np.float32) for own in shards["weights"])
-    return pa.table({"weights": [sum(own * (size / sum(sizes)) for own, size in zip(reached, sizes)).tobytes()]})
+    return pa.table({"weights": _as_cell(sum(own * (size / sum(sizes)) for own, size in zip(reached, sizes)))})
 
 
 def _sweep(examples: DataFrame, weights: np.ndarray, training: Training, sweep: int) -> np.ndarray:
     """The mean of the weights that the shards reach. The rate falls evenly to 0 over all sweeps."""
 
     def train(shard: pa.Table) -> pa.Table:
-        shard, own = shard.sort_by("lot"), weights.copy()
-        texts, labels = shard["text"].to_pylist(), shard["label"].to_pylist()
-        order = np.resize(np.random.default_rng([training.seed, sweep]).permutation(len(shard)), training.steps)
-        for step, row in enumerate(order, sweep * training.steps):
+        own, texts, labels = weights.copy(), shard["text"], shard["label"].to_pylist()
+        order = np.random.default_rng([training.seed, sweep]).permutation(np.argsort(shard["lot"].to_numpy()))
+        for step, row in enumerate(np.resize(order, training.steps).tolist(), sweep * training.steps):
             rate = training.rate * (1 - step / (training.sweeps * training.steps))
-            _descend(own, texts[row], labels[row], rate, training.bucket_bits)
-        return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": [own.tobytes()]})
+            _descend(own, texts[row].as_py(), labels[row], rate, training.bucket_bits)
+        return pa.table({"shard": shard["shard"][:1], "size": [len(shard)], "weights": _as_cell(own)})
 
     by_shard = examples.repartitionById(training.shards, "shard").groupBy("shard")
     reached = by_shard.applyInArrow(train, "shard int, size bigint, weights binary")

@@ -75,7 +75,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_documents_make_the_round_trip(spark, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_BATCH_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "BATCH_BYTES", 20_000)
     texts = [*AWKWARD_TEXTS, "it's<|endoftext|> we'll  go \n", "a" * 100_001, prose(1, 30_000)]
     rows = [*enumerate(texts), (None, "no id"), (0, "twice"), (0, "twice")]
     tokenizer = CorpusTokenizer.prepare(documents(spark, rows), TOKENIZER_FILE, lexicon_words=500)
