@@ -4,6 +4,9 @@ Documents with the same shingle set are represented by one of them. Those that a
 a bucket. Pairs are never listed: first each bucket's members are compared with its smallest one, which settles
 most buckets, and then the members outside a bucket's largest component are compared with all the others.
 Both happen in tiles of bounded size, so a bucket of any size is examined in full, by many tasks.
+
+Pages made from one template fill buckets without being alike enough to be linked. The members of such crowded
+buckets are first regrouped by their rarest shingles (see ``rare_shingles``), which parts them but loses no link.
 """
 
 import math
@@ -24,6 +27,7 @@ from formsift.llm.components import connected_components
 from formsift.llm.corpus import KeyedDocuments
 from formsift.llm.hyperminhash import BUCKETS, estimate_jaccard, shingle_sets, sketch
 from formsift.llm.joins import join_skewed, join_unique, salted_join, store
+from formsift.llm.rare_shingles import group_by_rare_shingles
 from formsift.operators.sizing import Measured
 
 # The greatest chance that the bands, or the estimate, pass over a pair whose similarity is just at the threshold.
@@ -32,7 +36,11 @@ MISS_RATE = 1e-6
 # About how many bytes of documents make one side of a tile. A document weighs its text and its sketch.
 TILE_BYTES = 1 << 20
 
+# A bucket is crowded if its probes fill more sides than this, as each side costs a copy of all its members.
+CROWDED_SIDES = 4
+
 _SKETCHES = "key bigint, n_shingles bigint, weight bigint, digest binary, registers binary"
+_MEMBER = ("group", "key", "weight", "component")
 
 
 def band_width(threshold: float) -> int:
@@ -127,10 +135,10 @@ def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
 
 
 def _confirmed_links(
-    members: DataFrame, candidates: DataFrame, width: int, threshold: float, tile_bytes: int
+    members: DataFrame, candidates: DataFrame, width: int, exact: Fraction, tile_bytes: int
 ) -> DataFrame:
     """Links between the probes of each group and its members in other components."""
-    exact, floor = Fraction(threshold).limit_denominator(1_000_000), lowest_estimate(threshold)
+    floor = lowest_estimate(float(exact))
 
     def compare(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by([("tile", "ascending"), ("key", "ascending")])
@@ -160,21 +168,35 @@ def _with_components(rows: DataFrame, components: Measured, key: str) -> DataFra
     return joined.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
-def _unsettled(members: DataFrame, components: Measured) -> DataFrame:
-    """A group for each bucket that still spans several components. Members outside its largest are the probes."""
-    members = store(_with_components(members.where("key <> pivot").drop("pivot"), components, "key")).gathered()
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("count"), F.max(F.struct("size", "component")).alias("largest")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups that still span several components, with probes of which every missing link must touch one.
+
+    The members outside a group's largest component can serve as such, and so can its anchors. The fewer are taken.
+    """
+    members = store(members).gathered()
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("size"), F.count_if("is_anchor").alias("n"))
+    groups = parts.groupBy("group").agg(
+        F.sum("size").alias("count"),
+        F.sum("n").alias("n_anchors"),
+        F.max(F.struct("size", "component")).alias("largest"),
     )
-    divided = buckets.where("count > largest.size").withColumn("largest", F.col("largest.component"))
-    return join_skewed(members, store(divided), "bucket").select(
-        F.col("bucket").alias("group"),
-        "key",
-        "weight",
-        "component",
-        (F.col("component") != F.col("largest")).alias("is_probe"),
+    divided = groups.where("count > largest.size AND n_anchors > 0").selectExpr(
+        "group", "count", "largest.component AS largest", "n_anchors < count - largest.size AS few_anchors"
     )
+    is_probe = F.when(F.col("few_anchors"), F.col("is_anchor")).otherwise(F.col("component") != F.col("largest"))
+    return join_skewed(members, store(divided), "group").select(*_MEMBER, is_probe.alias("is_probe"))
+
+
+def _thinned(groups: DataFrame, candidates: DataFrame, width: int, exact: Fraction, tile_bytes: int) -> DataFrame:
+    """The same unsettled groups, but with the crowded ones replaced by groups that share a rare shingle."""
+    probes = groups.where("is_probe").groupBy("group").agg(F.sum("weight").alias("weight"))
+    crowded = store(probes.where(F.col("weight") > CROWDED_SIDES * tile_bytes).select("group"))
+    if not crowded.n_rows:
+        return groups
+    crowd = store(join_skewed(groups, crowded, "group", "left_semi").select("key", "weight", "component").distinct())
+    texts = join_unique(candidates, crowd, "key", "left_semi")
+    regrouped = join_unique(group_by_rare_shingles(texts, width, exact), crowd, "key")
+    return join_skewed(groups, crowded, "group", "left_anti").unionByName(_unsettled(regrouped))
 
 
 def _components(documents: KeyedDocuments, width: int, threshold: float, tile_bytes: int) -> DataFrame:
@@ -191,9 +213,11 @@ def _components(documents: KeyedDocuments, width: int, threshold: float, tile_by
     profiles = join_unique(stored.table.select("key", "n_shingles", "registers"), wanted, "key")
     candidates = store(join_unique(documents.texts(), wanted, "key").join(profiles.hint("merge"), "key")).table
 
-    confirm = partial(_confirmed_links, candidates=candidates, width=width, threshold=threshold, tile_bytes=tile_bytes)
-    components = connected_components(confirm(_stars(members)))
-    components = connected_components(components.table.unionByName(confirm(_unsettled(members, components))))
+    comparison = candidates, width, Fraction(threshold).limit_denominator(1_000_000), tile_bytes
+    components = connected_components(_confirmed_links(_stars(members), *comparison))
+    rest = _with_components(members.where("key <> pivot").withColumnRenamed("bucket", "group"), components, "key")
+    groups = _thinned(_unsettled(rest.select(*_MEMBER, F.lit(True).alias("is_anchor"))), *comparison)
+    components = connected_components(components.table.unionByName(_confirmed_links(groups, *comparison)))
     return _with_components(sketches.select("key", "n_shingles", "first"), components, "first").drop("first")
 
 

@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -6,6 +9,8 @@ import pytest
 
 from formsift.llm.hyperminhash import BORROWED, BUCKETS, estimate_jaccard, expected_collisions, shingle_sets, sketch
 from formsift.llm.near_duplicates import MISS_RATE, band_width, group_near_duplicates
+from formsift.llm.rare_shingles import group_by_rare_shingles
+from formsift.sources.tables import small_table
 from tests.comparing import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, jaccard, numbered, prose, shingles_of
 from tests.llm.test_helpers import smallest_reachable
@@ -66,6 +71,50 @@ def test_components_equal_brute_force(spark, as_on_a_large_corpus):
     assert rows_of(group_near_duplicates(documents(spark, rows), 3, 0.85, tile_bytes=30_000)) == expected
 
 
+def filled_template(seed, n_own):
+    """A text of 100 words that all share, followed by words of its own."""
+    return " ".join([*(f"t{at}" for at in range(100)), *(f"own{seed}x{at}" for at in range(n_own))])
+
+
+def rare_groups(spark, texts):
+    """The groups that each text joins, and those of them that it anchors."""
+    table = small_table(spark, list(enumerate(texts)), "key bigint, text string")
+    joined, anchored = defaultdict(set), defaultdict(set)
+    for group, key, is_anchor in group_by_rare_shingles(table, 3, Fraction(85, 100)).collect():
+        joined[key].add(group)
+        if is_anchor:
+            anchored[key].add(group)
+    return joined, anchored
+
+
+def test_rare_shingles_bring_every_linked_pair_together(spark, as_on_a_large_corpus):
+    lots, words = random.Random(0), [f"w{at}" for at in range(42)]
+    texts = [" ".join(words[lots.randint(0, 8) : lots.randint(34, 42)]) for _ in range(60)]
+    texts += [" ".join(words), " ".join(words[:36]), *(edited(text, 1, 0) for text in texts[:20]), *AWKWARD_TEXTS]
+    sets = [shingles_of(text, 3) for text in texts]
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b]]
+    linked = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    joined, anchored = rare_groups(spark, texts)
+    assert (60, 61) in linked and 100 < len(linked) < len(pairs)
+    assert all(anchored[a] & joined[b] or anchored[b] & joined[a] for a, b in linked)
+
+
+def test_a_template_just_below_the_threshold_needs_no_comparison(spark):
+    texts = [filled_template(seed, 9) for seed in range(200)]
+    assert 0.84 < jaccard(shingles_of(texts[0], 3), shingles_of(texts[1], 3)) < 0.85
+    assert not rare_groups(spark, texts)[1]
+
+
+def test_links_in_crowded_buckets_equal_brute_force(spark, as_on_a_large_corpus):
+    pages = [filled_template(seed, 14 + seed % 5) for seed in range(150)]
+    near_copies = [f"{page} more" for page in pages[100:120]]
+    linked_by_the_template = [filled_template(seed, n_own) for seed, n_own in enumerate([3, 8, 9], 1_000)]
+    rows = list(enumerate([*pages, *near_copies, *linked_by_the_template]))
+    expected = by_brute_force(rows, 3, 85)
+    assert 100 < sum(kept for *_, kept in expected) < 150
+    assert rows_of(group_near_duplicates(documents(spark, rows), 3, 0.85, tile_bytes=300)) == expected
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = " ".join(f"w{number}" for number in range(104))
     rows = [(4, text), (4, text), (None, edited(text, 1, 0)), (4, "other"), (None, None), (2, None)]
