@@ -7,6 +7,7 @@ labelled examples run stochastic gradient descent side by side, and their weight
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.scrambling import GOLDEN
-from formsift.llm.arrays import BATCH_BYTES, binary_array, portions, run_offsets, small_batches
+from formsift.llm.arrays import binary_array, offsets_of, portions, run_offsets, small_batches
 from formsift.llm.corpus import ids_and_texts, or_empty
 from formsift.llm.hashing import is_space, word_hashes
 from formsift.llm.joins import store
@@ -29,6 +30,9 @@ PAIR_WEIGHT = 6
 # The output layer takes part in every step, so its steps are this much shorter than those of the embeddings.
 _OUTPUT_PACE = 0.05
 
+# How many characters, or words, are turned into features at a time.
+_STRETCH = 1 << 16
+
 
 class Training(NamedTuple):
     """How a classifier is trained. Every shard takes ``steps`` steps per sweep, however many examples it has.
@@ -48,36 +52,39 @@ class Training(NamedTuple):
     seed: int = 0
 
 
-def _character_ngrams(parts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _character_ngrams(texts: list[str], stretch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Owners and hashes of the n-grams of each word, with a space on either side to mark the word's ends."""
-    characters = np.frombuffer(f" {'  '.join(parts)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
-    in_word = ~is_space(characters)
-    characters *= in_word
-    owners = np.repeat(np.arange(len(parts)), [len(part) + 2 for part in parts])
-    hashes, unbroken = (characters[:-1] + GOLDEN) * GOLDEN + characters[1:], np.ones(len(characters) - 1, bool)
-    for size in range(3, max(NGRAM_SIZES) + 1):
-        hashes, unbroken = hashes[:-1] * GOLDEN + characters[size - 1 :], unbroken[:-1] & in_word[size - 2 : -1]
-        if size in NGRAM_SIZES:
-            starts = np.flatnonzero(unbroken)
-            yield owners[starts], hashes[starts]
-
-
-def _word_ngrams(parts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    line, offsets = f" {'  '.join(texts)} ", offsets_of(np.array([len(text) + 2 for text in texts]))
+    for first in range(0, len(line), stretch):
+        part = line[first : first + stretch + max(NGRAM_SIZES) - 1]
+        characters = np.frombuffer(part.encode("utf-32-le"), "<u4").astype(np.uint64)
+        in_word = ~is_space(characters)
+        characters *= in_word
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(first, first + stretch)))
+        hashes, unbroken = (characters[:-1] + GOLDEN) * GOLDEN + characters[1:], np.ones(len(characters) - 1, bool)
+        for size in range(3, max(NGRAM_SIZES) + 1):
+            hashes, unbroken = hashes[:-1] * GOLDEN + characters[size - 1 :], unbroken[:-1] & in_word[size - 2 : -1]
+            if size in NGRAM_SIZES:
+                starts = np.flatnonzero(unbroken[:stretch])
+                yield owners[starts], hashes[starts]
+
+
+def _word_ngrams(texts: list[str], stretch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Owners and hashes of words and pairs. A pair is the difference of its words, so all stutters are one feature."""
-    words, offsets = word_hashes(pa.array(parts), lower=False)
-    owners = np.repeat(np.arange(len(parts)), np.diff(offsets))
-    pairs = np.flatnonzero(owners[1:] == owners[:-1]).repeat(PAIR_WEIGHT)
-    yield owners, words
-    yield owners[pairs], np.diff(words)[pairs]
-
-
-def _features(texts: list[str], bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the bucket of every feature, a bounded number at a time. Long texts are read in parts."""
-    cuts = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), BATCH_BYTES)]
-    rows, parts = np.array([row for row, _ in cuts]), [texts[row][start : start + BATCH_BYTES] for row, start in cuts]
-    for some in portions(np.array([len(part) for part in parts], np.int64), BATCH_BYTES // 4):
-        for owners, hashes in (*_word_ngrams(parts[some]), *_character_ngrams(parts[some])):
-            yield rows[some][owners], (hashes * GOLDEN >> 64 - bucket_bits).view(np.int64)
+    all_words, offsets = word_hashes(pa.array(texts), lower=False)
+    for first in range(0, len(all_words), stretch):
+        words = all_words[first : first + stretch + 1]
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(first, first + len(words))))
+        pairs = np.flatnonzero(owners[1:] == owners[:-1]).repeat(PAIR_WEIGHT)
+        yield owners[:stretch], words[:stretch]
+        yield owners[pairs], np.diff(words)[pairs]
+
+
+def _features(texts: list[str], bucket_bits: int, stretch: int = _STRETCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the bucket of every feature. They come a stretch at a time, whose length changes none of them."""
+    for some in portions(np.array([len(text) for text in texts], np.int64), stretch):
+        for owners, hashes in chain(_word_ngrams(texts[some], stretch), _character_ngrams(texts[some], stretch)):
+            yield some.start + owners, (hashes * GOLDEN >> 64 - bucket_bits).view(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from formsift.llm.quality import QualityModel, Training, drop_low_quality, fit_quality_model
+from formsift.llm.quality import QualityModel, Training, _features, drop_low_quality, fit_quality_model
 from formsift.llm.queries import quality_scores
 from formsift.sources.tables import small_table
 from tests.comparing import rows_of, stored_rows
@@ -50,6 +50,15 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
     assert mostly_junk < 0.3 < mostly_good
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7, 64])
+def test_no_feature_is_lost_where_a_text_is_read_in_stretches(stretch):
+    def features(stretch):
+        found = _features([text or "" for text in (*AWKWARD_TEXTS, prose(1, 90), "x" * 200)], 30, stretch)
+        return sorted(pair for rows, buckets in found for pair in zip(rows.tolist(), buckets.tolist()))
+
+    assert features(stretch) == features(1_000_000)
+
+
 def test_awkward_texts_score_the_same_in_any_company(spark, model):
     found = scores(spark, model, AWKWARD_TEXTS)
     assert [0 < score < 1 for score in found] == [bool(words_of(text)) for text in AWKWARD_TEXTS]
