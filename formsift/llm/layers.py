@@ -8,7 +8,7 @@ import re
 import unicodedata
 import zlib
 from array import array
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -98,19 +98,28 @@ def _base64_runs(data: bytes) -> Iterator[Decoded]:
             yield Decoded("base64", decoded, partial(_base64_origin, run.start() + skipped))
 
 
+def _decompress(encoding: str, stream: memoryview, limit: int, size: int) -> tuple[bytes, int] | None:
+    """Up to ``limit`` bytes from the first ``size`` of a stream, and how many were used; None if they are damaged."""
+    try:
+        if encoding == "zstd":
+            return zstandard.ZstdDecompressor().stream_reader(stream[:size]).read(limit), size
+        decompressor = _DECOMPRESSORS[encoding]()
+        return decompressor.decompress(stream[:size], limit), size - len(decompressor.unused_data)
+    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        return None
+
+
 def _compressed_streams(data: bytes, limit: int) -> Iterator[Decoded]:
-    """Up to ``limit`` bytes of every valid stream. Each of them comes from the stream as a whole."""
+    """Up to ``limit`` bytes of every stream. Each of them comes from the stream as a whole.
+
+    A damaged stream is read up to the damage, so a wrong checksum does not hide what it holds.
+    """
     for header in _COMPRESSED.finditer(data):
-        encoding, stream = _FORMATS[header[0][:1]], memoryview(data)[header.start() :]
-        try:
-            if encoding == "zstd":
-                decoded, unused = zstandard.ZstdDecompressor().stream_reader(stream).read(limit), 0
-            else:
-                decompressor = _DECOMPRESSORS[encoding]()
-                decoded, unused = decompressor.decompress(stream, limit), len(decompressor.unused_data)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        yield Decoded(encoding, decoded, lambda _, span=(header.start(), len(data) - unused): span)
+        encoding, start = _FORMATS[header[0][:1]], header.start()
+        read = partial(_decompress, encoding, memoryview(data)[start:], limit)
+        sizes = range(1, len(data) - start + 1)
+        decoded, used = read(sizes[-1]) or read(bisect_left(sizes, True, key=lambda size: read(size) is None))
+        yield Decoded(encoding, decoded, lambda _, span=(start, start + used): span)
 
 
 def unwrap(data: bytes, limit: int) -> Iterator[Decoded]:

@@ -96,6 +96,14 @@ def test_all_compressions_and_every_copy_of_a_payload(spark):
         assert [secret.encodings for secret in secrets] == [["base64", name]] * 2
 
 
+def test_a_damaged_stream_is_read_up_to_the_damage(spark):
+    # The streams are corrupted on purpose: their last bytes are inverted, or missing.
+    streams = [codec.compress(f"{KEY} {prose(1, 50)}".encode()) for codec in (gzip, zlib, bz2, lzma)]
+    damaged = [stream[:-4] + end for stream in streams for end in (bytes(255 - byte for byte in stream[-4:]), b"")]
+    found = scanned(spark, [base64.b64encode(stream).decode() for stream in damaged])
+    assert [[secret.kind for secret in secrets] for secrets in found] == [["access"]] * 8
+
+
 def test_a_bomb_is_reported_and_not_unpacked(spark):
     bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * 5_000_000))).decode()
     (secrets,) = scanned(spark, [f"{KEY} {bomb}"], spare_bytes=100_000)
