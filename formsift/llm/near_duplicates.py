@@ -171,7 +171,8 @@ def _with_components(rows: DataFrame, components: Measured, key: str) -> DataFra
 def _unsettled(members: DataFrame) -> DataFrame:
     """The groups that still span several components, with probes of which every missing link must touch one.
 
-    The members outside a group's largest component can serve as such, and so can its anchors. The fewer are taken.
+    Only links that touch a member marked ``is_anchor`` are wanted. So the anchors can serve as probes, and so can the
+    members outside the group's largest component. Whichever are fewer are taken.
     """
     members = store(members).gathered()
     parts = members.groupBy("group", "component").agg(F.count("*").alias("size"), F.count_if("is_anchor").alias("n"))
@@ -188,15 +189,19 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _thinned(groups: DataFrame, candidates: DataFrame, width: int, exact: Fraction, tile_bytes: int) -> DataFrame:
-    """The same unsettled groups, but with the crowded ones replaced by groups that share a rare shingle."""
+    """Unsettled groups in which the members of crowded buckets meet each other only if they share a rare shingle."""
     probes = groups.where("is_probe").groupBy("group").agg(F.sum("weight").alias("weight"))
     crowded = store(probes.where(F.col("weight") > CROWDED_SIDES * tile_bytes).select("group"))
     if not crowded.n_rows:
         return groups
+    groups = store(groups).table
     crowd = store(join_skewed(groups, crowded, "group", "left_semi").select("key", "weight", "component").distinct())
     texts = join_unique(candidates, crowd, "key", "left_semi")
     regrouped = join_unique(group_by_rare_shingles(texts, width, exact), crowd, "key")
-    return join_skewed(groups, crowded, "group", "left_anti").unionByName(_unsettled(regrouped))
+    # The new groups hold all links within the crowd, so any link that is left to a bucket has an end outside it.
+    inside = join_unique(groups, crowd, "key", "left_semi").select(*_MEMBER, F.lit(False).alias("is_anchor"))
+    outside = join_unique(groups, crowd, "key", "left_anti").select(*_MEMBER, F.lit(True).alias("is_anchor"))
+    return _unsettled(inside.unionByName(outside).unionByName(regrouped))
 
 
 def _components(documents: KeyedDocuments, width: int, threshold: float, tile_bytes: int) -> DataFrame:

@@ -109,9 +109,11 @@ def test_links_in_crowded_buckets_equal_brute_force(spark, as_on_a_large_corpus)
     pages = [filled_template(seed, 14 + seed % 5) for seed in range(150)]
     near_copies = [f"{page} more" for page in pages[100:120]]
     linked_by_the_template = [filled_template(seed, n_own) for seed, n_own in enumerate([3, 8, 9], 1_000)]
-    rows = list(enumerate([*pages, *near_copies, *linked_by_the_template]))
+    # These hold less of the template, so of two near copies often just one is in a crowded bucket.
+    fringe = [filled_template(seed, n_own) for seed in range(2_000, 2_040) for n_own in (70, 95)]
+    rows = list(enumerate([*pages, *near_copies, *linked_by_the_template, *fringe]))
     expected = by_brute_force(rows, 3, 85)
-    assert 100 < sum(kept for *_, kept in expected) < 150
+    assert 140 < sum(kept for *_, kept in expected) < 190
     assert rows_of(group_near_duplicates(documents(spark, rows), 3, 0.85, tile_bytes=300)) == expected
 
 
