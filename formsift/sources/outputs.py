@@ -38,6 +38,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same to every task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal_path(path: str) -> str:
     """A path with its wildcard characters escaped, for a reader that would take it as a pattern."""
     return _WILDCARD.sub(r"\\\g<0>", path)
