@@ -19,6 +19,9 @@ QUERIES = (
     queries.document_fingerprints,
     queries.source_mix_usage,
     queries.token_digests,
+    queries.archived_pages,
+    queries.whitened_embeddings,
+    queries.benchmark_matches,
 )
 
 

@@ -20,18 +20,18 @@ _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPe
 
 
 def _read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A Parquet table, dealt out to all cores if it is too small to give each of them a split."""
-    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if stored_bytes(spark, path) < cores * _SMALLEST_SPLIT else table
-
-
-def read_documents(spark: SparkSession, data: str) -> DataFrame:
-    """The documents of a corpus folder: ``doc_id``, ``text``, ``source`` and any other columns.
+    """A Parquet table, dealt out to all cores if it is too small to give each of them a split.
 
     From here on the session sends rows to Python in small batches, unless it has chosen their size itself.
     """
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if stored_bytes(spark, path) < cores * _SMALLEST_SPLIT else table
+
+
+def read_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The documents of a corpus folder: ``doc_id``, ``text``, ``source`` and any other columns."""
     return _read_spread(spark, f"{data}/documents.parquet", "doc_id")
 
 
@@ -45,6 +45,16 @@ def read_labels(spark: SparkSession, data: str) -> DataFrame:
     return spark.read.parquet(f"{data}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """The vectors of a corpus folder: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{data}/embeddings.parquet")
+
+
+def read_benchmark(spark: SparkSession, data: str) -> DataFrame:
+    """The test items of a corpus folder, which a model should not have been trained on: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{data}/benchmark.parquet")
+
+
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -5,17 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.functions.literals import constant
 from formsift.llm.bpe import CorpusTokenizer
-from formsift.llm.corpus import read_documents, read_labels, read_pages
+from formsift.llm.corpus import read_benchmark, read_documents, read_embeddings, read_labels, read_pages
 from formsift.llm.exact_duplicates import group_exact_duplicates, normalize_spaces
 from formsift.llm.fingerprints import Fingerprinter, as_hex
+from formsift.llm.joins import store
 from formsift.llm.language_model import score_with_ngram_model
 from formsift.llm.mixing import Mix, mix_sources
 from formsift.llm.near_duplicates import group_near_duplicates
 from formsift.llm.quality import QualityModel, fit_quality_model
 from formsift.llm.repeated_passages import remove_repeated_passages
+from formsift.llm.search import Ranking, search
 from formsift.llm.secret_scan import PATTERNS, scan_for_secrets
 from formsift.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from formsift.llm.warc import WebArchive
+from formsift.llm.whitening import Whitening, usable_vectors
+from formsift.operators.sizing import collect_at_most
 
 QUALITY_THRESHOLD = 0.3
 
@@ -137,3 +143,56 @@ def document_fingerprints(spark: SparkSession, data: str) -> DataFrame:
     """Each document's fingerprint of 1,024 bits, in hexadecimal digits."""
     fingerprint = as_hex(Fingerprinter().fingerprint("text"))
     return read_documents(spark, data).select("doc_id", fingerprint.alias("fingerprint"))
+
+
+def archived_pages(spark: SparkSession, data: str) -> DataFrame:
+    """Each page's record as it is read back from new web archives, in which copies from 1,000 bytes are revisits."""
+    return WebArchive.write(read_pages(spark, data), min_revisit_bytes=1000).read().select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, n: Column, dimensions: int) -> Column:
+    """The sum of (n x - S)² over the entries x of an ``embedding``, where S sums that entry over n fitted rows."""
+    by_dimension = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = [total for _, total in sorted(collect_at_most(by_dimension, dimensions, "dimensions"))]
+
+    def squared_offset(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(n, entry), total)
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with("embedding", constant(sums, "array<bigint>"), squared_offset)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+
+
+def whitened_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """The first four whitened components of each vector, after rounding down to 256ths. Copies are fitted on once.
+
+    ``deviation`` is the squared distance from the mean times the square of the ``n`` distinct vectors: a whole
+    number, and null where that exceeds 64 bits.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
+    rows = usable_vectors(read_embeddings(spark, data)).select("vec_id", steps.alias("embedding"))
+    distinct = store(rows.select("embedding").distinct()).table
+    whitening = Whitening.fit(distinct, count=4)
+    n = F.lit(whitening.n_rows).cast("bigint")
+    deviation = _scaled_deviation(distinct, n, len(whitening.mean))
+    measured = rows.select("vec_id", deviation.alias("deviation"), whitening.whitened("embedding").alias("whitened"))
+    return measured.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(whitening.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, which is where to look for leaked test data."""
+    return search(read_documents(spark, data), read_benchmark(spark, data), Ranking(top=20))

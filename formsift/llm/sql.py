@@ -1,4 +1,4 @@
-"""What some of the queries return, stated a second time in plain SQL for DuckDB, over a table ``documents``."""
+"""What some of the queries return, stated a second time in plain SQL for DuckDB, over tables of the usual names."""
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH normalized AS (
@@ -36,3 +36,42 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+ARCHIVED_PAGES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), originals AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER copies, page_id) END AS other
+    FROM payloads WINDOW copies AS (PARTITION BY payload)
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN other IS NULL THEN 'response' ELSE 'revisit' END AS record_type, other AS refers_to
+FROM originals
+"""
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts
+), norms AS (
+    SELECT doc_id, 75 + 25 * sum(tf) * (SELECT n_documents FROM corpus) // (SELECT n_terms FROM corpus) AS m
+    FROM counts GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT n_documents FROM corpus) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

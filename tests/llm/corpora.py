@@ -63,10 +63,14 @@ def numbered(texts, seed=0):
     return [(doc_id if doc_id % 7 else doc_id + (1 << 60), text) for doc_id, text in zip(ids, texts)]
 
 
+def with_clashing_columns(table, *more):
+    return table.selectExpr("*", *(f"'{name}' AS {name}" for name in (*CLASHING, *more)))
+
+
 def documents(spark, rows, partitions=3):
     """A table of rows of id, text and maybe source, with extra columns of clashing names."""
     table = small_table(spark, [(*row, "web")[:3] for row in rows], DOCUMENTS).repartition(partitions)
-    return table.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING))
+    return with_clashing_columns(table)
 
 
 def in_order(rows):
