@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.operators.labels import load_labels, save_labels
-from formsift.operators.matrices import as_arrays, in_chunks
+from formsift.operators.matrices import SparseMatrix, as_arrays, in_chunks
 from formsift.operators.metrics import PROBABILITY_FLOOR, predict_from_logits
 from formsift.operators.scaling import Scaler
 from formsift.operators.sizing import arrow_at_most
@@ -23,14 +23,6 @@ WEIGHT_KEY = ("tensor", "out_index", "in_index")
 # Every task holds the whole network.
 MAX_WEIGHTS = 8_000_000
 
-# Inputs are held within this bound, far beyond where the softmax saturates, so that logits stay finite.
-_INPUT_BOUND = 1e200
-
-
-def input_matrix(scaler: Scaler, vectors: pa.StructArray) -> np.ndarray:
-    """What a network gets to see of some sparse vectors."""
-    return scaler.matrix(vectors).clip(-_INPUT_BOUND, _INPUT_BOUND)
-
 
 def softmax_losses(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class probabilities of each row, and its cross-entropy."""
@@ -81,11 +73,11 @@ class Shape(NamedTuple):
 
 
 class Pass(NamedTuple):
-    """What one pass over some rows gives: the summed gradient, and each row's loss and whether it was right."""
+    """Each row's loss, whether it was right, and the slope of its loss by each sum of the first layer."""
 
-    gradient: np.ndarray
     losses: np.ndarray
     correct: np.ndarray
+    slopes: np.ndarray
 
 
 class Network(NamedTuple):
@@ -122,28 +114,57 @@ class Network(NamedTuple):
         return self.shape.to_table(spark, weight=self.weights)
 
     def layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden activations and the logits for a matrix with one row per form."""
+        """The hidden activations and the logits for a dense matrix with one scaled row per form."""
         tensor = self.shape.views(self.weights)
         hidden = inputs @ tensor["w1"].T
         hidden += tensor["b1"].T
         np.maximum(hidden, 0, out=hidden)
         return hidden, hidden @ tensor["w2"].T + tensor["b2"].T
 
-    def backpropagate(self, inputs: np.ndarray, targets: np.ndarray, scale: float = 1.0) -> Pass:
-        """A pass whose gradient is that of the rows' summed cross-entropy, times ``scale``."""
-        hidden, logits = self.layers(inputs)
+
+class FoldedNetwork:
+    """A network for sparse rows, whose work follows their listed entries and not the number of inputs.
+
+    What the scaling adds to all rows is folded into the first bias, and reaches the gradient only once, at the end.
+    ``more`` stands for inputs that lie elsewhere: it is added to the sums of the first layer.
+    """
+
+    def __init__(self, network: Network, scaler: Scaler):
+        b1, self._b2, w1, self._w2 = network.shape.views(network.weights).values()
+        self._w1, self._b1, self._scaler = np.ascontiguousarray(w1.T), b1[:, 0] + w1 @ scaler.shift, scaler
+        self._sums = [np.zeros(tensor.shape) for tensor in (self._b1, self._b2[:, 0], self._w1, self._w2)]
+
+    def _layers(self, inputs: SparseMatrix, more: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        hidden = np.maximum(inputs.times(self._w1) + self._b1 + more, 0)
+        # Each row is multiplied as a matrix of its own. Otherwise its last digits would depend on its neighbours.
+        return hidden, (hidden[:, None] @ self._w2.T)[:, 0] + self._b2.T
+
+    def logits(self, vectors: pa.StructArray, more: np.ndarray | None = None) -> np.ndarray:
+        """The logits of any number of unscaled sparse vectors."""
+        logits, start = np.empty((len(vectors), len(self._b2))), 0
+        for chunk in in_chunks(vectors):
+            own = slice(start, start := start + len(chunk))
+            logits[own] = self._layers(self._scaler.sparse(chunk), 0 if more is None else more[own])[1]
+        return logits
+
+    def backpropagate(self, vectors: pa.StructArray, targets: np.ndarray, more: np.ndarray | int = 0) -> Pass:
+        """Add a chunk of rows to ``gradient``."""
+        inputs = self._scaler.sparse(vectors)
+        hidden, logits = self._layers(inputs, more)
         error, losses = softmax_losses(logits, targets)
         error[np.arange(len(targets)), targets] -= 1
-        error *= scale
-        hidden_error = error @ self.shape.views(self.weights)["w2"]
-        hidden_error *= hidden > 0
+        slopes = (error @ self._w2) * (hidden > 0)
+        b1, b2, w1, w2 = self._sums
+        b1 += slopes.sum(axis=0)
+        b2 += error.sum(axis=0)
+        w2 += error.T @ hidden
+        inputs.add_transposed_times(slopes, w1)
+        return Pass(losses, logits.argmax(axis=1) == targets, slopes)
 
-        gradient = np.empty_like(self.weights)
-        slope = self.shape.views(gradient)
-        for layer, (delta, below) in enumerate(((hidden_error, inputs), (error, hidden)), 1):
-            np.matmul(delta.T, below, out=slope[f"w{layer}"])
-            delta.sum(axis=0, out=slope[f"b{layer}"][:, 0])
-        return Pass(gradient, losses, logits.argmax(axis=1) == targets)
+    def gradient(self) -> np.ndarray:
+        """The gradient of the summed cross-entropy of all rows so far, in the order of the network's weights."""
+        b1, b2, w1, w2 = self._sums
+        return np.concatenate([b1, b2, (w1.T + np.outer(b1, self._scaler.shift)).ravel(), w2.ravel()])
 
 
 @dataclass(frozen=True)
@@ -173,13 +194,11 @@ class NetworkModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the sparse ``features`` of a table or stream by ``probabilities`` and ``predicted``."""
-        network, scaler = self.network, self.scaler
+        folded = FoldedNetwork(self.network, self.scaler)
 
         @F.arrow_udf("array<double>")
         def logits(vectors: pa.Array) -> pa.Array:
-            matrices = (input_matrix(scaler, chunk) for chunk in in_chunks(vectors))
-            # Each row is multiplied as a matrix of its own. Otherwise its last digits would depend on its neighbours.
-            return as_arrays(np.vstack([network.layers(matrix[:, None])[1][:, 0] for matrix in matrices]))
+            return as_arrays(folded.logits(vectors))
 
         scored = predict_from_logits(rows.withColumn("logits", logits("features")), self.labels)
         return scored.drop("features", "logits", "predicted_index")

@@ -1,7 +1,7 @@
 """Dealing training rows into shards, and adding up what the shards compute."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formsift.functions.literals import constant
 from formsift.operators.sizing import SMALL_TABLE_BYTES
 from formsift.operators.splits import random_draw
 
@@ -78,15 +79,46 @@ def _total(partials: pa.Table, size: int) -> np.ndarray:
     return sum((np.frombuffer(vector.as_buffer()) for vector in vectors), np.zeros(size))
 
 
+def fan_in_for(size: int) -> int:
+    """How many vectors of this size are added up in one place."""
+    return min(FAN_IN, max(2, SMALL_TABLE_BYTES // (8 * size)))
+
+
+def add_in_tree(vectors: Sequence[np.ndarray], fan_in: int) -> np.ndarray:
+    """The sum of vectors that are all at hand, in the order of ``add_up`` and therefore equal to the last digit."""
+    while len(vectors) > 1:
+        vectors = [sum(vectors[at + 1 : at + fan_in], vectors[at]) for at in range(0, len(vectors), fan_in)]
+    return vectors[0]
+
+
 def add_up(partials: DataFrame, n_tasks: int, size: int) -> np.ndarray:
     """The sum of the tasks' vectors, added in a tree and always in the same order."""
 
     def add_group(group: tuple, vectors: pa.Table) -> pa.Table:
         return pa.table({"task": pa.array([group[0].as_py()], pa.int32()), "vector": [_total(vectors, size).tobytes()]})
 
-    partials = partials.select("task", "vector")
-    fan_in = min(FAN_IN, max(2, SMALL_TABLE_BYTES // (8 * size)))
+    partials, fan_in = partials.select("task", "vector"), fan_in_for(size)
     while n_tasks > fan_in:
         groups = partials.withColumn("group", F.floor(F.col("task") / fan_in)).groupBy("group")
         partials, n_tasks = groups.applyInArrow(add_group, PARTIALS), math.ceil(n_tasks / fan_in)
     return _total(partials.toArrow(), size)
+
+
+def add_up_by_key(partials: DataFrame, n_tasks: int, fan_ins: Mapping[int, int]) -> dict[int, np.ndarray]:
+    """``add_up`` for each small number ``key`` with its own fan-in, in one job. Only one vector per key is collected."""
+
+    def add_group(group: tuple, vectors: pa.Table) -> pa.Table:
+        key, task = (pa.array([part.as_py()], pa.int32()) for part in group)
+        total = _total(vectors, vectors["vector"][0].as_buffer().size // 8)
+        return pa.table({"task": task, "vector": [total.tobytes()], "key": key})
+
+    fan_in = constant([fan_ins.get(key) for key in range(max(fan_ins) + 1)], "array<int>")[F.col("key")]
+    # A few rows hold many megabytes, and adding them up is the work, so Spark must not merge their partitions.
+    cores, least = partials.sparkSession.sparkContext.defaultParallelism, min(fan_ins.values())
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / least)
+        grouped = partials.withColumn("group", F.floor(F.col("task") / fan_in))
+        grouped = grouped.repartition(min(cores, n_tasks * len(fan_ins)), "key", "group").groupBy("key", "group")
+        partials = grouped.applyInArrow(add_group, f"{PARTIALS}, key int")
+    sums = partials.toArrow()
+    return {key.as_py(): np.frombuffer(vector.as_buffer()) for key, vector in zip(sums["key"], sums["vector"])}

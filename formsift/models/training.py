@@ -4,13 +4,14 @@ Mini-batch descent takes a step every few dozen rows, far too often for a Spark
 rows are dealt into random shards instead. Every shard runs mini-batch descent from the same weights,
 and after every epoch the results are averaged and sent out again (iterative parameter mixing: McDonald,
 Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Only weights ever move.
+
+Where the cluster has a slot for every shard, all epochs are one stage (see ``resident``). Otherwise, and after that
+stage has lost a task, each epoch is a job. The weights are the same either way.
 """
 
-import hashlib
-import math
 from collections import deque
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,11 +21,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.models.network import Network, NetworkModel, Shape
+from formsift.models.network import Network, NetworkModel
 from formsift.models.passes import examples
+from formsift.models.resident import barrier_slots, resident_epochs
 from formsift.models.shards import PARTIALS, add_up, partial_row, shard_count, sharded, shared, smallest_shard
+from formsift.models.steps import Descent, Setting, Shard, averaged
 from formsift.operators.labels import labelled
-from formsift.operators.matrices import CHUNK_ROWS, in_chunks
 from formsift.operators.resuming import fingerprint
 from formsift.operators.scaling import Scaler
 from formsift.operators.splits import SEED, Seed
@@ -41,15 +43,6 @@ NETWORK_GRID = {
 SETTING_COLUMNS = "hidden int, rate double, epochs int, batch_size int"
 
 
-class Setting(NamedTuple):
-    """The tunable parameters of a training. The defaults are the setting in use."""
-
-    hidden: int = 200
-    rate: float = 0.01
-    epochs: int = 200
-    batch_size: int = 64
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Sharded rows with a ``label`` and sparse ``features``, and how they become inputs and targets."""
@@ -64,6 +57,10 @@ class TrainingSet:
         """The same shards with fewer rows. ``rows`` must come from ``self.rows`` by projections and filters."""
         return replace(self, rows=rows)
 
+    def descent(self, setting: Setting, seed: Seed) -> Descent:
+        """A training of a network for these inputs and labels."""
+        return Descent.of(self.scaler.size, len(self.labels), setting, seed)
+
     def model(self, network: Network) -> NetworkModel:
         """A network together with the scaling and the labels that it was trained with."""
         return NetworkModel(network, self.scaler, self.labels)
@@ -80,36 +77,18 @@ def training_set(
         yield TrainingSet(shards, key, n_shards, scaler, labels)
 
 
-def _generator(*seed: Seed) -> np.random.Generator:
-    return np.random.default_rng(list(hashlib.sha256(repr(seed).encode()).digest()))
-
-
 def initial_network(data: TrainingSet, setting: Setting, seed: Seed = SEED) -> Network:
     """The random network that a training with this seed starts from."""
-    if min(setting) <= 0:
-        raise ValueError(f"every parameter must be positive: {setting}")
-    return Network.random(Shape(data.scaler.size, setting.hidden, len(data.labels)), _generator(seed, "start"))
+    return data.descent(setting, seed).start()
 
 
-def _train_shards(
-    shards: DataFrame, scaler: Scaler, shape: Shape, weights: Broadcast, setting: Setting, seed: Seed, epoch: int
-) -> DataFrame:
-    """One epoch on each shard. Its vector has its weights, its mean loss and a 1, all times its number of batches."""
-    batch_size = setting.batch_size
-    chunk_rows = math.ceil(CHUNK_ROWS / batch_size) * batch_size
+def _train_shards(shards: DataFrame, scaler: Scaler, descent: Descent, weights: Broadcast, epoch: int) -> DataFrame:
+    """One epoch on each shard."""
 
     def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, own, losses = pa.concat_batches(list(parts)), weights.value.copy(), []
-        network, n_batches = Network(shape, own), len(shard) // batch_size
-        order = _generator(seed, epoch, TaskContext.get().partitionId()).permutation(len(shard))
-        for chunk in in_chunks(shard.take(order[: n_batches * batch_size]), chunk_rows):
-            inputs = scaler.matrix(chunk["features"], np.float32).reshape(-1, batch_size, shape.inputs)
-            for batch, targets in zip(inputs, chunk["target"].to_numpy().reshape(-1, batch_size)):
-                step = network.backpropagate(batch, targets, setting.rate / batch_size)
-                own -= step.gradient
-                losses.append(float(step.losses.mean()))
-        vector = np.append(own.astype(np.float64), [np.mean(losses), 1]) * n_batches
-        yield partial_row(vector, losses=pa.array([losses]))
+        shard = Shard(TaskContext.get().partitionId(), pa.concat_batches(list(parts)), scaler)
+        result, losses = shard.train(descent, weights.value, epoch)
+        yield partial_row(result, losses=pa.array([losses]))
 
     return shards.mapInArrow(train, f"{PARTIALS}, losses array<double>")
 
@@ -149,17 +128,27 @@ def _epochs(
     data: TrainingSet, network: Network, done: int, setting: Setting, seed: Seed, log: Output | None = None
 ) -> Iterator[Epoch]:
     """The one loop of all trainings: it takes a network on from ``done`` epochs, with one average for each."""
-    spark, shape = data.rows.sparkSession, network.shape
+    spark, descent = data.rows.sparkSession, data.descent(setting, seed)
+
+    def finished(total: np.ndarray) -> Epoch:
+        nonlocal network, done
+        weights, mean_loss = averaged(total)
+        network, done = Network(descent.shape, weights), done + 1
+        return Epoch(done, data.model(network), mean_loss)
+
     with _shards_with_full_batches(data, setting.batch_size) as (shards, n_shards):
-        for number in range(done + 1, setting.epochs + 1):
+        if len(epochs := range(done + 1, setting.epochs + 1)) > 1 and n_shards <= barrier_slots(spark):
+            with log.new_version(done) if log else nullcontext() as version:
+                losses = version and f"{version.path}/losses"
+                sums = resident_epochs(shards, n_shards, data.scaler, descent, network.weights, epochs, losses)
+                with closing(sums):
+                    yield from map(finished, sums)
+        while done < setting.epochs:
             with shared(spark, network.weights.astype(np.float32)) as weights:
-                results = _train_shards(shards, data.scaler, shape, weights, setting, seed, number)
-                with _losses_written(results, log, number) if log else nullcontext():
-                    total = add_up(results, n_shards, shape.size + 2)
-            if not np.isfinite(total).all():
-                raise ArithmeticError("the training diverged; try a lower rate")
-            network = Network(shape, total[:-2] / total[-1])
-            yield Epoch(number, data.model(network), float(total[-2] / total[-1]))
+                results = _train_shards(shards, data.scaler, descent, weights, done + 1)
+                with _losses_written(results, log, done + 1) if log else nullcontext():
+                    total = add_up(results, n_shards, descent.shape.size + 2)
+            yield finished(total)
 
 
 def fit_epoch_by_epoch(
@@ -176,6 +165,8 @@ def fit_epoch_by_epoch(
 def batch_losses(log: Output) -> DataFrame:
     """The ``loss`` by ``epoch``, ``shard`` and ``batch`` of the training that wrote to ``log``."""
     by_shard = log.read_all("losses", "epoch int, task int, losses array<double>")
+    # An epoch in which a task was lost is done again, and the other shards have then logged it twice.
+    by_shard = by_shard.dropDuplicates(["epoch", "task"])
     return by_shard.select("epoch", "task", F.posexplode("losses")).toDF("epoch", "shard", "batch", "loss")
 
 

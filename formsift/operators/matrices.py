@@ -1,7 +1,7 @@
 """Conversions between Arrow batches and NumPy matrices, for use inside tasks."""
 
 from collections.abc import Iterator
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,3 +28,27 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * width, pa.int32()), matrix.ravel())
+
+
+class SparseMatrix(NamedTuple):
+    """The row, column and value of each listed entry, in order of rows. Products cost nothing for the others."""
+
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. Not even a row's last digits depend on the other rows."""
+        product, sizes = np.zeros((self.n_rows, matrix.shape[1])), np.bincount(self.rows, minlength=self.n_rows)
+        starts = np.cumsum(sizes) - sizes
+        for size in np.unique(sizes):
+            entries = starts[sizes == size, None] + np.arange(size)
+            product[sizes == size] = (self.values[entries][:, None] @ matrix[self.columns[entries]])[:, 0]
+        return product
+
+    def add_transposed_times(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add the product of the transpose with a dense matrix to ``total``."""
+        order = np.argsort(self.columns, kind="stable")
+        listed, numbers = np.unique(self.columns[order], return_inverse=True)
+        total[listed] += SparseMatrix(len(listed), numbers, self.rows[order], self.values[order]).times(matrix)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from formsift.functions.literals import constant
 from formsift.functions.numbers import finite_or_null
 from formsift.operators.features import feature_histogram, finite_part
-from formsift.operators.matrices import as_arrays, in_chunks, listed_entries
+from formsift.operators.matrices import SparseMatrix, as_arrays, in_chunks, listed_entries
 from formsift.operators.sizing import arrow_at_most
 from formsift.operators.statistics import exact_quantiles
 
 MAX_FEATURES = 100_000
 
+# A network's inputs are held within this bound, far beyond where the softmax saturates, so that logits stay finite.
+INPUT_BOUND = 1e200
+
 # A task that sums the products of all pairs of features holds a square matrix of them.
 MAX_CORRELATED_FEATURES = 5_000
 
@@ -61,7 +65,8 @@ class Scaler:
         unit = np.where(largest > smallest, largest - smallest, 1.0)
         centres, units = (constant(array.tolist(), "array<double>")[F.col("feature_index")] for array in (median, unit))
         offset, share = (value - centres) / units, F.col("n_rows") / n_rows
-        features = finite_part(histogram).gathered().groupBy("feature_index")
+        # Sorted, so that not even the last digits depend on how the rows lie.
+        features = finite_part(histogram).gathered().sortWithinPartitions("value", "n_rows").groupBy("feature_index")
         moments = features.agg(F.sum(share * offset), F.sum(share * offset * offset))
         first, second = _by_feature(moments, size, 0, 0)
         std = unit * np.sqrt(np.maximum(second - first**2, 0))
@@ -75,7 +80,8 @@ class Scaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature_index``, with the fitted values and the ``divisor``."""
-        columns = {"feature_index": np.arange(self.size), **vars(self), "divisor": self.divisor}
+        fitted = {field.name: getattr(self, field.name) for field in fields(self)}
+        columns = {"feature_index": np.arange(self.size), **fitted, "divisor": self.divisor}
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
     @property
@@ -83,18 +89,42 @@ class Scaler:
         """The number of features."""
         return len(self.mean)
 
-    @property
+    @cached_property
     def divisor(self) -> np.ndarray:
         """The deviation, or 1 for a constant feature."""
         return np.where(self.std > 0, self.std, 1.0)
 
-    def matrix(self, vectors: pa.StructArray, dtype: type = np.float64) -> np.ndarray:
+    @cached_property
+    def _centred(self) -> np.ndarray:
+        """The features whose mean exceeds their deviation. Most rows list them, and a shift would cost them digits."""
+        return np.flatnonzero(np.abs(self.mean) > self.std)
+
+    @cached_property
+    def shift(self) -> np.ndarray:
+        """What must be added to every row of ``sparse`` to give the scaled row."""
+        shift = -self.mean / self.divisor
+        shift[self._centred] = 0
+        return shift
+
+    def sparse(self, vectors: pa.StructArray) -> SparseMatrix:
+        """``matrix`` less ``shift``, which is about as sparse as the vectors, and within ``INPUT_BOUND``."""
+        centred, (rows, columns, values) = self._centred, listed_entries(vectors)
+        values = np.where(np.isfinite(values), values, self.fill_value[columns])
+        in_block, block = np.abs(self.mean[columns]) > self.std[columns], np.zeros((len(vectors), len(centred)))
+        block[rows[in_block], np.searchsorted(centred, columns[in_block])] = values[in_block]
+        apart = ~in_block & (values != 0)
+        rows = np.append(np.repeat(np.arange(len(vectors)), len(centred)), rows[apart])
+        columns = np.append(np.tile(centred, len(vectors)), columns[apart])
+        values = np.append(block - self.mean[centred], values[apart]) / self.divisor[columns]
+        order = np.argsort(rows, kind="stable")
+        return SparseMatrix(len(vectors), rows[order], columns[order], values[order].clip(-INPUT_BOUND, INPUT_BOUND))
+
+    def matrix(self, vectors: pa.StructArray) -> np.ndarray:
         """The filled and scaled dense matrix of some sparse vectors."""
         divisor = self.divisor
         rows, columns, values = listed_entries(vectors)
         values = np.where(np.isfinite(values), values, self.fill_value[columns])
-        matrix = np.empty((len(vectors), self.size), dtype)
-        matrix[:] = ((0 - self.mean) / divisor).astype(dtype)
+        matrix = np.tile((0 - self.mean) / divisor, (len(vectors), 1))
         matrix[rows, columns] = (values - self.mean[columns]) / divisor[columns]
         return matrix
 

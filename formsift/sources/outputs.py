@@ -56,14 +56,6 @@ def _matching(spark: SparkSession, folder: str, pattern: str) -> str:
     return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
 
 
-def folder_depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the full path of a folder, or of the folder that a file or a pattern starts in."""
-    fixed, *patterned = _WILDCARD.split(path)
-    file_system, location = _locate(spark, fixed + "*" if patterned else path)
-    is_folder = not patterned and file_system.getFileStatus(location).isDirectory()
-    return file_system.makeQualified(location).depth() - (not is_folder)
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -169,8 +161,8 @@ class Output:
             return version.write(name, table, partition_by)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path in the shared folder that the session names in ``spark.checkpoint.dir``."""
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder that the session names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -178,7 +170,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="formsift-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/formsift-{context.applicationId}/{name}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/formsift-{context.applicationId}"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the ``scratch_folder``."""
+    return f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def output_at(spark: SparkSession, path: str | None) -> Output:

@@ -56,6 +56,7 @@ def test_a_network_survives_the_loss_of_its_shards(spark, inputs, monkeypatch):
             return training.fit_network(data, training.Setting(hidden=8, epochs=3)).network.weights
 
     undisturbed = weights()
+    monkeypatch.setattr(training, "barrier_slots", lambda _: 0)
     losing_the_cache(spark, monkeypatch, training, "_train_shards")
     assert np.array_equal(weights(), undisturbed)
 

@@ -52,6 +52,12 @@ def inputs(spark):
     return network_inputs(spark, telling_tables(spark, 1200))
 
 
+@pytest.fixture
+def job_per_epoch(monkeypatch):
+    """As on a cluster with fewer slots than shards."""
+    monkeypatch.setattr(training, "barrier_slots", lambda _: 0)
+
+
 def unscaled_model(weights):
     return NetworkModel(Network(Shape(2, 2, 2), np.array(weights, float)), Scaler(*np.zeros((4, 2))), ["a", "b"])
 
@@ -141,6 +147,7 @@ def test_shards_stay_bounded_as_the_rows_grow():
     assert 10**12 / shards.shard_count(10**12) <= shards.MAX_SHARD_ROWS
 
 
+@pytest.mark.usefixtures("job_per_epoch")
 def test_a_restart_repeats_no_epoch_and_ignores_half_written_state(spark, inputs, tmp_path, monkeypatch):
     trained = []
     train_shards = training._train_shards
@@ -165,6 +172,7 @@ def test_plain_logged_and_resumable_trainings_are_one(spark, inputs):
     assert all(np.array_equal(other.network.weights, logged.model.network.weights) for other in others)
 
 
+@pytest.mark.usefixtures("job_per_epoch")
 @pytest.mark.parametrize("n_rows", [100, 6_500])
 def test_training_has_all_its_epochs_at_any_size_and_resumes_after_a_stop(spark, tmp_path, monkeypatch, n_rows):
     trained, train_shards = [], training._train_shards
