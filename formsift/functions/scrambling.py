@@ -6,9 +6,24 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# The five primes of XXH64.
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     values = (values ^ values >> 30) * _MULTIPLIERS[0]
     values = (values ^ values >> 27) * _MULTIPLIERS[1]
     return values ^ values >> 31
+
+
+def xxhash64(keys: np.ndarray, seed: int) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for bigints, after columns whose hash is ``seed``."""
+    lanes = keys.view(np.uint64) * _PRIMES[1]
+    state = (lanes << 31 | lanes >> 33) * _PRIMES[0] ^ np.array([seed]).view(np.uint64) + _PRIMES[4] + 8
+    state = (state << 27 | state >> 37) * _PRIMES[0] + _PRIMES[3]
+    state = (state ^ state >> 33) * _PRIMES[1]
+    state = (state ^ state >> 29) * _PRIMES[2]
+    return (state ^ state >> 32).view(np.int64)

@@ -10,7 +10,8 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant, name_at
@@ -30,26 +31,35 @@ _BUCKET_ROWS = 1_000_000
 Seed = int | str
 
 
-def random_draw(seed: Seed, *key: str) -> Column:
+def random_draw(seed: Seed | Column, *key: str) -> Column:
     """A uniform 64-bit number for each row, the same on any cluster."""
-    return F.xxhash64(F.lit(str(seed)), *key)
+    return F.xxhash64(seed if isinstance(seed, Column) else F.lit(str(seed)), *key)
+
+
+def seed_hashes(spark: SparkSession, seeds: Sequence[str]) -> list[int]:
+    """For each seed, the number with which ``scrambling.xxhash64`` gives the draws of bigint keys inside a task."""
+    hashes = spark.createDataFrame(pa.table({"seed": seeds})).select(random_draw(F.col("seed")))
+    return [row[0] for row in hashes.collect()]
 
 
 class _RandomOrder:
     """The rows of each stratum in seeded random order."""
 
-    def __init__(self, rows: DataFrame, key: str, seed: Seed, stratum: Column):
+    def __init__(self, rows: DataFrame, key: str, seed: Seed | Column, stratum: Column):
         self._rows, self._key, self._stratum = rows, key, stratum
         self._draw = random_draw(seed, key)
         self._coarse = self._histogram(rows, _SHIFTS[0], MAX_CLASSES)
         self.sizes = {name: sum(count for _, count in buckets) for name, buckets in self._coarse.items()}
 
-    def parts(self, part_sizes: Mapping[str, Sequence[int]]) -> Column:
-        """The part, from 0, that a row falls in when each stratum is cut into parts of these sizes and a rest."""
+    def cuts(self, part_sizes: Mapping[str, Sequence[int]]) -> dict[str, list[int | None]]:
+        """The draws at which each stratum's parts of these sizes end; None where no row is left after one."""
         ranks = {name: list(accumulate(sizes)) for name, sizes in part_sizes.items()}
         found = self._draws_at({(name, rank) for name in ranks for rank in ranks[name] if rank < self.sizes[name]})
-        cuts = self._by_stratum({name: [found.get((name, rank)) for rank in ranks[name]] for name in ranks})
-        n_cuts = max(map(len, ranks.values()), default=0)
+        return {name: [found.get((name, rank)) for rank in ranks[name]] for name in ranks}
+
+    def parts(self, part_sizes: Mapping[str, Sequence[int]]) -> Column:
+        """The part, from 0, that a row falls in when each stratum is cut into parts of these sizes and a rest."""
+        cuts, n_cuts = self._by_stratum(self.cuts(part_sizes)), max(map(len, part_sizes.values()), default=0)
         return sum((F.when(self._draw >= cuts[cut], 1).otherwise(0) for cut in range(n_cuts)), F.lit(0))
 
     def _by_stratum(self, numbers: Mapping[str, list]) -> Column:
@@ -120,6 +130,17 @@ def split_three_way(
     return rows.withColumn("split", name_at(SPLITS, order.parts(sizes)))
 
 
+def three_way_cuts(
+    rows: DataFrame, key: str, train: float, validation: float, seeds: Sequence[str]
+) -> dict[str, list[int]]:
+    """The draws at which ``split_three_way`` cuts, for many seeds in as many passes as one seed takes."""
+    _check_shares(train, validation)
+    drawn = rows.select(key, F.explode(constant(sorted(set(seeds)), "array<string>")).alias("_seed"))
+    order = _RandomOrder(drawn, key, F.col("_seed"), F.col("_seed"))
+    cuts = order.cuts({seed: (int(n * train), int(n * validation)) for seed, n in order.sizes.items()})
+    return {seed: [cut for cut in cuts.get(seed, ()) if cut is not None] for seed in seeds}
+
+
 def split_holdout(rows: DataFrame, key: str, test: float = 0.2, seed: Seed = SEED) -> DataFrame:
     """Add ``split``: ceil(N * test) rows to test on, and the rest to train on."""
     _check_shares(test)
