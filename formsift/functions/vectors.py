@@ -7,8 +7,10 @@ they are shuffled, stored and sent to Python in this form, and made dense only o
 
 from collections.abc import Callable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formsift.functions.numbers import finite_or_null
 
@@ -27,6 +29,30 @@ def to_sparse(dense: Column) -> Column:
     return sparse_vector(listed, F.filter(dense, lambda value: ~value.eqNullSafe(0.0)))
 
 
+def to_ml_vector(vector: Column, size: int) -> Column:
+    """A sparse vector as one of Spark ML, with NaN for a gap.
+
+    Spark has no function that builds a sparse one, but its JSON parser does, without Python and without the zeros.
+    """
+    values = F.transform(vector["values"], lambda value: F.coalesce(value, F.lit(float("nan"))))
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": vector["indices"], "values": values}
+    text = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+
+
+def from_ml_vector(vector: Column) -> Column:
+    """A dense or sparse vector of Spark ML as a sparse vector, in which NaN is a gap."""
+    parts = F.unwrap_udt(vector)
+    values = F.transform(parts["values"], lambda value: F.when(~F.isnan(value), value))
+    return F.when(parts["type"] == 0, sparse_vector(parts["indices"], values)).otherwise(to_sparse(values))
+
+
+def ml_vector_size(vector: Column) -> Column:
+    """The number of entries of a vector of Spark ML, listed or not."""
+    parts = F.unwrap_udt(vector)
+    return F.coalesce(parts["size"], F.array_size(parts["values"]))
+
+
 def _scatter(indices: Column, value_at: Callable[[Column], Column], zero: Column, size: int) -> Column:
     """An array put together from runs of zeros, which is far cheaper than an expression for each entry."""
 
