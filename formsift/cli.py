@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from formsift.plans import (
     answers,
     bayes,
+    comparison,
     evaluation,
     features,
     forest,
     ingest,
+    keywords,
     network,
     profiles,
     sampling,
@@ -28,6 +30,7 @@ from formsift.sources.outputs import output_at
 _MODULES = (
     ingest,
     answers,
+    keywords,
     profiles,
     features,
     sampling,
@@ -36,6 +39,7 @@ _MODULES = (
     network,
     tuning,
     evaluation,
+    comparison,
     studies,
     streams,
 )

@@ -70,7 +70,7 @@ class FeatureSpace:
     def __init__(self, keyword_lists: DataFrame):
         in_use = keyword_lists.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS))
         self._lists = in_use.select("dictionary", "pos", "keyword")
-        listed = sorted(collect_at_most(self._lists, MAX_KEYWORDS, "keywords"))
+        listed = sorted(collect_at_most(self._lists, MAX_KEYWORDS, "keywords; match_keywords takes any number"))
         self.keywords = {name: [] for name in DICTIONARY_QUESTIONS}
         for dictionary, _, keyword in listed:
             self.keywords[dictionary].append(keyword)
