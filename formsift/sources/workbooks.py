@@ -1,7 +1,8 @@
 """Keyword lists from spreadsheet workbooks.
 
-Spark has no source for .xlsx files. Each workbook is one row of binary content, and a task reads
-the cell values that it needs from the XML inside. Formulas, styles and dates are not interpreted.
+Spark has no source for .xlsx files. Each workbook is one row of binary content, and a task streams
+through the XML inside, holding one row of a sheet at a time. Cells and shared strings come out as rows and
+are joined by Spark, so a task's memory does not grow with a sheet. Formulas, styles and dates are not interpreted.
 """
 
 import io
@@ -9,24 +10,39 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from formsift.operators.ordering import number_rows
 from formsift.questionnaire import DICTIONARY_SHEETS
 from formsift.sources.outputs import Output, materialize
 
+# The most that a part of a workbook may unpack to, and the most XML for one row or string.
+MAX_PART_BYTES = 2 << 30
+MAX_ELEMENT_BYTES = 8 << 20
+
+_READ_BYTES = 1 << 16
+_BATCH_ROWS = 1024
+
+# A cell has a dictionary, its place in the column, and either a text or the number of a shared string. A shared string
+# has that number and a text. A reason tells why a workbook is unusable, whatever came out of it before.
 _PARSED = pa.schema(
-    [
-        ("workbook_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("lists", pa.map_(pa.string(), pa.list_(pa.string()))),
-        ("reason", pa.string()),
-    ]
+    {
+        "workbook_id": pa.int64(),
+        "file_name": pa.string(),
+        "dictionary": pa.string(),
+        "place": pa.int64(),
+        "string": pa.int64(),
+        "text": pa.string(),
+        "reason": pa.string(),
+    }
 )
 
 # What the standard library raises for a damaged, encrypted or incomplete archive.
@@ -64,54 +80,104 @@ def _column_number(address: str) -> int:
     return number
 
 
+def _value(cell: ElementTree.Element) -> str | int:
+    """A cell's text, or the number of the shared string that has it."""
+    kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
+    if kind == "inlineStr":
+        return "".join(map(_plain_text, cell.iterfind("{*}is")))
+    if value and kind == "s":
+        return range(MAX_PART_BYTES).index(int(value))
+    if value and kind == "n" and not value.isdigit():
+        return str(int(float(value)) if float(value).is_integer() else float(value))
+    return _unescaped(value)
+
+
+def _cells(row: ElementTree.Element) -> dict[int, ElementTree.Element]:
+    cells, number = {}, 0
+    for cell in row.iterfind("{*}c"):
+        number = _column_number(cell.get("r", "")) or number + 1
+        cells[number] = cell
+    return cells
+
+
 class _Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        links = {link.get("Id"): link.attrib for link in self._part("_rels/workbook.xml.rels")}
-        self._sheets = {
-            sheet.get("name"): links[value]["Target"]
-            for sheet in self._part("workbook.xml").iterfind("{*}sheets/{*}sheet")
-            for attribute, value in sheet.items()
-            if attribute.endswith("}id")
-        }
-        self._strings = [
-            _plain_text(string)
-            for link in links.values()
-            if link["Type"].endswith("/sharedStrings")
-            for string in self._part(link["Target"]).iterfind("{*}si")
-        ]
-
-    def column(self, sheet: str, heading: str) -> list[str]:
-        """The non-empty cells below the leftmost such heading, top down."""
-        if sheet not in self._sheets:
-            raise _Unusable(f"no sheet '{sheet}'")
-        rows = self._part(self._sheets[sheet]).findall("{*}sheetData/{*}row")
+
+    def _elements(self, target: str, name: str) -> Iterator[ElementTree.Element]:
+        """A part's elements of one name, in order. All that has been passed is taken out of the tree."""
+        entry = self._archive.getinfo(posixpath.normpath(posixpath.join("/xl", target))[1:])
+        if entry.file_size > MAX_PART_BYTES:
+            raise _Unusable(f"{entry.filename} unpacks to more than {MAX_PART_BYTES:,} bytes")
+        parser, parents, wanted, held = ElementTree.XMLPullParser(("start", "end")), [], None, 0
+        with self._archive.open(entry) as part:
+            for xml in chain(iter(partial(part.read, _READ_BYTES), b""), [b""]):
+                if (held := held + len(xml)) > MAX_ELEMENT_BYTES:
+                    raise _Unusable(f"{entry.filename} has an element of more than {MAX_ELEMENT_BYTES:,} bytes")
+                if xml:
+                    parser.feed(xml)
+                else:
+                    parser.close()
+                for event, element in parser.read_events():
+                    if wanted is None and event == "start":
+                        parents.append(element)
+                        wanted = element if element.tag.rpartition("}")[2] == name else None
+                    elif wanted is None or element is wanted:
+                        if wanted is not None:
+                            yield wanted
+                        parents.pop()
+                        wanted, held = None, 0
+                        if parents:
+                            del parents[-1][0]
+
+    def _targets(self, is_wanted: Callable[[Mapping[str, str]], bool]) -> Iterator[str]:
+        links = self._elements("_rels/workbook.xml.rels", "Relationship")
+        return (link.attrib["Target"] for link in links if is_wanted(link.attrib))
+
+    def strings(self) -> Iterator[tuple[int, ElementTree.Element]]:
+        """The shared strings with their numbers."""
+        parts = self._targets(lambda link: link["Type"].endswith("/sharedStrings"))
+        return enumerate(chain.from_iterable(self._elements(part, "si") for part in parts))
+
+    def rows(self, name: str) -> Iterator[ElementTree.Element]:
+        """The stored rows of a sheet."""
+        for sheet in self._elements("workbook.xml", "sheet"):
+            if sheet.get("name") == name:
+                ids = [value for attribute, value in sheet.items() if attribute.endswith("}id")]
+                (part,) = self._targets(lambda link: link["Id"] in ids)
+                return self._elements(part, "row")
+        raise _Unusable(f"no sheet '{name}'")
+
+
+def _parse(content: bytes | None, sheets: Mapping[str, tuple[str, str]]) -> Iterator[dict]:
+    """The cells below the leftmost heading of each dictionary, and then the shared strings."""
+    if content is None:
+        raise _Unusable("no content")
+    workbook = _Workbook(content)
+    rows = {dictionary: workbook.rows(sheet) for dictionary, (sheet, _) in sheets.items()}
+    headings = {dictionary: {} for dictionary in sheets}
+    for dictionary in sheets:
         # Empty rows are not stored, so the first stored row need not be row 1.
-        headings = self._cells(rows[0]) if rows and rows[0].get("r", "1") == "1" else {}
-        headed = [number for number, text in headings.items() if text == heading]
+        if (first := next(rows[dictionary], None)) is not None and first.get("r", "1") == "1":
+            headings[dictionary] = {number: _value(cell) for number, cell in _cells(first).items()}
+    shared = {value for row in headings.values() for value in row.values() if isinstance(value, int)}
+    early = islice(workbook.strings(), max(shared, default=-1) + 1)
+    texts, n_needed = {number: _plain_text(string) for number, string in early if number in shared}, 0
+
+    for dictionary, (sheet, heading) in sheets.items():
+        headed = [number for number, value in headings[dictionary].items() if texts.get(value, value) == heading]
         if not headed:
             raise _Unusable(f"no column '{heading}' on sheet '{sheet}'")
-        return [text for row in rows[1:] if (text := self._cells(row).get(min(headed)))]
-
-    def _part(self, target: str) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
-
-    def _cells(self, row: ElementTree.Element) -> dict[int, str]:
-        cells, number = {}, 0
-        for cell in row.iterfind("{*}c"):
-            number = _column_number(cell.get("r", "")) or number + 1
-            cells[number] = self._text(cell)
-        return cells
-
-    def _text(self, cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
-        if kind == "inlineStr":
-            return "".join(map(_plain_text, cell.iterfind("{*}is")))
-        if value and kind == "s":
-            return self._strings[int(value)]
-        if value and kind == "n" and not value.isdigit():
-            return str(int(float(value)) if float(value).is_integer() else float(value))
-        return _unescaped(value)
+        cells = (_cells(row).get(min(headed)) for row in rows[dictionary])
+        for place, value in enumerate(_value(cell) for cell in cells if cell is not None):
+            if isinstance(value, int):
+                n_needed = max(n_needed, value + 1)
+            yield {"dictionary": dictionary, "place": place, "string" if isinstance(value, int) else "text": value}
+    for number, string in workbook.strings():
+        n_needed -= 1
+        yield {"string": number, "text": _plain_text(string)}
+    if n_needed > 0:
+        raise LookupError("a cell refers to a string that is missing")
 
 
 def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -123,38 +189,36 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_workbooks(workbooks: DataFrame, sheets: Mapping[str, tuple[str, str]] = DICTIONARY_SHEETS) -> DataFrame:
-    """One row per workbook, with either its ``lists`` by dictionary name or the ``reason`` why it has none."""
+    """The cells of the lists, the shared strings and the ``reason`` why a workbook is unusable, as rows of one table."""
 
-    def parse(content: bytes | None) -> dict:
-        if content is None:
-            return {"reason": "no content"}
+    def parse(upload: dict) -> Iterator[dict]:
         try:
-            workbook = _Workbook(content)
-            return {"lists": [(name, workbook.column(*place)) for name, place in sheets.items()]}
+            yield from (found | {"workbook_id": upload["workbook_id"]} for found in _parse(upload["content"], sheets))
         except _Unusable as lack:
-            return {"reason": str(lack)}
+            yield upload | {"reason": str(lack), "content": None}
         except _DAMAGE as error:
-            return {"reason": f"unreadable: {error}"}
+            yield upload | {"reason": f"unreadable: {error}", "content": None}
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([row | parse(row["content"]) for row in batch.to_pylist()], _PARSED)
+        found = (row for batch in batches for upload in batch.to_pylist() for row in parse(upload))
+        while rows := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
-    return workbooks.select("workbook_id", "file_name", "content").mapInArrow(
-        parse_all, "workbook_id bigint, file_name string, lists map<string,array<string>>, reason string"
-    )
+    return workbooks.select("workbook_id", "file_name", "content").mapInArrow(parse_all, from_arrow_schema(_PARSED))
 
 
 def load_workbooks(workbooks: DataFrame, output: Output) -> DataFrame:
     """Write the tables ``keywords`` and ``quarantine``, and return the first."""
     parsed = materialize(parse_workbooks(workbooks))
-    keywords = (
-        parsed.select("workbook_id", F.explode("lists").alias("dictionary", "keywords"))
-        .select("workbook_id", "dictionary", F.posexplode("keywords").alias("pos", "keyword"))
-        .withColumn("pos", F.col("pos").cast("bigint"))
-    )
+    unusable = parsed.where(F.col("reason").isNotNull()).select("workbook_id", "file_name", "reason")
+    strings = parsed.where(F.col("dictionary").isNull()).select("workbook_id", "string", "text")
+    cells = parsed.where(F.col("dictionary").isNotNull()).join(unusable, "workbook_id", "left_anti")
+    filled = cells.unionByName(cells.drop("text").join(strings, ["workbook_id", "string"])).where(F.col("text") != "")
+    # A sheet has at most about a million rows, so one task can number a list.
+    pos = F.row_number().over(Window.partitionBy("workbook_id", "dictionary").orderBy("place")).cast("bigint") - 1
+    keywords = filled.select("workbook_id", "dictionary", pos.alias("pos"), F.col("text").alias("keyword"))
     with output.new_version() as version:
-        version.write("quarantine", parsed.where(F.col("reason").isNotNull()).drop("lists"))
+        version.write("quarantine", unusable)
         return version.write("keywords", keywords)
 
 

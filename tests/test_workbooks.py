@@ -1,8 +1,11 @@
 """The workbooks here, the damaged ones included, are made up for the tests."""
 
 import os
+import tracemalloc
 
 from formsift.plans.ingest import read_keyword_workbooks
+from formsift.questionnaire import DICTIONARY_SHEETS
+from formsift.sources import workbooks
 from formsift.sources.inputs import FileInputs
 from formsift.sources.outputs import output_at
 from tests.comparing import rows_of
@@ -56,6 +59,40 @@ def test_unusable_workbooks_are_set_aside(spark, tmp_path):
     ]
 
 
+def long_list(n_rows):
+    """A workbook whose drinks are shared strings, in the reverse of their order."""
+    drinks = [f'<c t="s"><v>{n_rows - 1 - row}</v></c>'.encode() for row in range(n_rows)]
+    sheets = keyword_sheets({"ingredient": [], "movie": [], "drink": drinks})
+    return workbook(sheets, (f"<si><t>drink {number}</t></si>" for number in range(n_rows)))
+
+
+def test_a_long_list_is_read_in_flat_memory(spark):
+    def peak_bytes(content):
+        tracemalloc.start()
+        for _ in workbooks._parse(content, DICTIONARY_SHEETS):
+            pass
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(long := long_list(50_000)) < 1.3 * peak_bytes(long_list(5_000))
+    assert rows_of(load(spark, [long])) == [(0, "drink", pos, f"drink {49_999 - pos}") for pos in range(50_000)]
+
+
+def test_oversized_parts_and_late_damage_leave_no_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_PART_BYTES", 1_000_000)
+    monkeypatch.setattr(workbooks, "MAX_ELEMENT_BYTES", 200_000)
+    last_cells = ["x" * 1_000_000, "x" * 400_000, b'<c t="s"><v>7</v></c>', b'<c t="s"><v>-1</v></c>', b"<c><v></c>"]
+    contents = [workbook(keyword_sheets() | {"Q6 Drink": [["Drink"], ["tea"], [cell]]}) for cell in last_cells]
+    assert load(spark, contents, str(tmp_path)).collect() == []
+    reasons = [reason.split(":")[0] for *_, reason in rows_of(output_at(spark, str(tmp_path)).read("quarantine"))]
+    assert reasons == [
+        "xl/worksheets/3.xml unpacks to more than 1,000,000 bytes",
+        "xl/worksheets/3.xml has an element of more than 200,000 bytes",
+        *["unreadable"] * 3,
+    ]
+
+
 def test_the_most_recently_saved_workbook_of_a_folder_gives_the_lists(spark, tmp_path):
     (tmp_path / "a new draft.xlsx").write_bytes(workbook(keyword_sheets()))
     (tmp_path / "old.xlsx").write_bytes(workbook(keyword_sheets({"ingredient": ["a"], "movie": ["b"], "drink": ["c"]})))
