@@ -5,13 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from formsift.operators.labels import labelled
 from formsift.questionnaire import QUESTIONS
 from formsift.sources.by_label import write_by_label
-from formsift.sources.csv_files import read_chunks
-from formsift.sources.exports import audit_uploads, load_new_uploads, write_records
+from formsift.sources.csv_files import read_uploads
+from formsift.sources.exports import Loaded, audit_uploads, load_new_files, load_new_uploads, write_records
+from formsift.sources.inputs import FileInputs
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import Tables, read_table
 from formsift.sources.workbooks import load_workbooks
 
 
+def _load_exports(spark: SparkSession, data: Tables, output: str | None) -> Loaded:
+    if isinstance(data, FileInputs) and data.exports:
+        return load_new_files(data.exports, output_at(spark, output))
+    return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output))
+
+
 def response_file_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Check the shape of every CSV export before loading: its header, and its short and over-long records."""
     return audit_uploads(read_table(spark, data, "response_files"))
@@ -21,9 +28,9 @@ def ingest_response_files(spark: SparkSession, data: Tables, output: str | None
     """Load the CSV exports into one response table, and set malformed files and records aside with a reason.
 
     An upload is loaded once, so the job can be run whenever more files have come. A file that is sent again
-    under its old name with other lines is a new upload.
+    under its old name with any change is a new upload.
     """
-    return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).responses
+    return _load_exports(spark, data, output).responses
 
 
 def ingest_large_export(spark: SparkSession, data: Tables, file: str, output: str | None = None) -> DataFrame:
@@ -32,7 +39,7 @@ def ingest_large_export(spark: SparkSession, data: Tables, file: str, output: st
     Many tasks read the file at once, although its quoted answers may hold line breaks.
     """
     with output_at(spark, output).new_version() as version:
-        loaded = write_records(read_chunks(spark, file), version)
+        loaded = write_records(read_uploads(spark, file), version)
         if loaded.file_ids.count() != 1:
             raise ValueError(f"{file} is not one file; ingest_response_files loads any number of them")
     return loaded.responses.drop("file_id")
@@ -40,7 +47,7 @@ def ingest_large_export(spark: SparkSession, data: Tables, file: str, output: st
 
 def quarantined_records(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Load the CSV exports and list what was set aside, so that the collection sites can send it again."""
-    return load_new_uploads(read_table(spark, data, "response_files"), output_at(spark, output)).quarantine
+    return _load_exports(spark, data, output).quarantine
 
 
 def read_keyword_workbooks(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ from formsift.operators.features import (
 )
 from formsift.operators.labels import labelled
 from formsift.operators.scaling import Scaler
-from formsift.operators.sizing import collect_at_most
 from formsift.plans.shared import feature_space, fit_scaler, read_stop_words, stored_forest, stored_network
-from formsift.sources.csv_files import empty_files, read_chunks
+from formsift.sources.csv_files import as_uploads, stream_ranges
 from formsift.sources.exports import all_loaded, unseen_uploads, write_records
-from formsift.sources.outputs import Output, Version, literal_path, output_at
+from formsift.sources.outputs import Output, Version, output_at
 from formsift.sources.tables import Tables, read_table
-from formsift.streaming.feeds import FILES_PER_BATCH, once_each, replay, stream_file_paths, stream_table_folder
+from formsift.streaming.export_table import ExportTable
+from formsift.streaming.feeds import once_each, replay, stream_table_folder
 from formsift.streaming.rare import release_shared
 from formsift.streaming.runner import append_stream, merge_stream
 
@@ -40,11 +40,12 @@ def _new_forms(spark: SparkSession, data: Tables, output: Output, feed: str | No
     return once_each(delivered, "submission_id")
 
 
-def _landed_files(batch: DataFrame, feed: str) -> DataFrame:
-    """The uploads that a batch of paths names, and the folder's files of zero bytes, which no batch does."""
-    paths = [literal_path(row.path) for row in collect_at_most(batch, FILES_PER_BATCH, "files in a batch")]
-    empty = empty_files(batch.sparkSession, feed)
-    return read_chunks(batch.sparkSession, feed, paths).unionByName(empty) if paths else empty
+def _new_exports(spark: SparkSession, data: Tables, output: Output, feed: str | None) -> DataFrame:
+    if feed:
+        return stream_ranges(spark, feed)
+    if "path" in (stored := read_table(spark, data, "response_files")).columns:
+        raise ValueError("give a folder of CSV files to this job as its feed")
+    return replay(stored, "response_files", output / "replay")
 
 
 def _pinned_space(spark: SparkSession, data: Tables, output: Output) -> FeatureSpace:
@@ -63,23 +64,39 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Load CSV exports as they land, each once, and set malformed files and records aside with a reason.
 
-    A stream looks at each path once, so files must land whole, and one that is sent again needs a new name.
+    A file that is sent again under its old name with any change is a new upload, so files must land whole.
     """
     folder = output_at(spark, output)
-    if feed:
-        stream = stream_file_paths(spark, feed)
-    elif "chunk" in (stored := read_table(spark, data, "response_files")).columns:
-        raise ValueError("give a folder of CSV files to this job as its feed")
-    else:
-        stream = replay(stored, "response_files", folder / "replay")
 
     def load(batch: DataFrame, version: Version) -> None:
-        write_records(unseen_uploads(_landed_files(batch, feed) if feed else batch, folder), version)
+        write_records(unseen_uploads(as_uploads(batch) if feed else batch, folder), version)
 
-    merge_stream(stream, folder, load, every)
+    merge_stream(_new_exports(spark, data, folder, feed), folder, load, every)
     return all_loaded(folder).responses
 
 
+def stream_resent_exports(
+    spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the response table in step with exports that sites correct and send again under the same name.
+
+    An export's rows are those of its latest upload that is not rejected: latest by ``file_id`` in the stored table,
+    and by the time of modification in a folder. Malformed files and records are set aside with a reason.
+    """
+    table = ExportTable(output_at(spark, output))
+
+    def merge(batch: DataFrame, version: Version) -> None:
+        if feed:
+            uploads = as_uploads(batch).withColumn("sent", F.col("modified"))
+        else:
+            content_id = F.xxhash64("file_name", F.sha2("content", 256))
+            uploads = batch.withColumns({"sent": F.col("file_id"), "file_id": content_id})
+        table.merge(uploads, version)
+
+    merge_stream(_new_exports(spark, data, table.output, feed), table.output, merge, every)
+    return table.responses()
+
+
 def stream_features(
     spark: SparkSession, data: Tables, output: str | None = None, feed: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -1,144 +1,107 @@
 """Reading CSV files of any size, with quoted line breaks, in many tasks at once.
 
-Files are read by lines, split by split, and become *chunks* of whole lines. Whether a chunk starts inside quotes
-depends on all chunks before it, so each is first examined for both cases. Running totals over those small
-findings give every chunk's true state, and a chunk that starts inside a record hands the rest of that record back.
+Whether a range of a file starts inside quotes depends on all ranges before it. The source surveys each for both cases,
+and running totals over those findings give every range's true state and the number of its first record. The ranges
+are then read a second time. Only the findings are shuffled, one small row for several megabytes.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from formsift.functions.delimited import csv_records, ends_in_quotes, rest_of_record
-from formsift.operators.sizing import lookup, measure
-from formsift.session import many_small_files
-from formsift.sources.outputs import folder_depth, materialize
-
-CHUNK_BYTES = 1 << 16
-
-# Chunks are ordered by the split that they came from and their number in the task that read it.
-_CHUNK = "struct<split bigint, number bigint>"
-
-
-def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_chunks = 0
-    for lines in (lines for lines in batches if len(lines)):
-        part = np.cumsum(pc.binary_length(lines["line"]).to_numpy() + 1) // CHUNK_BYTES
-        origins = np.column_stack([lines["file"], lines["split"], part])
-        firsts = np.flatnonzero(np.append(True, (origins[1:] != origins[:-1]).any(axis=1)))
-        grouped = pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines["line"])
-        order = [lines["split"].take(firsts), n_chunks + np.arange(len(firsts))]
-        chunk = pa.StructArray.from_arrays(order, ["split", "number"])
-        yield pa.record_batch({"file": origins[firsts, 0], "chunk": chunk, "content": pc.binary_join(grouped, b"\n")})
-        n_chunks += len(firsts)
-
-
-def _file_key(path: Column | str) -> Column:
-    """A file within one listing. Scans and listings spell the start of a path differently."""
-    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file")
-
-
-def _listed(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file of a scan, even one of zero bytes, which gives the scan no row."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(table, spark).toDF("path").withColumn("file", _file_key("path"))
-
-
-def _identified(files: DataFrame, folder: str) -> DataFrame:
-    """Add ``file_name``, and ``file_id`` from the ``path`` below the folder and the ``digest``."""
-    above = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{folder_depth(files.sparkSession, folder)}}}"
-    file_id = F.xxhash64(F.regexp_replace("path", above, ""), "digest")
-    return files.withColumns({"file_id": file_id, "file_name": F.substring_index("path", "/", -1)})
-
-
-def _as_chunks(files: DataFrame) -> DataFrame:
-    one_chunk = {"chunk": F.struct(F.lit(0), F.lit(0)).cast(_CHUNK), "content": F.lit("")}
-    return files.select("file_id", "file_name").withColumns(one_chunk)
-
-
-def read_chunks(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """``file_id``, ``file_name``, ``chunk`` and ``content`` for a file, a pattern, or a folder and its subfolders.
-
-    A file is known by its path below ``folder`` and a digest of its lines. So it keeps its id when the folder is
-    moved, and gets a new one when it is sent again with other lines. ``only`` names the files to read.
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from formsift.operators.sizing import measure
+from formsift.sources import csv_source
+from formsift.sources.csv_ranges import PIECE_BYTES, FileRange
+from formsift.sources.csv_source import OPEN_BYTES, TASK_BYTES, CsvExports, Listing, list_files
+from formsift.sources.outputs import full_path
+
+_RUN = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "records": pa.list_(pa.binary()),
+        "header": pa.binary(),
+        "n_before": pa.int64(),
+        "is_first": pa.bool_(),
+    }
+)
+
+
+def _options(spark: SparkSession, path: str) -> dict[str, object]:
+    spark.dataSource.register(CsvExports)
+    cores = spark.sparkContext.defaultParallelism
+    return {"format": CsvExports.name(), "path": path, "cores": cores, "range_bytes": csv_source.RANGE_BYTES}
+
+
+def stream_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """The surveyed ranges of each file that lands or changes. ``as_uploads`` takes a batch of them."""
+    return spark.readStream.load(**_options(spark, full_path(spark, path)))
+
+
+def read_uploads(
+    spark: SparkSession, path: str, since: Listing | None = None, until: Listing | None = None
+) -> DataFrame:
+    """``as_uploads`` for a file, a pattern, or a folder and its subfolders, less the files that ``since`` has."""
+    path = full_path(spark, path)
+    listings = {"since": json.dumps(since or {}), "until": json.dumps(list_files(path) if until is None else until)}
+    lost = F.min(F.when(F.col("digest").isNull(), F.col("path")))
+    ranges = measure(spark.read.load(**_options(spark, path), **listings), lost=lost)
+    if ranges.totals["lost"]:
+        raise OSError(f"{ranges.totals['lost']} changed while it was being read")
+    return as_uploads(ranges.table)
+
+
+def as_uploads(ranges: DataFrame) -> DataFrame:
+    """Each range with ``file_id``, ``file_name``, whether it ``starts_inside`` quotes and its ``n_before`` records.
+
+    A file is known by its name below the folder and a digest of its bytes in order. So it keeps its id when it is
+    touched or the folder is moved, and gets a new one when anything in it changes. A file that changed while it was
+    surveyed is left out, as the next listing will have it.
     """
-    with many_small_files(spark):
-        scan = spark.read.text(list(only or [folder]), lineSep="\n", recursiveFileLookup=True)
-    split, line = F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("line")
-    lines = scan.select(_file_key("_metadata.file_path"), split, line)
-    digest = F.sum(F.xxhash64("line").cast("decimal(20, 0)")).alias("digest")
-    digests = lines.groupBy("file").agg(digest, F.count("*").alias("n_lines"))
-    files = measure(_identified(_listed(scan).join(digests, "file", "left"), folder).drop("path", "digest"))
-
-    chunks = lines.mapInArrow(_join_lines, f"file bigint, chunk {_CHUNK}, content binary")
-    content = F.concat(F.col("content").cast("string"), F.lit("\n")).alias("content")
-    chunks = lookup(chunks, files, ["file"], "n_lines").select("file_id", "file_name", "chunk", content)
-    return chunks.unionByName(_as_chunks(files.table.where(F.col("n_lines").isNull())))
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``read_chunks`` gives for the files of zero bytes, found without reading the others."""
-    with many_small_files(spark):
-        scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    empty = _listed(scan).join(scan.select(_file_key("_metadata.file_path")), "file", "left_anti")
-    return _as_chunks(_identified(empty.withColumn("digest", F.lit(None)), folder))
-
-
-def _with_quote_states(chunks: DataFrame) -> DataFrame:
-    """Add ``head``, the length of the part that ends an earlier record, and the ``owner`` chunk where that began."""
-    content = F.col("content")
-    findings = chunks.select(
-        "file_id",
-        "chunk",
-        ends_in_quotes(content).cast("int").alias("if_outside"),
-        ends_in_quotes(F.concat(F.lit('"'), content)).cast("int").alias("if_inside"),
-        F.length(rest_of_record(content)).alias("rest"),
-        F.length(content).alias("size"),
-    )
-    # A chunk either fixes the state, whatever it was, or passes it on, or flips it.
-    so_far = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    flips, fixes = F.col("if_outside") > F.col("if_inside"), F.col("if_outside") == F.col("if_inside")
-    last_fixed = F.last(F.when(fixes, F.col("if_outside") + F.col("n_flips")), ignorenulls=True).over(before)
-    starts_inside = (F.zeroifnull(last_fixed) + F.col("n_flips") - flips.cast("int")) % 2 == 1
-    begins_record = F.col("head") < F.col("size")
-    states = (
-        findings.withColumn("n_flips", F.sum(flips.cast("int")).over(so_far))
-        .withColumn("head", F.when(starts_inside, F.col("rest")).otherwise(0))
-        .withColumn("owner", F.last(F.when(begins_record, F.col("chunk")), ignorenulls=True).over(before))
+    in_file = Window.partitionBy("path")
+    before = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # A range either fixes the state, whatever it was, or passes it on, or flips it.
+    if_outside, if_inside, n_flips = F.col("open_if_outside"), F.col("open_if_inside"), F.col("n_flips")
+    last_fixed = F.last(F.when(if_outside == if_inside, if_outside + n_flips), ignorenulls=True).over(before)
+    n_records = F.when(F.col("starts_inside"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
+    is_whole, digest = F.bool_and(F.col("digest").isNotNull()).over(in_file), F.bit_xor("digest").over(in_file)
+    return (
+        ranges.withColumn("n_flips", F.zeroifnull(F.count_if(if_outside > if_inside).over(before)))
+        .withColumn("starts_inside", (F.zeroifnull(last_fixed) + n_flips) % 2 == 1)
+        .withColumn("n_before", F.zeroifnull(F.sum(n_records).over(before)))
+        .withColumn("file_id", F.when(is_whole, F.xxhash64("file_name", digest)))
+        .where(F.col("file_id").isNotNull())
+        .select("file_id", "file_name", *FileRange._fields, "starts_inside", "n_before")
     )
-    continuing = states.where(F.col("head") > 0).select("file_id", "chunk", "head", "owner")
-    return chunks.join(continuing, ["file_id", "chunk"], "left").fillna(0, ["head"])
 
 
-def whole_records(chunks: DataFrame) -> DataFrame:
+def _read_runs(piece_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        part = FileRange(*map(row.get, FileRange._fields))
+        run = row | {"header": part.header(), "is_first": part.start == 0}
+        for records in part.records(row["starts_inside"], piece_bytes):
+            yield pa.RecordBatch.from_pylist([run | {"records": records}], _RUN)
+            run |= {"n_before": run["n_before"] + len(records), "is_first": False}
+        if run["is_first"]:
+            yield pa.RecordBatch.from_pylist([run | {"records": []}], _RUN)
+        if not part.is_current():
+            raise OSError(f"{part.path} changed while it was being read")
+
+
+def whole_records(uploads: DataFrame) -> DataFrame:
     """``file_id``, ``file_name`` and a run of ``records``, with the file's ``header`` and ``n_before`` records.
 
     ``is_first`` marks one row of every file, also of one without records.
     """
-    content, head = F.col("content"), F.col("head")
-    own = F.struct(F.col("chunk").alias("owner"), F.substr(content, head + 1).alias("text"))
-    handed_back = F.struct("owner", F.left(content, head).alias("text"))
-    both = F.inline(F.when(head > 0, F.array(own, handed_back)).otherwise(F.array(own)))
-    pieces = _with_quote_states(materialize(chunks)).select("file_id", "file_name", "chunk", both)
-    # The line reader has removed the byte-order mark. After a blank line, no other character can pass for one.
-    text = F.concat(F.lit("\n"), F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "text")))["text"], ""))
-    texts = pieces.groupBy("file_id", "file_name", "owner").agg(text.alias("text"))
-    runs = materialize(texts.select("file_id", "file_name", "owner", csv_records(F.col("text")).alias("records")))
-
-    in_file, size = Window.partitionBy("file_id").orderBy("owner"), F.col("size")
-    sizes = runs.select("file_id", "owner", F.size("records").alias("size"), F.get("records", 0).alias("first"))
-    places = sizes.select(
-        "file_id",
-        "owner",
-        (F.sum(size).over(in_file) - size).alias("n_before"),
-        (F.row_number().over(in_file) == 1).alias("is_first"),
-        F.min_by("first", F.when(size > 0, F.col("owner"))).over(Window.partitionBy("file_id")).alias("header"),
-    )
-    return runs.join(places, ["file_id", "owner"]).drop("owner")
+    ranges = measure(uploads, size=F.sum(F.least("end", "size") - F.col("start") + OPEN_BYTES))
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(ranges.n_rows, cores), math.ceil((ranges.totals["size"] or 0) / TASK_BYTES))
+    read = partial(_read_runs, min(PIECE_BYTES, csv_source.RANGE_BYTES))
+    runs = ranges.table.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RUN))
+    return runs.withColumns({"records": runs["records"].cast("array<string>"), "header": runs["header"].cast("string")})

@@ -1,9 +1,10 @@
 """Raw CSV exports: checking their shape and loading their records.
 
 An upload is a row of ``file_id``, ``file_name`` and ``content``. One that is read from a file is instead
-several such rows, ordered by a column ``chunk`` (see ``csv_files``), so that it can be of any size.
+a row for each range of bytes at its ``path`` (see ``csv_files``), so that it can be of any size.
 """
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,8 @@ from formsift.operators.ordering import number_rows
 from formsift.operators.sizing import lookup
 from formsift.questionnaire import EXPORT_COLUMNS
 from formsift.sources import csv_files
-from formsift.sources.outputs import Output, Version
+from formsift.sources.csv_source import list_files
+from formsift.sources.outputs import Output, Version, full_path, read_file, write_file
 from formsift.sources.tables import FORM_COLUMNS, spread
 
 # Values by which spreadsheets and statistics tools mark a missing cell.
@@ -59,7 +61,7 @@ _RECORD_BITS = 36
 
 def _whole_records(uploads: DataFrame) -> DataFrame:
     """What ``csv_files.whole_records`` gives, for uploads in either form."""
-    if "chunk" in uploads.columns:
+    if "path" in uploads.columns:
         return csv_files.whole_records(uploads)
     files = spread(uploads, "file_id").select("file_id", "file_name", csv_records(F.col("content")).alias("records"))
     return files.withColumns({"header": F.get("records", 0), "n_before": F.lit(0), "is_first": F.lit(True)})
@@ -82,10 +84,10 @@ def split_records(uploads: DataFrame) -> DataFrame:
 def _spread_records(uploads: DataFrame) -> DataFrame:
     """``split_records``, dealt out over all cores in case one cell holds most of them.
 
-    That shuffle is left out for chunks, and for an input so large that no cell can be more than one core's share.
+    That shuffle is left out for ranges, and for an input so large that no cell can be more than one core's share.
     """
     records = split_records(uploads)
-    if "chunk" in uploads.columns:
+    if "path" in uploads.columns:
         return records
     cores, splits = uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions()
     return records if splits >= cores * _SPLITS_PER_FILE else records.repartition(max(cores, splits), *RECORD_KEY)
@@ -175,6 +177,18 @@ def load_new_uploads(uploads: DataFrame, output: Output) -> Loaded:
     return all_loaded(output)
 
 
+def load_new_files(path: str, output: Output) -> Loaded:
+    """``load_new_uploads`` for CSV files. One whose size and time are those of the last run is not even opened."""
+    spark, path, since = output.spark, full_path(output.spark, path), None
+    if (versions := output.versions_since("listing.json")) and versions[0].has("listing.json"):
+        since = json.loads(read_file(spark, f"{versions[0].path}/listing.json")).get(path)
+    listing = list_files(path)
+    with output.new_version() as version:
+        write_records(unseen_uploads(csv_files.read_uploads(spark, path, since, listing), output), version)
+        write_file(spark, f"{version.path}/listing.json", json.dumps({path: listing}).encode())
+    return all_loaded(output)
+
+
 def with_row_ids(records: DataFrame) -> DataFrame:
     """Accepted records as ``responses``: their key becomes a unique bigint ``row_id`` that rises within each file."""
     sizes = records.groupBy("file_id").agg(F.count("*").alias("n_records"))

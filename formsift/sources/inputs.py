@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from formsift.sources.csv_files import read_chunks
+from formsift.sources.csv_files import read_uploads
 from formsift.sources.exports import load_uploads, with_row_ids
 from formsift.sources.outputs import Output, materialize, output_at
 from formsift.sources.tables import SCHEMAS, read_table, small_table
@@ -44,10 +44,10 @@ class FileInputs:
 
     def _load(self, name: str) -> DataFrame:
         if name == "responses" and self.responses:
-            records = load_uploads(read_chunks(self.spark, self.responses), self._kept(name)).responses
+            records = load_uploads(read_uploads(self.spark, self.responses), self._kept(name)).responses
             return materialize(with_row_ids(records))
         if name == "response_files" and self.exports:
-            return read_chunks(self.spark, self.exports)
+            return read_uploads(self.spark, self.exports)
         if name == "keyword_workbooks" and self.workbooks:
             return read_workbook_folder(self.spark, self.workbooks)
         if name == "keyword_lists" and self.workbooks:

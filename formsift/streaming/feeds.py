@@ -7,14 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.session import many_small_files
 from formsift.sources.outputs import Output
 from formsift.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 2
-FILES_PER_BATCH = 10_000
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
@@ -38,13 +34,6 @@ def stream_table_folder(spark: SparkSession, name: str, path: str, files_per_bat
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file that lands in a folder. One of zero bytes starts a batch too, but has no row in it."""
-    with many_small_files(spark):
-        files = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
-        return files.load(folder, "binaryFile", _BINARY_FILE).select("path")
-
-
 def replay(table: DataFrame, name: str, staging: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of about so many batches. A restart finds the same files in ``staging``."""
     if not staging.versions():

@@ -22,13 +22,16 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+# Without this, a source written in Python would stop after the batch that a stop had left unfinished.
+_ALL_THAT_HAS_ARRIVED = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": True}
+
 
 def _run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
     spark = output.spark
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream cannot merge small partitions as a batch job does, and each one has a state store to open and commit.
     one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    with with_defaults(spark, _STATE_ON_DISK | one_per_core), many_small_files(spark):
+    with with_defaults(spark, _STATE_ON_DISK | _ALL_THAT_HAS_ARRIVED | one_per_core), many_small_files(spark):
         query = writer.option("checkpointLocation", (output / _CHECKPOINT).path).start()
         try:
             query.awaitTermination()

@@ -10,9 +10,9 @@ import pytest
 from formsift.plans import ingest, streams
 from formsift.plans.features import files_to_feature_table, response_features, upsert_response_features
 from formsift.questionnaire import EXPORT_COLUMNS
-from formsift.session import with_defaults
-from formsift.sources import csv_files
+from formsift.sources import csv_source
 from formsift.sources.by_label import read_label
+from formsift.sources.csv_files import read_uploads
 from formsift.sources.exports import MISSING_MARKERS, all_loaded
 from formsift.sources.inputs import FileInputs
 from formsift.sources.outputs import output_at
@@ -84,10 +84,8 @@ def write_files(folder, contents):
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "CHUNK_BYTES", 150)
-    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": 50_000, "spark.sql.files.openCostInBytes": 0}):
-        yield
+def small_splits(monkeypatch):
+    monkeypatch.setattr(csv_source, "RANGE_BYTES", 150)
 
 
 def test_a_folder_is_audited_like_the_table_of_its_files(spark, data, uploads, tmp_path, small_splits):
@@ -104,7 +102,7 @@ def test_one_file_is_read_in_many_splits_whatever_its_quotes_hold(spark, tmp_pat
     csv.writer(text).writerows([HEADER.split(","), *records, ["long"] * 11, ["7", "last"]])
     content = "\n" * 400 + text.getvalue() + ODD_FILES[2].removeprefix(f"\n\n{HEADER}")
     file = write_files(tmp_path / "in", {"all.csv": content}) + "/all.csv"
-    assert spark.read.text(file).rdd.getNumPartitions() > 4
+    assert read_uploads(spark, file).count() > 1_000
     loaded = ingest.ingest_large_export(spark, {}, file, str(tmp_path / "out"))
     assert rows_of(loaded) == [row[1:] for row in accepted([{"file_id": 0, "content": content}])]
     quarantine = all_loaded(output_at(spark, str(tmp_path / "out"))).quarantine
