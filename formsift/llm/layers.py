@@ -2,21 +2,28 @@
 
 import base64
 import bz2
+import heapq
 import html
 import lzma
 import re
 import unicodedata
 import zlib
 from array import array
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import zstandard
 
 Span = tuple[int, int]
 
+# A compressed stream is unpacked in windows of about this size, each of which repeats the end of the one before.
+WINDOW_BYTES = 4 << 20
+OVERLAP_BYTES = 256 << 10
+
 _PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
 
 # Backslash escapes, character entities, and the UTF-8 of full-width ASCII and of invisible characters.
@@ -34,6 +41,13 @@ _BASE64 = re.compile(rb"[\w+/-]{16,}")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _WRAPPED_LINE = re.compile(rb"\n(?<=[\w+/]{60}\n)|\r\n(?<=[\w+/]{60}\r\n)")
 
+# A secret takes up to three words, as in "token = x". So what an escape can change ends two words after its own.
+_WORD = re.compile(rb"[^\s,()<>\[\]!?|]*+")
+_NEARBY = re.compile(rb"%s(?:[\s,()<>\[\]!?|]++%s){0,2}" % (_WORD.pattern, _WORD.pattern))
+
+# In escaped binary data, words mean nothing. Escapes this close together are always decoded together.
+_NEARBY_BYTES = 64
+
 # How compressed streams begin.
 _FORMATS = {b"\x1f": "gzip", b"x": "zlib", b"B": "bzip2", b"\xfd": "xz", b"(": "zstd"}
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\(\xb5\x2f\xfd")
@@ -42,15 +56,24 @@ _DECOMPRESSORS = {
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 
+# Except in bzip2, so few compressed bytes cannot unpack to more than a few megabytes.
+_FEED_BYTES = 128
+
 
 class Decoded(NamedTuple):
-    """Decoded bytes. ``origin`` gives the span of encoded bytes that the byte at a position came from."""
+    """Decoded bytes. ``origin`` gives the span of encoded bytes that the byte at a position came from.
+
+    ``is_cut`` marks a window of a stream that goes on, and ``ran_out`` the last one of a stream that had no end.
+    """
 
     encoding: str
     data: bytes
     origin: Callable[[int], Span]
+    is_cut: bool = False
+    ran_out: bool = False
 
 
 def _character(escape: bytes) -> bytes:
@@ -66,11 +89,37 @@ def _character(escape: bytes) -> bytes:
     return plain.encode() if plain.isprintable() else b""
 
 
-def _unescaped(encoding: str, data: bytes, escapes: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Decoded]:
-    """The whole of ``data`` with its escapes decoded, if it has any."""
+_ESCAPES = {
+    "url": (_PERCENT, lambda escape: bytes([int(escape[1:], 16)])),
+    "unicode": (_UNICODE, _character),
+    "wrapped lines": (_WRAPPED_LINE, lambda _: b""),
+}
+
+
+def _escaped_regions(data: bytes) -> Iterator[Span]:
+    """Each cluster of escapes of any kind, with the words around it."""
+    start, end, backwards = 0, None, None
+    for escape in heapq.merge(*(escapes.finditer(data) for escapes, _ in _ESCAPES.values()), key=lambda it: it.start()):
+        if end is None or escape.start() > end:
+            if end is not None:
+                yield start, end
+            backwards = backwards or data[::-1]
+            start, end = len(data) - _NEARBY.match(backwards, len(data) - escape.start()).end(), 0
+            last_word = 0
+        if escape.end() >= last_word:
+            # The reach is measured from the end of a word, so that a long one is passed over only once.
+            last_word = _WORD.match(data, escape.end() + _NEARBY_BYTES).end()
+            end = _NEARBY.match(data, last_word + _NEARBY_BYTES).end()
+    if end is not None:
+        yield start, end
+
+
+def _unescaped(encoding: str, data: bytes, region: Span) -> Iterator[Decoded]:
+    """A region with the escapes of one kind decoded, if it has any."""
     # Plain stretches and escapes take turns; these are their boundaries after and before decoding.
-    decoded, after, before = bytearray(), array("q", [0]), array("q", [0])
-    for escape in escapes.finditer(data):
+    decoded, after, before = bytearray(), array("q", [0]), array("q", region[:1])
+    escapes, decode = _ESCAPES[encoding]
+    for escape in escapes.finditer(data, *region):
         for part in (data[before[-1] : escape.start()], decode(escape[0])):
             decoded += part
             after.append(len(decoded))
@@ -82,7 +131,7 @@ def _unescaped(encoding: str, data: bytes, escapes: re.Pattern, decode: Callable
         return (before[part], before[part + 1]) if part % 2 else (start, start + 1)
 
     if len(before) > 1:
-        yield Decoded(encoding, bytes(decoded) + data[before[-1] :], origin)
+        yield Decoded(encoding, bytes(decoded) + data[before[-1] : region[1]], origin)
 
 
 def _base64_origin(start: int, position: int) -> Span:
@@ -98,34 +147,49 @@ def _base64_runs(data: bytes) -> Iterator[Decoded]:
             yield Decoded("base64", decoded, partial(_base64_origin, run.start() + skipped))
 
 
-def _decompress(encoding: str, stream: memoryview, limit: int, size: int) -> tuple[bytes, int] | None:
-    """Up to ``limit`` bytes from the first ``size`` of a stream, and how many were used; None if they are damaged."""
-    try:
-        if encoding == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(stream[:size]).read(limit), size
-        decompressor = _DECOMPRESSORS[encoding]()
-        return decompressor.decompress(stream[:size], limit), size - len(decompressor.unused_data)
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return None
-
+def _unpacked(encoding: str, stream: memoryview, careful_from: int) -> Iterator[tuple[bytes, int, bool]]:
+    """Pieces of output, each with how much of the stream has been used, and whether that was too little to end it."""
+    decompressor, limit = _DECOMPRESSORS[encoding](), (WINDOW_BYTES,) if encoding == "bzip2" else ()
+    for start, end in pairwise(chain(range(0, careful_from, _FEED_BYTES), range(careful_from, len(stream) + 1))):
+        piece = decompressor.decompress(stream[start:end], *limit)
+        while limit and not (decompressor.eof or decompressor.needs_input):
+            yield piece, end, False
+            piece = decompressor.decompress(b"", *limit)
+        yield piece, end - len(decompressor.unused_data), end == len(stream) and not decompressor.eof
+        if decompressor.eof:
+            return
 
-def _compressed_streams(data: bytes, limit: int) -> Iterator[Decoded]:
-    """Up to ``limit`` bytes of every stream. Each of them comes from the stream as a whole.
 
-    A damaged stream is read up to the damage, so a wrong checksum does not hide what it holds.
-    """
-    for header in _COMPRESSED.finditer(data):
-        encoding, start = _FORMATS[header[0][:1]], header.start()
-        read = partial(_decompress, encoding, memoryview(data)[start:], limit)
-        sizes = range(1, len(data) - start + 1)
-        decoded, used = read(sizes[-1]) or read(bisect_left(sizes, True, key=lambda size: read(size) is None))
-        yield Decoded(encoding, decoded, lambda _, span=(start, start + used): span)
-
-
-def unwrap(data: bytes, limit: int) -> Iterator[Decoded]:
-    """Everything that one step of decoding can make of ``data``. Decompression stops after ``limit`` bytes."""
-    yield from _unescaped("url", data, _PERCENT, lambda escape: bytes([int(escape[1:], 16)]))
-    yield from _unescaped("unicode", data, _UNICODE, _character)
-    yield from _unescaped("wrapped lines", data, _WRAPPED_LINE, lambda _: b"")
+def _undamaged(encoding: str, stream: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """``_unpacked`` up to any damage, which is approached byte by byte, so a wrong checksum hides nothing."""
+    used, damage = 0, (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
+    try:
+        for piece, used, ran_out in _unpacked(encoding, stream, len(stream)):
+            yield piece, used, ran_out
+    except damage:
+        with suppress(*damage):
+            yield from (found for found in _unpacked(encoding, stream, used) if found[1] > used)
+
+
+def _windows(encoding: str, data: bytes, start: int) -> Iterator[Decoded]:
+    window, used, ran_out = bytearray(), 0, False
+    for piece, now_used, ran_out in _undamaged(encoding, memoryview(data)[start:]):
+        if len(window) >= WINDOW_BYTES:
+            yield Decoded(encoding, bytes(window), lambda _, end=start + used: (start, end), is_cut=True)
+            del window[:-OVERLAP_BYTES]
+        window += piece
+        used = now_used
+    yield Decoded(encoding, bytes(window), lambda _: (start, start + used), ran_out=ran_out)
+
+
+def compressed_streams(data: bytes) -> Iterator[Iterator[Decoded]]:
+    """For each stream, its windows, which are unpacked one by one. A byte comes from all of the stream so far."""
+    return (_windows(_FORMATS[header[0][:1]], data, header.start()) for header in _COMPRESSED.finditer(data))
+
+
+def unwrap(data: bytes) -> Iterator[Decoded]:
+    """Everything that one step of unescaping or of base64 can make of ``data``."""
+    for region in _escaped_regions(data):
+        for encoding in _ESCAPES:
+            yield from _unescaped(encoding, data, region)
     yield from _base64_runs(data)
-    yield from _compressed_streams(data, limit)

@@ -72,6 +72,7 @@ def secret_findings(spark: SparkSession, data: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
         (F.size("secrets") - F.size(plain)).cast("bigint").alias("n_encoded"),
+        F.array_join(F.transform("unsearched", lambda it: F.concat_ws(":", it.start, it.end)), ",").alias("unsearched"),
     )
 
 

@@ -5,6 +5,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from formsift.llm.arrays import small_batches
 from formsift.llm.corpus import ids_and_texts
-from formsift.llm.layers import Decoded, Span, unwrap
+from formsift.llm.layers import Decoded, Span, compressed_streams, unwrap
 
 # Each kind of secret: a pattern whose group is the secret, and the least length of that group.
 # They are values assigned to a telling name, cloud access keys and long hexadecimal strings.
@@ -24,11 +25,24 @@ PATTERNS = {
     "hex": (re.compile(rb"([0-9a-f]{24,})"), 24),
 }
 
-# The kind given to an encoded span that expands too far to be searched to the end, such as a decompression bomb.
-OPAQUE = "opaque"
+_UNSEARCHED = "unsearched"
+_KINDS = (*PATTERNS, _UNSEARCHED)
+_SPAN = "start bigint, end bigint, encodings array<string>"
+_SCHEMA = f"doc_id bigint, secrets array<struct<kind string, {_SPAN}>>, unsearched array<struct<{_SPAN}>>"
 
-_KINDS = (*PATTERNS, OPAQUE)
-_SCHEMA = "doc_id bigint, secrets array<struct<kind string, start bigint, end bigint, encodings array<string>>>"
+Steps = tuple[Decoded, ...]
+
+
+class Guard(NamedTuple):
+    """What ends the search of one payload, such as nested decompression bombs. Other payloads are not affected.
+
+    Its compressed streams may unpack to ``inflation`` times its size, twice what one layer of gzip can reach. The
+    payload, and each window of a stream, may decode to ``expansion`` times its size. ``spare_bytes`` is added to both.
+    """
+
+    inflation: int = 2048
+    expansion: int = 32
+    spare_bytes: int = 64 << 20
 
 
 def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
@@ -36,7 +50,7 @@ def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
         yield from ((kind, match.span(1)) for match in pattern.finditer(data) if len(match[1]) >= least)
 
 
-def _in_document(span: Span, steps: tuple[Decoded, ...]) -> Span:
+def _in_document(span: Span, steps: Steps) -> Span:
     """Map a span of a layer back through the steps of decoding that led to the layer."""
     start, end = span
     for step in reversed(steps):
@@ -44,37 +58,63 @@ def _in_document(span: Span, steps: tuple[Decoded, ...]) -> Span:
     return start, end
 
 
-def _search_layers(document: bytes, allowance: int) -> Iterator[tuple[str, Span, tuple[Decoded, ...]]]:
-    """Scan layer after layer, outermost first, until no new one appears.
+class _Worklist:
+    """The layers of a document that are still to be scanned, until no new one appears.
 
-    A layer is known by its content and the span of the document that holds it. So a payload that decodes
-    to itself, or is reached along several routes, is scanned once, while its copies elsewhere are not missed.
+    A layer is known by its content and where in the document it starts. So a payload that decodes to itself, or is
+    reached along several routes, is scanned once, while its copies elsewhere are not missed.
     """
-    worklist, seen = deque([(document, ())]), set()
-    while worklist:
-        data, steps = worklist.popleft()
-        for kind, span in _matches(data):
-            yield kind, _in_document(span, steps), steps
-        for decoded in unwrap(data, max(allowance, 0) + 1):
-            if not decoded.data:
-                continue
-            deeper = (*steps, decoded._replace(data=b""))
-            span = _in_document((0, len(decoded.data)), deeper)
-            identity = span, xxhash.xxh3_128_digest(decoded.data)
-            if identity in seen:
-                continue
-            seen.add(identity)
-            allowance -= len(decoded.data)
-            if allowance >= 0:
-                worklist.append((decoded.data, deeper))
-            else:
-                yield OPAQUE, span, deeper
 
-
-def _secrets(document: bytes, allowance: int) -> list[tuple]:
+    def __init__(self, guard: Guard):
+        self._guard, self._seen = guard, set()
+
+    def _new(self, layers: Iterable[Decoded], steps: Steps) -> Iterator[tuple[bytes, Steps]]:
+        for layer in (layer for layer in layers if layer.data):
+            deeper = (*steps, layer._replace(data=b""))
+            identity = _in_document((0, 1), deeper)[0], xxhash.xxh3_128_digest(layer.data)
+            if identity not in self._seen:
+                self._seen.add(identity)
+                yield layer.data, deeper
+
+    def _search_payload(self, size: int, layers: deque, streams: deque) -> Iterator[tuple[str, Span, Steps]]:
+        """Outer layers come first. Streams take turns, and give a window only when no layer waits in memory."""
+        inflation, expansion, spare = self._guard
+        to_unpack, to_decode = inflation * size + spare, expansion * size + spare
+        while layers or streams:
+            if layers:
+                data, steps = layers.popleft()
+                yield from ((kind, span, steps) for kind, span in _matches(data))
+                streams.extend((windows, steps) for windows in compressed_streams(data))
+                for decoded, deeper in self._new(unwrap(data), steps):
+                    if (to_decode := to_decode - len(decoded)) < 0:
+                        yield _UNSEARCHED, (0, len(decoded)), deeper
+                    else:
+                        layers.append((decoded, deeper))
+                continue
+            windows, steps = streams.popleft()
+            window = next(windows)
+            to_unpack, to_decode = to_unpack - len(window.data), expansion * len(window.data) + spare
+            if window.data and (to_unpack < 0 or window.ran_out and any(step.is_cut for step in steps)):
+                yield _UNSEARCHED, (0, 1), (*steps, window)
+            if to_unpack >= 0:
+                layers.extend(self._new([window], steps))
+                streams.extend([(windows, steps)] if window.is_cut else [])
+
+    def search(self, document: bytes) -> Iterator[tuple[str, Span, Steps]]:
+        """Each finding with its span in the last of its layers. Every outermost payload is searched on its own."""
+        yield from ((kind, span, ()) for kind, span in _matches(document))
+        for payload in list(self._new(unwrap(document), ())):
+            yield from self._search_payload(len(payload[0]), deque([payload]), deque())
+        for windows in compressed_streams(document):
+            yield from self._search_payload(len(document), deque(), deque([(windows, ())]))
+
+
+def _findings(document: bytes, guard: Guard) -> list[tuple]:
     found = {}
-    for kind, (start, end), steps in _search_layers(document, allowance):
-        found.setdefault((start, _KINDS.index(kind), end), [step.encoding for step in steps])
+    for kind, span, steps in _Worklist(guard).search(document):
+        (start, end), encodings = _in_document(span, steps), [step.encoding for step in steps]
+        place = start, _KINDS.index(kind), end
+        found[place] = min(found.get(place, encodings), encodings, key=len)
     code_points = {0: 0}
     for before, position in pairwise(sorted({0, *(edge for start, _, end in found for edge in (start, end))})):
         code_points[position] = code_points[before] + len(document[before:position].decode(errors="ignore"))
@@ -84,26 +124,26 @@ def _secrets(document: bytes, allowance: int) -> list[tuple]:
     ]
 
 
-def _scan(
-    schema: pa.Schema, expansion: int, spare_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _scan(schema: pa.Schema, guard: Guard, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        documents = batch["text"].cast(pa.large_binary()).to_pylist()
-        secrets = [_secrets(document, expansion * len(document) + spare_bytes) for document in documents]
-        yield pa.record_batch([batch["doc_id"], secrets], schema)
+        findings = [_findings(document, guard) for document in batch["text"].cast(pa.large_binary()).to_pylist()]
+        secrets = [[one for one in found if one[0] != _UNSEARCHED] for found in findings]
+        unsearched = [[one[1:] for one in found if one[0] == _UNSEARCHED] for found in findings]
+        yield pa.record_batch([batch["doc_id"], secrets, unsearched], schema)
 
 
-def scan_for_secrets(docs: DataFrame, expansion: int = 32, spare_bytes: int = 32 << 20) -> DataFrame:
-    """``doc_id`` and ``secrets`` for every row, without a shuffle.
+def scan_for_secrets(docs: DataFrame, guard: Guard = Guard()) -> DataFrame:
+    """``doc_id``, ``secrets`` and ``unsearched`` for every row, without a shuffle.
 
     A secret has a ``kind``, the ``start`` and exclusive ``end`` of the code points that hold it, and the
     ``encodings`` that were unwrapped to see it, outermost first and empty for plain text. Secrets are ordered
-    by start and then by kind. One inside a compressed stream has the span of the whole stream.
+    by start and then by kind. One inside a compressed stream has the span of the stream, as far as it had been read.
 
-    Nesting may be of any depth. The layers of a document may add up to ``expansion`` times its size plus
-    ``spare_bytes``; any span that would decode to more is reported with the kind ``opaque``, never passed as clean.
+    Texts may be of any length and nesting of any depth. ``unsearched`` has the spans of the payloads that ``guard``
+    ended, and of streams that the window of an outer stream cut off, so neither can pass for clean.
 
-    Null and empty texts have no secrets. Ids are passed on as they are, null and repeated ones too.
+    Null and empty texts have no secrets. Ids are passed on as they are, null and repeated ones too. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     schema = StructType.fromDDL(_SCHEMA)
-    return ids_and_texts(docs).mapInArrow(partial(_scan, to_arrow_schema(schema), expansion, spare_bytes), schema)
+    return ids_and_texts(docs).mapInArrow(partial(_scan, to_arrow_schema(schema), guard), schema)

@@ -5,17 +5,19 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from itertools import product
+from urllib.parse import quote_from_bytes, unquote_to_bytes
 
 import pytest
 import zstandard
 
-from formsift.llm import secret_scan
+from formsift.llm import layers, secret_scan
 from formsift.llm.layers import Decoded
 from formsift.llm.queries import secret_findings
-from formsift.llm.secret_scan import scan_for_secrets
+from formsift.llm.secret_scan import Guard, scan_for_secrets
 from tests.comparing import stored_rows
 from tests.llm.corpora import AWKWARD_TEXTS, documents, in_order, prose
 
@@ -45,8 +47,8 @@ def plain_secrets(text):
     return sorted(found, key=lambda secret: secret[1])
 
 
-def scanned(spark, texts, **limits):
-    rows = scan_for_secrets(documents(spark, list(enumerate(texts))), **limits).collect()
+def scanned(spark, texts):
+    rows = scan_for_secrets(documents(spark, list(enumerate(texts)))).collect()
     return [row.secrets for row in sorted(rows)]
 
 
@@ -104,19 +106,75 @@ def test_a_damaged_stream_is_read_up_to_the_damage(spark):
     assert [[secret.kind for secret in secrets] for secrets in found] == [["access"]] * 8
 
 
-def test_a_bomb_is_reported_and_not_unpacked(spark):
-    bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * 5_000_000))).decode()
-    (secrets,) = scanned(spark, [f"{KEY} {bomb}"], spare_bytes=100_000)
-    assert secrets[0][:3] == ("access", 0, 20)
-    assert ("opaque", ["base64", "gzip", "gzip"]) in [(secret.kind, secret.encodings) for secret in secrets]
+def plainly_decoded(data, depth):
+    """The kinds of secret in some bytes and in all that they decode to, by whole copies and without a worklist."""
+    yield from (kind for kind, *_ in plain_secrets(data.decode("latin-1")))
+    if depth:
+        deeper = {unquote_to_bytes(data), re.sub(rb"\\u00(..)", lambda escape: bytes.fromhex(escape[1].decode()), data)}
+        deeper |= {base64.b64decode(run + b"AAA==="[: -len(run) % 4]) for run in re.findall(rb"[A-Za-z0-9+/]{16,}", data)}
+        deeper |= {zlib.decompressobj(31).decompress(data)} if data.startswith(b"\x1f\x8b\x08") else set()
+        for layer in deeper - {data}:
+            yield from plainly_decoded(layer, depth - 1)
+
+
+def test_random_nestings_equal_a_plain_recursive_decoder():
+    lots, wrappers = random.Random(0), [*WRAPPERS.values(), lambda data: quote_from_bytes(data).encode()]
+    for seed in range(120):
+        data = lots.choice([KEY, HEX, "token  :  'sixsix'", "nothing here", "secret = short"]).encode()
+        for wrap in lots.choices(wrappers, k=lots.randint(0, 3)):
+            data = wrap(b"see %s here and there" % data)
+        text = f"{prose(seed, 40)} {data.decode()} {prose(seed, 40)}"
+        found = secret_scan._findings(text.encode(), Guard())
+        assert {kind for kind, *_ in found} == set(plainly_decoded(text.encode(), 6))
+        assert all(text[start:end] in data.decode() for _, start, end, _ in found)
+
+
+def test_a_secret_may_be_far_from_the_escape_that_reveals_it():
+    texts = [f"%74oken{' ' * 500}={' ' * 500}{'x' * 900}", f"token{' ' * 500}&#61;{' ' * 500}{'x' * 897}%78"]
+    for text in texts:
+        spans = [found[1:3] for found in secret_scan._findings(f"{text} end".encode(), Guard())]
+        assert (len(text) - 900, len(text)) in spans
+
+
+def test_keys_at_the_end_of_a_large_payload_and_behind_it_are_found(spark):
+    large, small = (WRAPPERS["base64 gzip"](b" " * size + KEY.encode()).decode() for size in (100_000_000, 0))
+    row = scan_for_secrets(documents(spark, [(1, f"{large} {small}")])).first()
+    assert [(secret.kind, secret.start) for secret in row.secrets] == [("access", 0), ("access", len(large) + 1)]
+    assert row.unsearched == []
+
+
+def test_no_secret_is_lost_between_two_windows(monkeypatch):
+    monkeypatch.setattr(layers, "WINDOW_BYTES", 300)
+    monkeypatch.setattr(layers, "OVERLAP_BYTES", 50)
+    text = prose(1, 200).encode()
+    for at in range(0, len(text), 7):
+        found = secret_scan._findings(WRAPPERS["base64 gzip"](b"%s %s %s" % (text[:at], KEY.encode(), text[at:])), Guard())
+        assert {kind for kind, *_ in found} == {"access"}
+    nested = WRAPPERS["base64 gzip"](gzip.compress(prose(1, 2_000).encode()))
+    assert "unsearched" in {kind for kind, *_ in secret_scan._findings(nested, Guard())}
+
+
+def test_a_bomb_is_reported_and_hides_nothing_beside_it(spark):
+    bomb, packed = gzip.compress(gzip.compress(b" " * 80_000_000)), gzip.compress(KEY.encode() * 9)
+    text = f"{base64.b64encode(bomb + packed).decode()} {base64.b64encode(packed).decode()}"
+    row = scan_for_secrets(documents(spark, [(1, text)]), Guard(spare_bytes=10_000_000)).first()
+    assert [(secret.kind, secret.encodings) for secret in row.secrets] == [("access", ["base64", "gzip"])] * 2
+    assert [span.encodings for span in row.unsearched] == [["base64", "gzip", "gzip"]]
+
+
+def test_deeply_nested_escapes_cost_a_long_clean_text_about_one_pass(monkeypatch):
+    text = f"{prose(1, 100_000)} %{'25' * 10}20 {prose(2, 100_000)} &{'amp;' * 40}".encode()
+    scanned_sizes, matches = [], secret_scan._matches
+    monkeypatch.setattr(secret_scan, "_matches", lambda data: scanned_sizes.append(len(data)) or matches(data))
+    assert secret_scan._findings(text, Guard()) == [] and sum(scanned_sizes) < 1.02 * len(text)
 
 
 def test_layers_that_decode_to_each_other_end(monkeypatch):
-    def mirror(data, limit):
+    def mirror(data):
         yield Decoded("mirror", data[::-1], lambda _: (0, len(data)))
 
     monkeypatch.setattr(secret_scan, "unwrap", mirror)
-    assert secret_scan._secrets(KEY[::-1].encode(), 1_000) == [("access", 0, 20, ["mirror"])]
+    assert secret_scan._findings(KEY[::-1].encode(), Guard()) == [("access", 0, 20, ["mirror"])]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, KEY), (1, KEY), (1, KEY)]])
