@@ -8,6 +8,7 @@ decides only how much work encoding takes, never its result.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from formsift.llm.arrays import BATCH_BYTES, portions, small_batches
 from formsift.llm.byte_pairs import BytePairRules, read_rules
 from formsift.llm.corpus import ids_and_texts
+from formsift.llm.joins import store
 from formsift.llm.lexicon import Lexicon
 from formsift.sources.outputs import scratch_path, write_file
 
@@ -29,6 +31,9 @@ LEXICON_WORD_BYTES = 48
 # Words are counted over this much text before the shuffle.
 _COUNTED_BYTES = 2 << 20
 
+# A count has 63 bits, so their histogram has about a thousand levels at most.
+_LEVELS_PER_DOUBLING = 16
+
 
 def _in_portions(parts: pa.Array) -> Iterator[pa.Array]:
     return (parts[some] for some in portions(pc.binary_length(parts).to_numpy(), BATCH_BYTES))
@@ -42,9 +47,13 @@ def _count_words(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _frequent_words(docs: DataFrame, rules: BytePairRules, limit: int) -> DataFrame:
+    """At most ``limit`` of the commonest words. A histogram of the counts tells where to cut, so nothing is sorted."""
     counts = docs.select("text").mapInArrow(partial(_count_words, rules), "word binary, count bigint")
     totals = counts.where(F.length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    return totals.where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
+    totals, level = store(totals.where("count > 1")).table, F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+    fitting = [row[0] for row, n_words in zip(levels, accumulate(row[1] for row in levels)) if n_words <= limit]
+    return totals.where(level >= min(fitting, default=None))
 
 
 def _compile(rules: BytePairRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +116,8 @@ class CorpusTokenizer:
 
         No special tokens are added, but one that a text spells out gets its id. ``with_decoded`` adds the text
         that the ids give back as ``decoded``. Null and empty texts have no tokens. Ids of documents are passed on
-        as they are, null and repeated ones too.
+        as they are, null and repeated ones too. Other columns are ignored, whatever their names, and an empty table
+        gives no rows.
         """
         schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
         return ids_and_texts(docs).mapInArrow(partial(_encode, self.rules, self.lexicon_file, with_decoded), schema)

@@ -1,6 +1,7 @@
 """The rules of a byte-level BPE tokenizer, applied to whole batches: cutting words, merging bytes and decoding."""
 
 import functools
+import heapq
 import json
 import re
 import sys
@@ -20,6 +21,9 @@ from formsift.llm.arrays import binary_array, byte_view, offsets_of, run_offsets
 # The endings that make a word of their own together with an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# Short words are merged together, a rank at a time, which reads each word once per rank. Longer ones get a heap.
+LONG_WORD_BYTES = 256
+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # A word ends between these two bytes, whatever comes before and after them.
@@ -116,6 +120,28 @@ class BytePairRules:
         cuts = byte_positions[np.flatnonzero(starts[: len(byte_positions)])]
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
+    @functools.cached_property
+    def _ranks(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), count()))
+
+    def _merge_long(self, word: np.ndarray) -> list[int]:
+        """The id of the token that starts at each byte, or -1. The tokens are a linked list, and their pairs a heap."""
+        ids, rank_of = self.byte_ids[word], self._ranks.get
+        ranks = self.pairs.get_indexer(ids[:-1] << 32 | ids[1:])
+        heap = np.sort((ranks << 32 | np.arange(len(ranks)))[ranks >= 0]).tolist()
+        # A last entry of -1 stands both before the first token and after the last, and pairs with nothing.
+        ids, following, previous = [*ids.tolist(), -1], list(range(1, len(word) + 2)), list(range(-1, len(word)))
+        while heap:
+            rank, left = divmod(heapq.heappop(heap), 1 << 32)
+            right = following[left]
+            if rank_of(ids[left] << 32 | ids[right]) == rank:
+                ids[left], ids[right] = self.merged.item(rank), -1
+                following[left], previous[following[right]] = following[right], left
+                for first, second in ((previous[left], left), (left, following[left])):
+                    if (rank := rank_of(ids[first] << 32 | ids[second])) is not None:
+                        heapq.heappush(heap, rank << 32 | first)
+        return ids[:-1]
+
     def merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word: its bytes, with the adjacent pair of the lowest rank merged until none has a rank.
 
@@ -126,7 +152,10 @@ class BytePairRules:
         result = np.full(len(data), -1, np.int32)
         result[offsets[:-1][special >= 0]] = np.array(list(self.special_ids.values()))[special[special >= 0]]
         owners = np.repeat(np.arange(len(words)), np.diff(offsets))
-        places = np.flatnonzero(special[owners] < 0)
+        is_long = (np.diff(offsets) > LONG_WORD_BYTES) & (special < 0)
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            result[start:end] = self._merge_long(data[start:end])
+        places = np.flatnonzero(((special < 0) & ~is_long)[owners])
         ids, owners = self.byte_ids[data[places]], owners[places]
         while len(ids):
             bounds = run_offsets(owners)

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 from itertools import pairwise
 
 import pyarrow as pa
@@ -47,6 +49,12 @@ def test_words_and_merges_equal_the_library(library, rules, texts):
     assert found == [ids_of(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("letters, size", [(string.ascii_lowercase, 1_000_000), ("ab", 5_000), ("漢字é", 300), ("=-", 257)])
+def test_one_long_word_equals_the_library(library, rules, letters, size):
+    words = ["short", "".join(random.Random(size).choices(letters, k=size)), "er"]
+    assert rules.merge(pa.array(words, pa.binary())).to_pylist() == [ids_of(library, word) for word in words]
+
+
 def test_a_special_token_does_not_span_two_texts(rules):
     words, offsets = rules.cut_words(pa.array(["<|endof", "text|>"]))
     assert (words.to_pylist(), offsets.tolist()) == ([b"<|", b"endof", b"text", b"|>"], [0, 2, 4])
