@@ -9,12 +9,14 @@ import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
-from formsift.llm.corpus import WORD, or_empty
+from formsift.llm.corpus import WORD, KeyedDocuments, or_empty
 from formsift.llm.expressions import let
+from formsift.llm.joins import store
+from formsift.llm.neighbours import with_next
 
 # Nearly all empty bins are filled within this many probes, so these are tried before the whole order is searched.
 _FIRST_PROBES = 12
@@ -113,3 +115,29 @@ class Fingerprinter:
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint in lower-case hexadecimal digits."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0")), ""))
+
+
+def compare_revisions(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """How like each ``text`` is to its ``edited_text``, and as a yardstick, to the text with the next smaller id.
+
+    Gives ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
+    ``near_next`` for every row. Only fingerprints are shuffled. The smallest id is compared with the greatest, and a
+    lone document with itself. Null texts are empty. Repeated rows are neighbours, and rows without an id count as the
+    greatest. Other columns are ignored, whatever their names, and an empty table gives no rows.
+    """
+    prints = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.length(or_empty("text")).cast("bigint").alias("n_chars"),
+        F.sha2(or_empty("edited_text"), 256).alias("edited_sha256"),
+        fingerprinter.fingerprint("text").alias("own"),
+        fingerprinter.fingerprint("edited_text").alias("edited"),
+    )
+    return with_next(KeyedDocuments.of(store(prints).table).ids(prints.columns[1:]), ["own"]).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex("own").alias("fingerprint"),
+        as_hex("edited").alias("edited_fingerprint"),
+        fingerprinter.likeness("own", "edited").alias("near_edited"),
+        fingerprinter.likeness("own", "next_own").alias("near_next"),
+    )

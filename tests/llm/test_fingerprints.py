@@ -1,11 +1,13 @@
+import hashlib
+
 import numpy as np
 import pytest
 
-from formsift.llm.fingerprints import Fingerprinter, as_hex
+from formsift.llm.fingerprints import Fingerprinter, as_hex, compare_revisions
 from formsift.llm.queries import document_fingerprints
 from formsift.sources.tables import small_table
 from tests.comparing import plan_of, rows_of, stored_rows
-from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, jaccard, prose, shingles_of
+from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, jaccard, numbered, prose, shingles_of
 
 
 def by_definition(maker, hashes):
@@ -51,6 +53,29 @@ def test_likeness_of_equal_and_unrelated_texts(spark):
     assert likenesses(spark, Fingerprinter(), []) == []
 
 
+@pytest.mark.parametrize("texts", [[], ["alone"], [*AWKWARD_TEXTS, *(prose(seed // 2, 60) for seed in range(150))]])
+def test_revisions_are_compared_by_the_definition(spark, texts):
+    maker, docs = Fingerprinter(), documents(spark, numbered(texts)).selectExpr("*", "left(text, 200) AS edited_text")
+    hashed = rows_of(docs.select("doc_id", "text", maker.shingle_hashes("text"), maker.shingle_hashes("edited_text")))
+    prints = [[by_definition(maker, hashes) for hashes in row[2:]] for row in hashed]
+
+    def likeness(one, other):
+        agreeing = np.mean([a == b for a, b in zip(bytes.fromhex(one), bytes.fromhex(other))])
+        return pytest.approx(max(0, (agreeing - 1 / 256) / (1 - 1 / 256)))
+
+    assert rows_of(compare_revisions(docs)) == [
+        (doc_id, len(text or ""), hashlib.sha256((text or "")[:200].encode()).hexdigest(), *prints[at])
+        + (likeness(*prints[at]), likeness(prints[at][0], prints[at - 1][0]))
+        for at, (doc_id, text, *_) in enumerate(hashed)
+    ]
+
+
+def test_repeated_rows_are_neighbours_and_missing_ids_come_last(spark):
+    docs = documents(spark, [(5, "a b"), (5, "a b"), (1, "c"), (None, "c")]).selectExpr("*", "text AS edited_text")
+    found = compare_revisions(docs).selectExpr("doc_id", "near_edited", "near_next = 1")
+    assert rows_of(found) == [(None, 1, False), (1, 1, True), (5, 1, False), (5, 1, True)]
+
+
 def test_equal_texts_of_a_corpus_share_their_fingerprint(spark, small_data):
     found, texts = dict(document_fingerprints(spark, small_data).collect()), stored_rows(small_data, "documents")
     assert len({(row["text"], found[row["doc_id"]]) for row in texts}) == len({row["text"] for row in texts})
