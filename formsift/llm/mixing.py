@@ -7,37 +7,38 @@ then takes its own range of every source's permuted blocks, and shuffles only it
 """
 
 import math
-import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formsift.functions.literals import constant, look_up
 from formsift.llm.corpus import WORD, KeyedDocuments, or_empty
 from formsift.llm.expressions import let
-from formsift.llm.joins import join_unique, store
-from formsift.operators.sizing import Measured, collect_at_most
-from formsift.sources.tables import small_table
+from formsift.llm.joins import join_skewed, join_unique, store
+from formsift.operators.ordering import number_rows
+from formsift.operators.sizing import Measured
 
-# Every source has a weight of its own and a place in each node of the tree. More of them than this are an error.
-MAX_SOURCES = 20_000
+# A node of a tree is one row that lists its sources, so any further sources get further trees.
+SOURCES_PER_TREE = 512
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_PLAN = "source string, source_no int, source_size bigint, target double, quota bigint, stride bigint, shift bigint"
+# A prime beyond any quota. Multiplying by it permutes the blocks of every source.
+_STRIDE = 6_148_914_691_236_517_223
 
 
-def capped_shares(total: Fraction, weights: Sequence[float], caps: Sequence[Fraction]) -> list[Fraction]:
-    """Share out a total by weight. What a share would have beyond its cap goes to the others, again by weight."""
-    shares, weights = [Fraction(0)] * len(caps), [Fraction(weight) for weight in weights]
-    open_weight = sum(weights)
-    for at in sorted((at for at, weight in enumerate(weights) if weight), key=lambda at: caps[at] / weights[at]):
-        shares[at] = min(caps[at], total * weights[at] / open_weight)
-        total, open_weight = total - shares[at], open_weight - weights[at]
-    return shares
+def capped_shares(sources: DataFrame, total: float) -> Column:
+    """Each row's share of a total by ``weight``. What it would have beyond its ``cap`` goes to the others, by weight."""
+    weight, cap, is_full, n_full = F.col("weight"), F.col("cap"), F.lit(False), -1
+    while True:
+        sums = F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight)), F.count_if(is_full)
+        taken, open_weight, now_full = sources.agg(*map(F.zeroifnull, sums)).first()
+        share = weight * (total - taken) / open_weight if open_weight else F.signum(weight) * cap
+        if now_full <= n_full or not open_weight:
+            return F.least(cap, share)
+        is_full, n_full = cap < share, now_full
 
 
 def hypergeometric(total: Column, good: Column, draws: Column, lot: Column) -> Column:
@@ -78,52 +79,64 @@ def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, lo
     return F.aggregate(counts, state(F.array().cast("array<bigint>"), total, draws), step).drawn
 
 
-def split_quotas(spark: SparkSession, quotas: Sequence[int], n_shards: int, seed: int = 0) -> DataFrame:
-    """``shard``, ``source_no``, and the ``n_blocks`` slots from ``first_slot`` on that the shard gets of the source.
+def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+    """``shard``, ``source_no``, and the ``n_blocks`` slots from ``first_slot`` on that it gets of the source's ``quota``.
 
     Each source's slots are dealt out exactly once, and the shards differ by one block at most.
     """
-    shard, width, starts, counts, drawn = map(F.col, ("shard", "width", "starts", "counts", "drawn"))
-    half, total = F.shiftright(width, 1), F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    draws = F.call_function("div", total * half, width)
-    left_counts = multivariate_hypergeometric(counts, total, draws, F.xxhash64(F.lit(seed), shard, width))
-    node = "shard bigint, width bigint, starts array<bigint>, counts array<bigint>"
-    right_starts = F.zip_with(starts, drawn, lambda start, count: start + count)
-    right_counts = F.zip_with(counts, drawn, lambda count, gone: count - gone)
+    shard, width, shares, half = F.col("shard"), F.col("width"), F.col("shares"), F.shiftright("width", 1)
+    zero = F.lit(0).cast("bigint")
+
+    def share(source_no: Column, first_slot: Column, n_blocks: Column) -> Column:
+        return F.struct(source_no.alias("source_no"), first_slot.alias("first_slot"), n_blocks.alias("n_blocks"))
+
+    def dealt_left(n_blocks: Column) -> Column:
+        """What the left half of a node's shards gets of so many blocks that are dealt out in turn."""
+        turns = F.call_function("div", n_blocks, F.lit(n_shards))
+        return turns * half + F.greatest(zero, F.least(n_blocks % n_shards - shard, half))
+
+    def child(first: Column, size: Column, part: Callable[[Column, Column], Column]) -> Column:
+        own = F.filter(F.zip_with(shares, "drawn", part), lambda one: one.n_blocks > 0)
+        return F.struct(first.alias("shard"), size.alias("width"), own.alias("shares"))
+
+    total, draws = F.aggregate(shares.n_blocks, zero, F.try_add), dealt_left(F.col("end")) - dealt_left(F.col("start"))
+    drawn = multivariate_hypergeometric(shares.n_blocks, total, draws, F.xxhash64(F.lit(seed), "start", shard, width))
     children = F.array(
-        F.struct(shard, half, starts, drawn).cast(f"struct<{node}>"),
-        F.struct(shard + half, width - half, right_starts, right_counts).cast(f"struct<{node}>"),
+        child(shard, half, lambda it, n: share(it.source_no, it.first_slot, n)),
+        child(shard + half, width - half, lambda it, n: share(it.source_no, it.first_slot + n, it.n_blocks - n)),
     )
 
-    nodes = small_table(spark, [(0, n_shards, [0] * len(quotas), list(quotas))], node)
+    listed = F.sort_array(F.collect_list(share(F.col("source_no"), zero, F.col("quota")))).alias("shares")
+    trees = quotas.groupBy(F.floor(F.col("source_no") / SOURCES_PER_TREE).alias("tree"))
+    end = F.sum("n_blocks").over(Window.orderBy("tree"))
+    turns = trees.agg(F.sum("quota").alias("n_blocks")).withColumns({"start": end - F.col("n_blocks"), "end": end})
+    nodes = trees.agg(listed).join(turns, "tree").withColumns({"shard": zero, "width": zero + n_shards})
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("drawn", left_counts).select(F.inline(children)).where(width > 0)
+        nodes = nodes.withColumn("drawn", drawn).select("start", "end", F.inline(children)).where(F.size(shares) > 0)
         if level % 6 == 0:
-            nodes = nodes.repartition(min(1 << level, 4 * spark.sparkContext.defaultParallelism), "shard")
-    leaves = nodes.select("shard", F.posexplode(F.arrays_zip("starts", "counts")).alias("source_no", "range"))
-    return leaves.select("shard", "source_no", "range.*").toDF("shard", "source_no", "first_slot", "n_blocks")
-
-
-def _plan(
-    sizes: Mapping[str | None, int], weights: Weights, volume: float, max_epochs: float, block_words: int, seed: int
-) -> list[tuple]:
-    """A row of ``_PLAN`` per source. Block b goes to the slot (b * stride + shift) % quota."""
-    sources = sorted(sizes, key=lambda source: (source is None, source))
-    if isinstance(weights, Mapping):
-        weights = [weights.get(source, 0) for source in sources]
-    weights = list(islice(cycle(weights), len(sources)))
-    if len(weights) < len(sources) or min([*weights, volume, max_epochs]) < 0:
+            nodes = nodes.repartition(4 * quotas.sparkSession.sparkContext.defaultParallelism, "start", "shard")
+    return nodes.select("shard", F.inline(shares))
+
+
+def _weight(weights: Weights) -> Column:
+    if not isinstance(weights, Mapping):
+        return constant(list(map(float, weights)), "array<double>")[(F.col("source_no") % len(weights)).cast("int")]
+    named = {source: float(weight) for source, weight in weights.items() if source is not None}
+    given = F.when(F.col("source").isNull(), float(weights.get(None, 0)))
+    return F.zeroifnull(given.otherwise(look_up(named, "double", F.col("source"))))
+
+
+def _plan(sized: DataFrame, weights: Weights, volume: float, max_epochs: float, block_words: int) -> Measured:
+    """Each source by its ``name``, with ``source_no``, ``source_size``, ``target`` and its ``quota`` of blocks."""
+    given = list(weights.values()) or [0] if isinstance(weights, Mapping) else weights
+    if not given or min([*given, volume, max_epochs]) < 0:
         raise ValueError("weights must be given, and weights, volume and max_epochs cannot be negative")
-    caps = [Fraction(max_epochs) * sizes[source] for source in sources]
-    targets = capped_shares(Fraction(volume) * sum(sizes.values()), weights, caps)
-    lots, rows = random.Random(seed), []
-    for source_no, (source, target) in enumerate(zip(sources, targets)):
-        quota = math.ceil(target / block_words)
-        stride = lots.randint(1, quota + 1)
-        while math.gcd(stride, quota) > 1:
-            stride += 1
-        rows.append((source, source_no, sizes[source], float(target), quota, stride, lots.randint(0, quota)))
-    return rows
+    sizes = sized.groupBy("name", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    numbered = number_rows(sizes, ["name"], "source_no", words=F.zeroifnull(F.sum("source_size")))
+    sources = numbered.gathered().withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_epochs})
+    sources = sources.withColumn("target", capped_shares(sources, volume * numbered.totals["words"]))
+    planned = sources.withColumn("quota", F.ceil(F.col("target") / block_words)).drop("source", "weight", "cap")
+    return store(planned, blocks=F.zeroifnull(F.sum("quota")))
 
 
 def _with_offsets(sized: DataFrame, n_rows: int, seed: int) -> DataFrame:
@@ -187,29 +200,30 @@ def mix_sources(
     source's words. Documents stay whole: one is taken if its middle lies within the target, so a source misses
     its target by half a document at most. The result depends on ``seed``, not on the order or partitions of the rows.
 
-    A null source is a source, and the last one. Documents without words have size 0 and are never taken.
-    Repeated rows and rows without an id are documents like any other.
+    There can be any number of sources. A null source is a source, and the last one. Documents without words have
+    size 0 and are never taken. Repeated rows and rows without an id are documents like any other.
+    Other columns are carried along, whatever their names, and an empty table gives an empty mix.
     """
-    spark, documents = docs.sparkSession, KeyedDocuments.of(docs)
+    documents, source = KeyedDocuments.of(docs), F.col("source").cast("string")
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
-    sized = store(documents.ids(["source", "text"]).select("key", "doc_id", F.col("source").cast("string"), size))
-    sizes = dict(collect_at_most(sized.table.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
-    plan = _plan(sizes, weights, volume, max_epochs, block_words, seed)
-    sources = F.broadcast(small_table(spark, plan, _PLAN).withColumnRenamed("source", "planned"))
-    planned = sized.table.join(sources, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
-
-    quotas = [quota for *_, quota, _, _ in plan]
-    shares = split_quotas(spark, quotas, max(min_shards, math.ceil(sum(quotas) / shard_blocks)), seed)
+    sized = store(documents.ids(["source", "text"]).select("key", "doc_id", source, size))
+    # Names sort as their sources do, but that of the null source is a text too, and the last one.
+    named = sized.table.withColumn("name", F.coalesce(F.concat(F.lit("a"), "source"), F.lit("b")))
+    plan = _plan(named, weights, volume, max_epochs, block_words)
+    planned = join_skewed(named, plan, "name").drop("name", "count")
+
+    shares = split_quotas(plan.gathered(), max(min_shards, math.ceil(plan.totals["blocks"] / shard_blocks)), seed)
     slot_range = F.sequence("first_slot", F.col("first_slot") + F.col("n_blocks") - 1)
-    slots = shares.where("n_blocks > 0").select("source_no", "shard", F.explode(slot_range).alias("slot"))
+    slots = shares.select("source_no", "shard", F.explode(slot_range).alias("slot"))
 
     middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
     block = F.floor(middle / block_words).cast("decimal(19, 0)")
+    shift = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_no"), 1)
     copies = (
         _with_offsets(planned.where("size > 0").drop("doc_id", "source"), sized.n_rows, seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))))
         .where(middle < F.col("target"))
-        .withColumn("slot", F.try_mod(block * F.col("stride") + F.col("shift"), F.col("quota")).cast("bigint"))
+        .withColumn("slot", F.try_mod(block * _STRIDE + shift, F.col("quota")).cast("bigint"))
     )
     lot = F.xxhash64(F.lit(seed), "shard", "key", "epoch").alias("lot")
     draws = copies.join(slots.hint("merge"), ["source_no", "slot"]).select("key", "epoch", "shard", lot)

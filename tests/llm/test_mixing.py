@@ -1,12 +1,14 @@
 import math
 from collections import Counter, defaultdict
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from formsift.llm import mixing
 from formsift.llm.mixing import capped_shares, hypergeometric, mix_sources, multivariate_hypergeometric, split_quotas
-from tests.comparing import rows_of
+from formsift.llm.queries import source_mix_usage
+from formsift.sources.tables import small_table
+from tests.comparing import rows_of, stored_rows
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, words_of
 
 
@@ -14,10 +16,10 @@ def number(value):
     return F.lit(value).cast("bigint")
 
 
-def test_excess_is_shared_again_until_no_cap_is_exceeded():
-    caps = [Fraction(cap) for cap in (10, 100, 25, 0, 50)]
-    assert capped_shares(Fraction(60), [3, 1, 2, 3, 0], caps) == [10, 25, 25, 0, 0]
-    assert capped_shares(Fraction(900), [3, 1, 2, 3, 0], caps) == [10, 100, 25, 0, 0]
+def test_excess_is_shared_again_until_no_cap_is_exceeded(spark):
+    sources = small_table(spark, zip(range(5), [3, 1, 2, 3, 0], [10, 100, 25, 0, 50]), "at int, weight double, cap double")
+    for total, shares in {60: [10, 25, 25, 0, 0], 900: [10, 100, 25, 0, 0]}.items():
+        assert rows_of(sources.select("at", capped_shares(sources, total))) == list(enumerate(shares))
 
 
 def test_draws_follow_the_multivariate_hypergeometric_distribution(spark):
@@ -37,9 +39,12 @@ def test_large_draws_have_the_right_mean_and_spread(spark):
     assert deviation == pytest.approx(math.sqrt(1_500_000 * 1 / 3 * 2 / 3 * 1 / 2), rel=0.15)
 
 
-def test_the_tree_deals_every_slot_once_into_even_shards(spark):
+@pytest.mark.parametrize("per_tree", [4, 1])
+def test_the_tree_deals_every_slot_once_into_even_shards(spark, monkeypatch, per_tree):
+    monkeypatch.setattr(mixing, "SOURCES_PER_TREE", per_tree)
     quotas, slots, sizes = [1_000, 0, 37, 260], defaultdict(list), Counter()
-    for shard, source, first, count in split_quotas(spark, quotas, 77).collect():
+    table = small_table(spark, enumerate(quotas), "source_no bigint, quota bigint")
+    for shard, source, first, count in split_quotas(table, 77).collect():
         slots[source] += range(first, first + count)
         sizes[shard] += count
     assert [sorted(slots[source]) for source in range(4)] == [list(range(quota)) for quota in quotas]
@@ -77,3 +82,37 @@ def test_named_weights_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (2, prose(0, 100_000), "left out"), (3, None, "y")]
     usage = mix_sources(documents(spark, rows), {"x": 1, "y": 5}, max_epochs=3).usage()
     assert rows_of(usage.select("doc_id", "n_copies")) == [(None, 3), (1, 3), (1, 3), (2, 0), (3, 0)]
+
+
+def plain_targets(sizes):
+    """The standard mix's targets, by sharing the excess again and again."""
+    order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, full = {source: (3, 1, 2)[at % 3] for at, source in enumerate(order)}, {}
+    while True:
+        per_weight = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights.values())
+        over = {source: 2 * sizes[source] for source in weights if weights[source] * per_weight > 2 * sizes[source]}
+        if not over:
+            return full | {source: weight * per_weight for source, weight in weights.items()}
+        full, weights = full | over, {source: weight for source, weight in weights.items() if source not in over}
+
+
+def assert_plain_targets(spark, folder):
+    usage, by_source = {row.doc_id: row for row in source_mix_usage(spark, folder).collect()}, defaultdict(dict)
+    for document in stored_rows(folder, "documents"):
+        by_source[document["source"]][document["doc_id"]] = len(words_of(document["text"]))
+    targets = plain_targets({source: sum(sizes.values()) for source, sizes in by_source.items()})
+    for source, sizes in by_source.items():
+        for doc_id, size in sizes.items():
+            assert usage[doc_id][1:4] == (size, sum(sizes.values()), pytest.approx(targets[source]))
+            assert usage[doc_id].taken in (0, size, 2 * size)
+        assert abs(sum(usage[doc_id].taken for doc_id in sizes) - targets[source]) <= max(sizes.values()) / 2
+
+
+def test_the_mix_of_a_corpus_has_the_plain_targets(spark, small_data):
+    assert_plain_targets(spark, small_data)
+
+
+def test_fifty_thousand_sources_stay_a_table(spark, tmp_path):
+    columns = "id AS doc_id", "repeat('word ', int(id % 17)) AS text", "concat('site ', id % 50000) AS source"
+    spark.range(60_000).selectExpr(*columns).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_plain_targets(spark, str(tmp_path))
