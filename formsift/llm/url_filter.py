@@ -46,18 +46,47 @@ def _deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.array_max(F.filter(for_host, lambda rule: path.startswith(rule.path)))
 
 
-def _blocking_rule(rules: Sequence[Rule], address: str) -> Column:
-    """The name of the rule that blocks an address, or null."""
-    host, path = (F.regexp_extract(address, r"^([^/]*)([^?]*)", group) for group in (1, 2))
-    rule = _deciding_rule(rules, host, path)
-    return F.when(~rule.allows, rule.rule)
+def _with_rule_of_table(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every suffix of a host finds the lengths of its rules' paths, and every such start of the path finds its rule.
+
+    So a page never meets all rules of its host, of which there may be millions.
+    """
+    host, path, verdict = F.lower("host"), F.coalesce("path", F.lit("/")), F.col("verdict")
+    complaint = F.raise_error(f"a rule's verdict is {ALLOW} or {BLOCK}")
+    allows = F.when(verdict.isin(ALLOW, BLOCK), verdict == ALLOW).otherwise(complaint)
+    usable = rules.where(~host.contains("/") & path.rlike(r"\A(/|\z)"))
+    lengths = store(usable.groupBy(host.alias("suffix")).agg(F.collect_set(F.length(path)).alias("lengths")))
+    named = store(usable.groupBy(F.concat(host, path).alias("rule")).agg(F.bool_or(allows).alias("allows")))
+
+    rows = rows.withColumn("place", F.concat_ws("", "host", "path"))
+    n_labels = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\."))))
+    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("n_labels"))
+    suffixes = rows.select("place", "host", "path").distinct().withColumn("n_labels", n_labels)
+    starts = join_skewed(suffixes.withColumn("suffix", suffix), lengths, "suffix").select("*", F.explode("lengths"))
+    fitting = join_skewed(starts.select("place", F.concat("suffix", F.left("path", "col")).alias("rule")), named, "rule")
+    longest = F.max(F.struct(F.length("rule"), "allows", "rule")).alias("own")
+    decided = store(fitting.groupBy("place").agg(longest).select("place", "own.allows", "own.rule"))
+    own = F.when(F.col("rule").isNotNull(), F.struct("allows", "rule"))
+    return join_skewed(rows, decided, "place", "left").withColumn("own", own).drop("place", "allows", "rule")
+
+
+def _with_rule(rows: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """Add ``own``: the ``rule`` that decides on a row's ``host`` and ``path``, and whether it ``allows``; or null."""
+    if isinstance(rules, DataFrame):
+        return _with_rule_of_table(rows, rules)
+    return rows.withColumn("own", _deciding_rule(rules, F.col("host"), F.col("path")))
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None, assume_redirects: bool = True
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    redirects: DataFrame | None = None,
+    assume_redirects: bool = True,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``alias_group`` and ``blocked_by`` for every row.
 
+    A list of ``rules`` becomes part of the plan. A table of ``verdict``, ``host`` and ``path`` can be of any length.
+
     A page that a rule fits has that rule's verdict, so an explicit allow always beats a block that comes over
     links. Any other page is blocked if an alias of it is, and is otherwise allowed. An allow does not spread,
     or any page could escape by linking to an allowed one. ``alias_group`` is the least address among the
@@ -69,6 +98,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path and no aliases, and is allowed. Null HTML has no
     links. Ids are passed on as they are, and rows with the same URL get the same verdict.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     parts = host_of("url").alias("host"), path_of("url").alias("path"), address_of("url").alias("node")
     rows = store(pages.select("page_id", *parts, declared_links("html").alias("links"))).table
@@ -85,13 +115,15 @@ def filter_urls(
     rows = join_skewed(rows.drop("links"), components, "node", "left").withColumn("component", group)
     linked = components.table.select(F.explode(F.array("node", "component")).alias("node"), "component")
     addresses = linked.unionByName(rows.select("node", "component"))
-    blocked = addresses.select("component", _blocking_rule(rules, "node").alias("inherited")).dropna()
+    host, path = (F.regexp_extract("node", r"^([^/]*)([^?]*)", part) for part in (1, 2))
+    judged = _with_rule(addresses.withColumns({"host": host, "path": path}), rules)
+    blocked = judged.select("component", F.when(~F.col("own.allows"), F.col("own.rule")).alias("inherited")).dropna()
     blocked = store(blocked.groupBy("component").agg(F.min("inherited").alias("inherited")))
     rows = join_skewed(rows, blocked, "component", "left")
 
     own = F.col("own")
     blocked_by = F.when(own.isNull(), F.col("inherited")).when(~own.allows, own.rule)
-    return rows.withColumn("own", _deciding_rule(rules, F.col("host"), F.col("path"))).select(
+    return _with_rule(rows, rules).select(
         "page_id",
         "host",
         "path",

@@ -1,5 +1,6 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -18,11 +19,11 @@ def pages(spark, rows):
     return table.selectExpr("*", *(f"1 AS {name}" for name in ("host", "node", "component", "rule", "links", "own")))
 
 
-def by_rules(url):
+def by_rules(url, rules=URL_RULES):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host, slash, path = re.split("[?#]", rest)[0].partition("/")
     host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), host), slash + path
-    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, rule and rule.host + rule.path, rule.verdict if rule else ALLOW
 
@@ -96,6 +97,27 @@ def test_blocks_reach_all_aliases_but_allowed_pages(spark, as_on_a_large_corpus)
     assert {(row.rule, row.alias_group, row.blocked_by) for row in found[-30:]} == {(None, "a.test/1", "bad.test/")}
 
 
+def test_a_large_table_of_rules_and_random_links_equal_brute_force(spark):
+    lots = random.Random(0)
+
+    def place(n_labels, n_steps):
+        return ".".join(lots.choices("abc", k=n_labels)), "/" + "".join(lots.choices("xyz", k=n_steps))
+
+    rules = [Rule(lots.choice([ALLOW, BLOCK]), *place(lots.randint(1, 3), lots.randint(2, 3))) for _ in range(25)]
+    urls = sorted({"http://" + "".join(place(3, 3)) for _ in range(150)})
+    links = {url: lots.choice(urls) for url in lots.sample(urls, 60)}
+    blocked = {url for url in urls if by_rules(url, rules)[3] == BLOCK}
+    for _ in urls:
+        blocked |= {url for link in links.items() if blocked.intersection(link) for url in link}
+    own = [by_rules(url, rules) for url in urls]
+    expected = [(*found[:3], BLOCK) if not found[2] and url in blocked else found for url, found in zip(urls, own)]
+
+    unused = spark.range(200_000).selectExpr("'block'", "if(id % 2 = 0, 'a', concat(id, '.b'))", "concat('/x', id)")
+    table = small_table(spark, rules, "verdict string, host string, path string").union(unused)
+    crawl = pages(spark, [(at, url, canonical(links.get(url, url))) for at, url in enumerate(urls)] + [(999, None, None)])
+    assert [row[1:5] for row in rows_of(filter_urls(crawl, table))] == [*expected, by_rules(None)] and expected != own
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(pages(spark, []), []).collect() == []
 
