@@ -203,7 +203,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 
     The result depends on the seed, not on the order or partitions of the rows. Null labels and labels without a
     document are ignored, repeated labels count once, and of rows that share an id the greatest text is used.
-    Without any example, every text with words scores 0.5.
+    A document with both labels is an example of each. Other columns are ignored, whatever their names. Without any
+    example, as with an empty table, every text with words scores 0.5.
     """
     # The embeddings start at 0, so a feature that is never seen has no say.
     weights = np.zeros(((1 << training.bucket_bits) + 2, training.dimensions), np.float32)

@@ -34,3 +34,12 @@ def test_no_documents_in_no_rows_out(spark, tmp_path, name, stage):
     result = stage(spark, table, write_corpus(spark, tmp_path, [], []))
     assert result.collect() == []
     assert result.dtypes == table.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [("exact_dedup", [1, 4]), ("minhash_near_dedup", [1, 2, 3, 4]), ("mix_sources", [4]), ("bpe_encode", [1, 2, 3, 4])],
+)
+def test_later_stages_take_null_and_empty_texts_too(spark, name, kept):
+    docs = documents(spark, [(1, None), (2, ""), (3, None), (4, "two words")])
+    assert sorted(row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == kept

@@ -1,9 +1,12 @@
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from formsift.llm.quality import QualityModel, Training, _features, drop_low_quality, fit_quality_model
+from formsift.llm.quality import QualityModel, Training, _descend, _features, drop_low_quality, fit_quality_model
 from formsift.llm.queries import quality_scores
 from formsift.sources.tables import small_table
 from tests.comparing import rows_of, stored_rows
@@ -59,6 +62,39 @@ def test_no_feature_is_lost_where_a_text_is_read_in_stretches(stretch):
     assert features(stretch) == features(1_000_000)
 
 
+def buckets_of(text, bucket_bits):
+    return [bucket for _, buckets in _features([text], bucket_bits) for bucket in buckets.tolist()]
+
+
+@pytest.mark.parametrize("text", [*AWKWARD_TEXTS[2:], example(1), example(4)], ids=len)
+def test_features_are_the_words_their_pairs_and_their_character_ngrams(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    ngrams = [f" {word} "[at : at + size] for word in words for size in (3, 4, 5) for at in range(len(word) + 3 - size)]
+    pairs = [pair if pair[0] != pair[1] else "any word twice" for pair in pairwise(words)]
+    plain = Counter([*zip(words), *6 * pairs, *ngrams])
+    assert sorted(Counter(buckets_of(text, 60)).values()) == sorted(plain.values())
+
+
+def plain_chance(weights, text, bucket_bits):
+    low, high = np.exp(weights[-2:] @ weights[buckets_of(text, bucket_bits)].mean(axis=0))
+    return high / (low + high)
+
+
+def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
+    texts = ["one", example(1), example(2)]
+    expected = [plain_chance(model.weights.astype(float), text, SHORT.bucket_bits) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_step_moves_each_layer_straight_down_its_gradient():
+    before, text = np.random.default_rng(0).normal(size=(2**4 + 2, 3)), "two short words"
+    _descend(after := before.copy(), text, 1, 0.1, 4)
+    nudges = 1e-6 * np.eye(before.size).reshape(-1, *before.shape)
+    gains = [np.log(plain_chance(before + nudge, text, 4) / plain_chance(before - nudge, text, 4)) for nudge in nudges]
+    for moved, slope in zip(np.split(after - before, [-2]), np.split(np.reshape(gains, before.shape), [-2])):
+        np.testing.assert_allclose(moved / np.linalg.norm(moved), slope / np.linalg.norm(slope), atol=1e-5)
+
+
 def test_awkward_texts_score_the_same_in_any_company(spark, model):
     found = scores(spark, model, AWKWARD_TEXTS)
     assert [0 < score < 1 for score in found] == [bool(words_of(text)) for text in AWKWARD_TEXTS]
@@ -81,8 +117,14 @@ def test_without_labels_nothing_is_known(spark):
     assert scores(spark, untrained, ["some words", ""]) == [0.5, 0.0]
 
 
-def test_held_out_accuracy_on_a_corpus(spark, medium_data):
+def test_held_out_labels_are_predicted_and_never_learned(spark, medium_data, tmp_path):
     rows = {row.doc_id: row for row in quality_scores(spark, medium_data).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
     held_out = [label for label in stored_rows(medium_data, "labels") if rows[label["doc_id"]].held_out]
     assert np.mean([rows[label["doc_id"]].predicted == label["quality"] for label in held_out]) > 0.95
+
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
+    labels = stored_rows(medium_data, "labels")
+    flipped = [(label["doc_id"], label["quality"] ^ rows[label["doc_id"]].held_out) for label in labels]
+    small_table(spark, flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    assert rows_of(quality_scores(spark, str(tmp_path))) == sorted(map(tuple, rows.values()))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formsift.llm import joins
-from formsift.llm.__main__ import main
+from formsift.llm.__main__ import QUERIES, main
 from formsift.llm.exact_duplicates import group_exact_duplicates
 from formsift.llm.language_model import score_with_ngram_model
 from formsift.sources.outputs import output_at
@@ -18,6 +18,19 @@ def test_the_command_line_stores_a_result(spark, small_data, tmp_path):
     assert output_at(spark, str(tmp_path)).read("result").count() == len(stored_rows(small_data, "documents"))
 
 
+@pytest.fixture(scope="module")
+def empty_corpus(spark, small_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("documents", "labels", "pages", "embeddings", "benchmark"):
+        spark.read.parquet(f"{small_data}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_corpus, query):
+    assert query(spark, empty_corpus).collect() == []
+
+
 def trained_on_all(docs):
     return score_with_ngram_model(docs, F.lit(True), passes=1)
 
