@@ -21,22 +21,34 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, and of repeated rows, keep one: that with the smallest id."""
+    """Of texts that differ in white space at most, and of repeated rows, keep one: that with the smallest id.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a similarity of at least 0.8 on five-word shingles, keep the smallest id."""
+    """Of each group linked by a similarity of at least 0.8 on five-word shingles, keep the smallest id.
+
+    Null, empty and blank texts are linked to nothing, and all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights, in shuffled shards. A document is there twice, once or not at all."""
+    """Bring the sources to their target weights, in shuffled shards. A document is there twice, once or not at all.
+
+    Null, empty and blank texts have no words, and are never taken.
+    """
     return standard_mix(docs).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the token ``ids`` and the digest of the text that they decode to, for every row."""
+    """``doc_id``, ``n_tokens``, the token ``ids`` and the digest of the text that they decode to, for every row.
+
+    Null and empty texts have no tokens.
+    """
     encoded = standard_tokenizer(docs).encode(docs, with_decoded=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
