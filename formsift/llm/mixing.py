@@ -30,7 +30,7 @@ _STRIDE = 6_148_914_691_236_517_223
 
 
 def capped_shares(sources: DataFrame, total: float) -> Column:
-    """Each row's share of a total by ``weight``. What it would have beyond its ``cap`` goes to the others, by weight."""
+    """Each row's share of a total by ``weight``. What exceeds its ``cap`` goes to the others, by weight."""
     weight, cap, is_full, n_full = F.col("weight"), F.col("cap"), F.lit(False), -1
     while True:
         sums = F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight)), F.count_if(is_full)
@@ -80,7 +80,7 @@ def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, lo
 
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
-    """``shard``, ``source_no``, and the ``n_blocks`` slots from ``first_slot`` on that it gets of the source's ``quota``.
+    """``shard``, ``source_no``, and the ``n_blocks`` slots from ``first_slot`` on that it gets of a ``quota``.
 
     Each source's slots are dealt out exactly once, and the shards differ by one block at most.
     """

@@ -63,7 +63,8 @@ def _with_rule_of_table(rows: DataFrame, rules: DataFrame) -> DataFrame:
     suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("n_labels"))
     suffixes = rows.select("place", "host", "path").distinct().withColumn("n_labels", n_labels)
     starts = join_skewed(suffixes.withColumn("suffix", suffix), lengths, "suffix").select("*", F.explode("lengths"))
-    fitting = join_skewed(starts.select("place", F.concat("suffix", F.left("path", "col")).alias("rule")), named, "rule")
+    name = F.concat("suffix", F.left("path", "col")).alias("rule")
+    fitting = join_skewed(starts.select("place", name), named, "rule")
     longest = F.max(F.struct(F.length("rule"), "allows", "rule")).alias("own")
     decided = store(fitting.groupBy("place").agg(longest).select("place", "own.allows", "own.rule"))
     own = F.when(F.col("rule").isNotNull(), F.struct("allows", "rule"))

@@ -1,8 +1,8 @@
 import hashlib
 import os
 import random
-import string
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -49,7 +49,7 @@ def test_words_and_merges_equal_the_library(library, rules, texts):
     assert found == [ids_of(library, text) for text in texts]
 
 
-@pytest.mark.parametrize("letters, size", [(string.ascii_lowercase, 1_000_000), ("ab", 5_000), ("漢字é", 300), ("=-", 257)])
+@pytest.mark.parametrize("letters, size", [(ascii_lowercase, 10**6), ("ab", 5_000), ("漢字é", 300), ("=-", 257)])
 def test_one_long_word_equals_the_library(library, rules, letters, size):
     words = ["short", "".join(random.Random(size).choices(letters, k=size)), "er"]
     assert rules.merge(pa.array(words, pa.binary())).to_pylist() == [ids_of(library, word) for word in words]

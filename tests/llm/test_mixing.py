@@ -17,7 +17,8 @@ def number(value):
 
 
 def test_excess_is_shared_again_until_no_cap_is_exceeded(spark):
-    sources = small_table(spark, zip(range(5), [3, 1, 2, 3, 0], [10, 100, 25, 0, 50]), "at int, weight double, cap double")
+    rows = zip(range(5), [3, 1, 2, 3, 0], [10, 100, 25, 0, 50])
+    sources = small_table(spark, rows, "at int, weight double, cap double")
     for total, shares in {60: [10, 25, 25, 0, 0], 900: [10, 100, 25, 0, 0]}.items():
         assert rows_of(sources.select("at", capped_shares(sources, total))) == list(enumerate(shares))
 

@@ -111,7 +111,7 @@ def plainly_decoded(data, depth):
     yield from (kind for kind, *_ in plain_secrets(data.decode("latin-1")))
     if depth:
         deeper = {unquote_to_bytes(data), re.sub(rb"\\u00(..)", lambda escape: bytes.fromhex(escape[1].decode()), data)}
-        deeper |= {base64.b64decode(run + b"AAA==="[: -len(run) % 4]) for run in re.findall(rb"[A-Za-z0-9+/]{16,}", data)}
+        deeper |= {base64.b64decode(run + b"A" * (-len(run) % 4)) for run in re.findall(rb"[A-Za-z0-9+/]{16,}", data)}
         deeper |= {zlib.decompressobj(31).decompress(data)} if data.startswith(b"\x1f\x8b\x08") else set()
         for layer in deeper - {data}:
             yield from plainly_decoded(layer, depth - 1)
@@ -148,8 +148,8 @@ def test_no_secret_is_lost_between_two_windows(monkeypatch):
     monkeypatch.setattr(layers, "OVERLAP_BYTES", 50)
     text = prose(1, 200).encode()
     for at in range(0, len(text), 7):
-        found = secret_scan._findings(WRAPPERS["base64 gzip"](b"%s %s %s" % (text[:at], KEY.encode(), text[at:])), Guard())
-        assert {kind for kind, *_ in found} == {"access"}
+        packed = WRAPPERS["base64 gzip"](b"%s %s %s" % (text[:at], KEY.encode(), text[at:]))
+        assert {kind for kind, *_ in secret_scan._findings(packed, Guard())} == {"access"}
     nested = WRAPPERS["base64 gzip"](gzip.compress(prose(1, 2_000).encode()))
     assert "unsearched" in {kind for kind, *_ in secret_scan._findings(nested, Guard())}
 

@@ -114,7 +114,8 @@ def test_a_large_table_of_rules_and_random_links_equal_brute_force(spark):
 
     unused = spark.range(200_000).selectExpr("'block'", "if(id % 2 = 0, 'a', concat(id, '.b'))", "concat('/x', id)")
     table = small_table(spark, rules, "verdict string, host string, path string").union(unused)
-    crawl = pages(spark, [(at, url, canonical(links.get(url, url))) for at, url in enumerate(urls)] + [(999, None, None)])
+    rows = [(at, url, canonical(links.get(url, url))) for at, url in enumerate(urls)]
+    crawl = pages(spark, [*rows, (999, None, None)])
     assert [row[1:5] for row in rows_of(filter_urls(crawl, table))] == [*expected, by_rules(None)] and expected != own
 
 
