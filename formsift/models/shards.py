@@ -105,7 +105,7 @@ def add_up(partials: DataFrame, n_tasks: int, size: int) -> np.ndarray:
 
 
 def add_up_by_key(partials: DataFrame, n_tasks: int, fan_ins: Mapping[int, int]) -> dict[int, np.ndarray]:
-    """``add_up`` for each small number ``key`` with its own fan-in, in one job. Only one vector per key is collected."""
+    """``add_up`` for each small number ``key`` with its own fan-in, in one job. One vector per key is collected."""
 
     def add_group(group: tuple, vectors: pa.Table) -> pa.Table:
         key, task = (pa.array([part.as_py()], pa.int32()) for part in group)

@@ -31,7 +31,7 @@ _BLANK_RECORD_OR_REST = re.compile(rb"[ \t]*+\r?\n|(%s|.++)" % _RECORD.pattern,
 
 
 class Survey(NamedTuple):
-    """A range's share of the digest; and for a start outside and inside quotes, its records and whether it ends inside."""
+    """A range's share of the digest; and starting outside or inside quotes, its records and whether it ends inside."""
 
     digest: int
     n_if_outside: int

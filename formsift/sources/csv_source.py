@@ -4,7 +4,7 @@ A *listing* gives each file's size and time of modification by its name below th
 and a batch has just the files in which two listings differ. So, unlike Spark's own file sources, this one notices a
 file that is sent again under its old name, and one of zero bytes.
 
-Options: ``path``, a file, a folder or a pattern; ``range_bytes``; and for a table, the listings ``since`` and ``until``.
+Options: ``path``, a file, a folder or a pattern; ``range_bytes``; for a table, the listings ``since`` and ``until``.
 """
 
 import json
@@ -89,7 +89,8 @@ class _TableReader(_Ranges, DataSourceReader):
         self._since, self._until = options.get("since", "{}"), options.get("until")
 
     def partitions(self) -> list[InputPartition]:
-        return self._between(json.loads(self._since), json.loads(self._until) if self._until else list_files(self._path))
+        until = json.loads(self._until) if self._until else list_files(self._path)
+        return self._between(json.loads(self._since), until)
 
 
 class _StreamReader(_Ranges, DataSourceStreamReader):

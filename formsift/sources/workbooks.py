@@ -189,7 +189,7 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_workbooks(workbooks: DataFrame, sheets: Mapping[str, tuple[str, str]] = DICTIONARY_SHEETS) -> DataFrame:
-    """The cells of the lists, the shared strings and the ``reason`` why a workbook is unusable, as rows of one table."""
+    """The cells of the lists, the shared strings and the ``reason`` why a workbook is unusable, in one table."""
 
     def parse(upload: dict) -> Iterator[dict]:
         try:

@@ -22,6 +22,8 @@ from tests.samples import table
 from tests.test_exports import HEADER, ODD_FILES, RECORD, accepted, records_of, write_files
 from tests.test_streams import forget_last_commit
 
+FIELDS = st.text('a,"\n\r é', max_size=6)
+
 
 def send(folder, name, content, time):
     write_files(folder, {name: content})
@@ -33,7 +35,7 @@ def export(*ids):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.text('a,"\n\r é', max_size=6), min_size=2, max_size=3)), st.integers(1, 30), st.integers(1, 9))
+@given(st.lists(st.lists(FIELDS, min_size=2, max_size=3)), st.integers(1, 30), st.integers(1, 9))
 def test_ranges_of_any_size_give_every_record_once(tmp_path_factory, records, range_bytes, piece_bytes):
     file, text = tmp_path_factory.getbasetemp() / "ranges.csv", io.StringIO(newline="")
     csv.writer(text).writerows(records)

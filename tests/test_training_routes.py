@@ -64,8 +64,8 @@ def test_sparse_steps_equal_dense_ones(setting):
     raw[:, :3], raw[7, 3:] = np.column_stack([np.zeros(1_203), np.full(1_203, 4), lots.normal(1e6, 1, 1_203)]), 0
     scaler, targets = Scaler(np.zeros(40), np.zeros(40), raw.mean(0), raw.std(0)), lots.integers(3, size=1_203)
     vectors = pa.array([{"indices": np.flatnonzero(row), "values": row[row != 0]} for row in raw])
-    descent, shard = Descent.of(40, 3, setting, 1), Shard(2, pa.record_batch([vectors, targets], ["features", "target"]), scaler)
-    result, losses = shard.train(descent, descent.start().weights, epoch=1)
+    descent, examples = Descent.of(40, 3, setting, 1), pa.record_batch({"features": vectors, "target": targets})
+    result, losses = Shard(2, examples, scaler).train(descent, descent.start().weights, epoch=1)
 
     tensors, scaled = descent.shape.views(descent.start().weights), (raw - scaler.mean) / scaler.divisor
     order = descent.generator(1, 2).permutation(1_203)[: 1_203 - 1_203 % setting.batch_size]
@@ -115,12 +115,13 @@ def test_a_training_that_diverges_says_so(data):
 def test_a_task_draws_as_spark_does(spark):
     keys, seeds = [0, 1, -1, 2**63 - 1, -(2**63)], ["42", "é (1, 2)"]
     drawn = small_table(spark, zip(keys), "key bigint").select(*(random_draw(seed, "key") for seed in seeds))
-    assert np.array_equal(np.transpose(drawn.collect()), [xxhash64(np.array(keys), it) for it in seed_hashes(spark, seeds)])
+    in_a_task = [xxhash64(np.array(keys), seed) for seed in seed_hashes(spark, seeds)]
+    assert np.array_equal(np.transpose(drawn.collect()), in_a_task)
 
 
 def test_a_wave_takes_one_pass_per_epoch_and_gives_the_weights_of_separate_fits(data, monkeypatch):
-    passes, sum_over_shards = [], many_networks._sum_over_shards
-    monkeypatch.setattr(many_networks, "_sum_over_shards", lambda *it: passes.append(len(it[1])) or sum_over_shards(*it))
+    passes, one_pass = [], many_networks._sum_over_shards
+    monkeypatch.setattr(many_networks, "_sum_over_shards", lambda *it: passes.append(len(it[1])) or one_pass(*it))
     for trial, network in zip(TRIALS, fit_wave(data, TRIALS, wave_splits(data, TRIALS, RATIOS)), strict=True):
         rows = in_split(split_three_way(data.rows, "row_id", *RATIOS, trial.seed), "train")
         alone = fit_network(data.narrowed_to(rows), trial.setting, trial.seed).network
