@@ -13,18 +13,6 @@ _FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINE_OR_RECORD = rf"{_BYTE_ORDER_MARK}(?:[ \t]*+{_LINE_END}|({_FIELD}(?:,{_FIELD})*+){_LINE_END})"
-_UNTIL_CLOSED = r'(?:[^"]++|"")*+"'
-_CLOSED_FIELD = rf'(?:"{_UNTIL_CLOSED}|(?!"))[^,\n]*+'
-
-
-def ends_in_quotes(lines: Column) -> Column:
-    """Whether some whole lines, which start with a record, leave a quoted field open."""
-    return ~lines.rlike(rf"\A(?:{_CLOSED_FIELD}[,\n])*+\z")
-
-
-def rest_of_record(lines: Column) -> Column:
-    """Of some whole lines that start inside a quoted field, those up to the end of its record; all if it has none."""
-    return F.regexp_extract(lines, rf"(?s)\A(?:{_UNTIL_CLOSED}[^,\n]*+(?:,{_CLOSED_FIELD})*+\n|.*+)", 0)
 
 
 def csv_records(content: Column) -> Column:

@@ -7,7 +7,7 @@ A job writes its Parquet tables into a fresh subfolder and then leaves a marker
     <output>/_finished/000002-5f3a9c1e
 
 Readers only look at subfolders that have a marker, so a job can be stopped at any moment and run
-again. Nothing is overwritten or deleted. An output folder takes one application at a time.
+again. No output is overwritten or deleted. An output folder takes one application at a time.
 """
 
 import re
@@ -185,4 +185,15 @@ def output_at(spark: SparkSession, path: str | None) -> Output:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, in a way that survives the loss of any executor."""
-    return _write(table, scratch_path(table.sparkSession, "table"))
+    path = scratch_path(table.sparkSession, "table")
+    stored = _write(table, path)
+    stored._scratch_path = path
+    return stored
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Free tables that a loop will not read again. Any that ``materialize`` did not return are left alone."""
+    for table in tables:
+        if table is not None and (path := vars(table).pop("_scratch_path", None)):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)

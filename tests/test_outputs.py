@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from formsift.concurrency import concurrently
-from formsift.sources.outputs import output_at, scratch_path
+from formsift.sources.outputs import discard, materialize, output_at, scratch_path
 
 
 def test_a_version_that_was_stopped_half_way_is_never_read(spark, tmp_path):
@@ -27,3 +29,12 @@ def test_concurrent_work_keeps_its_order_and_raises_its_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: 1 / n, [1, 0, 2])
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    scratch, kept = materialize(spark.range(3)), output_at(spark, str(tmp_path)).write("numbers", spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (scratch, kept)]
+    discard(scratch.where("id > 0"), kept, None)
+    assert [file.exists() for file in files] == [True, True]
+    discard(scratch, scratch)
+    assert [file.exists() for file in files] == [False, True]
