@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formsift.llm.joins import salted_join, store
 from formsift.operators.sizing import ONE_TASK_ROWS, Measured
+from formsift.sources.outputs import discard
 
 
 def _with_least(links: Measured, end: str) -> DataFrame:
@@ -47,6 +48,7 @@ def connected_components(edges: DataFrame) -> Measured:
     links = store(edges.select(*ends).where("node <> component").distinct())
     steps, idle_steps = cycle((_small_star, _large_star)), 0
     while links.n_rows and idle_steps < 2:
-        links = store(next(steps)(links), n_moved=F.count_if("moved"))
+        links, before = store(next(steps)(links), n_moved=F.count_if("moved")), links
+        discard(before.table)
         idle_steps = 0 if links.totals["n_moved"] else idle_steps + 1
     return replace(links, table=links.table.select("node", "component"))
