@@ -20,7 +20,9 @@ SMALL_TABLE_BYTES = 64 << 20
 ONE_TASK_ROWS = 200_000
 
 # A key is common if it holds more than one in this many rows, so there are fewer common keys than this.
+# Fewer still count as common if their entries would take more than COMMON_BYTES.
 COMMON_KEYS = 100_000
+COMMON_BYTES = 64 << 20
 
 # The number of pieces that the rows of one key are split into for a shuffle join.
 SALTS = 1024
@@ -69,28 +71,33 @@ def _bytes_of(field: StructField) -> Column:
     return F.lit(8)
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(reduce(operator.add, map(_bytes_of, table.schema.fields))))
+
+
 def measure(table: DataFrame, **totals: Column) -> Measured:
     """Materialise a table of scalars and numeric arrays; its size and ``totals`` come from the same pass."""
     observation = Observation()
-    row_bytes = reduce(operator.add, map(_bytes_of, table.schema.fields))
-    metrics = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **totals}
+    metrics = {"n_rows": F.count("*"), "n_bytes": _total_bytes(table), **totals}
     stored = materialize(table.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
     seen = observation.get
-    return Measured(stored, seen["n_rows"], seen["n_bytes"] or 0, {name: seen[name] for name in totals})
+    return Measured(stored, seen["n_rows"], seen["n_bytes"], {name: seen[name] for name in totals})
 
 
 def lookup(rows: DataFrame, entries: Measured, on: Sequence[str], frequency: str) -> DataFrame:
-    """Left-join rows to a table with one entry per key, where any key may hold most of the rows.
+    """Left-join rows to a table of entries, where any key may hold most of the rows.
 
     A small table is broadcast whole. Of a large one only the common keys are, which its ``frequency``
     column reveals, so most rows stay where they are. The rest are salted by their other columns,
-    and each entry is copied to just the salts that ask for it.
+    and each entry is copied to just the salts that ask for it. Entries of one key must have the same frequency.
     """
     on = list(on)
     if entries.is_small:
         return rows.join(F.broadcast(entries.table), on, "left")
-    total = entries.table.agg(F.sum(frequency)).first()[0] or 0
-    tried = rows.join(F.broadcast(entries.table.where(F.col(frequency) > total / COMMON_KEYS)), on, "left")
+    least = (entries.table.agg(F.sum(frequency)).first()[0] or 0) / COMMON_KEYS
+    while (common := entries.table.where(F.col(frequency) > least)).agg(_total_bytes(common)).first()[0] > COMMON_BYTES:
+        least *= 4
+    tried = rows.join(F.broadcast(common), on, "left")
     settled = reduce(operator.or_, (F.col(key).isNull() for key in on), F.col(frequency).isNotNull())
 
     salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
