@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from formsift.functions.literals import constant
 
+# There are this many times sqrt(n) ranges for n rows, so that neither a range nor the list of their ends grows like n.
+_RANGES_PER_ROOT = 8
+
 
 def _range_of(key: Column, ends: list[int]) -> Column:
     """The number of ends below a key, by bisection."""
@@ -23,12 +26,12 @@ def _range_of(key: Column, ends: list[int]) -> Column:
 def with_next(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller ``key``; the smallest key takes it from the greatest.
 
-    The n rows are shuffled once, into about sqrt(n) ranges of keys, each of which ends at a key drawn by hash. The
-    last row of each range also visits the range after it. Keys must be unique bigints.
+    The rows are shuffled once, into ranges of keys, each of which ends at a key drawn by hash. The last row of each
+    range also visits the range after it. Keys must be unique bigints.
     """
     keys = rows.select("key")
     n_rows, greatest = keys.agg(F.count("*"), F.max("key")).first()
-    drawn = keys.orderBy(F.xxhash64("key")).limit(math.isqrt(n_rows)).collect()
+    drawn = keys.orderBy(F.xxhash64("key")).limit(min(n_rows // 32, _RANGES_PER_ROOT * math.isqrt(n_rows))).collect()
     ends = sorted({greatest or 0, *(row.key for row in drawn)})
 
     home = F.col("home")
