@@ -25,7 +25,7 @@ from formsift.plans import (
 )
 from formsift.session import get_session
 from formsift.sources.inputs import FileInputs
-from formsift.sources.outputs import output_at
+from formsift.sources.outputs import output_at, scratch_scope
 
 _MODULES = (
     ingest,
@@ -112,11 +112,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, default in _parameters(job).items()
     }
     spark = get_session(f"formsift {options['job']}")
-    data = FileInputs(spark, **{location: options[location] for location in _LOCATIONS})
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, data, output=output, **given)
-    elif output:
-        result = output_at(spark, output).write("result", job(spark, data, **given))
-    else:
-        result = job(spark, data, **given)
-    result.show(options["show"], truncate=60)
+    with scratch_scope(spark):
+        data = FileInputs(spark, **{location: options[location] for location in _LOCATIONS})
+        if "output" in inspect.signature(job).parameters:
+            result = job(spark, data, output=output, **given)
+        elif output:
+            result = output_at(spark, output).write("result", job(spark, data, **given))
+        else:
+            result = job(spark, data, **given)
+        result.show(options["show"], truncate=60)

@@ -26,6 +26,9 @@ _MARKERS = "_finished"
 _MARKER = re.compile(rf"/{_MARKERS}/(([0-9]+)-[0-9a-f]+)")
 _WILDCARD = re.compile(r"[*?\[\]{}]")
 
+# The property of a thread's Spark jobs that names its ``scratch_scope``. Threads that it starts inherit it.
+_SCOPE = "formsift.scratch.scope"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as it wants it."""
@@ -161,10 +164,13 @@ class Output:
             return version.write(name, table, partition_by)
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder that the session names in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    context, root = spark.sparkContext, _shared_folder(spark)
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
@@ -185,12 +191,31 @@ def output_at(spark: SparkSession, path: str | None) -> Output:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, in a way that survives the loss of any executor."""
-    path = scratch_path(table.sparkSession, "table")
+    scope = table.sparkSession.sparkContext.getLocalProperty(_SCOPE)
+    path = scratch_path(table.sparkSession, f"{scope}/table" if scope else "table")
     stored = _write(table, path)
     stored._scratch_path = path
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that a block materialises when it ends, so its results must be collected or written to an output.
+
+    Scopes may be nested, and threads that work side by side may each have their own.
+    """
+    context, name = spark.sparkContext, f"scope-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        if _shared_folder(spark):
+            file_system, location = _locate(spark, f"{scratch_folder(spark)}/{name}")
+            file_system.delete(location, True)
+
+
 def discard(*tables: DataFrame | None) -> None:
     """Free tables that a loop will not read again. Any that ``materialize`` did not return are left alone."""
     for table in tables:

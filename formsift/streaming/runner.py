@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from formsift.session import is_local, many_small_files, with_defaults
-from formsift.sources.outputs import Output, Version
+from formsift.sources.outputs import Output, Version, scratch_scope
 
 _CHECKPOINT = "checkpoint"
 
@@ -55,7 +55,7 @@ def merge_stream(
     """Have ``merge`` turn each batch into a new version of ``output``.
 
     Batch n becomes version n + 1, which leaves 0 for a starting state. A batch that is delivered
-    again after a stop finds its version finished and changes nothing.
+    again after a stop finds its version finished and changes nothing. A batch's scratch tables end with it.
     """
     if not (output / _CHECKPOINT).exists() and any(version.number for version in output.versions()):
         raise ValueError(f"{output.path} holds results but no checkpoint, so new batches would pass for finished ones")
@@ -65,7 +65,7 @@ def merge_stream(
         batch.persist().count()
         try:
             if all(version.number <= batch_id for version in output.versions()):
-                with output.new_version(batch_id + 1) as version:
+                with scratch_scope(output.spark), output.new_version(batch_id + 1) as version:
                     merge(batch, version)
         finally:
             batch.unpersist()

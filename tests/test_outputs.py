@@ -3,7 +3,12 @@ from pathlib import Path
 import pytest
 
 from formsift.concurrency import concurrently
-from formsift.sources.outputs import discard, materialize, output_at, scratch_path
+from formsift.sources.outputs import discard, materialize, output_at, scratch_path, scratch_scope
+from formsift.streaming.runner import merge_stream
+
+
+def file_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file://"))
 
 
 def test_a_version_that_was_stopped_half_way_is_never_read(spark, tmp_path):
@@ -33,8 +38,40 @@ def test_concurrent_work_keeps_its_order_and_raises_its_errors(spark):
 
 def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
     scratch, kept = materialize(spark.range(3)), output_at(spark, str(tmp_path)).write("numbers", spark.range(3))
-    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (scratch, kept)]
+    files = [file_of(scratch), file_of(kept)]
     discard(scratch.where("id > 0"), kept, None)
     assert [file.exists() for file in files] == [True, True]
     discard(scratch, scratch)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_those_of_its_threads(spark):
+    def in_a_scope_of_its_own(size):
+        with scratch_scope(spark):
+            return file_of(materialize(spark.range(size)))
+
+    before = file_of(materialize(spark.range(1)))
+    with pytest.raises(KeyboardInterrupt), scratch_scope(spark):
+        own = concurrently(spark, lambda size: file_of(materialize(spark.range(size))), [1, 2])
+        nested = [in_a_scope_of_its_own(1), *concurrently(spark, in_a_scope_of_its_own, [1, 2])]
+        own.append(file_of(materialize(spark.range(3))))
+        result = file_of(output_at(spark, None).write("numbers", spark.range(3)))
+        assert all(map(Path.exists, own)) and not any(map(Path.exists, nested))
+        raise KeyboardInterrupt
+    after = file_of(materialize(spark.range(1)))
+    assert all(map(Path.exists, [before, result, after])) and not any(map(Path.exists, own))
+
+
+def test_a_stream_keeps_no_scratch_table_of_a_finished_batch(spark, tmp_path):
+    spark.range(0, 4, 1, 2).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    output, files = output_at(spark, str(tmp_path / "out")), []
+
+    def merge(batch, version):
+        stored = materialize(batch)
+        files.append(file_of(stored))
+        version.write("numbers", stored)
+
+    merge_stream(feed, output, merge)
+    assert output.read_all("numbers", "id bigint").count() == 4
+    assert [file.exists() for file in files] == [False, False]
