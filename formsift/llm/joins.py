@@ -29,16 +29,22 @@ def salted_join(
 ) -> DataFrame:
     """Join rows to a table with one entry per key, spreading the rows of each hot key over many tasks.
 
-    ``counts`` has each key's number of rows in ``count``, for a caller who knows it already.
+    ``counts`` has each key's number of rows in ``count``, for a caller who knows it already. Only hashes of the hot
+    keys are broadcast, 16 bytes for each however long it is. A key that shares such a hash is merely spread as well.
     """
     on = list(on)
     counts = rows.groupBy(*on).count() if counts is None else counts
-    hot = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(hot.select(*on, wanted.alias("_salt")))
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot = counts.where(F.col("count") > ROWS_PER_SALT).select(hashed.alias("_hash"), "count")
+    wanted = F.least(F.ceil(F.max("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(hot.orderBy(F.desc("count"), "_hash").limit(HOT_KEYS).groupBy("_hash").agg(wanted.alias("_salt")))
     n_salts = F.coalesce("_salt", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copied = entries.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        return table.withColumn("_hash", hashed).join(hot, "_hash", "left").withColumn("_salt", salt).drop("_hash")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = with_salt(entries, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,7 @@ from formsift.llm.hashing import word_hashes
 from formsift.llm.joins import salted_join
 from formsift.session import with_defaults
 from formsift.sources.tables import small_table
+from tests.comparing import plan_of
 from tests.llm.corpora import words_of
 
 
@@ -60,6 +62,21 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert np.bincount([row.task for row in joined]).max() < 2_000
 
 
+def test_long_hot_keys_are_not_broadcast(spark):
+    name = F.concat(F.repeat(F.lit("x"), 50_000), (F.col("id") % 3).cast("string")).alias("name")
+    rows, entries = spark.range(900).select("id", name), spark.range(2).select(name, F.col("id").alias("value"))
+    joined = salted_join(rows, entries, ["name"]).select("id", "value")
+    assert sorted(joined.collect()) == [(number, number % 3) for number in range(900) if number % 3 < 2]
+    assert set(re.findall(r"HashedRelationBroadcastMode\(List\(input\[0, (\w+)", plan_of(joined))) == {"bigint"}
+
+
+def test_hot_keys_meet_entries_of_a_wider_type_and_null_keys_meet_none(spark):
+    rows = spark.range(900).select("id", F.when(F.col("id") < 600, 7).alias("name"))
+    entries = small_table(spark, [(7, "seven"), (1 << 40, "large"), (None, "none")], "name bigint, value string")
+    found = salted_join(rows, entries, ["name"], "left").groupBy("value").count()
+    assert dict(found.collect()) == {"seven": 600, None: 300}
+
+
 def test_components_of_chains_stars_and_tangles(spark):
     lots = random.Random(1)
     chain = lots.sample(range(40), 40)
