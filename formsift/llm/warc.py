@@ -7,6 +7,7 @@ together, in one read of a range of bytes. Tasks reach the archives through Arro
 
 import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,16 @@ from pyspark.sql.types import StructType
 
 from formsift.llm.corpus import KeyedDocuments, or_empty
 from formsift.llm.joins import join_skewed, join_unique, store
-from formsift.llm.warc_records import RESPONSE, REVISIT, info_record, page_record, parse_record, unpack_members
+from formsift.llm.warc_records import (
+    DAMAGED,
+    RESPONSE,
+    REVISIT,
+    has_digest,
+    index_entries,
+    info_record,
+    page_record,
+    parse_record,
+)
 from formsift.sources.outputs import full_path, output_at
 from formsift.sources.storage import locate
 
@@ -116,13 +126,8 @@ def _write_archives(
 def _scan_archives(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries(file: str) -> Iterator[dict]:
         file_system, path = locate(file)
-        with file_system.open_input_stream(path, compression=None) as archive:
-            try:
-                for offset, length, record in unpack_members(archive):
-                    if page := parse_record(record):
-                        yield page | {"file": file, "offset": offset, "length": length, "payload": None}
-            except (EOFError, ValueError, zlib.error) as error:
-                raise ValueError(f"{file} is damaged: {error}") from error
+        with file_system.open_input_file(path) as stored, io.BufferedReader(stored, RANGE_BYTES) as archive:
+            yield from (entry | {"file": file} for entry in index_entries(archive, stored.size()))
 
     found = chain.from_iterable(entries(row["path"]) for row in _rows(batches))
     while some := list(islice(found, _BATCH_ROWS)):
@@ -156,7 +161,7 @@ def _fetch(entries: Iterable[dict], gap: int, limit: int) -> Iterator[tuple[dict
                     except (EOFError, OSError, ValueError, zlib.error) as error:
                         raise ValueError(f"{file} is damaged at byte {offset}: {error}") from error
                     for entry in sharing:
-                        if not record or entry["payload_digest"] not in (None, record["payload_digest"]):
+                        if not record or not has_digest(record, entry["payload_digest"]):
                             raise ValueError(f"{file} does not hold the indexed payload at byte {offset}")
                         yield entry, record
 
@@ -217,12 +222,19 @@ class WebArchive:
 
     @classmethod
     def scan(cls, spark: SparkSession, folder: str) -> "WebArchive":
-        """Index the ``.warc.gz`` files of any crawler, each as a stream. Their records must be packed one by one."""
+        """Index the ``.warc.gz`` files of any crawler, each as a stream. Their records must be packed one by one.
+
+        Bytes that are no whole record, as in a file that was cut off, do not stop the scan. ``damage`` lists them.
+        """
         files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
         schema = StructType.fromDDL(_INDEX)
         entries = files.select("path").mapInArrow(partial(_scan_archives, to_arrow_schema(schema)), schema)
         return cls(store(entries).table)
 
+    def damage(self) -> DataFrame:
+        """The ``file``, ``offset`` and ``length`` of each stretch of bytes in which ``scan`` found no whole record."""
+        return self.index.where(F.col("record_type") == DAMAGED).select(*_PLACE)
+
     def read(self, selection: Column | str = "true") -> DataFrame:
         """The records whose rows of the index meet a condition, as the archives have them, with their ``payload``.
 

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import string
 import zlib
@@ -10,15 +11,20 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
-RESPONSE, REVISIT = "response", "revisit"
+RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
 
 # The standard's name for a revisit whose payload equals that of another record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_GZIP_START = b"\x1f\x8b\x08"
 _GZIP_LEVEL = 4
-_READ_BYTES = 1 << 16
+_READ_BYTES = 1 << 13
+
+# The most that a record may take beyond the block that its head announces.
+_HEAD_BYTES = 16 << 20
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -83,10 +89,22 @@ def _stated_digest(fields: Mapping[str, str]) -> str | None:
     return digits.lower() if len(digits) == 40 else base64.b32decode(digits, casefold=True).hex()
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body without HTTP's chunks. Some crawlers remove them but keep the header, so any other stays as it is."""
+    chunks, position = [], 0
+    while line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        position = line.end() + size + len(b"\r\n")
+    return body
+
+
 def parse_record(record: bytes) -> dict | None:
     """What an unpacked response or revisit says of its page; None for any other type of record.
 
-    A response's size and digest are those of the payload that it holds, a revisit's those that it states.
+    A response's size and digest are those of the payload that it holds, without HTTP's chunks. A revisit's are those
+    that it states.
     """
     fields, rest = _split_head(record)
     size = _number(fields.get("content-length"))
@@ -102,24 +120,64 @@ def parse_record(record: bytes) -> dict | None:
         "record_type": fields["warc-type"],
         "refers_to": _number(fields.get("refers-to-page-id")),
         "refers_to_record": fields.get("warc-refers-to", "").strip("<>") or None,
+        "fields": fields,
     }
     if page["record_type"] == REVISIT:
         return page | {"payload_bytes": _number(http.get("content-length")), "payload_digest": _stated_digest(fields)}
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = _unchunked(payload)
     digest = hashlib.sha1(payload).hexdigest()
     return page | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
 
 
-def unpack_members(archive: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, the length and the unpacked bytes of each gzip member of a stream, one at a time."""
-    offset, waiting = 0, b""
-    while waiting := waiting or archive.read(_READ_BYTES):
-        member, length = zlib.decompressobj(wbits=31), len(waiting)
-        parts = [member.decompress(waiting)]
-        while not member.eof:
-            if not (more := archive.read(_READ_BYTES)):
-                raise EOFError(f"the record at byte {offset} is cut off")
-            parts.append(member.decompress(more))
-            length += len(more)
-        waiting = member.unused_data
-        yield offset, length - len(waiting), b"".join(parts)
-        offset += length - len(waiting)
+def has_digest(page: Mapping, digest: str | None) -> bool:
+    """Whether a parsed record fits a digest, if there is one. Some crawlers state that of the body with its chunks."""
+    return digest in (None, page["payload_digest"]) or digest == _stated_digest(page["fields"])
+
+
+def _next_page(archive: BinaryIO) -> dict | None:
+    """Parse the gzip member at the archive's position, and move to its end.
+
+    Little more is unpacked than its head announces, so an archive that was packed as a whole cannot fill the memory.
+    """
+    member, record, size = zlib.decompressobj(wbits=31), bytearray(), 0
+    while not member.eof:
+        if len(record) > _HEAD_BYTES + size:
+            size = _number(_split_head(record[:_HEAD_BYTES])[0].get("content-length")) or 0
+        if len(record) > _HEAD_BYTES + size or not (more := archive.read(_READ_BYTES)):
+            raise ValueError("the gzip member is not one whole record")
+        record += member.decompress(more)
+    archive.seek(-len(member.unused_data), io.SEEK_CUR)
+    return parse_record(bytes(record))
+
+
+def _next_member(archive: BinaryIO, offset: int) -> int:
+    """Where the first gzip member from an offset on seems to begin, or else the end of the archive."""
+    while True:
+        archive.seek(offset)
+        piece = archive.read(_READ_BYTES)
+        if _GZIP_START in piece or len(piece) < _READ_BYTES:
+            return offset + len(piece.partition(_GZIP_START)[0])
+        offset += len(piece) - len(_GZIP_START) + 1
+
+
+def index_entries(archive: BinaryIO, size: int) -> Iterator[dict]:
+    """Each response and revisit of an archive with its ``offset`` and ``length``, and each stretch that is ``DAMAGED``.
+
+    Such a stretch reaches to the next whole record, so damage costs only the records that it touches.
+    """
+    offset = sound_until = 0
+    while offset < size:
+        archive.seek(offset)
+        try:
+            page = _next_page(archive)
+        except (ValueError, zlib.error):
+            offset = _next_member(archive, offset + 1)
+            continue
+        if sound_until < offset:
+            yield {"record_type": DAMAGED, "offset": sound_until, "length": offset - sound_until}
+        if page:
+            yield page | {"offset": offset, "length": archive.tell() - offset, "payload": None}
+        offset = sound_until = archive.tell()
+    if sound_until < size:
+        yield {"record_type": DAMAGED, "offset": sound_until, "length": size - sound_until}

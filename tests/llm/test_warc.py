@@ -3,15 +3,19 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 import shutil
 from datetime import UTC, datetime
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
 
-from formsift.llm import warc
+from formsift.llm import warc, warc_records
 from formsift.llm.queries import archived_pages
 from formsift.llm.warc import WebArchive, coalesce_ranges
+from formsift.llm.warc_records import index_entries, parse_record
 from formsift.sources.outputs import Version
 from formsift.sources.tables import small_table
 from tests.comparing import rows_of
@@ -109,11 +113,12 @@ def test_a_scan_of_the_archives_gives_the_same_index(spark, folder):
     assert rows_of(scanned.index.drop("url")) == rows_of(written.index.drop("url"))
 
 
-def test_archives_of_another_crawler(spark, tmp_path):
-    def member(kind, number, block, more=""):
-        head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:n:{number}>\r\nWARC-Target-URI: <u{number}>{more}"
-        return gzip.compress(f"{head}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+def member(kind, number, block, more=""):
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:n:{number}>\r\nWARC-Target-URI: <u{number}>{more}"
+    return gzip.compress(f"{head}\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n".encode(), mtime=0)
+
 
+def test_archives_of_another_crawler(spark, tmp_path):
     members = [
         member("request", 0, "GET / HTTP/1.1\r\n\r\n"),
         member("response", 1, "HTTP/1.0 200 OK\r\n\r\nhello"),
@@ -125,6 +130,59 @@ def test_archives_of_another_crawler(spark, tmp_path):
     assert rows_of(records) == [("u1", 5, b"hello"), ("u2", 5, b"hello"), ("u3", None, None)]
 
 
+@pytest.mark.parametrize("read_bytes", [7, 8_192])
+def test_damage_costs_only_the_records_that_it_touches(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_records, "_READ_BYTES", read_bytes)
+    lots = random.Random(0)
+    harms = [lambda data: data[: len(data) // 2], lambda data: data[5:], lambda data: data[:40] + b"\x1f\x8b\x08" * 9]
+    for _ in range(40):
+        members = [member("response", number, prose(number, lots.randrange(1, 300))) for number in range(12)]
+        spoilt = lots.sample(range(12), lots.randrange(6))
+        for number in spoilt:
+            members[number] = lots.choice(harms)(members[number])
+        data, offsets = b"".join(members), [0, *accumulate(map(len, members))]
+        entries = list(index_entries(io.BytesIO(data), len(data)))
+        found = [(entry["url"], entry["offset"]) for entry in entries if entry["record_type"] != "damaged"]
+        assert found == [(f"u{number}", offsets[number]) for number in range(12) if number not in spoilt]
+        ends = [entry["offset"] + entry["length"] for entry in entries]
+        assert [0, *ends] == [*(entry["offset"] for entry in entries), len(data)]
+
+
+def test_an_archive_that_was_packed_as_a_whole_is_not_unpacked_as_a_whole(monkeypatch):
+    monkeypatch.setattr(warc_records, "_HEAD_BYTES", 1_000)
+    record = gzip.decompress(member("response", 1, prose(1, 40_000)))
+    assert warc_records._next_page(io.BytesIO(gzip.compress(record)))["url"] == "u1"
+    whole = io.BytesIO(gzip.compress(record * 10))
+    with pytest.raises(ValueError, match="not one whole record"):
+        warc_records._next_page(whole)
+    assert whole.tell() < len(whole.getvalue()) / 5
+
+
+@pytest.mark.parametrize(
+    "body, payload",
+    [
+        ("3\r\nhel\r\nA;name=x\r\nlo\r\n0\r\n\r\n!\r\n0\r\nTrailer: x\r\n\r\n", "hello\r\n0\r\n\r\n!"),
+        ("0\r\n\r\n", ""),
+        ("<p>no chunks</p>", "<p>no chunks</p>"),
+        ("ff\r\ncut off", "ff\r\ncut off"),
+    ],
+)
+def test_chunks_are_not_part_of_a_payload(body, payload):
+    record = member("response", 1, f"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n{body}")
+    assert parse_record(gzip.decompress(record))["payload"] == payload.encode()
+
+
+def test_a_damaged_crawl_with_chunked_responses_is_read_around_the_damage(spark, tmp_path):
+    body = "2\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
+    digest = f"\r\nWARC-Payload-Digest: sha1:{hashlib.sha1(body.encode()).hexdigest()}"
+    response = member("response", 1, f"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n{body}", digest)
+    revisit = member("revisit", 2, "", f"\r\nWARC-Refers-To: <urn:n:1>{digest}")
+    (tmp_path / "other.warc.gz").write_bytes(response + b"junk" + revisit + response[:30])
+    archive = WebArchive.scan(spark, str(tmp_path))
+    assert rows_of(archive.read().select("url", "payload")) == [("u1", b"hello"), ("u2", b"hello")]
+    assert rows_of(archive.damage().drop("file")) == [(len(response), 4), (len(response + revisit) + 4, 30)]
+
+
 def test_repeated_rows_and_missing_ids_are_records_of_their_own(spark, as_on_a_large_corpus):
     rows = [(page_id, "u", "c" * 1_000) for page_id in (None, 7, 7, 3, None)] + [(None, None, None)] * 2
     records = WebArchive.write(pages(spark, rows)).read().select("page_id", "record_type", "refers_to", "payload_bytes")
