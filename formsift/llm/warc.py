@@ -7,7 +7,6 @@ together, in one read of a range of bytes. Tasks reach the archives through Arro
 
 import gzip
 import hashlib
-import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,16 +24,8 @@ from pyspark.sql.types import StructType
 
 from formsift.llm.corpus import KeyedDocuments, or_empty
 from formsift.llm.joins import join_skewed, join_unique, store
-from formsift.llm.warc_records import (
-    DAMAGED,
-    RESPONSE,
-    REVISIT,
-    has_digest,
-    index_entries,
-    info_record,
-    page_record,
-    parse_record,
-)
+from formsift.llm.warc_records import DAMAGED, RESPONSE, REVISIT, has_digest, info_record, page_record, parse_record
+from formsift.llm.warc_scan import scan_index
 from formsift.sources.outputs import full_path, output_at
 from formsift.sources.storage import locate
 
@@ -123,17 +114,6 @@ def _write_archives(
             yield some.set_column(schema.get_field_index("file"), "file", pa.repeat(name, len(some)))
 
 
-def _scan_archives(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def entries(file: str) -> Iterator[dict]:
-        file_system, path = locate(file)
-        with file_system.open_input_file(path) as stored, io.BufferedReader(stored, RANGE_BYTES) as archive:
-            yield from (entry | {"file": file} for entry in index_entries(archive, stored.size()))
-
-    found = chain.from_iterable(entries(row["path"]) for row in _rows(batches))
-    while some := list(islice(found, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(some, schema)
-
-
 def coalesce_ranges(entries: Iterable[dict], gap: int, limit: int) -> Iterator[tuple[int, int, list[dict]]]:
     """The start, the end and the entries of each range to read, for entries of one file in order of ``offset``."""
     start, end, held = 0, 0, []
@@ -222,14 +202,12 @@ class WebArchive:
 
     @classmethod
     def scan(cls, spark: SparkSession, folder: str) -> "WebArchive":
-        """Index the ``.warc.gz`` files of any crawler, each as a stream. Their records must be packed one by one.
+        """Index the ``.warc.gz`` files of any crawler, in ranges of bytes. Their records must be packed one by one.
 
         Bytes that are no whole record, as in a file that was cut off, do not stop the scan. ``damage`` lists them.
         """
         files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-        schema = StructType.fromDDL(_INDEX)
-        entries = files.select("path").mapInArrow(partial(_scan_archives, to_arrow_schema(schema)), schema)
-        return cls(store(entries).table)
+        return cls(scan_index(files, StructType.fromDDL(_INDEX)))
 
     def damage(self) -> DataFrame:
         """The ``file``, ``offset`` and ``length`` of each stretch of bytes in which ``scan`` found no whole record."""

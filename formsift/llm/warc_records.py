@@ -79,7 +79,8 @@ def page_record(page: Mapping, date: str) -> tuple[bytes, str]:
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
+    """A header's integer, if it is one of 64 bits."""
+    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63 else None
 
 
 def _stated_digest(fields: Mapping[str, str]) -> str | None:
@@ -151,33 +152,33 @@ def _next_page(archive: BinaryIO) -> dict | None:
     return parse_record(bytes(record))
 
 
-def _next_member(archive: BinaryIO, offset: int) -> int:
-    """Where the first gzip member from an offset on seems to begin, or else the end of the archive."""
-    while True:
-        archive.seek(offset)
-        piece = archive.read(_READ_BYTES)
-        if _GZIP_START in piece or len(piece) < _READ_BYTES:
-            return offset + len(piece.partition(_GZIP_START)[0])
-        offset += len(piece) - len(_GZIP_START) + 1
+def _next_member(archive: BinaryIO, offset: int, end: int) -> int:
+    """Where the first gzip member from an offset on seems to begin. The search gives up at ``end``."""
+    for start in range(offset, end, _READ_BYTES):
+        archive.seek(start)
+        if (found := archive.read(_READ_BYTES + len(_GZIP_START) - 1).find(_GZIP_START)) >= 0:
+            return start + found
+    return end
 
 
-def index_entries(archive: BinaryIO, size: int) -> Iterator[dict]:
-    """Each response and revisit of an archive with its ``offset`` and ``length``, and each stretch that is ``DAMAGED``.
+def index_entries(archive: BinaryIO, start: int, end: int) -> Iterator[dict]:
+    """The responses and revisits that begin in a range of an archive, and the stretches of it that are ``DAMAGED``.
 
-    Such a stretch reaches to the next whole record, so damage costs only the records that it touches.
+    Each has its ``offset`` and ``length``. A stretch reaches to the next whole record, so damage costs only the records
+    that it touches. A record of another type is given only if it ends beyond the range, and has no ``record_type``.
     """
-    offset = sound_until = 0
-    while offset < size:
+    offset = sound_until = start
+    while offset < end:
         archive.seek(offset)
         try:
             page = _next_page(archive)
         except (ValueError, zlib.error):
-            offset = _next_member(archive, offset + 1)
+            offset = _next_member(archive, offset + 1, end)
             continue
         if sound_until < offset:
             yield {"record_type": DAMAGED, "offset": sound_until, "length": offset - sound_until}
-        if page:
-            yield page | {"offset": offset, "length": archive.tell() - offset, "payload": None}
+        if page or archive.tell() > end:
+            yield (page or {}) | {"offset": offset, "length": archive.tell() - offset, "payload": None}
         offset = sound_until = archive.tell()
-    if sound_until < size:
-        yield {"record_type": DAMAGED, "offset": sound_until, "length": size - sound_until}
+    if sound_until < end:
+        yield {"record_type": DAMAGED, "offset": sound_until, "length": end - sound_until}

@@ -12,7 +12,7 @@ from itertools import accumulate
 import pytest
 from pyspark.errors import PythonException
 
-from formsift.llm import warc, warc_records
+from formsift.llm import warc, warc_records, warc_scan
 from formsift.llm.queries import archived_pages
 from formsift.llm.warc import WebArchive, coalesce_ranges
 from formsift.llm.warc_records import index_entries, parse_record
@@ -141,13 +141,57 @@ def test_damage_costs_only_the_records_that_it_touches(monkeypatch, read_bytes):
         for number in spoilt:
             members[number] = lots.choice(harms)(members[number])
         data, offsets = b"".join(members), [0, *accumulate(map(len, members))]
-        entries = list(index_entries(io.BytesIO(data), len(data)))
+        entries = list(index_entries(io.BytesIO(data), 0, len(data)))
         found = [(entry["url"], entry["offset"]) for entry in entries if entry["record_type"] != "damaged"]
         assert found == [(f"u{number}", offsets[number]) for number in range(12) if number not in spoilt]
         ends = [entry["offset"] + entry["length"] for entry in entries]
         assert [0, *ends] == [*(entry["offset"] for entry in entries), len(data)]
 
 
+def crawled_archive(kind, number):
+    """A record whose block is an archive itself, and is stored unpacked, so that its records show through."""
+    inner = b"".join(member("response", f"inner{at}", prose(at, 60)) for at in range(8))
+    head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Target-URI: u{number}\r\nContent-Length: {len(inner)}\r\n\r\n"
+    return gzip.compress(head.encode() + inner + b"\r\n\r\n", compresslevel=0, mtime=0)
+
+
+@pytest.mark.parametrize("scan_bytes, broadcast_bytes", [(512, 1 << 20), (1_777, 0), (1 << 26, 1 << 20)])
+def test_the_index_is_the_same_wherever_the_ranges_end(spark, tmp_path, monkeypatch, scan_bytes, broadcast_bytes):
+    monkeypatch.setattr(warc_scan, "SCAN_BYTES", scan_bytes)
+    monkeypatch.setattr("formsift.llm.joins.BROADCAST_BYTES", broadcast_bytes)
+    parts = [
+        ("damaged", None, b"j" * 512),
+        ("response", "u1", member("response", 1, prose(1, 900))),
+        ("response", "u2", crawled_archive("response", 2)),
+        ("damaged", None, b"\x1f\x8b\x08 junk" * 300),
+        (None, "u3", crawled_archive("resource", 3)),
+        *(("revisit", f"u{number}", member("revisit", number, "")) for number in range(4, 14)),
+        ("damaged", None, member("response", 14, prose(14, 600))[:-3]),
+    ]
+    expected = []
+    for name, ordered in {"a.warc.gz": parts, "b.warc.gz": parts[::-1], "empty.warc.gz": []}.items():
+        (tmp_path / name).write_bytes(b"".join(data for *_, data in ordered))
+        offsets = accumulate((len(data) for *_, data in ordered), initial=0)
+        expected += [(name, at, len(data), kind, url) for (kind, url, data), at in zip(ordered, offsets) if kind]
+    index = WebArchive.scan(spark, str(tmp_path)).index
+    found = index.selectExpr("substring_index(file, '/', -1)", "`offset`", "length", "record_type", "url")
+    assert rows_of(found) == expected
+
+
+def test_a_range_within_a_long_record_is_not_read_past_its_end():
+    archive = io.BytesIO(member("response", 1, prose(1, 100_000)) * 2)
+    assert list(index_entries(archive, 100, 300)) == [{"record_type": "damaged", "offset": 100, "length": 200}]
+    assert archive.tell() < 20_000 < len(archive.getvalue()) / 4
+
+
+def test_numbers_beyond_64_bits_count_as_missing(spark, tmp_path):
+    revisit = member("revisit", 1, f"HTTP/1.1 200 OK\r\nContent-Length: {1 << 63}\r\n\r\n", f"\r\nPage-ID: {1 << 63}")
+    assert WebArchive.scan(spark, str(tmp_path)).index.collect() == []
+    (tmp_path / "other.warc.gz").write_bytes(revisit)
+    index = WebArchive.scan(spark, str(tmp_path)).index
+    assert rows_of(index.select("url", "page_id", "payload_bytes")) == [("u1", None, None)]
+
+
 def test_an_archive_that_was_packed_as_a_whole_is_not_unpacked_as_a_whole(monkeypatch):
     monkeypatch.setattr(warc_records, "_HEAD_BYTES", 1_000)
     record = gzip.decompress(member("response", 1, prose(1, 40_000)))
