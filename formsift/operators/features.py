@@ -1,20 +1,21 @@
 """The engineered feature vector: what its positions mean, and how answers fill them."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.keywords import keyword_hits
 from formsift.functions.literals import constant
 from formsift.functions.numbers import extract_counts, extract_prices, finite_or_null, number_in
 from formsift.functions.text import contains_any, contains_flag, lowercase, ordinal_level
 from formsift.functions.vectors import entries, map_values, sparse_vector, to_dense, to_sparse
+from formsift.operators.keyword_lists import keyword_lists
 from formsift.operators.parsing import parse_quantities
-from formsift.operators.sizing import Measured, collect_at_most, measure
+from formsift.operators.sizing import ONE_TASK_ROWS, Measured, measure
 from formsift.questionnaire import (
     CASELESS_QUESTIONS,
     DICTIONARY_QUESTIONS,
@@ -27,9 +28,6 @@ from formsift.questionnaire import (
 from formsift.sources.outputs import Version
 from formsift.sources.tables import small_table
 
-# Every keyword widens every feature vector and every model, so the lists cannot grow with the data.
-MAX_KEYWORDS = 20_000
-
 
 class Block(NamedTuple):
     """Neighbouring features from one question. A block without names is filled by the keyword list of its name."""
@@ -58,22 +56,22 @@ def comparable_answer(question: str) -> Column:
     return lowercase(F.col(question)) if question in CASELESS_QUESTIONS else F.col(question)
 
 
+def searched_answers() -> dict[str, Column]:
+    """For each dictionary, the text in which its keywords are sought."""
+    return {dictionary: comparable_answer(question) for dictionary, question in DICTIONARY_QUESTIONS.items()}
+
+
 class FeatureSpace:
     """The length and the order of the feature vector, as a table of ``dictionary``, ``pos`` and ``keyword`` fixes them.
 
     Attributes:
-        keywords: The keywords of each dictionary, in order.
+        lists: The keyword lists, which may have any length.
         starts: The index of each block's first feature.
         size: The number of features.
     """
 
-    def __init__(self, keyword_lists: DataFrame):
-        in_use = keyword_lists.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS))
-        self._lists = in_use.select("dictionary", "pos", "keyword")
-        listed = sorted(collect_at_most(self._lists, MAX_KEYWORDS, "keywords; match_keywords takes any number"))
-        self.keywords = {name: [] for name in DICTIONARY_QUESTIONS}
-        for dictionary, _, keyword in listed:
-            self.keywords[dictionary].append(keyword)
+    def __init__(self, keywords: DataFrame):
+        self.lists = keyword_lists(keywords, list(DICTIONARY_QUESTIONS))
         self.starts, self.size = {}, 0
         for block in BLOCKS:
             self.starts[block.name] = self.size
@@ -82,7 +80,7 @@ class FeatureSpace:
     def indices(self, block: Block) -> range:
         """The positions of a block's features."""
         start = self.starts[block.name]
-        return range(start, start + len(block.features or self.keywords[block.name]))
+        return range(start, start + (len(block.features) or self.lists.sizes[block.name]))
 
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":
@@ -91,43 +89,44 @@ class FeatureSpace:
 
     def save(self, version: Version) -> None:
         """Write the catalog as the table ``feature_names``."""
-        version.write("feature_names", self.catalog().coalesce(1).sortWithinPartitions("feature_index"))
+        catalog = self.catalog().coalesce(math.ceil(self.size / ONE_TASK_ROWS))
+        version.write("feature_names", catalog.sortWithinPartitions("feature_index"))
 
     def catalog(self) -> DataFrame:
         """One row per position of the vector: ``feature_index``, ``name``, ``question``, ``block`` and ``pos``."""
-        fixed = [(block.name, pos, name) for block in BLOCKS for pos, name in enumerate(block.features)]
-        spark = self._lists.sparkSession
-        features = small_table(spark, fixed, "block string, pos bigint, name string").union(self._lists)
+        fixed = [(block.name, pos, name, pos) for block in BLOCKS for pos, name in enumerate(block.features)]
+        listed = self.lists.entries
+        features = small_table(listed.sparkSession, fixed, "block string, pos bigint, name string, place int")
         start = constant(self.starts, "map<string,bigint>")[F.col("block")]
         question = constant({block.name: block.question for block in BLOCKS}, "map<string,string>")[F.col("block")]
-        index = start + F.row_number().over(Window.partitionBy("block").orderBy("pos")) - 1
-        return features.select(index.alias("feature_index"), "name", question.alias("question"), "block", "pos")
+        index = (start + F.col("place")).alias("feature_index")
+        return features.union(listed).select(index, "name", question.alias("question"), "block", "pos")
 
-    def hits(self, dictionary: str) -> Column:
-        """The ascending feature indices of the dictionary's keywords that a form mentions."""
-        answer = comparable_answer(DICTIONARY_QUESTIONS[dictionary])
-        return keyword_hits(answer, self.keywords[dictionary], self.starts[dictionary])
+    def with_hits(self, forms: DataFrame) -> DataFrame:
+        """Add ``<dictionary>_hits``: the ascending feature indices of the list's keywords that a form mentions."""
+        return self.lists.with_hits(forms, searched_answers(), self.starts)
 
 
 def featurize_responses(forms: DataFrame, space: FeatureSpace, keep: Sequence[str], vague: bool = True) -> DataFrame:
     """The ``keep`` columns and ``features``, the sparse feature vector of each form's answers.
 
     The two count features are gaps (null) where q2 is missing. ``vague`` lets words such as "few"
-    stand for a price. This is a chain of projections, without a shuffle or Python.
+    stand for a price. This is a chain of projections without Python, and only long keyword lists add a join.
     """
 
     def indices_of(block: str, flags: Iterable[Column]) -> list[Column]:
         return [F.array_repeat(F.lit(index), flag) for index, flag in enumerate(flags, space.starts[block])]
 
     set_flags = F.concat(
-        space.hits("ingredient"),
-        *indices_of("bound", map(partial(contains_any, forms["q2"]), (LOWER_BOUND_PHRASES, UPPER_BOUND_PHRASES))),
-        *indices_of("setting", map(partial(contains_flag, forms["q3"]), SETTINGS)),
-        space.hits("movie"),
-        space.hits("drink"),
-        *indices_of("people", map(partial(contains_flag, forms["q7"]), PEOPLE)),
+        "ingredient_hits",
+        *indices_of("bound", map(partial(contains_any, F.col("q2")), (LOWER_BOUND_PHRASES, UPPER_BOUND_PHRASES))),
+        *indices_of("setting", map(partial(contains_flag, F.col("q3")), SETTINGS)),
+        "movie_hits",
+        "drink_hits",
+        *indices_of("people", map(partial(contains_flag, F.col("q7")), PEOPLE)),
     )
-    flagged = forms.withColumns({"set_flags": set_flags, "level": ordinal_level(forms["q8"], HOT_SAUCE_LEVELS)})
+    level = ordinal_level(F.col("q8"), HOT_SAUCE_LEVELS)
+    flagged = space.with_hits(forms).withColumns({"set_flags": set_flags, "level": level})
     parsed = parse_quantities(flagged, {"q2": extract_counts, "q4": partial(extract_prices, vague=vague)})
     indices = F.concat(constant([0, 1, 2, 3], "array<int>"), "set_flags", F.array(F.lit(space.starts["hot_sauce"])))
     values = F.concat(

@@ -16,6 +16,7 @@ from formsift.operators.matrices import SparseMatrix, as_arrays, in_chunks, list
 from formsift.operators.sizing import arrow_at_most
 from formsift.operators.statistics import exact_quantiles
 
+# Every task holds a scaler's few numbers for each feature.
 MAX_FEATURES = 100_000
 
 # A network's inputs are held within this bound, far beyond where the softmax saturates, so that logits stay finite.
@@ -49,6 +50,8 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, size: int) -> "Scaler":
         """Fit on the sparse ``features`` of the rows. They are read once, and the rest is work on a histogram."""
+        if size > MAX_FEATURES:
+            raise ValueError(f"more than {MAX_FEATURES:,} features to scale")
         n_rows = rows.count()
         if n_rows == 0:
             return cls(np.zeros(size, np.int64), *np.zeros((3, size)))

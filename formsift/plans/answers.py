@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.numbers import NO_NUMBER, price_outcome, repair_date_range
+from formsift.functions.vectors import flags_at
 from formsift.operators import cleaning, parsing
-from formsift.operators.features import comparable_answer
+from formsift.operators.features import comparable_answer, searched_answers
 from formsift.operators.statistics import stack
 from formsift.plans.shared import feature_space, without_rare_movies
-from formsift.questionnaire import (
-    CASELESS_QUESTIONS,
-    DICTIONARY_QUESTIONS,
-    HOT_SAUCE_LEVELS,
-    PEOPLE,
-    QUESTIONS,
-    SETTINGS,
-)
+from formsift.questionnaire import HOT_SAUCE_LEVELS, PEOPLE, QUESTIONS, SETTINGS
 from formsift.sources.outputs import materialize
 from formsift.sources.tables import Tables, read_responses, read_table
 
@@ -60,12 +54,10 @@ def checkbox_flags(spark: SparkSession, data: Tables) -> DataFrame:
 
 def keyword_flags(spark: SparkSession, data: Tables) -> DataFrame:
     """One flag per listed ingredient, movie and drink, set where the response mentions it."""
-    space = feature_space(spark, data)
-    rows = read_responses(spark, data)
-    for name, question in DICTIONARY_QUESTIONS.items():
-        lowercase = question in CASELESS_QUESTIONS
-        rows = parsing.keyword_flags(rows, question, space.keywords[name], lowercase, f"{name}_flags")
-    return rows.select("row_id", *[f"{name}_flags" for name in DICTIONARY_QUESTIONS])
+    lists = feature_space(spark, data).lists
+    rows = lists.with_hits(read_responses(spark, data), searched_answers(), dict.fromkeys(lists.sizes, 0))
+    flags = [flags_at(F.col(f"{name}_hits"), size).alias(f"{name}_flags") for name, size in lists.sizes.items()]
+    return rows.select("row_id", *flags)
 
 
 def hot_sauce_levels(spark: SparkSession, data: Tables) -> DataFrame:

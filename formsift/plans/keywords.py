@@ -1,10 +1,10 @@
-"""Keyword lists that are too long to become features: matching them, and finding what should be on them."""
+"""Keyword lists of any length: their matches as rows, and finding what should be on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.functions.text import is_blank
-from formsift.operators.features import comparable_answer
+from formsift.operators.features import searched_answers
 from formsift.operators.sizing import Measured, lookup, measure
 from formsift.operators.statistics import stack
 from formsift.operators.substrings import substring_join
@@ -25,8 +25,7 @@ def _listed(spark: SparkSession, data: Tables, keywords: DataFrame | str | None)
 
 def _searched_answers(spark: SparkSession, data: Tables) -> DataFrame:
     """Each response's ``text`` for each ``dictionary``, and a digest of the two as the short key ``answer``."""
-    texts = {dictionary: comparable_answer(question) for dictionary, question in DICTIONARY_QUESTIONS.items()}
-    answers = stack(read_responses(spark, data), texts, "dictionary", "text", ["row_id", "label"])
+    answers = stack(read_responses(spark, data), searched_answers(), "dictionary", "text", ["row_id", "label"])
     digest = F.unhex(F.sha2(F.concat_ws(" ", "dictionary", "text"), 256))
     return answers.where(F.col("text").isNotNull()).withColumn("answer", digest)
 

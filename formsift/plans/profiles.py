@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formsift.functions.keywords import has_keyword
 from formsift.functions.literals import constant
 from formsift.functions.numbers import count_outcome, extract_counts, extract_prices, price_outcome
 from formsift.functions.text import fill_blank, is_blank, is_one_of, lowercase, tokenize
@@ -176,7 +175,8 @@ def feature_means_by_label(spark: SparkSession, data: Tables) -> DataFrame:
 def keyword_coverage(spark: SparkSession, data: Tables) -> DataFrame:
     """How often each keyword fires, and how often alone in its list, to find dead, redundant and repeated entries."""
     space = feature_space(spark, data)
-    hits = read_responses(spark, data).select(F.explode(F.array(*map(space.hits, DICTIONARY_QUESTIONS))).alias("hits"))
+    by_list = F.explode(F.array(*(f"{name}_hits" for name in DICTIONARY_QUESTIONS)))
+    hits = space.with_hits(read_responses(spark, data)).select(by_list.alias("hits"))
     counts = (
         hits.select(F.explode("hits").alias("feature_index"), F.size("hits").alias("n_found"))
         .groupBy("feature_index")
@@ -195,11 +195,8 @@ def keyword_coverage(spark: SparkSession, data: Tables) -> DataFrame:
 
 def top_unmatched_answers(spark: SparkSession, data: Tables, k: int = 50) -> DataFrame:
     """The commonest movie and drink answers that no keyword catches, as candidates for the lists."""
-    space = feature_space(spark, data)
     names = {name: comparable_answer(DICTIONARY_QUESTIONS[name]) for name in ("movie", "drink")}
-    answers = stack(read_responses(spark, data), names, "dictionary", "answer")
-    dictionary, answer = F.col("dictionary"), F.col("answer")
-    caught = F.coalesce(*[F.when(dictionary == name, has_keyword(answer, space.keywords[name])) for name in names])
-    counts = value_counts(answers.where(~is_blank(answer) & ~caught), "answer", ["dictionary"])
-    top = top_per_group(counts, ["dictionary"], [F.desc("n_rows"), "answer"], k)
-    return top.select("dictionary", "place", "answer", "n_rows")
+    answers = stack(read_responses(spark, data), names, "dictionary", "text").where(~is_blank(F.col("text")))
+    counts = feature_space(spark, data).lists.unmatched(value_counts(answers, "text", ["dictionary"]))
+    top = top_per_group(counts, ["dictionary"], [F.desc("n_rows"), "text"], k)
+    return top.select("dictionary", "place", F.col("text").alias("answer"), "n_rows")
