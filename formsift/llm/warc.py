@@ -24,7 +24,18 @@ from pyspark.sql.types import StructType
 
 from formsift.llm.corpus import KeyedDocuments, or_empty
 from formsift.llm.joins import join_skewed, join_unique, store
-from formsift.llm.warc_records import DAMAGED, RESPONSE, REVISIT, has_digest, info_record, page_record, parse_record
+from formsift.llm.page_text import MAX_PAGE_BYTES, page_text
+from formsift.llm.warc_records import (
+    CONTENT_TYPE,
+    DAMAGED,
+    RESPONSE,
+    REVISIT,
+    STATUS,
+    has_digest,
+    info_record,
+    page_record,
+    parse_record,
+)
 from formsift.llm.warc_scan import scan_index
 from formsift.sources.outputs import full_path, output_at
 from formsift.sources.storage import locate
@@ -42,8 +53,9 @@ _BATCH_ROWS = 4096
 
 _RECORD = (
     "page_id bigint, url string, record_id string, record_type string, payload_bytes bigint, payload_digest string, "
-    "refers_to bigint, refers_to_record string"
+    "refers_to bigint, refers_to_record string, status int, content_type string, content_encoding string"
 )
+_CONTENT = ("payload", "payload_bytes", "payload_digest", "content_type", "content_encoding")
 _PLACE = ("file", "offset", "length")
 _INDEX = f"{_RECORD}, file string, offset bigint, length bigint"
 
@@ -87,6 +99,8 @@ def _append_records(archive: pa.NativeFile, pages: Iterable[dict], date: str, li
             "payload_digest": digest,
             "refers_to": original.get("page_id"),
             "refers_to_record": original.get("record_id"),
+            "status": STATUS,
+            "content_type": CONTENT_TYPE,
             "offset": archive.tell(),
             "length": archive.write(record),
         }
@@ -160,13 +174,26 @@ def _read_ranges(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _as_pages(schema: pa.Schema, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are cut anew by the size of the texts, which may be a thousand times that of the payloads."""
+    pages, held = [], 0
+    for record in _rows(batches):
+        html, problem = page_text(record.pop("payload"), record["content_type"], record["content_encoding"], limit)
+        pages.append(record | {"html": html, "problem": problem})
+        held += len(html or b"")
+        if held >= _BATCH_BYTES or len(pages) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(pages, schema)
+            pages, held = [], 0
+    yield pa.RecordBatch.from_pylist(pages, schema)
+
+
 @dataclass(frozen=True)
 class WebArchive:
     """A set of archives, known by its index.
 
     ``index`` has a row for each response and revisit: ``page_id``, ``url``, ``record_id``, ``record_type``,
-    ``payload_bytes``, ``payload_digest`` (SHA-1), what a revisit ``refers_to`` as a page and as a record, and the
-    ``file``, ``offset`` and ``length`` of the record.
+    ``payload_bytes``, ``payload_digest`` (SHA-1), what a revisit ``refers_to`` as a page and as a record, HTTP's
+    ``status``, ``content_type`` and ``content_encoding``, and the ``file``, ``offset`` and ``length`` of the record.
     """
 
     index: DataFrame
@@ -221,7 +248,7 @@ class WebArchive:
         """
         schema = StructType.fromDDL(f"{_RECORD}, payload binary")
 
-        def fetched(entries: DataFrame, taken: list[str]) -> DataFrame:
+        def fetched(entries: DataFrame, taken: Iterable[str]) -> DataFrame:
             read = partial(_read_ranges, to_arrow_schema(schema), taken, GAP_BYTES, RANGE_BYTES)
             return entries.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
@@ -239,6 +266,17 @@ class WebArchive:
         places = responses.select(F.col("record_id").alias("refers_to_record"), *_PLACE)
         places = join_unique(places, wanted, "refers_to_record").dropDuplicates(["refers_to_record"])
         placed = join_skewed(revisits, store(places.drop("count")), "refers_to_record", "left")
-        restored = fetched(placed.where("file IS NOT NULL"), ["payload", "payload_bytes", "payload_digest"])
+        restored = fetched(placed.where("file IS NOT NULL"), _CONTENT)
         orphans = placed.where("file IS NULL").drop(*_PLACE)
         return selected(RESPONSE).unionByName(restored).unionByName(orphans, allowMissingColumns=True)
+
+    def pages(self, selection: Column | str = "true", max_bytes: int = MAX_PAGE_BYTES) -> DataFrame:
+        """The selected records as pages: ``page_id``, ``url``, ``record_id``, ``html`` and ``problem``.
+
+        Payloads are unpacked and decoded as their headers say (see ``page_text``). A record without a payload, or with
+        one that is damaged, in an unknown encoding or unpacks to more than ``max_bytes``, keeps its row: its ``html``
+        is null, and ``problem`` says why.
+        """
+        schema = StructType.fromDDL("page_id bigint, url string, record_id string, html string, problem string")
+        records = self.read(selection).select(*schema.names[:3], "payload", "content_type", "content_encoding")
+        return records.mapInArrow(partial(_as_pages, to_arrow_schema(schema), max_bytes), schema)

@@ -13,12 +13,16 @@ from urllib.parse import quote
 
 RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
 
+# What the records that are written here say of their pages.
+STATUS, CONTENT_TYPE = 200, "text/html; charset=utf-8"
+
 # The standard's name for a revisit whose payload equals that of another record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_STATUS = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b")
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_LEVEL = 4
 _READ_BYTES = 1 << 13
@@ -74,7 +78,7 @@ def page_record(page: Mapping, date: str) -> tuple[bytes, str]:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http = _head(f"HTTP/1.1 {STATUS} OK", {"Content-Type": CONTENT_TYPE, "Content-Length": len(payload)})
     return _member(fields, http if original else http + payload), digest.hex()
 
 
@@ -121,6 +125,9 @@ def parse_record(record: bytes) -> dict | None:
         "record_type": fields["warc-type"],
         "refers_to": _number(fields.get("refers-to-page-id")),
         "refers_to_record": fields.get("warc-refers-to", "").strip("<>") or None,
+        "status": int(status[1]) if (status := _STATUS.match(rest)) else None,
+        "content_type": http.get("content-type"),
+        "content_encoding": http.get("content-encoding"),
         "fields": fields,
     }
     if page["record_type"] == REVISIT:

@@ -69,13 +69,14 @@ def _with_whole_stretches(entries: DataFrame) -> DataFrame:
     at_border = (F.col("record_type") == DAMAGED) & ((offset % SCAN_BYTES == 0) | (end % SCAN_BYTES == 0))
     in_file = Window.partitionBy("file").orderBy("offset")
     pieces = entries.where(at_border).withColumn("begins", ~offset.eqNullSafe(F.lag(end).over(in_file)))
-    stretches = pieces.withColumn("stretch", F.count_if("begins").over(in_file)).groupBy("file", "record_type", "stretch")
+    numbered = pieces.withColumn("stretch", F.count_if("begins").over(in_file))
+    stretches = numbered.groupBy("file", "record_type", "stretch")
     whole = stretches.agg(F.min(offset).alias("offset"), F.sum("length").alias("length")).drop("stretch")
     return entries.where(~at_border).unionByName(whole, allowMissingColumns=True)
 
 
 def scan_index(files: DataFrame, schema: StructType) -> DataFrame:
-    """The stored index of the archives that a table lists by ``path`` and ``length``, with the columns of ``schema``."""
+    """The stored index of the archives that a table lists by ``path`` and ``length``, in a given schema."""
     seen = store(_ranges(files).mapInArrow(partial(_scan_ranges, to_arrow_schema(schema)), schema)).table
     index = store(_with_whole_stretches(_overruled(seen))).table
     discard(seen)

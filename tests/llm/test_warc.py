@@ -69,6 +69,11 @@ def test_every_page_comes_back_also_from_a_moved_folder(spark, folder, tmp_path)
     assert len(list(moved.rglob("*.warc.gz"))) > 3
 
 
+def test_pages_come_back_with_their_very_texts(spark, folder):
+    found = WebArchive.open(spark, str(folder)).pages("status = 200").drop("record_id")
+    assert rows_of(found) == in_order((page_id, url, html or "", None) for page_id, url, html in PAGES)
+
+
 def test_the_index_points_at_records_of_the_standard(spark, folder):
     entries = WebArchive.open(spark, str(folder)).index.collect()
     assert len({entry.record_id for entry in entries}) == len(PAGES)
@@ -115,7 +120,24 @@ def test_a_scan_of_the_archives_gives_the_same_index(spark, folder):
 
 def member(kind, number, block, more=""):
     head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:n:{number}>\r\nWARC-Target-URI: <u{number}>{more}"
-    return gzip.compress(f"{head}\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n".encode(), mtime=0)
+    block = block.encode() if isinstance(block, str) else block
+    return gzip.compress(f"{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", mtime=0)
+
+
+def test_a_crawl_is_selected_by_status_and_type_and_read_as_text(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=koi8-r\r\nContent-Encoding: gzip\r\n\r\n"
+    members = [
+        member("response", 1, head + gzip.compress("привет".encode("koi8-r"))),
+        member("revisit", 2, "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n", "\r\nWARC-Refers-To: <urn:n:1>"),
+        member("revisit", 3, head, "\r\nWARC-Refers-To: <urn:n:elsewhere>"),
+        member("response", 4, head + gzip.compress(bytes(5_000))),
+        member("response", 5, "HTTP/2 404\r\nContent-Type: text/html\r\n\r\ngone"),
+        member("response", 6, "HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\nPNG"),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
+    found = WebArchive.scan(spark, str(tmp_path)).pages("status = 200 AND content_type LIKE 'text/html%'", 4_999)
+    expected = [("u1", "привет", None), ("u2", "привет", None), ("u3", None, "no payload"), ("u4", None, "too large")]
+    assert rows_of(found.select("url", "html", "problem")) == expected
 
 
 def test_archives_of_another_crawler(spark, tmp_path):
