@@ -73,10 +73,10 @@ class KeywordTable:
     def with_hits(self, rows: DataFrame, texts: Mapping[str, Column], starts: Mapping[str, int]) -> DataFrame:
         """The hits go back to the rows by a digest of the text, in a join that withstands common answers."""
         if rows.isStreaming:
-            raise ValueError(f"a stream can be searched for more than {PATTERN_KEYWORDS:,} keywords only batch by batch")
+            raise ValueError(f"beyond {PATTERN_KEYWORDS:,} keywords, a stream must be searched batch by batch")
         answers = value_counts(stack(rows, texts, "dictionary", "text"), "text", ["dictionary"])
-        place = F.col("place") + constant({name: starts[name] for name in texts}, "map<string,int>")[F.col("dictionary")]
-        sought = self.entries.select("dictionary", "keyword", place.alias("place")).dropna(subset="place")
+        start = constant({name: starts[name] for name in texts}, "map<string,int>")[F.col("dictionary")]
+        sought = self.entries.where(start.isNotNull()).withColumn("place", start + F.col("place")).drop("pos")
         found = substring_join(answers.withColumn("_answer", _digest("text")), sought)
         by_answer = found.groupBy("dictionary", "_answer", F.col("n_rows").alias("_n_rows"))
         hits = materialize(by_answer.agg(F.sort_array(F.collect_list("place")).alias("_hits")))

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from formsift.session import is_local
@@ -198,6 +199,19 @@ def materialize(table: DataFrame) -> DataFrame:
     return stored
 
 
+def _broadcasts_by_scope(spark: SparkSession) -> dict[str, list[Broadcast]]:
+    """Kept with the context, because the globals of a module can travel to tasks with its functions."""
+    return vars(spark.sparkContext).setdefault("_scratch_broadcasts", {})
+
+
+def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast for a lazy plan. Executors drop it when the ``scratch_scope`` ends, and fetch it again if need be."""
+    broadcast = spark.sparkContext.broadcast(value)
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        _broadcasts_by_scope(spark).setdefault(scope, []).append(broadcast)
+    return broadcast
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all that a block materialises when it ends, so its results must be collected or written to an output.
@@ -211,6 +225,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         context.setLocalProperty(_SCOPE, outer)
+        for broadcast in _broadcasts_by_scope(spark).pop(name, ()):
+            broadcast.unpersist()
         if _shared_folder(spark):
             file_system, location = _locate(spark, f"{scratch_folder(spark)}/{name}")
             file_system.delete(location, True)
