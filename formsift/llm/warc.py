@@ -74,14 +74,18 @@ def _with_originals(pages: DataFrame, date: str, min_revisit_bytes: int) -> Data
     """``page_id``, ``url``, ``record_id``, ``payload`` and, for a page that repeats another, that ``original``."""
     keyed = KeyedDocuments.of(pages.select(F.col("page_id").alias("doc_id"), "url", "html")).ids(["url", "html"])
     page = F.struct(F.col("doc_id").alias("page_id"), "url", _record_id(date).alias("record_id"))
-    payload = or_empty("html").cast("binary")
+    payload, large = or_empty("html").cast("binary"), F.octet_length(or_empty("html")) >= min_revisit_bytes
     # Pages can be made to share their SHA-1, so it does not decide which payloads are equal.
-    content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
-    rows = keyed.select(page.alias("page"), payload.alias("payload"), content.alias("content"))
-
-    large = F.length("payload") >= min_revisit_bytes
-    groups = rows.where(large).groupBy("content").agg(F.max("page").alias("page"), F.count("*").alias("count"))
-    originals = store(groups.where("count > 1").select("content", "count", "page.*"))
+    content = F.when(large, F.unhex(F.sha2(payload, 256)))
+    rows = keyed.select("key", page.alias("page"), payload.alias("payload"), content.alias("content"))
+
+    # Keys rise with the ids, but rows without an id have the greatest.
+    newest = F.coalesce(F.max(F.when(F.col("doc_id").isNotNull(), F.col("key"))), F.max("key"))
+    groups = keyed.where(large).groupBy(content.alias("content")).agg(newest.alias("key"), F.count("*").alias("count"))
+    repeated = store(groups.where("count > 1"))
+    if not repeated.n_rows:
+        return rows.select("page.*", "payload", F.lit(None).cast(rows.schema["page"].dataType).alias("original"))
+    originals = store(join_unique(rows.select("key", "page"), repeated, "key").select("content", "count", "page.*"))
     # Small pages take part under a key of their own, or else they would all meet in one task.
     rows = rows.withColumn("content", F.coalesce("content", F.col("page.record_id").cast("binary")))
     original = F.when(F.col("record_id") != F.col("page.record_id"), F.struct("page_id", "url", "record_id"))
@@ -252,14 +256,19 @@ class WebArchive:
             read = partial(_read_ranges, to_arrow_schema(schema), taken, GAP_BYTES, RANGE_BYTES)
             return entries.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
+        sizes = dict(self.index.where(selection).groupBy("record_type").sum("length").collect())
+
         def selected(record_type: str) -> DataFrame:
             entries = self.index.where(selection).where(F.col("record_type") == record_type)
             # Entries are far smaller than their records, so Spark would give a task too many of them.
-            n_ranges = (entries.agg(F.sum("length")).first()[0] or 0) // RANGE_BYTES + 1
+            n_ranges = sizes.get(record_type, 0) // RANGE_BYTES + 1
             n_tasks = max(min(n_ranges, entries.sparkSession.sparkContext.defaultParallelism), n_ranges // 16)
-            by_range = entries.repartition(n_tasks, "file", F.floor(F.col("offset") / RANGE_BYTES))
+            places = entries.select("url", "payload_digest", *_PLACE)
+            by_range = places.repartition(n_tasks, "file", F.floor(F.col("offset") / RANGE_BYTES))
             return fetched(by_range, [name for name in schema.names if name != "url"])
 
+        if REVISIT not in sizes:
+            return selected(RESPONSE)
         revisits = store(selected(REVISIT).drop("payload")).table
         wanted = store(revisits.groupBy("refers_to_record").count())
         responses = self.index.where(F.col("record_type") == RESPONSE)
