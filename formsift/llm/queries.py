@@ -56,7 +56,10 @@ def standard_tokenizer(docs: DataFrame, tokenizer_dir: str | None = None) -> Cor
 
 
 def secret_findings(spark: SparkSession, data: str) -> DataFrame:
-    """The secrets of each document: counts and a digest of those in plain text, and the spans of all of them."""
+    """The secrets of each document: counts and a digest of those in plain text, and the spans of all of them.
+
+    A span is a whole match, so that of an assignment begins with its name.
+    """
 
     def listed(secrets: Column | str) -> Column:
         spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
@@ -66,7 +69,7 @@ def secret_findings(spark: SparkSession, data: str) -> DataFrame:
         return F.size(F.filter(plain, lambda found: found.kind == kind)).cast("bigint")
 
     plain = F.filter("secrets", lambda found: F.size(found.encodings) == 0)
-    return scan_for_secrets(read_documents(spark, data)).select(
+    return scan_for_secrets(read_documents(spark, data), with_names=True).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(plain), 256).alias("base_sha256"),

@@ -32,14 +32,14 @@ WRAPPERS = {
 }
 
 
-def plain_secrets(text):
+def plain_secrets(text, group=1):
     patterns = {
         "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in patterns.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -186,7 +186,20 @@ def test_every_row_has_a_result(spark, rows):
 def test_findings_of_a_corpus(spark, small_data):
     found = {row.doc_id: row for row in secret_findings(spark, small_data).collect()}
     for document in stored_rows(small_data, "documents"):
-        secrets, row = plain_secrets(document["text"]), found[document["doc_id"]]
+        secrets, row = plain_secrets(document["text"], group=0), found[document["doc_id"]]
         listed = ",".join(":".join(map(str, secret)) for secret in secrets)
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+
+
+def test_findings_of_a_corpus_span_whole_assignments(spark, tmp_path):
+    texts = [f'😀é Token = "{HEX}" and API_KEY:{KEY}', "see password%3Dabcdef", "token=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:3:44,hex:12:44,assign:50:78,access:58:78"
+    digest, of_nothing = (hashlib.sha256(spans.encode()).hexdigest() for spans in (listed, ""))
+    assert [row[:6] for row in sorted(secret_findings(spark, str(tmp_path)).collect())] == [
+        (0, 2, 1, 1, digest, listed),
+        (1, 0, 0, 0, of_nothing, "assign:4:21"),
+        (2, 0, 0, 0, of_nothing, ""),
+        (3, 0, 0, 0, of_nothing, ""),
+    ]
