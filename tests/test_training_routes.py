@@ -143,3 +143,10 @@ def test_trials_have_the_same_outcome_by_every_route(data, monkeypatch):
     assert sorted(groups(TRIALS), key=len) == [alone[2:], alone[:2]]
     with pytest.raises(ValueError, match="no batch is full"):
         groups([Trial(QUICK._replace(batch_size=541), 1, "a")])
+
+
+@pytest.mark.parametrize("slots", [1, 2])
+def test_shards_stay_resident_where_they_outnumber_the_slots(data, by_jobs, epochs_as_jobs, monkeypatch, slots):
+    monkeypatch.setattr(training, "barrier_slots", lambda _: slots)
+    monkeypatch.setattr(training, "MIN_SHARD_ROWS", 1)
+    assert logged_fit(data) == by_jobs and epochs_as_jobs == []
