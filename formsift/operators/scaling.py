@@ -15,6 +15,7 @@ from formsift.operators.features import feature_histogram, finite_part
 from formsift.operators.matrices import SparseMatrix, as_arrays, in_chunks, listed_entries
 from formsift.operators.sizing import arrow_at_most
 from formsift.operators.statistics import exact_quantiles
+from formsift.sources.outputs import Version
 
 # Every task holds a scaler's few numbers for each feature.
 MAX_FEATURES = 100_000
@@ -25,6 +26,9 @@ INPUT_BOUND = 1e200
 # A task that sums the products of all pairs of features holds a square matrix of them.
 MAX_CORRELATED_FEATURES = 5_000
 
+# A task that writes dense vectors holds about this many of their entries at a time.
+_WRITTEN_ENTRIES = 5_000_000
+
 
 def _by_feature(table: DataFrame, size: int, *defaults: float) -> np.ndarray:
     """The columns that follow ``feature_index``, each as an array over all features."""
@@ -142,6 +146,17 @@ def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn("features", scaled("features"))
 
 
+def write_standardized(version: Version, name: str, rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Write what ``standardize`` makes of a stored table, and return it as read back from its files."""
+
+    def scaled(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for part in parts for chunk in in_chunks(part, _WRITTEN_ENTRIES // scaler.size)):
+            dense = as_arrays(scaler.matrix(chunk["features"]))
+            yield chunk.set_column(chunk.schema.get_field_index("features"), "features", dense)
+
+    return version.write_converted(name, rows, scaled, standardize(rows, scaler).schema.toNullable())
+
+
 def correlations(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """The Pearson ``correlation`` of every two features, ``index_a`` below ``index_b``; null if either is constant.
 

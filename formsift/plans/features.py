@@ -10,7 +10,7 @@ from formsift.operators import labels
 from formsift.operators.cleaning import prepare_columns
 from formsift.operators.features import FeatureSpace, featurize_responses, with_dense_features
 from formsift.operators.parsing import parse_quantities
-from formsift.operators.scaling import correlations, standardize
+from formsift.operators.scaling import correlations, standardize, write_standardized
 from formsift.plans.shared import feature_space, fit_scaler, forest_inputs, network_inputs
 from formsift.sources.exports import RECORD_KEY, load_uploads
 from formsift.sources.outputs import Output, materialize, output_at
@@ -67,7 +67,7 @@ def network_matrix(spark: SparkSession, data: Tables, output: str | None = None)
         version.write("scaler", scaler.to_table(spark))
         labels.save_labels(version, order)
         space.save(version)
-        return version.write("matrix", labels.encode_labels(standardize(rows, scaler), order).drop("label"))
+        return write_standardized(version, "matrix", labels.encode_labels(rows, order).drop("label"), scaler)
 
 
 def forest_matrix(spark: SparkSession, data: Tables) -> DataFrame:

@@ -13,14 +13,19 @@ again. No output is overwritten or deleted. An output folder takes one applicati
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from formsift.session import is_local
+from formsift.sources.storage import locate
 from formsift.sources.tables import small_table
 
 _MARKERS = "_finished"
@@ -85,6 +90,33 @@ def _write(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+Conversion = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _write_converted(table: DataFrame, convert: Conversion, schema: StructType, path: str) -> DataFrame:
+    spark, layout = table.sparkSession, to_arrow_schema(schema)
+    folder = full_path(spark, path)
+    if _exists(spark, folder):
+        raise FileExistsError(folder)
+    try:
+        file_system, within = locate(folder)
+        file_system.create_dir(within)
+    except (OSError, pa.ArrowException):
+        return _write(table.mapInArrow(convert, schema), path)
+
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Readers pass over the file until it is whole, and a second attempt of the task takes the same place."""
+        (files, own), draft = locate(folder), f"_{uuid.uuid4().hex}"
+        with pq.ParquetWriter(f"{own}/{draft}", layout, files) as writer:
+            for batch in convert(parts):
+                writer.write_batch(batch.cast(layout))
+        files.move(f"{own}/{draft}", f"{own}/part-{TaskContext.get().partitionId():05d}.parquet")
+        return iter(())
+
+    table.mapInArrow(write, "nothing int").collect()
+    return spark.read.schema(schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Version:
     """Tables that were written together."""
@@ -97,6 +129,13 @@ class Version:
         """Write a table, and return it as read back from its files."""
         return _write(table, f"{self.path}/{name}", partition_by)
 
+    def write_converted(self, name: str, table: DataFrame, convert: Conversion, schema: StructType) -> DataFrame:
+        """``write`` for ``table.mapInArrow(convert, schema)``, where the partitions of ``table`` are repeatable.
+
+        If Arrow can reach the folder, each task writes its own batches, which is far faster for long arrays.
+        """
+        return _write_converted(table, convert, schema, f"{self.path}/{name}")
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """One of the tables. Giving its schema spares Spark a look at the files."""
         reader = self.spark.read
