@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.operators.labels import load_labels, save_labels
-from formsift.operators.matrices import SparseMatrix, as_arrays, in_chunks
+from formsift.operators.matrices import Inputs, as_arrays, in_chunks
 from formsift.operators.metrics import PROBABILITY_FLOOR, predict_from_logits
 from formsift.operators.scaling import Scaler
 from formsift.operators.sizing import arrow_at_most
@@ -134,8 +134,13 @@ class FoldedNetwork:
         self._w1, self._b1, self._scaler = np.ascontiguousarray(w1.T), b1[:, 0] + w1 @ scaler.shift, scaler
         self._sums = [np.zeros(tensor.shape) for tensor in (self._b1, self._b2[:, 0], self._w1, self._w2)]
 
-    def _layers(self, inputs: SparseMatrix, more: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(inputs.times(self._w1) + self._b1 + more, 0)
+    def layers(self, inputs: Inputs, more: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden activations and the logits for a chunk of rows that the scaler has laid out."""
+        hidden = inputs.times(self._w1)
+        hidden += self._b1
+        if more is not None:
+            hidden += more
+        np.maximum(hidden, 0, out=hidden)
         # Each row is multiplied as a matrix of its own. Otherwise its last digits would depend on its neighbours.
         return hidden, (hidden[:, None] @ self._w2.T)[:, 0] + self._b2.T
 
@@ -144,13 +149,13 @@ class FoldedNetwork:
         logits, start = np.empty((len(vectors), len(self._b2))), 0
         for chunk in in_chunks(vectors):
             own = slice(start, start := start + len(chunk))
-            logits[own] = self._layers(self._scaler.sparse(chunk), 0 if more is None else more[own])[1]
+            logits[own] = self.layers(self._scaler.sparse(chunk), None if more is None else more[own])[1]
         return logits
 
-    def backpropagate(self, vectors: pa.StructArray, targets: np.ndarray, more: np.ndarray | int = 0) -> Pass:
+    def backpropagate(self, vectors: pa.StructArray, targets: np.ndarray, more: np.ndarray | None = None) -> Pass:
         """Add a chunk of rows to ``gradient``."""
-        inputs = self._scaler.sparse(vectors)
-        hidden, logits = self._layers(inputs, more)
+        inputs = self._scaler.sparse(vectors).for_sums()
+        hidden, logits = self.layers(inputs, more)
         error, losses = softmax_losses(logits, targets)
         error[np.arange(len(targets)), targets] -= 1
         slopes = (error @ self._w2) * (hidden > 0)
