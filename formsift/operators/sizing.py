@@ -66,6 +66,8 @@ class Measured:
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StringType):
+        return F.zeroifnull(F.octet_length(F.array_join(field.name, "")) + F.array_size(field.name) * 16) + 24
     if isinstance(field.dataType, ArrayType):
         return F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 24
     return F.lit(8)
@@ -76,7 +78,7 @@ def _total_bytes(table: DataFrame) -> Column:
 
 
 def measure(table: DataFrame, **totals: Column) -> Measured:
-    """Materialise a table of scalars and numeric arrays; its size and ``totals`` come from the same pass."""
+    """Materialise a table of scalars and arrays of them; its size and ``totals`` come from the same pass."""
     observation = Observation()
     metrics = {"n_rows": F.count("*"), "n_bytes": _total_bytes(table), **totals}
     stored = materialize(table.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))

@@ -1,54 +1,163 @@
 """Joining texts to the keywords that they contain, where both are tables of any length.
 
-A *gram* is a run of bytes of UTF-8. A keyword uses the longest gram length that fits into it, so a long keyword is not
-sought by a few common letters. Of a few of its grams, the one that the fewest texts hold is its *anchor*. A text can
-contain the keyword only if it holds the anchor, so an equi-join finds all candidates, and each is then verified.
+The keywords are taken in sorted batches, and each batch becomes a *sieve* of bounded size: the hashes of its keywords,
+and a Bloom filter that also knows their first 1, 2, 4, ... bytes. From each position of a text, a task tries longer
+and longer pieces for as long as some keyword may begin that way. Only pieces with the hash of a keyword leave the task,
+so what is shuffled follows the matches and not the length of the texts. A join on the pieces themselves confirms them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.functions.literals import constant
-from formsift.operators.sizing import Measured, lookup, measure
+from formsift.functions.scrambling import GOLDEN, mix
+from formsift.operators.ordering import number_rows
+from formsift.operators.sizing import SMALL_TABLE_BYTES, lookup, measure
 from formsift.sources.outputs import materialize
 
-GRAM_LENGTHS = (0, 1, 2, 4, 8, 16, 32, 64, 128)
+# A sieve takes 16 bytes for each keyword of its batch.
+SIEVE_KEYWORDS = SMALL_TABLE_BYTES // 16
+
+# A task hashes about this many bytes of text at a time, and tries about this many pieces.
+_CHUNK = 1 << 16
+
+_PIECE = ["_batch", "dictionary", "keyword"]
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class _Strings:
+    """Rows of ``_bytes`` laid end to end, with running sums from which any piece is hashed with its row's ``_seed``."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        strings, self.rows = rows["_bytes"].to_pylist(), rows
+        self.data, self.sizes = b"".join(strings), np.array(list(map(len, strings)))
+        self.starts, self._seeds = np.cumsum(self.sizes) - self.sizes, rows["_seed"].to_numpy().view(np.uint64)
+        bases = int(GOLDEN), pow(int(GOLDEN), -1, 1 << 64)
+        powers, self._inverses = (np.cumprod(np.full(len(self.data) + 1, base, np.uint64)) for base in bases)
+        self._sums = np.cumsum((np.frombuffer(b"\0" + self.data, np.uint8) + np.uint64(1)) * powers)
+
+    def hashes(self, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[starts + lengths] - self._sums[starts]) * self._inverses[starts] + self._seeds[owners])
+
+
+def _hashable(table: DataFrame, column: str, *keep: str) -> DataFrame:
+    rows = table.select(*keep, F.xxhash64("dictionary").alias("_seed"), F.col(column).cast("binary").alias("_bytes"))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
 
-# A byte of text starts a gram of every length, so a task gets far less text than a scan would give it.
-_TASK_BYTES = 4 << 20
 
+def _in_chunks(parts: Batches) -> Iterator[_Strings]:
+    for part in parts:
+        chunks = np.cumsum([len(string) + 1 for string in part["_bytes"].to_pylist()]) // _CHUNK
+        for first, after in pairwise([*np.flatnonzero(np.diff(chunks, prepend=-1)), len(part)]):
+            yield _Strings(part[first:after])
+
+
+def _bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the Bloom filter that stands for each hash, and its three bits there."""
+    one = np.uint64(1)
+    bits = one << (hashes & 63) | one << (hashes >> 6 & 63) | one << (hashes >> 12 & 63)
+    return ((hashes >> 32) * n_words >> 32).view(np.int64), bits.view(np.int64)
 
-def _gram(start: Column | str) -> Column:
-    return F.xxhash64("dictionary", "_length", F.substr("_bytes", start, "_length")).alias("_gram")
 
+def _sieve(keywords: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Bloom filter, the sorted hashes and the distinct lengths of one batch of keywords."""
 
-def _keyword_grams(keywords: DataFrame) -> DataFrame:
-    """``_keyword``, ``_length`` and ``_gram`` for grams that cover each keyword twice."""
-    size, length = F.length("_bytes"), F.col("_length")
-    fitting = F.greatest(*(F.when(size >= choice, choice) for choice in GRAM_LENGTHS))
-    last = size - length + 1
-    starts = F.array_union(F.sequence(F.lit(1), last, F.greatest(F.shiftright(length, 1), F.lit(1))), F.array(last))
-    sized = keywords.withColumn("_bytes", F.col("keyword").cast("binary")).withColumn("_length", fitting)
-    return sized.withColumn("_start", F.explode(starts)).select("_keyword", length, _gram("_start"))
+    def marks(parts: Batches) -> Batches:
+        for strings in _in_chunks(parts):
+            lengths = 1 << np.arange(int(strings.sizes.max()).bit_length() + 1)
+            owners, levels = np.nonzero(strings.sizes[:, None] > lengths // 2)
+            hashes = strings.hashes(owners, strings.starts[owners], np.minimum(lengths[levels], strings.sizes[owners]))
+            yield pa.record_batch(list(_bits(np.unique(hashes), n_words)), ["word", "bits"])
 
+    def wholes(parts: Batches) -> Batches:
+        for strings in _in_chunks(parts):
+            hashes = strings.hashes(np.arange(len(strings.sizes)), strings.starts, strings.sizes)
+            yield pa.record_batch({"hashes": [hashes.view(np.int64)], "lengths": [np.unique(strings.sizes)]})
 
-def _text_grams(texts: Measured, lengths: list[int]) -> DataFrame:
-    """``_text`` and ``_gram`` for every position and length."""
-    size, length = F.length("_bytes"), F.col("_length")
-    n_tasks = max(texts.table.sparkSession.sparkContext.defaultParallelism, texts.n_bytes // _TASK_BYTES)
-    return (
-        texts.table.select("_text", "dictionary", F.col("text").cast("binary").alias("_bytes"))
-        .repartition(n_tasks, "_text")
-        .withColumn("_length", F.explode(constant(lengths, "array<int>")))
-        .where(size >= length)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.when(length > 0, size - length + 1).otherwise(1))))
-        .select("_text", _gram("_start"))
-    )
+    rows, words = _hashable(keywords, "keyword"), np.zeros(n_words, np.int64)
+    marked = rows.mapInArrow(marks, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    words[marked[0].to_numpy()] = marked[1].to_numpy()
+    listed = rows.mapInArrow(wholes, "hashes array<bigint>, lengths array<bigint>").toArrow()
+    hashes, lengths = (column.combine_chunks().flatten().to_numpy() for column in listed.columns)
+    return words, np.sort(hashes.view(np.uint64)), np.unique(lengths)
 
 
-def _matching(rows: DataFrame, entries: DataFrame, on: str) -> DataFrame:
-    """An inner join in which a key may hold most rows. The entries tell in ``_count`` which keys do."""
-    return lookup(rows, measure(entries), [on], "_count").where(F.col("_count").isNotNull()).drop("_count")
+def _sifted(texts: _Strings, words: np.ndarray, known: np.ndarray, lengths: np.ndarray) -> list[set[bytes]]:
+    """For each text, its pieces that have the hash of a keyword."""
+
+    def is_marked(hashes: np.ndarray) -> np.ndarray:
+        places, bits = _bits(hashes, len(words))
+        return words.take(places) & bits == bits
+
+    pieces = [{b""} if lengths[0] == 0 else set() for _ in texts.sizes]
+    owners, starts = np.repeat(np.arange(len(texts.sizes)), texts.sizes), np.arange(len(texts.data))
+    ends, level = texts.starts + texts.sizes, 1
+    while len(starts):
+        room = ends[owners] - starts
+        going = np.flatnonzero((room >= level) & is_marked(texts.hashes(owners, starts, np.minimum(room, level))))
+        owners, starts, room = owners[going], starts[going], room[going]
+        tried = lengths[slice(*np.searchsorted(lengths, [level, min(2 * level, room.max(initial=0) + 1)]))]
+        at_once = max(1, _CHUNK // max(1, len(starts)))
+        for sizes in (tried[first : first + at_once, None] for first in range(0, len(tried), at_once)):
+            hashes = texts.hashes(owners, starts, np.minimum(room, sizes))
+            size, at = np.nonzero(is_marked(hashes) & (sizes <= room))
+            hits = known.take(np.searchsorted(known, hashes[size, at]), mode="clip") == hashes[size, at]
+            size, at = sizes[size[hits], 0], at[hits]
+            for owner, start, end in zip(owners[at].tolist(), starts[at].tolist(), (starts[at] + size).tolist()):
+                pieces[owner].add(texts.data[start:end])
+        level *= 2
+    return pieces
+
+
+def _search(texts: DataFrame, keywords: DataFrame, n_words: int) -> DataFrame:
+    """``_text`` and ``dictionary`` of the texts that have ``_pieces`` with the hash of one of a batch of keywords."""
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(keywords, n_words))
+
+    def sift(parts: Batches) -> Batches:
+        for strings in _in_chunks(parts if len(sieve.value[1]) else ()):
+            pieces = pa.array(list(map(sorted, _sifted(strings, *sieve.value))), pa.list_(pa.binary()))
+            yield strings.rows.select(["_text", "dictionary"]).append_column("_pieces", pieces)
+
+    try:
+        schema = "_text bigint, dictionary string, _pieces array<binary>"
+        found = _hashable(texts, "text", "_text", "dictionary").mapInArrow(sift, schema).where(F.size("_pieces") > 0)
+        return materialize(found.withColumn("_pieces", F.col("_pieces").cast("array<string>")))
+    finally:
+        sieve.destroy()
+
+
+def _candidates(texts: DataFrame, keywords: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts numbered as ``_text``, the distinct keywords with their ``_batch``, and what each batch found."""
+    texts = texts.dropna(subset=["dictionary", "text"])
+    texts = materialize(texts.withColumn("_text", F.monotonically_increasing_id()))
+    numbered = number_rows(keywords.select(_PIECE[1:]).dropna().distinct(), _PIECE[1:], "_batch")
+    batches, found = numbered.table.withColumn("_batch", F.expr(f"int(_batch div {SIEVE_KEYWORDS})")), []
+    for batch, first in enumerate(range(0, max(numbered.n_rows, 1), SIEVE_KEYWORDS)):
+        n_words = max(_CHUNK, min(SIEVE_KEYWORDS, numbered.n_rows - first))
+        own = _search(texts, batches.where(F.col("_batch") == batch), n_words)
+        found.append(own.withColumn("_batch", F.lit(batch)))
+    return texts, batches, reduce(DataFrame.union, found)
+
+
+def _one_by_one(found: DataFrame) -> DataFrame:
+    return found.withColumn("keyword", F.explode("_pieces")).drop("_pieces")
+
+
+def contained_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``substring_join`` with one row for each text that holds any: its columns, and its distinct ``keywords``."""
+    texts, batches, found = _candidates(texts, keywords)
+    mistaken = measure(_one_by_one(found).select(_PIECE).distinct().join(batches, _PIECE, "left_anti"))
+    if mistaken.n_rows:
+        found = _one_by_one(found).join(mistaken.table, _PIECE, "left_anti").withColumn("_pieces", F.array("keyword"))
+    lists = found.repartition("_text").groupBy("_text").agg(F.flatten(F.collect_list("_pieces")).alias("keywords"))
+    return texts.hint("merge").join(lists, "_text").drop("_text")
 
 
 def substring_join(texts: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -57,22 +166,11 @@ def substring_join(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     A ``keyword`` is literal, and matches inside words and across other matches too. The empty one is in every text,
     and a null matches nothing. Repeated rows match on their own, so equal texts are best counted beforehand.
     """
-    texts = measure(texts.dropna(subset=["dictionary", "text"]).withColumn("_text", F.monotonically_increasing_id()))
-    keywords = keywords.dropna(subset=["dictionary", "keyword"]).withColumn("_keyword", F.monotonically_increasing_id())
     keywords = materialize(keywords)
-
-    offered = _keyword_grams(keywords)
-    wanted = measure(offered.select("_gram", "_length").distinct(), lengths=F.collect_set("_length"))
-    grams = _text_grams(texts, sorted(wanted.totals["lengths"]))
-    if wanted.is_small:
-        grams = materialize(grams.join(F.broadcast(wanted.table), "_gram", "left_semi").distinct())
-    else:
-        grams = grams.distinct()
-
-    holders = offered.join(grams.groupBy("_gram").agg(F.count("*").alias("_count")), "_gram", "left")
-    rarest = F.min(F.struct(F.zeroifnull("_count").alias("_count"), "_gram")).alias("anchor")
-    anchors = materialize(holders.groupBy("_keyword").agg(rarest).select("_keyword", "anchor.*").where("_count > 0"))
-    candidates = _matching(grams, anchors, "_gram").drop("_gram")
-    candidates = _matching(candidates, keywords.join(anchors, "_keyword").drop("dictionary", "_gram"), "_keyword")
-    verified = texts.table.hint("merge").join(candidates, "_text").where(F.contains("text", "keyword"))
-    return verified.drop("_text", "_keyword")
+    texts, batches, found = _candidates(texts, keywords)
+    pieces = _one_by_one(found)
+    counts = pieces.groupBy(_PIECE).agg(F.count("*").alias("_count"))
+    entries = measure(keywords.join(batches.join(counts, _PIECE), _PIECE[1:]))
+    matches = lookup(pieces, entries, _PIECE, "_count").where(F.col("_count").isNotNull())
+    matches = matches.select("_text", *keywords.drop("dictionary").columns)
+    return texts.hint("merge").join(matches, "_text").drop("_text")

@@ -7,7 +7,7 @@ from formsift.functions.text import is_blank
 from formsift.operators.features import searched_answers
 from formsift.operators.sizing import Measured, lookup, measure
 from formsift.operators.statistics import stack
-from formsift.operators.substrings import substring_join
+from formsift.operators.substrings import contained_keywords, substring_join
 from formsift.questionnaire import DICTIONARY_QUESTIONS
 from formsift.sources.outputs import materialize, output_at
 from formsift.sources.tables import Tables, read_responses, read_table
@@ -23,15 +23,18 @@ def _listed(spark: SparkSession, data: Tables, keywords: DataFrame | str | None)
     return keywords.where(F.col("dictionary").isin(*DICTIONARY_QUESTIONS))
 
 
+def _with_digest(answers: DataFrame) -> DataFrame:
+    return answers.withColumn("answer", F.unhex(F.sha2(F.concat_ws(" ", "dictionary", "text"), 256)))
+
+
 def _searched_answers(spark: SparkSession, data: Tables) -> DataFrame:
     """Each response's ``text`` for each ``dictionary``, and a digest of the two as the short key ``answer``."""
     answers = stack(read_responses(spark, data), searched_answers(), "dictionary", "text", ["row_id", "label"])
-    digest = F.unhex(F.sha2(F.concat_ws(" ", "dictionary", "text"), 256))
-    return answers.where(F.col("text").isNotNull()).withColumn("answer", digest)
+    return _with_digest(answers.where(F.col("text").isNotNull()))
 
 
 def _distinct(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("answer", "dictionary", "text").agg(F.count("*").alias("n_forms"))
+    return answers.groupBy("dictionary", "text").agg(F.count("*").alias("n_forms"))
 
 
 def _by_response(answers: DataFrame, hits: Measured, *columns: str) -> DataFrame:
@@ -45,7 +48,7 @@ def match_keywords(spark: SparkSession, data: Tables, keywords: DataFrame | str
     The lists stay a table, so they can have any length. ``keywords``, a DataFrame or Parquet path, replaces them.
     """
     answers, listed = _searched_answers(spark, data), _listed(spark, data, keywords).select(*_CANDIDATE, "pos")
-    hits = measure(substring_join(_distinct(answers), listed).drop("text"))
+    hits = measure(substring_join(_with_digest(_distinct(answers)), listed).drop("text"))
     return _by_response(answers, hits, "dictionary", "pos", "keyword")
 
 
@@ -58,18 +61,24 @@ def mine_keyword_candidates(
     its ``top_label``. ``keywords``, a DataFrame or Parquet path of any length, replaces the lists in use.
     """
     answers = _searched_answers(spark, data)
-    texts = materialize(_distinct(answers))
-    listed = _listed(spark, data, keywords).select(*_CANDIDATE, F.lit(True).alias("is_listed"))
-    given = texts.where(~is_blank(F.col("text"))).select("dictionary", "text", F.lit(False))
-    candidates = materialize(listed.union(given).groupBy(_CANDIDATE).agg(F.bool_or("is_listed").alias("is_listed")))
-    hits = measure(substring_join(texts, candidates).drop("text"))
-
-    n_hits = F.col("n_hits")
-    covered = hits.table.groupBy("answer").agg(F.bool_or("is_listed").alias("is_covered"))
-    forms = answers.groupBy("answer", "label").agg(F.count("*").alias("n_hits")).join(covered, "answer")
+    forms = materialize(answers.groupBy("dictionary", "text", "label").agg(F.count("*").alias("n_hits")))
+    texts = forms.groupBy("dictionary", "text").agg(F.sum("n_hits").alias("n_forms"))
+    listed = measure(_listed(spark, data, keywords).select(_CANDIDATE).distinct())
+    given = forms.where(~is_blank(F.col("text"))).select("dictionary", "text", F.lit(False))
+    offered = listed.table.withColumn("is_listed", F.lit(True)).union(given)
+    candidates = materialize(offered.groupBy(_CANDIDATE).agg(F.bool_or("is_listed").alias("is_listed")))
+    # An answer's hits travel as one list, and become rows only where they are summed or written.
+    hits = measure(_with_digest(contained_keywords(texts, candidates)).drop("text"))
+
+    n_hits, keyword = F.col("n_hits"), F.explode("keywords").alias("keyword")
+    known = F.broadcast(listed.table) if listed.is_small else listed.table
+    covered = hits.table.select("answer", "dictionary", keyword).join(known, _CANDIDATE, "left_semi")
+    covered = covered.select("answer", F.lit(True).alias("is_covered")).distinct()
+    forms = _with_digest(forms).select("answer", "label", "n_hits").join(covered, "answer", "left")
     forms = forms.withColumn("n_new_hits", F.when(F.col("is_covered"), 0).otherwise(n_hits))
     sums = [F.sum(count).alias(count) for count in ("n_hits", "n_new_hits")]
-    by_label = hits.table.join(forms, "answer").groupBy(*_CANDIDATE, "label").agg(*sums)
+    by_label = hits.table.hint("merge").join(forms, "answer").select("*", keyword)
+    by_label = by_label.groupBy(*_CANDIDATE, "label").agg(*sums)
     counts = by_label.groupBy(_CANDIDATE).agg(
         *sums,
         F.min(F.when(F.col("label").isNotNull(), F.struct(-n_hits, "label")))["label"].alias("top_label"),
@@ -77,5 +86,6 @@ def mine_keyword_candidates(
     )
     counted = candidates.join(counts, _CANDIDATE, "left").fillna(0, ["n_hits", "n_new_hits", "n_top_label"])
     with output_at(spark, output).new_version() as version:
-        version.write("hits", _by_response(answers, hits, *_CANDIDATE))
+        by_response = _by_response(answers, hits, "dictionary", "keywords")
+        version.write("hits", by_response.select("row_id", "dictionary", keyword))
         return version.write("candidates", counted)

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from formsift.operators import sizing
-from formsift.operators.substrings import substring_join
+from formsift.operators import sizing, substrings
+from formsift.operators.substrings import contained_keywords, substring_join
 from formsift.plans.keywords import match_keywords, mine_keyword_candidates
 from formsift.sources.outputs import output_at
 from formsift.sources.tables import SCHEMAS, small_table
@@ -63,3 +64,27 @@ def test_worked_example_of_mining(spark, tmp_path):
 def test_no_responses_and_no_keywords(spark):
     data = {name: table(spark, name, []) for name in ("responses", "keyword_lists")}
     assert mine_keyword_candidates(spark, data).collect() == []
+
+
+def lists_of_few_words(spark):
+    lots = random.Random(2)
+    texts = sorted({", ".join(lots.choices(["rice", "é", "nori"], k=lots.randint(0, 9))) for _ in range(300)})
+    rows = small_table(spark, [("x", text) for text in texts], "dictionary string, text string")
+    matches = [(text, keyword) for text in texts for keyword in texts if keyword in text]
+    return rows, rows.withColumnRenamed("text", "keyword"), matches
+
+
+def test_only_matches_leave_the_tasks_however_much_the_texts_share(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SIEVE_KEYWORDS", 100)
+    monkeypatch.setattr(substrings, "_CHUNK", 50)
+    texts, keywords, matches = lists_of_few_words(spark)
+    *_, found = substrings._candidates(texts, keywords)
+    assert found.selectExpr("sum(size(_pieces))", "max(_batch)").first() == (len(matches), 1)
+
+
+def test_hashes_that_collide_add_no_match_and_lose_none(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SIEVE_KEYWORDS", 100)
+    monkeypatch.setattr(substrings, "mix", np.zeros_like)
+    texts, keywords, matches = lists_of_few_words(spark)
+    assert rows_of(contained_keywords(texts, keywords).selectExpr("text", "explode(keywords)")) == matches
+    assert rows_of(substring_join(texts, keywords).select("text", "keyword")) == matches
