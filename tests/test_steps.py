@@ -1,5 +1,7 @@
 """A step multiplies few zeros, and still is the step of a dense network."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,3 +45,24 @@ def test_steps_in_parts_equal_dense_ones(monkeypatch, shares, hidden, batch_size
         assert found == pytest.approx(loss, rel=1e-4)
     for name, tensor in descent.shape.views(averaged(result)[0]).items():
         np.testing.assert_allclose(tensor, tensors[name], atol=5e-6)
+
+
+def test_the_second_layer_steps_in_place_and_gives_no_slope_to_idle_units():
+    lots, size, n_hidden = np.random.default_rng(0), 64, 200
+    layer, sums = (lots.normal(0, 0.1, shape).astype(np.float32) for shape in (3 * n_hidden + 3, (size, n_hidden)))
+    sums[:, 0], targets = 0, lots.integers(3, size=size)
+    # With one input for each row, the first layer's weights are the sums, and move by their slopes.
+    first = {"w1": sums.T.astype(float), "b1": np.zeros((n_hidden, 1))}
+    second = {"w2": layer[:-3].reshape(3, -1), "b2": layer[-3:, None]}
+    expected, _ = dense_network.stepped(first | second, np.eye(size), targets, 0.5)
+
+    step, wanted = steps._second_layer(layer, sums, 0.5), np.eye(3, dtype=np.float32).take(targets, 1)
+    chances = np.empty_like(wanted)
+    tracemalloc.start()
+    try:
+        slopes, (_, peak) = step(wanted, chances), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sums.size
+    np.testing.assert_allclose(slopes, (first["w1"] - expected["w1"]).T, atol=1e-8)
+    np.testing.assert_allclose(layer, np.append(expected["w2"], expected["b2"]), atol=1e-7)
