@@ -66,3 +66,21 @@ def test_the_second_layer_steps_in_place_and_gives_no_slope_to_idle_units():
     assert peak < sums.size
     np.testing.assert_allclose(slopes, (first["w1"] - expected["w1"]).T, atol=1e-8)
     np.testing.assert_allclose(layer, np.append(expected["w2"], expected["b2"]), atol=1e-7)
+
+
+@pytest.mark.parametrize("shares", [0, 0.015, 1, np.geomspace(0.003, 1, WIDTH)], ids=["none", "rare", "all", "mixed"])
+@pytest.mark.parametrize("hidden, batch_size", [(50, 16), (5, 7)])
+def test_a_small_batch_is_laid_out_once(monkeypatch, shares, hidden, batch_size):
+    laid_out, matrix = [], steps._Layout._matrix
+    monkeypatch.setattr(steps._Layout, "_matrix", lambda *it: laid_out.append(len(it[1].common)) or matrix(*it))
+    monkeypatch.setattr(steps, "_CHUNK_ROWS", 128)
+    (shard, scaled), descent = shard_of(shares), Descent.of(WIDTH, 3, Setting(hidden, 0.01, 1, batch_size), 1)
+    result, _ = shard.train(descent, descent.start().weights, epoch=1)
+
+    tensors = descent.shape.views(descent.start().weights)
+    order = descent.generator(1, 0).permutation(N_ROWS)[: N_ROWS - N_ROWS % batch_size]
+    for batch in order.reshape(-1, batch_size):
+        tensors, _ = dense_network.stepped(tensors, scaled[batch], shard.targets[batch], 0.01)
+    for name, tensor in descent.shape.views(averaged(result)[0]).items():
+        np.testing.assert_allclose(tensor, tensors[name], atol=5e-6)
+    assert sum(laid_out) == len(order)
