@@ -69,7 +69,7 @@ def test_the_second_layer_steps_in_place_and_gives_no_slope_to_idle_units():
 
 
 @pytest.mark.parametrize("shares", [0, 0.015, 1, np.geomspace(0.003, 1, WIDTH)], ids=["none", "rare", "all", "mixed"])
-@pytest.mark.parametrize("hidden, batch_size", [(50, 16), (5, 7)])
+@pytest.mark.parametrize("hidden, batch_size", [(50, 16), (5, 7), (200, 32), (8, 21)])
 def test_a_small_batch_is_laid_out_once(monkeypatch, shares, hidden, batch_size):
     laid_out, matrix = [], steps._Layout._matrix
     monkeypatch.setattr(steps._Layout, "_matrix", lambda *it: laid_out.append(len(it[1].common)) or matrix(*it))
