@@ -129,6 +129,27 @@ def test_a_wave_takes_one_pass_per_epoch_and_gives_the_weights_of_separate_fits(
     assert passes == [3, 3, 2, 2]
 
 
+def test_a_wave_shuffles_four_bytes_for_each_weight_of_a_shard(data, monkeypatch):
+    sizes = []
+
+    def watched(partials, *more):
+        sizes.extend(size for (size,) in partials.selectExpr("length(vector)").collect())
+        return shards.add_up_by_key(partials, *more)
+
+    monkeypatch.setattr(many_networks, "add_up_by_key", watched)
+    trials = [Trial(QUICK._replace(epochs=1), 1, "a")]
+    (network,) = fit_wave(data, trials, wave_splits(data, trials, RATIOS))
+    assert sizes == [4 * network.shape.size + 16] * data.n_shards
+
+
+def test_a_wave_on_a_single_shard_gives_the_weights_of_a_separate_fit(data):
+    with training_set(data.rows, "row_id", data.scaler, FOODS, 1) as single:
+        (network,) = fit_wave(single, TRIALS[2:], wave_splits(single, TRIALS[2:], RATIOS))
+        rows = in_split(split_three_way(single.rows, "row_id", *RATIOS, TRIALS[2].seed), "train")
+        alone = fit_network(single.narrowed_to(rows), TRIALS[2].setting, TRIALS[2].seed).network
+    assert np.array_equal(network.weights, alone.weights)
+
+
 def test_trials_have_the_same_outcome_by_every_route(data, monkeypatch):
     def groups(trials):
         recorded = []
